@@ -3,21 +3,63 @@
 import math
 import os
 from collections import Counter
+from collections.abc import Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.catalog import Query
 from tellerlake.sql_twins import with_used_tables
 
+ARCHIVE_NAMES = ("sample", "awkward", "empty")
+CONCURRENT_QUERIES = 6
+
 
 def sample_archive(scale: str) -> str:
     """The folder of one of the sample archives, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
+@contextmanager
+def running_ahead(request: pytest.FixtureRequest, queries: Mapping[str, Query]) -> Iterator[dict[tuple, Future]]:
+    """Start the queries of a module's selected tests, which are parametrized by ``name`` and ``archive``.
+
+    On small tables one query keeps only one core busy, so running several at once saves most of the time.
+    """
+    spark, archives = request.getfixturevalue("spark"), request.getfixturevalue("archives")
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+
+    def run(name: str, archive: str) -> pa.Table:
+        return queries[name](spark, archives[archive]).toArrow()
+
+    pool = ThreadPoolExecutor(CONCURRENT_QUERIES)
+    try:
+        wanted = dict.fromkeys((case["name"], case["archive"]) for case in cases)
+        yield {case: pool.submit(run, *case) for case in wanted}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a statement in DuckDB over the archive's tables."""
     with duckdb.connect() as connection:
