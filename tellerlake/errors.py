@@ -3,7 +3,11 @@
 from collections.abc import Mapping
 
 
-class RunFailed(RuntimeError):
+class JobError(Exception):
+    """A job could not do what it was asked. What was stored before it remains readable."""
+
+
+class RunFailed(JobError):
     """Some files or tables of a run failed. All the others were finished."""
 
     def __init__(self, failures: Mapping[str, BaseException]):
@@ -12,21 +16,21 @@ class RunFailed(RuntimeError):
         super().__init__("; ".join(reasons))
 
 
-class DuplicateKey(ValueError):
+class DuplicateKey(JobError):
     """Rows break a declared key, so they were not published."""
 
 
-class UnfitFile(ValueError):
+class UnfitFile(JobError):
     """A landing file's name, folder or columns fit no bronze table."""
 
 
-class LateDrop(ValueError):
+class LateDrop(JobError):
     """A drop is older than the history it should be merged into, and no backfill was asked for."""
 
 
-class StatementRefused(ValueError):
+class StatementRefused(JobError):
     """An ad-hoc statement is of a kind that is not allowed. Nothing was run."""
 
 
-class StatementFailed(RuntimeError):
+class StatementFailed(JobError):
     """An allowed ad-hoc statement could not be run."""

@@ -15,6 +15,9 @@ REGISTER_BITS = 14
 PERCENTILE_ACCURACY = 10_000
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
+# The input splits' frequent-items sketches are merged in this many groups first, so that no task gets them all.
+SKETCH_MERGERS = 256
+
 
 def _distinct_sketch(name: str) -> Column:
     """Aggregate: a sketch of the non-null values. They are hashed, as the sketch would skip an empty text."""
@@ -43,20 +46,19 @@ def heavy_accounts(rows: DataFrame, share: float = 0.002) -> DataFrame:
     One pass with a frequent-items sketch, sized to miscount by less than a quarter of ``share`` of the rows.
     Cutting the estimates at three quarters therefore keeps both promises.
     """
-    cut, counters = 0.75 * share, int(20 / share)
-
-    def heaviest(side: str) -> DataFrame:
-        account = F.col(f"account_{side}")
-        top = F.call_function("approx_top_k", account, F.lit(int(2 / share)), F.lit(counters))
-        return (
-            rows.where(account.isNotNull())
-            .agg(top.alias("top"), F.count("*").alias("all_rows"))
-            .select(F.inline("top"), "all_rows")
-            .where(F.col("count") >= F.col("all_rows") * cut)
-            .select(F.lit(side).alias("side"), F.col("item").alias("account_id"), F.col("count").alias("approx_rows"))
-        )
-
-    return heaviest("from").unionByName(heaviest("to"))
+    counters, candidates = F.lit(int(20 / share)), F.lit(int(2 / share))
+    sides = [F.struct(F.lit(side).alias("side"), F.col(f"account_{side}").alias("account")) for side in ("from", "to")]
+    return (
+        rows.select(F.inline(F.array(*sides)), F.pmod(F.spark_partition_id(), SKETCH_MERGERS).alias("merger"))
+        .dropna()
+        .groupBy("side", "merger")
+        .agg(F.call_function("approx_top_k_accumulate", "account", counters).alias("sketch"), F.count("*").alias("n"))
+        .groupBy("side")
+        .agg(F.call_function("approx_top_k_combine", "sketch", counters).alias("sketch"), F.sum("n").alias("n"))
+        .select("side", "n", F.inline(F.call_function("approx_top_k_estimate", "sketch", candidates)))
+        .where(F.col("count") >= F.col("n") * share * 0.75)
+        .select("side", F.col("item").alias("account_id"), F.col("count").alias("approx_rows"))
+    )
 
 
 def daily_sender_sketches(transactions: DataFrame) -> DataFrame:

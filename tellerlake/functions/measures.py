@@ -48,8 +48,8 @@ def first_label(conditions: Mapping[str, Column], otherwise: str | None = None)
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """The labels of all conditions that hold, in order; an empty array if none does."""
-    candidates = F.array(*[F.when(condition, label) for label, condition in conditions.items()])
-    return F.array_except(candidates, F.array(F.lit(None).cast("string")))
+    nothing = F.array().cast("array<string>")
+    return F.concat(*[F.when(condition, F.lit([label])).otherwise(nothing) for label, condition in conditions.items()])
 
 
 def translate(label: Column, texts: Mapping[str, str]) -> Column:

@@ -3,26 +3,29 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tellerlake.functions.parsing import parse_compact_date
+from tellerlake.functions.parsing import compact_date, parse_compact_date
 
 # A landing file is named <table>_<yyyyMMdd>.parquet.
-FILE_NAME_PATTERN = r"(?s:(.+))_([0-9]{8})\.parquet"
+FILE_ENDING = ".parquet"
+_AFTER_TABLE = len("_yyyyMMdd" + FILE_ENDING)
 
 ID_DIGITS = 9
 
 
-def _file_name_part(filename: Column, group: int) -> Column:
-    return F.regexp_extract(filename, rf"\A{FILE_NAME_PATTERN}\z", group)
+def file_name(table: str, day: Column) -> Column:
+    """The name of the table's landing file of that day."""
+    return F.concat(F.lit(f"{table}_"), compact_date(day), F.lit(FILE_ENDING))
 
 
 def file_date(filename: Column) -> Column:
     """The date in a landing file's name; null if the name is not well formed."""
-    return parse_compact_date(_file_name_part(filename, 2))
+    has_table = (F.length(filename) > _AFTER_TABLE) & (filename.substr(-_AFTER_TABLE, 1) == "_")
+    return F.when(has_table & filename.endswith(FILE_ENDING), parse_compact_date(filename.substr(1 - _AFTER_TABLE, 8)))
 
 
 def file_table(filename: Column) -> Column:
     """The table in a landing file's name; null if the name is not well formed."""
-    return F.when(file_date(filename).isNotNull(), _file_name_part(filename, 1))
+    return F.when(file_date(filename).isNotNull(), F.left(filename, F.length(filename) - _AFTER_TABLE))
 
 
 def unqualified(name: Column) -> Column:

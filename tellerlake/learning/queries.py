@@ -1,4 +1,4 @@
-"""Training and applying the models on an archive. The models are stored in a temporary warehouse."""
+"""Queries that train a model and apply it. The models are stored in a temporary warehouse."""
 
 from datetime import date, timedelta
 
@@ -16,6 +16,7 @@ from tellerlake.monitoring.casework import labels
 from tellerlake.operators.joins import lookup
 from tellerlake.scratch import materialize
 from tellerlake.sources.archive import Archive
+from tellerlake.sources.feed_source import open_feeds
 from tellerlake.sources.tables import store
 from tellerlake.sources.warehouse import Warehouse
 
@@ -41,8 +42,8 @@ def suspicious_transaction_model(spark: SparkSession, data_dir: str, today: date
 
 def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sending customer's behaviour and their place among five learned segments. The model is stored."""
-    archive = Archive(spark, data_dir)
-    behaviour = materialize(sending_behaviour(archive.current(TRANSACTIONS), archive.current(ACCOUNT_CUSTOMER)))
+    source = open_feeds(spark, data_dir)
+    behaviour = materialize(sending_behaviour(source.current(TRANSACTIONS), source.current(ACCOUNT_CUSTOMER)))
     model = SegmentModel.train(behaviour)
     model.save(spark, Warehouse.temporary(spark).path("models", "segments"))
     return model.assign(behaviour)
@@ -50,7 +51,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each account's days without a triggered rule depart from its usual ones. Baselines are stored."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    days = materialize(anomalies.quiet_days(archive.current(TRANSACTIONS)))
-    baselines = anomalies.learn_baselines(days, archive.current(ACCOUNTS))
+    source, warehouse = open_feeds(spark, data_dir), Warehouse.temporary(spark)
+    days = materialize(anomalies.quiet_days(source.current(TRANSACTIONS)))
+    baselines = anomalies.learn_baselines(days, source.current(ACCOUNTS))
     return anomalies.score_days(days, store(baselines, warehouse.path("models", "account_baselines")))

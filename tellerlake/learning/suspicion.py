@@ -21,6 +21,9 @@ INTERCEPT = "intercept"
 NIGHT_ENDS_AT = 6
 REGULARIZATION = 0.005
 
+# Digits beyond these depend on the order in which the tasks' sums are added, and would differ between runs.
+WEIGHT_DECIMALS = 4
+
 _WEIGHTS = schema_of(feature=TEXT, weight=DOUBLE)
 _QUALITY = schema_of(labelled=BIGINT, confirmed=BIGINT, brier_score=DOUBLE, area_under_roc=DOUBLE)
 
@@ -63,7 +66,8 @@ class SuspicionModel:
             return cls({INTERCEPT: math.log((confirmed + 1) / (cleared + 1))})
         regression = LogisticRegression(regParam=REGULARIZATION, tol=1e-5)
         fitted = regression.fit(examples.withColumn("features", array_to_vector("features")))
-        return cls({INTERCEPT: fitted.intercept, **dict(zip(inputs, fitted.coefficients.toArray().tolist()))})
+        weights = {INTERCEPT: fitted.intercept, **dict(zip(inputs, fitted.coefficients.toArray().tolist()))}
+        return cls({name: round(weight, WEIGHT_DECIMALS) for name, weight in weights.items()})
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SuspicionModel":

@@ -76,9 +76,12 @@ class Feed:
         return schema_of(**staged | dict.fromkeys(self.dates, DATE) | dict.fromkeys(self.times, TIMESTAMP))
 
     def tracking(self, *attributes: str) -> "Feed":
-        """This feed with a history of only the given attributes, compared value by value."""
-        ignored = tuple(name for name in self.attributes if name not in attributes)
-        return replace(self, ignored=ignored, comparison=Comparison.VALUES)
+        """This feed cut down to its key and the given attributes, which are compared value by value."""
+        columns = {name: kind for name, kind in self.columns.items() if name in (*self.key, *attributes)}
+        amounts, dates, times = (
+            tuple(name for name in names if name in columns) for names in (self.amounts, self.dates, self.times)
+        )
+        return replace(self, columns=columns, amounts=amounts, dates=dates, times=times, comparison=Comparison.VALUES)
 
     def typed_values(self) -> dict[str, Column]:
         """The typed value of each column that is not delivered in its final type; null where unreadable."""
@@ -109,8 +112,12 @@ class Feed:
 
     def history(self, drops: DataFrame) -> DataFrame:
         """The type 2 history that merging the drops day by day would give, built in one pass."""
-        deliveries = self.deliveries(drops)
-        return scd2.versions(deliveries, self.versioning, self.snapshots_in(deliveries))
+        snapshots = self.snapshots_in(self.deliveries(drops))
+        if not self.may_conflict:
+            # Without its copies a key has one row per drop. So it can be gathered before the hashes are
+            # added, which would double the bytes to shuffle.
+            drops = drops.distinct().repartition(*self.key)
+        return scd2.versions(self.deliveries(drops), self.versioning, snapshots)
 
     def _read_amounts(self) -> dict[str, Column]:
         return {name: parse_money(F.col(name)) for name in self.amounts}

@@ -1,4 +1,4 @@
-"""The monitoring reports, computed from an archive."""
+"""The monitoring reports as queries."""
 
 from datetime import date
 
@@ -10,6 +10,7 @@ from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMER_CUSTOMER
 from tellerlake.monitoring import casework, context, patterns
 from tellerlake.plans.gold import enriched_transactions
 from tellerlake.sources.archive import Archive
+from tellerlake.sources.feed_source import open_feeds
 from tellerlake.sources.warehouse import Warehouse
 
 TRIAL_AMOUNTS = (25_000, 50_000, 100_000)
@@ -33,40 +34,40 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_monitoring(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """High-value transactions judged by the owner and risk score known on their date, and by today's."""
-    archive = Archive(spark, data_dir)
+    source = open_feeds(spark, data_dir)
     return context.verdicts_then_and_now(
-        enriched_transactions(archive),
-        archive.history(ACCOUNT_CUSTOMER.tracking("relationship_type")),
-        archive.history(CUSTOMERS.tracking("risk_score")),
+        enriched_transactions(source),
+        source.history(ACCOUNT_CUSTOMER.tracking("relationship_type")),
+        source.history(CUSTOMERS.tracking("risk_score")),
         today,
     )
 
 
 def inactive_account_activity(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The money that moved through accounts while they were dormant or closed."""
-    archive = Archive(spark, data_dir)
-    statuses = archive.history(ACCOUNTS.tracking("status"))
-    return context.inactive_account_activity(archive.current(TRANSACTIONS), statuses, today)
+    source = open_feeds(spark, data_dir)
+    statuses = source.history(ACCOUNTS.tracking("status"))
+    return context.inactive_account_activity(source.current(TRANSACTIONS), statuses, today)
 
 
 def related_party_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that moved between a customer's own accounts, or to anyone ever reported as related to them."""
-    archive = Archive(spark, data_dir)
+    source = open_feeds(spark, data_dir)
     return context.related_party_transfers(
-        archive.current(TRANSACTIONS), archive.current(ACCOUNT_CUSTOMER), archive.drops(CUSTOMER_CUSTOMER)
+        source.current(TRANSACTIONS), source.current(ACCOUNT_CUSTOMER), source.drops(CUSTOMER_CUSTOMER)
     )
 
 
 def split_payment_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that stay under the high-value threshold by splitting a large sum over three days."""
-    return patterns.split_payments(Archive(spark, data_dir).current(TRANSACTIONS))
+    return patterns.split_payments(open_feeds(spark, data_dir).current(TRANSACTIONS))
 
 
 def pass_through_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value receipts that leave the receiving account again within a day."""
-    return patterns.pass_throughs(Archive(spark, data_dir).current(TRANSACTIONS))
+    return patterns.pass_throughs(open_feeds(spark, data_dir).current(TRANSACTIONS))
 
 
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value transfers whose money comes back through two other accounts within a week."""
-    return patterns.round_trips(Archive(spark, data_dir).current(TRANSACTIONS))
+    return patterns.round_trips(open_feeds(spark, data_dir).current(TRANSACTIONS))

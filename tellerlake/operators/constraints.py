@@ -12,9 +12,9 @@ EXAMPLES_IN_ERRORS = 3
 
 
 def require_unique(rows: DataFrame, key: Sequence[str], table: str) -> None:
-    """Raise ``DuplicateKey``, with a few examples, if any key occurs more than once."""
-    examples = rows.groupBy(*key).count().where(F.col("count") > 1).take(EXAMPLES_IN_ERRORS)
-    if examples:
+    """Raise ``DuplicateKey``, with the worst examples, if any key occurs more than once."""
+    repeated = rows.groupBy(*key).count().where(F.col("count") > 1)
+    if examples := repeated.orderBy(F.desc("count")).take(EXAMPLES_IN_ERRORS):
         shown = ", ".join(str(example.asDict()) for example in examples)
         raise DuplicateKey(f"({', '.join(key)}) is not unique in {table}, for example {shown}")
 

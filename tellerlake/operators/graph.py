@@ -69,7 +69,8 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     least_source = F.min("source").alias("source")
     while True:
         circles = lookup(memberships, levels[-1], ["node"], "inner").groupBy("circle").agg(least_source)
-        offers = lookup(memberships, circles, ["circle"], "inner").groupBy("node").agg(least_source)
+        # Spark knows the size of stored circles, so the small outer levels do not shuffle all memberships.
+        offers = lookup(memberships, materialize(circles), ["circle"], "inner").groupBy("node").agg(least_source)
         # A neighbour of the last level lies in that level, in the one before or in the next.
         unseen = offers.join(union_all(levels[-2:]), "node", "left_anti")
         level, found = materialize_measured(unseen.select("node", F.lit(len(levels)).alias("hops"), "source"))

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.concurrency import run_all
+from tellerlake.model.dates import ONE_DAY
 from tellerlake.model.feeds import FEEDS, Feed
 from tellerlake.operators.constraints import require_unique
 from tellerlake.operators.joins import lookup
 from tellerlake.sources.feed_source import FeedSource
-from tellerlake.sources.logs import SILVER, Step
+from tellerlake.sources.logs import BRONZE, SILVER, Step
 from tellerlake.sources.warehouse import Warehouse
 
 
@@ -42,7 +43,7 @@ def merge_drop(
         if unique_keys:
             require_unique(drop, feed.key, f"the {run_date} drop of {feed.name}")
         staged = stage(warehouse, feed, drop, run_date)
-        merge = warehouse.silver(feed).merge(feed.for_silver(staged), run_date, run_date)
+        merge = warehouse.silver(feed).merge(feed.for_silver(staged), run_date)
         outcome.inserted, outcome.updated = merge.inserted, merge.expired
 
 
@@ -74,7 +75,7 @@ def fit_late_drop(warehouse: Warehouse, feed: Feed, drops: DataFrame, run_id: st
     """
     silver = warehouse.silver(feed)
     with warehouse.run_log.logged(Step(run_id, SILVER, feed.name, late_date)) as outcome:
-        stored, through = silver.read(), max(silver.merged_through() or late_date, late_date)
+        stored, through = silver.read(), max(silver.merged_through(), late_date)
         drops = drops.where(F.col("drop_date") <= through)
         if feed.close_missing_on:
             # A full snapshot also bears on the keys that it lacks.
@@ -121,7 +122,7 @@ def run_silver(
     source = source or warehouse
 
     def merge(feed: Feed) -> None:
-        if backfill and run_date < (warehouse.silver(feed).merged_through() or date.min):
+        if backfill and run_date < warehouse.silver(feed).merged_through():
             fit_late_drop(warehouse, feed, source.drops(feed), run_id, run_date)
         else:
             merge_drop(warehouse, feed, source.drops(feed, run_date, run_date), run_id, run_date, unique_keys)
@@ -155,3 +156,12 @@ def merge_next_day(
         return None
     resume_silver(warehouse, run_id, day, feeds, source)
     return day
+
+
+def catch_up(warehouse: Warehouse, run_id: str, feeds: Sequence[Feed] = FEEDS) -> list[date]:
+    """Merge, one after the other, all days that bronze has finished and silver has not; return those days."""
+    next_bronze_day = warehouse.control.watermark(BRONZE)
+    merged = []
+    while next_bronze_day and (day := merge_next_day(warehouse, run_id, next_bronze_day - ONE_DAY, feeds)):
+        merged.append(day)
+    return merged

@@ -1,4 +1,4 @@
-"""The data checks, run on an archive. Stored results go to a temporary warehouse."""
+"""The data checks as queries. Stored results go to a temporary warehouse."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,7 +7,7 @@ from tellerlake.operators.constraints import require_unique
 from tellerlake.operators.joins import union_all
 from tellerlake.quality import keys, transactions
 from tellerlake.quality.expectations import EXPECTATIONS, profile
-from tellerlake.sources.archive import Archive
+from tellerlake.sources.feed_source import open_feeds
 from tellerlake.sources.tables import store
 from tellerlake.sources.warehouse import Warehouse
 
@@ -17,50 +17,50 @@ def assert_unique(spark: SparkSession, data_dir: str, fail: bool = False) -> Dat
 
     ``run_silver(unique_keys=True)`` applies the same check to a day's load, before anything is published.
     """
-    archive = Archive(spark, data_dir)
+    source = open_feeds(spark, data_dir)
     if fail:
         for feed in FEEDS:
-            require_unique(archive.drops(feed), [*feed.key, "drop_date"], feed.name)
-    return union_all([keys.repeated_keys(feed, archive.drops(feed)) for feed in FEEDS])
+            require_unique(source.drops(feed), [*feed.key, "drop_date"], feed.name)
+    return union_all([keys.repeated_keys(feed, source.drops(feed)) for feed in FEEDS])
 
 
 def referential_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account and customer ids that were used before their master row came, or that have none."""
-    return keys.orphans(Archive(spark, data_dir))
+    return keys.orphans(open_feeds(spark, data_dir))
 
 
 def dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the nulls, overlong texts and invalid values of every column of every feed."""
-    archive = Archive(spark, data_dir)
-    report = union_all([profile(feed, archive.drops(feed), EXPECTATIONS[feed.name]) for feed in FEEDS])
+    source = open_feeds(spark, data_dir)
+    report = union_all([profile(feed, source.drops(feed), EXPECTATIONS[feed.name]) for feed in FEEDS])
     return store(report, Warehouse.temporary(spark).path("log", "data_quality"))
 
 
 def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered transaction's date, time and amount as typed values, and which of them were unreadable."""
-    typed = transactions.with_failed_casts(Archive(spark, data_dir).drops(TRANSACTIONS))
+    typed = transactions.with_failed_casts(open_feeds(spark, data_dir).drops(TRANSACTIONS))
     return typed.select(*transactions.DELIVERY, "transaction_date", "transaction_timestamp", "amount", "failed_casts")
 
 
 def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store good and bad deliveries apart; return the bad ones with all their reasons."""
-    drops = Archive(spark, data_dir).drops(TRANSACTIONS)
+    drops = open_feeds(spark, data_dir).drops(TRANSACTIONS)
     _, rejected = transactions.screen(Warehouse.temporary(spark), drops, "screening")
     return rejected.select(*transactions.DELIVERY, "reasons")
 
 
 def canonical_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which transactions spell an account, mapped to the prefixed, zero-padded id."""
-    archive = Archive(spark, data_dir)
-    return transactions.canonical_account_ids(archive.drops(TRANSACTIONS), archive.drops(ACCOUNTS))
+    source = open_feeds(spark, data_dir)
+    return transactions.canonical_account_ids(source.drops(TRANSACTIONS), source.drops(ACCOUNTS))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every delivered transaction row and cent ends up on the way to gold."""
-    archive = Archive(spark, data_dir)
-    return transactions.reconcile(archive.drops(TRANSACTIONS), archive.drops(ACCOUNTS))
+    source = open_feeds(spark, data_dir)
+    return transactions.reconcile(source.drops(TRANSACTIONS), source.drops(ACCOUNTS))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each date's transactions came and settled, which tells how far back gold must be refreshed."""
-    return transactions.arrival_delays(Archive(spark, data_dir).drops(TRANSACTIONS))
+    return transactions.arrival_delays(open_feeds(spark, data_dir).drops(TRANSACTIONS))

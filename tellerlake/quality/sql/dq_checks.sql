@@ -32,11 +32,19 @@ judged AS (
         WHEN column_name = 'channel' THEN cell IN ('Mobile App', 'Internet Banking', 'Branch', 'ATM', 'Third Party')
         ELSE true END AS is_fine
     FROM cells
+),
+feed_columns AS (
+    SELECT 'customers' AS feed, column_name FROM (DESCRIBE raw_customers)
+    UNION ALL SELECT 'accounts', column_name FROM (DESCRIBE raw_accounts)
+    UNION ALL SELECT 'account_customer', column_name FROM (DESCRIBE raw_account_customer)
+    UNION ALL SELECT 'customer_customer', column_name FROM (DESCRIBE raw_customer_customer)
+    UNION ALL SELECT 'transactions', column_name FROM (DESCRIBE raw_transactions)
 )
-SELECT feed, column_name, count(*) AS row_count,
-    count(*) FILTER (cell IS NULL) AS null_count,
+SELECT feed, column_name, count(judged.feed) AS row_count,
+    count(judged.feed) FILTER (cell IS NULL) AS null_count,
     count(*) FILTER (length(cell) > 500) AS too_long_count,
     if(column_name = 'account_to', (SELECT count(*) FROM raw_transactions WHERE account_to = account_from),
         count(*) FILTER (cell IS NOT NULL AND NOT is_fine)) AS invalid_count
-FROM judged
+FROM feed_columns LEFT JOIN judged USING (feed, column_name)
+WHERE column_name <> 'drop_date'
 GROUP BY feed, column_name

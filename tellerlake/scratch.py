@@ -17,7 +17,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Name a new folder below ``spark.checkpoint.dir``. Only a local session may leave that unset."""
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         root = _local_root()
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
@@ -28,9 +28,7 @@ def _local_root() -> str:
     return Path(tempfile.mkdtemp(prefix="tellerlake-")).as_uri()
 
 
-def write_measured(
-    rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column
-) -> dict[str, Any]:
+def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **measures: Column) -> dict[str, Any]:
     """Write ``rows`` to a new Parquet folder; return their count (``rows``) and the given aggregates.
 
     The aggregates are taken while the rows are written, so they cost no second pass.

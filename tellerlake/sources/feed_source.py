@@ -3,9 +3,11 @@
 from datetime import date
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.model.feeds import Feed
+from tellerlake.sources.archive import Archive
+from tellerlake.sources.warehouse import Warehouse
 
 
 class FeedSource(Protocol):
@@ -16,4 +18,13 @@ class FeedSource(Protocol):
         """One typed row per key, with its present values."""
 
     def history(self, feed: Feed) -> DataFrame:
-        """One typed row per version of each key, with ``rec_start``, ``rec_end`` and ``is_active``."""
+        """Each key's typed values over time, in rows with ``rec_start``, ``rec_end`` and ``is_active``."""
+
+
+def open_feeds(spark: SparkSession, folder: str) -> FeedSource:
+    """The feeds in ``folder``, which is either a warehouse or an archive.
+
+    A warehouse is the faster of the two: it reads from silver what an archive works out from all drops.
+    """
+    warehouse = Warehouse(spark, folder)
+    return warehouse if warehouse.exists() else Archive(spark, folder)

@@ -1,7 +1,7 @@
 """A stored type 2 history to which a day's merge only adds."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,9 @@ from tellerlake.operators import scd2
 from tellerlake.scratch import write_measured
 from tellerlake.sources.tables import Part, Table, Version
 
-# Beyond this many parts, the next merge first folds them into one.
-MAX_PARTS = 30
+# Once expiry notes make up more than this share of the stored rows, the next merge first folds them in.
+# So a history is rewritten only after a good part of it has changed, however large it is.
+MAX_NOTE_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -37,14 +38,16 @@ class HistoryTable(Table):
         super().__init__(spark, path, feed.silver_schema)
         self.feed = feed
 
-    def merged_through(self) -> date | None:
-        """The date of the last drop that was merged."""
-        day = self.version().merged_through
-        return date.fromisoformat(day) if day else None
+    def merged_through(self) -> date:
+        """The date of the last drop that was merged; ``date.min`` if none was."""
+        return _merged_through(self.version())
 
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        notes = [part for part in parts if part.folder.endswith(scd2.EXPIRE) and part.rows]
-        inserted = super().read_parts([part for part in parts if part not in notes])
+    def read_parts(self, parts: Sequence[Part], deliveries: DataFrame | None = None) -> DataFrame:
+        """The versions that the parts amount to. Given ``deliveries``, only those that these can change."""
+        notes = [part for part in parts if _holds_notes(part) and part.rows]
+        inserted = super().read_parts([part for part in parts if not _holds_notes(part)])
+        if deliveries is not None:
+            inserted = scd2.concerned_by(inserted, deliveries, self.feed.key)
         return scd2.expire(inserted, super().read_parts(notes), self.feed.key) if notes else inserted
 
     def rebuild(self, history: DataFrame, through: date) -> int:
@@ -54,38 +57,71 @@ class HistoryTable(Table):
         self.publish(version.followed_by([part], merged_through=through.isoformat()))
         return part.rows
 
-    def merge(self, deliveries: DataFrame, first: date, last: date) -> Merge:
-        """Merge and publish the whole drops from ``first`` through ``last``."""
-        merge = self.write_merge(deliveries, first, last)
+    def merge(self, deliveries: DataFrame, day: date) -> Merge:
+        """Merge and publish the whole drop of ``day``. If that day was the last to be merged, it is redone.
+
+        Raises:
+            LateDrop: A later day has been merged already.
+        """
+        merge = self.write_merge(deliveries, day)
         self.publish(merge.version)
         return merge
 
-    def write_merge(self, deliveries: DataFrame, first: date, last: date) -> Merge:
-        """Write what ``merge`` would publish.
+    def write_merge(self, deliveries: DataFrame, day: date) -> Merge:
+        """Write what ``merge`` would publish."""
+        version = self._version_open_to(day)
+        earlier = [part for part in version.parts if part.drop != day.isoformat()]
+        if _merged_through(version) == day and len(earlier) == len(version.parts):
+            # The day came in through a rebuild or a stream, so it has no parts of its own to leave out.
+            earlier = [self.write_part(scd2.rewind(self.read_parts(earlier), day))]
+        return self._write_changes(version, earlier, deliveries, through=day, drop=day.isoformat())
+
+    def extend(self, deliveries: DataFrame, first: date, last: date, batch_id: int) -> None:
+        """Merge a stream's batch of deliveries from ``first`` through ``last``, unless it was merged before.
 
-        The drops must follow those merged so far, or repeat the last day or the last merge.
+        Unlike in ``merge``, more rows of the last merged day add to that day instead of replacing it.
+
+        Raises:
+            LateDrop: A day after ``first`` has been merged already.
         """
+        if not self.has_batch(batch_id):
+            version = self._version_open_to(first)
+            earlier = [replace(part, drop=None) for part in version.parts]
+            merge = self._write_changes(version, earlier, deliveries, through=last)
+            self.publish(replace(merge.version, batch_id=batch_id))
+
+    def _version_open_to(self, day: date) -> Version:
         version = self.version()
-        drops = f"{first}/{last}"
-        earlier = self._parts_before(version, first, drops)
-        versioning = self.feed.versioning
-        known = self.read_parts(earlier).select(*versioning.key, *versioning.compared, "rec_start", "is_active")
-        changes = scd2.merge_changes(known, deliveries, versioning, self.feed.snapshots_in(deliveries))
+        if _merged_through(version) > day:
+            raise LateDrop(f"{self.feed.name} is merged through {version.merged_through}; {day} needs a backfill")
+        return version
+
+    def _write_changes(
+        self, version: Version, earlier: Sequence[Part], deliveries: DataFrame, through: date, drop: str | None = None
+    ) -> Merge:
+        versioning, earlier = self.feed.versioning, self._folded(earlier)
+        snapshots = self.feed.snapshots_in(deliveries)
+        stored = self.read_parts(earlier, None if snapshots else deliveries)
+        known = stored.select(*versioning.key, *versioning.compared, "rec_start", "is_active")
+        changes = scd2.merge_changes(known, deliveries, versioning, snapshots)
 
         folder = self._new_folder()
         actions = {action: F.count_if(F.col("action") == action) for action in (scd2.INSERT, scd2.EXPIRE)}
         counts = write_measured(changes, f"{self.path}/{folder}", ["action"], **actions)
-        added = [Part(f"{folder}/action={action}", counts[action], drops=drops) for action in actions]
-        following = version.followed_by([*earlier, *added], merged_through=last.isoformat())
+        added = [Part(f"{folder}/action={action}", counts[action], drop=drop) for action in actions]
+        following = version.followed_by([*earlier, *added], merged_through=through.isoformat())
         return Merge(following, inserted=counts[scd2.INSERT], expired=counts[scd2.EXPIRE])
 
-    def _parts_before(self, version: Version, first: date, drops: str) -> list[Part]:
-        """Parts that hold the history as it stood before ``first``."""
-        merged_through = date.fromisoformat(version.merged_through) if version.merged_through else date.min
-        is_repeat = merged_through >= first and version.parts[-1].drops == drops
-        if merged_through > first and not is_repeat:
-            raise LateDrop(f"{self.feed.name} is merged through {merged_through}; {first} needs a backfill")
-        parts = [part for part in version.parts if part.rows and part.drops != drops]
-        if len(parts) > MAX_PARTS or (merged_through == first and not is_repeat):
-            return [self.write_part(scd2.rewind(self.read_parts(parts), first))]
-        return parts
+    def _folded(self, parts: Sequence[Part]) -> list[Part]:
+        """The parts that have rows, rewritten as one if notes have piled up."""
+        if sum(part.rows for part in parts if _holds_notes(part)) > MAX_NOTE_SHARE * sum(part.rows for part in parts):
+            return [self.write_part(self.read_parts(parts))]
+        return [part for part in parts if part.rows]
+
+
+def _holds_notes(part: Part) -> bool:
+    return part.folder.endswith(scd2.EXPIRE)
+
+
+def _merged_through(version: Version) -> date:
+    return date.fromisoformat(version.merged_through) if version.merged_through else date.min

@@ -4,6 +4,7 @@ All three are tables of events that are only ever appended to, so concurrent job
 loses nothing that was recorded. ``tellerlake.operations.logs`` folds the events into one row per run or load.
 """
 
+import logging
 import threading
 import time
 import uuid
@@ -32,6 +33,8 @@ IN_PROGRESS = "In-Progress"
 LANDING, BRONZE, SILVER = WATERMARKED_LAYERS = ("raw_data", "bronze", "silver")
 GOLD = "gold"
 
+_logger = logging.getLogger(__name__)
+
 _event_id_lock = threading.Lock()
 _last_event_id = 0
 
@@ -68,13 +71,19 @@ class EventLog:
         """Take over events that were recorded elsewhere, with their ids."""
         conform(events, self.schema).write.mode("append").parquet(self.path)
 
-    def _record(self, events: Iterable[Mapping[str, object]]) -> None:
+    def _record(self, events: Iterable[Mapping[str, object]], topic: str = "events") -> None:
         """Append a job's own few events as one file. No Spark job runs, so this works when the cluster fails."""
         now = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
         rows = [{"event_id": _next_event_id(), "event_time": now, **event} for event in events]
         content = pa.BufferOutputStream()
         pq.write_table(arrow_table(rows, self.schema), content)
-        self._files.write_new(f"{self.path}/events-{uuid.uuid4().hex}.parquet", content.getvalue().to_pybytes())
+        name = f"{topic}-{_next_event_id()}-{uuid.uuid4().hex}.parquet"
+        self._files.write_new(f"{self.path}/{name}", content.getvalue().to_pybytes())
+
+    def _last_recorded(self, topic: str) -> dict[str, object]:
+        """The last event that was recorded under ``topic``; empty if none was."""
+        path = self._files.last_match(f"{self.path}/{topic}-*.parquet")
+        return pq.ParquetFile(pa.BufferReader(self._files.read(path))).read().to_pylist()[-1] if path else {}
 
 
 @dataclass(frozen=True)
@@ -144,6 +153,9 @@ class RunLog(EventLog):
             }
             for step, outcome in outcomes.items()
         )
+        for step, outcome in outcomes.items():
+            counts = f"{outcome.inserted} inserted, {outcome.updated} updated"
+            _logger.info("%s %s: %s, %s", step.layer, step.filename or step.table, outcome.status, counts)
 
     @contextmanager
     def logged(self, step: Step) -> Iterator[Outcome]:
@@ -197,21 +209,18 @@ class Control(EventLog):
 
     schema = schema_of(event_id=BIGINT, event_time=TEXT, layer_name=TEXT, run_date=DATE)
 
-    def watermarks(self) -> dict[str, date]:
-        return dict(self.events().groupBy("layer_name").agg(F.max_by("run_date", "event_id")).collect())
-
     def watermark(self, layer: str) -> date | None:
-        return self.watermarks().get(layer)
+        """The next day that the layer has to process; None if it was never started."""
+        return self._last_recorded(topic=layer).get("run_date")
 
     def move(self, watermarks: Mapping[str, date]) -> None:
         """Set the given layers' watermarks, forwards or backwards."""
-        if watermarks:
-            self._record({"layer_name": layer, "run_date": day} for layer, day in watermarks.items())
+        for layer, day in watermarks.items():
+            self._record([{"layer_name": layer, "run_date": day}], topic=layer)
 
     def seed(self, day: date) -> None:
         """Start the layers that have no watermark yet at ``day``."""
-        present = self.watermarks()
-        self.move({layer: day for layer in WATERMARKED_LAYERS if layer not in present})
+        self.move({layer: day for layer in WATERMARKED_LAYERS if self.watermark(layer) is None})
 
     def advance(self, layer: str, done: date) -> None:
         """Move the watermark past the finished day ``done``, unless that would skip a day or go back."""

@@ -24,12 +24,12 @@ from tellerlake.sources.frames import empty_frame
 
 @dataclass(frozen=True)
 class Part:
-    """A written folder. ``days`` counts its visible rows per day; ``drops`` names the merge that wrote it."""
+    """A written folder. ``days`` counts its visible rows per day; ``drop`` is the day whose merge wrote it."""
 
     folder: str
     rows: int
     days: dict[str, int] = field(default_factory=dict)
-    drops: str | None = None
+    drop: str | None = None
 
 
 @dataclass(frozen=True)

@@ -11,6 +11,7 @@ from tellerlake.model.feeds import FEEDS, Feed
 from tellerlake.model.gold import DAILY_ACCOUNT_SUMMARY, GOLD_TABLES, GoldTable
 from tellerlake.operators import scd2
 from tellerlake.scratch import scratch_folder
+from tellerlake.sources.filesystem import FileSystem
 from tellerlake.sources.history_table import HistoryTable
 from tellerlake.sources.logs import Control, FileLog, RunLog
 from tellerlake.sources.tables import DailyTable, Table
@@ -31,6 +32,10 @@ class Warehouse:
         """A new, empty warehouse in the cluster's shared folder."""
         return cls(spark, scratch_folder(spark, "warehouse"))
 
+    def exists(self) -> bool:
+        """Whether ``root`` holds a warehouse with a silver layer."""
+        return FileSystem(self.spark, self.root).exists(f"{self.root}/silver")
+
     def create(self, feeds: Sequence[Feed] = FEEDS, first_run_date: date = FIRST_RUN_DATE) -> None:
         """Create whichever tables, logs and watermarks are missing. What exists is left as it is."""
         for feed in feeds:

@@ -1,4 +1,4 @@
-"""Keeping bronze and silver current from streams. A batch must hold whole drops, as the landing area's do."""
+"""Keeping bronze and silver current from streams."""
 
 from datetime import date
 
@@ -15,7 +15,8 @@ from tellerlake.streaming.runner import drain
 def ingest_landing(warehouse: Warehouse, landing: LandingArea, feed: Feed, run_id: str) -> None:
     """Store the feed's new landing files in bronze as text, and log them so that batch runs skip them.
 
-    A batch replaces the days that it holds, so one that is repeated after a crash doubles nothing.
+    Drops land whole, and a batch replaces the days that it holds. So a batch that is repeated after a crash
+    doubles nothing, and a drop that is published again takes the place of the first.
     """
     bronze = warehouse.bronze(feed)
 
@@ -31,15 +32,16 @@ def ingest_landing(warehouse: Warehouse, landing: LandingArea, feed: Feed, run_i
 
 
 def keep_history(warehouse: Warehouse, feed: Feed, drops: DataFrame) -> None:
-    """Merge a stream of the feed's drops, in date order, into its history. Changes within a batch all appear.
+    """Merge a stream of the feed's drops, in date order, into its history.
 
-    A batch that comes again takes the place of its first merge, which leaves the history as it was.
+    The result does not depend on where the stream is cut, even within a drop. Only a full snapshot that
+    closes missing keys has to come in one batch.
     """
     silver = warehouse.silver(feed)
 
-    def merge(batch: DataFrame, _batch_id: int) -> None:
+    def merge(batch: DataFrame, batch_id: int) -> None:
         first, last = batch.agg(F.min("drop_date"), F.max("drop_date")).first()
         if first:
-            silver.merge(feed.deliveries(batch), first, last)
+            silver.extend(feed.deliveries(batch), first, last, batch_id)
 
     drain(drops, f"{silver.path}/_checkpoint", merge)

@@ -3,24 +3,76 @@
 import math
 import os
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tellerlake.catalog import Query
+from tellerlake.operations.logs import fold_run_log
+from tellerlake.sources.frames import small_frame
+from tellerlake.sources.tables import Table, Version
+from tellerlake.sources.warehouse import Warehouse
 from tellerlake.sql_twins import with_used_tables
 
 ARCHIVE_NAMES = ("sample", "awkward", "empty")
 CONCURRENT_QUERIES = 6
 
 
+def june(day: int) -> date:
+    return date(2026, 6, day)
+
+
+def frame(spark: SparkSession, columns: str | StructType, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of the given rows. A row that is too short is filled up with nulls."""
+    schema = StructType.fromDDL(columns) if isinstance(columns, str) else columns
+    return small_frame(spark, [dict(zip(schema.names, row)) for row in rows], schema)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], kind: str, values: Iterable) -> list:
+    """What a column function makes of each value, in order. The shuffle keeps it from being folded away."""
+    rows = frame(spark, f"place int, value {kind}", enumerate(values)).repartition(2)
+    return [result for _, result in sorted(rows_of(rows.select("place", function(F.col("value")))))]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    """The plan that Spark will run; once the rows have been collected, the one that it did run."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
+def logged_steps(warehouse: Warehouse, run_id: str) -> list[tuple]:
+    """The table, inserted and updated rows and outcome of each step of a run, in order of table."""
+    steps = fold_run_log(warehouse.run_log.events()).where(F.col("run_id") == run_id).orderBy("object_name", "event_id")
+    return rows_of(steps.select("object_name", "inserted_records", "updated_records", "comments"))
+
+
+class Crash(Exception):
+    """Stands for the process dying."""
+
+
+@contextmanager
+def crashing_before_publishing(table: Table) -> Iterator[None]:
+    """Within the block, everything is written as usual, but no version of ``table`` gets published."""
+    publish = Table.publish
+
+    def publish_others(self: Table, version: Version) -> None:
+        if self.path == table.path:
+            raise Crash(table.path)
+        publish(self, version)
+
+    with patch.object(Table, "publish", publish_others):
+        yield
+
+
 def sample_archive(scale: str) -> str:
     """The folder of one of the sample archives, such as ``sf0.01``."""
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
