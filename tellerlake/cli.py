@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.catalog import all_queries
 from tellerlake.errors import JobError
-from tellerlake.model.dates import FIRST_RUN_DATE
+from tellerlake.model.dates import FIRST_RUN_DATE, ONE_DAY
 from tellerlake.model.feeds import FEEDS
 from tellerlake.model.gold import GOLD_TABLES
 from tellerlake.model.rules import DEFAULT_RULES, Rules
@@ -25,7 +25,7 @@ from tellerlake.plans import bronze, daily, delivery, gold, inventory, maintenan
 from tellerlake.session import build_session
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.landing import LandingArea
-from tellerlake.sources.logs import SUCCESS, WATERMARKED_LAYERS
+from tellerlake.sources.logs import SILVER, SUCCESS, WATERMARKED_LAYERS
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.layers import ingest_landing
 
@@ -44,7 +44,7 @@ _ARGUMENTS = {
     "--output": {"help": "a new folder for the whole result as Parquet; without it, the first rows are shown"},
     "--run-id": {"default": uuid.uuid4().hex, "help": "this run's name in the logs; by default a random one"},
     "--run-date": {**_DATE, "required": True, "help": "the day of the drop"},
-    "--today": {**_DATE, "required": True, "help": "the day as of which gold is drawn up"},
+    "--today": {**_DATE, "required": True, "help": "the day as of which reports are drawn up"},
     "--through": {**_DATE, "required": True, "help": "the day of the last drop to take"},
     "--start": {**_DATE, "default": FIRST_RUN_DATE, "help": "the first day to process (%(default)s)"},
     "--first": {**_DATE, "default": date.min, "help": "the first day to rebuild"},
@@ -61,7 +61,7 @@ _RUN = ("warehouse", "--run-id")
 _THRESHOLDS = ("--high-value", "--very-high-value", "--high-risk-score")
 
 Command = Callable[[SparkSession, Namespace], None]
-_COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
+_COMMANDS: dict[str, tuple[Command, dict[str, dict]]] = {}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -87,8 +87,8 @@ def _parser() -> ArgumentParser:
     for name, (run, arguments) in _COMMANDS.items():
         command = commands.add_parser(name, help=_summary(run), description=_summary(run))
         command.set_defaults(run=run)
-        for argument in arguments:
-            command.add_argument(argument, **_ARGUMENTS[argument])
+        for argument, settings in arguments.items():
+            command.add_argument(argument, **settings)
     commands.add_parser("queries", help="List the queries.")
     return parser
 
@@ -97,9 +97,13 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).partition("\n")[0].replace("``", "")
 
 
-def _command(name: str, *arguments: str) -> Callable[[Command], Command]:
+def _command(name: str, *arguments: str, optional: Sequence[str] = ()) -> Callable[[Command], Command]:
+    """Register a subcommand. It can do without the ``optional`` arguments, although others require them."""
+    settings = {argument: _ARGUMENTS[argument] for argument in arguments}
+    settings |= {argument: _ARGUMENTS[argument] | {"required": False} for argument in optional}
+
     def register(run: Command) -> Command:
-        _COMMANDS[name] = (run, arguments)
+        _COMMANDS[name] = (run, settings)
         return run
 
     return register
@@ -165,24 +169,31 @@ def _ingest(spark: SparkSession, options: Namespace) -> None:
         ingest_landing(warehouse, landing, feed, options.run_id)
 
 
-@_command("silver", *_RUN, "--run-date", "--backfill", "--unique-keys")
+@_command("silver", *_RUN)
 def _silver(spark: SparkSession, options: Namespace) -> None:
-    """Merge one day of bronze into the five histories, or redo that day."""
-    warehouse, strict = Warehouse(spark, options.warehouse), options.unique_keys
-    silver.run_silver(warehouse, options.run_id, options.run_date, backfill=options.backfill, unique_keys=strict)
+    """Merge into the five histories all days that bronze has finished and silver has not."""
+    silver.catch_up(Warehouse(spark, options.warehouse), options.run_id)
 
 
-@_command("catch-up", *_RUN)
-def _catch_up(spark: SparkSession, options: Namespace) -> None:
-    """Merge all days that bronze has finished and silver has not."""
-    silver.catch_up(Warehouse(spark, options.warehouse), options.run_id)
+@_command("merge", *_RUN, "--run-date", "--feed", "--backfill", "--unique-keys")
+def _merge(spark: SparkSession, options: Namespace) -> None:
+    """Merge one day of bronze into the histories, even if that was done before."""
+    silver.merge_feeds(
+        Warehouse(spark, options.warehouse),
+        options.run_id,
+        options.run_date,
+        _chosen(FEEDS, options.feed),
+        backfill=options.backfill,
+        unique_keys=options.unique_keys,
+    )
 
 
-@_command("rebuild", *_RUN, "--through", "--feed")
+@_command("rebuild", *_RUN, "--feed")
 def _rebuild(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild histories from all of bronze, such as after a feed's configuration has changed."""
+    """Rebuild histories from bronze, up to the silver watermark, such as after a feed's configuration changed."""
     warehouse = Warehouse(spark, options.warehouse)
-    silver.rebuild_silver(warehouse, options.run_id, options.through, _chosen(FEEDS, options.feed))
+    if next_day := warehouse.control.watermark(SILVER):
+        silver.rebuild_silver(warehouse, options.run_id, next_day - ONE_DAY, _chosen(FEEDS, options.feed))
 
 
 @_command("gold", *_RUN, "--today", "--table", *_THRESHOLDS)
@@ -223,10 +234,14 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     maintenance.run_statement(spark, options.statement)
 
 
-@_command("query", "name", "data_dir", "--output")
+@_command("query", "name", "data_dir", "--output", optional=("--today", "--run-date"))
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries."""
-    result = all_queries()[options.name](spark, options.data_dir)
+    query = all_queries()[options.name]
+    dates = {name: day for name in ("today", "run_date") if (day := getattr(options, name))}
+    if unknown := dates.keys() - inspect.signature(query).parameters.keys():
+        raise JobError(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
+    result = query(spark, options.data_dir, **dates)
     if options.output:
         result.write.parquet(options.output)
     else:

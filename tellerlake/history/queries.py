@@ -45,7 +45,7 @@ def scd2_late_drop(spark: SparkSession, data_dir: str, late_date: date = LATE_DR
     on_time = archive.drops(feed).where(F.col("drop_date") != late_date)
     silver.rebuild_history(warehouse, feed, on_time, "import", through=archive.last_drop_date(feed) or late_date)
     stored = warehouse.history(feed)
-    silver.run_silver(warehouse, "late-drop", late_date, [feed], source=archive, backfill=True)
+    silver.merge_feeds(warehouse, "late-drop", late_date, [feed], source=archive, backfill=True)
     fitted = silver.with_effects(warehouse.history(feed), stored, feed.key)
     return fitted.select(*feed.key, *_version_columns(feed), "effect")
 

@@ -134,11 +134,11 @@ def risk_category_migration(spark: SparkSession, data_dir: str, today: date = TO
 
 
 def daily_balance_totals(
-    spark: SparkSession, data_dir: str, first: date = FIRST_DROP_DATE, last: date = RUN_DATE
+    spark: SparkSession, data_dir: str, first: date = FIRST_DROP_DATE, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The daily series of account counts and balances by type and currency."""
     history = open_feeds(spark, data_dir).history(ACCOUNTS.tracking("account_type", "currency", "status", "balance"))
-    return reports.daily_balance_totals(history, first, last)
+    return reports.daily_balance_totals(history, first, run_date)
 
 
 def rolling_account_volume(spark: SparkSession, data_dir: str) -> DataFrame:

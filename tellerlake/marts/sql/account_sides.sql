@@ -1,6 +1,7 @@
 -- uses: enrich_transactions
 -- Each transaction once for every distinct account on its two sides.
-SELECT *, account_from AS account_id, account_to AS counterparty, if(account_from = account_to, 'self', 'out') AS direction
+SELECT *, account_from AS account_id, account_to AS counterparty,
+    if(account_from = account_to, 'self', 'out') AS direction
 FROM enrich_transactions
 WHERE account_from IS NOT NULL
 UNION ALL

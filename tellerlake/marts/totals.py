@@ -8,6 +8,7 @@ from tellerlake.functions.parsing import MONEY
 from tellerlake.model.feeds import TRANSACTIONS
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.model.types import BIGINT, DATE, TEXT, schema_of
+from tellerlake.operators.joins import concerned_by
 from tellerlake.operators.ranking import first_per_key
 from tellerlake.sources.tables import DailyTable, Table
 
@@ -76,13 +77,15 @@ class AccountTotals:
 
     def _differences(self, arrived: DataFrame, posted: DataFrame) -> DataFrame:
         """Per account and day: what the arrived deliveries add, less what those they supersede had added."""
-        resent = posted.join(arrived, "transaction_id", "left_semi")
+        resent = concerned_by(posted, arrived, TRANSACTIONS.key)
         counted = first_per_key(resent, TRANSACTIONS.key, [F.desc("drop_date"), F.desc("batch_id")])
 
         def entry(sign: int) -> Column:
             return F.struct(*KEY, "amount", F.lit(sign).alias("sign"))
 
-        reversals = counted.select("transaction_id", F.col("drop_date").alias("counted_on"), entry(-1).alias("reversal"))
+        reversals = counted.select(
+            "transaction_id", F.col("drop_date").alias("counted_on"), entry(-1).alias("reversal")
+        )
         sign = F.col("sign")
         return (
             arrived.join(reversals, "transaction_id", "left")

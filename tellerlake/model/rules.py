@@ -13,6 +13,7 @@ HIGH_RISK_SENDER = "HIGH_RISK_SENDER"
 
 SEVERITIES = {HIGH_VALUE: "Medium", VERY_HIGH_VALUE: "Critical", HIGH_RISK_SENDER: "High"}
 NEW_ALERT_STATUS = "New"
+DISMISSED_STATUS = "Dismissed"
 
 
 @dataclass(frozen=True)

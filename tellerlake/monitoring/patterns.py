@@ -93,7 +93,8 @@ def round_trips(transactions: DataFrame, rules: Rules = DEFAULT_RULES, hours: in
         for number, (src, dst) in enumerate(("ab", "bc", "ca"), start=1)
     ]
     is_in_time = (F.col("leg") > 1) | (F.col("period") == _own_period(length))
-    traffic = lookup(circuits.select("*", F.inline(F.array(*legs))), moments, ["period", "src", "dst"], "inner", is_in_time)
+    circuit_legs = circuits.select("*", F.inline(F.array(*legs)))
+    traffic = lookup(circuit_legs, moments, ["period", "src", "dst"], "inner", where=is_in_time)
     departures = (
         _count_trips(traffic, length)
         .where((F.col("leg") == 1) & (F.col("trips") > 0))

@@ -26,6 +26,13 @@ def alert_status_upsert(spark: SparkSession, data_dir: str, today: date = TODAY)
     return queue.select("alert_id", "transaction_id", "alert_type", "merge_result", "status")
 
 
+def alert_backlog(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """How many alerts of each severity still await investigators, and for how long they have."""
+    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
+    casework.upsert_alerts(warehouse, transaction_alerts(enriched_transactions(archive)), archive.reviews())
+    return casework.backlog(casework.alert_queue(warehouse).read(), today)
+
+
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How twelve pairs of amount and risk thresholds would have fared against investigators' verdicts."""
     archive = Archive(spark, data_dir)

@@ -6,7 +6,8 @@ WITH links_then AS (
     QUALIFY row_number() OVER (PARTITION BY transaction_id, customer_id ORDER BY drop_date DESC) = 1
 ),
 owners_then AS (
-    SELECT * FROM links_then QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY role_rank, customer_then) = 1
+    SELECT * FROM links_then
+    QUALIFY row_number() OVER (PARTITION BY transaction_id ORDER BY role_rank, customer_then) = 1
 )
 SELECT transaction_id, transaction_date, amount, customer_then, c.risk_score AS risk_then,
     coalesce(amount >= 100000 OR c.risk_score >= 80, false) AS suspicious_then,

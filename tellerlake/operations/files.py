@@ -40,7 +40,11 @@ def backlog(listing: DataFrame, file_events: DataFrame) -> DataFrame:
         file_events.groupBy("filename", "run_id")
         .agg(F.bool_or(status == SUCCESS).alias("succeeded"), F.bool_or(status == FAILED).alias("failed"))
         .groupBy("filename")
-        .agg(F.count("*").alias("tries"), F.count_if("failed").alias("failures"), F.count_if("succeeded").alias("loads"))
+        .agg(
+            F.count("*").alias("tries"),
+            F.count_if("failed").alias("failures"),
+            F.count_if("succeeded").alias("loads"),
+        )
     )
     return (
         lookup(listing, attempts, ["filename"])

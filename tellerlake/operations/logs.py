@@ -74,9 +74,8 @@ def load_health(runs: DataFrame) -> DataFrame:
     group = ["schema_name", "run_day"]
     elapsed = F.unix_seconds("run_end_time") - F.unix_seconds("run_start_time")
     succeeded, inserted = F.col("comments") == SUCCESS, F.col("inserted_records")
-    histogram = runs.groupBy(
-        "schema_name", utc_date(F.col("run_start_time")).alias("run_day"), F.when(elapsed >= 0, elapsed).alias("seconds")
-    ).agg(
+    run_day = utc_date(F.col("run_start_time")).alias("run_day")
+    histogram = runs.groupBy("schema_name", run_day, F.when(elapsed >= 0, elapsed).alias("seconds")).agg(
         F.count("*").alias("runs"),
         F.count_if(succeeded).alias("succeeded"),
         F.count_if(F.col("comments") == FAILED).alias("failed"),

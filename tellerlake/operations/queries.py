@@ -47,7 +47,7 @@ def feed_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_drops(
-    spark: SparkSession, data_dir: str, first: date = FIRST_LOGGED_DATE, last: date = RUN_DATE
+    spark: SparkSession, data_dir: str, first: date = FIRST_LOGGED_DATE, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The stretches of days on which a table's daily file never came."""
-    return files.delivery_gaps(Archive(spark, data_dir).landing_listing(), first, last)
+    return files.delivery_gaps(Archive(spark, data_dir).landing_listing(), first, run_date)

@@ -9,8 +9,10 @@ calls AS (
 )
 SELECT s.event_id, s.run_id, s.called_at AS run_start_time, e.called_at AS run_end_time,
     s.schema_name, s.object_name, s.start_date, s.end_date, s.filename,
-    if(regexp_full_match(e.inserted_records, '-?[0-9]+'), try_cast(e.inserted_records AS BIGINT), NULL) AS inserted_records,
-    if(regexp_full_match(e.updated_records, '-?[0-9]+'), try_cast(e.updated_records AS BIGINT), NULL) AS updated_records,
+    if(regexp_full_match(e.inserted_records, '-?[0-9]+'), try_cast(e.inserted_records AS BIGINT), NULL)
+        AS inserted_records,
+    if(regexp_full_match(e.updated_records, '-?[0-9]+'), try_cast(e.updated_records AS BIGINT), NULL)
+        AS updated_records,
     e.comments
 FROM (SELECT * FROM calls WHERE lower(event_type) = 'start') s
 LEFT JOIN (SELECT * FROM calls WHERE lower(event_type) = 'end') e

@@ -119,23 +119,14 @@ def _with_absences(deliveries: DataFrame, versioning: Versioning, snapshots: Seq
     )
 
 
-def concerned_by(history: DataFrame, staged: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The versions of the keys that ``staged`` delivers, and by chance a few others.
-
-    Keys are matched by a 64-bit hash, so that even a large drop is small enough for Spark to broadcast.
-    """
-    delivered = staged.select(F.xxhash64(*key).alias("_delivered")).distinct()
-    return history.join(delivered, F.xxhash64(*key) == F.col("_delivered"), "left_semi")
-
-
 def merge_changes(
     history: DataFrame, staged: DataFrame, versioning: Versioning, snapshots: Sequence[date] = ()
 ) -> DataFrame:
     """What merging later deliveries does to a history: versions with ``action`` 'insert' or 'expire'.
 
     ``history`` needs only its key, the compared columns, ``rec_start`` and ``is_active``; columns that it
-    lacks are null in the expired rows. Without ``snapshots``, the versions ``concerned_by`` the deliveries
-    are enough. A drop may come in pieces: a version that an earlier piece opened stands.
+    lacks are null in the expired rows. Without ``snapshots``, the versions of the delivered keys are
+    enough. A drop may come in pieces: a version that an earlier piece opened stands.
     """
     key, is_new = versioning.key, F.col("action") == INSERT
     deliveries = one_per_drop(staged, versioning).withColumn("action", F.lit(INSERT))

@@ -81,16 +81,16 @@ def bronze_file_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.bronze(TRANSACTIONS).read().select(*TRANSACTIONS.columns, amount_value, "src_file", "src_date")
 
 
-def bronze_daily_load(spark: SparkSession, data_dir: str, through: date = RUN_DATE) -> DataFrame:
+def bronze_daily_load(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Run bronze day by day from the archived watermark and file log; tell what became of each file."""
     archive, warehouse, landing = Archive(spark, data_dir), Warehouse.temporary(spark), LandingArea.temporary(spark)
     warehouse.file_log.import_events(archive.file_events())
     warehouse.control.import_watermarks(archive.layer_control())
     day = warehouse.control.watermark(BRONZE) or date.max
-    delivery.publish_drops(landing, archive, day, through)
+    delivery.publish_drops(landing, archive, day, run_date)
 
     seen = []
-    while day <= through:
+    while day <= run_date:
         files = bronze.run_bronze(warehouse, landing, f"bronze-{day}")
         day = warehouse.control.watermark(BRONZE)
         seen += [
@@ -175,7 +175,7 @@ def silver_model_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
     )
 
 
-def silver_incremental_catch_up(spark: SparkSession, data_dir: str, through: date = RUN_DATE) -> DataFrame:
+def silver_incremental_catch_up(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Merge the account links day by day from the archived watermark; return the counts after each day."""
     archive, warehouse, feeds = Archive(spark, data_dir), Warehouse.temporary(spark), [ACCOUNT_CUSTOMER]
     warehouse.control.import_watermarks(archive.layer_control())
@@ -184,7 +184,7 @@ def silver_incremental_catch_up(spark: SparkSession, data_dir: str, through: dat
 
     schema = schema_of(run_date=DATE, next_run_date=DATE, key_count=BIGINT, active_rows=BIGINT, row_count=BIGINT)
     counts = empty_frame(spark, schema)
-    while day := silver.merge_next_day(warehouse, "catch-up", through, feeds, source=archive):
+    while day := silver.merge_next_day(warehouse, "catch-up", run_date, feeds, source=archive):
         dates = F.lit(day).alias("run_date"), F.lit(warehouse.control.watermark(SILVER)).alias("next_run_date")
         staged = inventory.staging_counts(warehouse, feeds).select(*dates, "key_count")
         stored = inventory.silver_counts(warehouse, feeds).select(*dates, "active_rows", "row_count")

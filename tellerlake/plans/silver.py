@@ -99,7 +99,7 @@ def with_effects(history: DataFrame, earlier: DataFrame, key: Sequence[str]) ->
     return compared.withColumn("effect", effect.otherwise("kept")).drop("_earlier_end")
 
 
-def run_silver(
+def merge_feeds(
     warehouse: Warehouse,
     run_id: str,
     run_date: date,
@@ -109,7 +109,7 @@ def run_silver(
     backfill: bool = False,
     unique_keys: bool = False,
 ) -> None:
-    """Merge the run date's drop of every feed, side by side, then move the silver watermark.
+    """Merge the run date's drop of each of the feeds, side by side. The watermark is left alone.
 
     Args:
         source: Where the drops are read from; by default the warehouse's bronze layer.
@@ -117,7 +117,7 @@ def run_silver(
         unique_keys: Whether a drop that repeats a key fails instead of having one of its rows chosen.
 
     Raises:
-        RunFailed: Some tables failed. The others were merged, and the watermark stays.
+        RunFailed: Some tables failed. The others were merged.
     """
     source = source or warehouse
 
@@ -128,19 +128,19 @@ def run_silver(
             merge_drop(warehouse, feed, source.drops(feed, run_date, run_date), run_id, run_date, unique_keys)
 
     run_all(warehouse.spark, {feed.name: partial(merge, feed) for feed in feeds})
-    warehouse.control.advance(SILVER, run_date)
 
 
-def resume_silver(
-    warehouse: Warehouse,
-    run_id: str,
-    run_date: date,
-    feeds: Sequence[Feed] = FEEDS,
-    source: FeedSource | None = None,
+def run_silver(
+    warehouse: Warehouse, run_id: str, run_date: date, feeds: Sequence[Feed] = FEEDS, source: FeedSource | None = None
 ) -> None:
-    """``run_silver`` for only those feeds whose merge of the day the run log does not show as complete."""
+    """Finish a day: merge the feeds that the run log does not show as done, then move the silver watermark.
+
+    Raises:
+        RunFailed: Some tables failed. The others were merged, and the watermark stays.
+    """
     done = warehouse.run_log.merged_tables(run_date, [feed.name for feed in feeds])
-    run_silver(warehouse, run_id, run_date, [feed for feed in feeds if feed.name not in done], source=source)
+    merge_feeds(warehouse, run_id, run_date, [feed for feed in feeds if feed.name not in done], source=source)
+    warehouse.control.advance(SILVER, run_date)
 
 
 def merge_next_day(
@@ -154,7 +154,7 @@ def merge_next_day(
     day = warehouse.control.watermark(SILVER)
     if day is None or day > through:
         return None
-    resume_silver(warehouse, run_id, day, feeds, source)
+    run_silver(warehouse, run_id, day, feeds, source)
     return day
 
 

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tellerlake.model.dates import FULL_SNAPSHOT_DATES
 from tellerlake.model.feeds import ACCOUNTS, FEEDS, TRANSACTIONS
 from tellerlake.operators.constraints import require_unique
 from tellerlake.operators.joins import union_all
 from tellerlake.quality import keys, transactions
 from tellerlake.quality.expectations import EXPECTATIONS, profile
+from tellerlake.quality.volumes import drop_volumes
 from tellerlake.sources.feed_source import open_feeds
 from tellerlake.sources.tables import store
 from tellerlake.sources.warehouse import Warehouse
@@ -15,7 +17,7 @@ from tellerlake.sources.warehouse import Warehouse
 def assert_unique(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
     """Every key that a drop holds more than once. With ``fail``, any such key raises ``DuplicateKey``.
 
-    ``run_silver(unique_keys=True)`` applies the same check to a day's load, before anything is published.
+    ``merge_feeds(unique_keys=True)`` applies the same check to a day's load, before anything is published.
     """
     source = open_feeds(spark, data_dir)
     if fail:
@@ -36,6 +38,12 @@ def dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return store(report, Warehouse.temporary(spark).path("log", "data_quality"))
 
 
+def drop_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every drop's size beside the usual one, to catch files that were doubled, cut off or swollen."""
+    source = open_feeds(spark, data_dir)
+    return union_all([drop_volumes(feed, source.drops(feed), FULL_SNAPSHOT_DATES) for feed in FEEDS])
+
+
 def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered transaction's date, time and amount as typed values, and which of them were unreadable."""
     typed = transactions.with_failed_casts(open_feeds(spark, data_dir).drops(TRANSACTIONS))

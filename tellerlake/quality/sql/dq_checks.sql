@@ -27,7 +27,8 @@ judged AS (
         WHEN column_name = 'status' THEN cell IN ('Active', 'Dormant', 'Closed')
         WHEN column_name = 'relationship_type' AND feed = 'account_customer'
             THEN cell IN ('Primary Owner', 'Joint Owner', 'Authorized', 'Beneficiary')
-        WHEN column_name = 'relationship_type' THEN cell IN ('Family', 'Business Partner', 'Close Associate', 'Employer')
+        WHEN column_name = 'relationship_type'
+            THEN cell IN ('Family', 'Business Partner', 'Close Associate', 'Employer')
         WHEN column_name = 'transaction_type' THEN cell IN ('Transfer', 'Wire', 'Payment', 'Deposit', 'Withdrawal')
         WHEN column_name = 'channel' THEN cell IN ('Mobile App', 'Internet Banking', 'Branch', 'ATM', 'Third Party')
         ELSE true END AS is_fine

@@ -1,5 +1,6 @@
 WITH masters AS (
-    SELECT 'account' AS kind, account_id AS missing_id, min(drop_date) AS first_master_date FROM raw_accounts GROUP BY ALL
+    SELECT 'account' AS kind, account_id AS missing_id, min(drop_date) AS first_master_date
+    FROM raw_accounts GROUP BY ALL
     UNION ALL SELECT 'customer', customer_id, min(drop_date) FROM raw_customers GROUP BY ALL
 ),
 mentions(kind, feed, column_name, missing_id, drop_date) AS (

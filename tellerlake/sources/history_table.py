@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tellerlake.errors import LateDrop
 from tellerlake.model.feeds import Feed
 from tellerlake.operators import scd2
+from tellerlake.operators.joins import concerned_by
 from tellerlake.scratch import write_measured
 from tellerlake.sources.tables import Part, Table, Version
 
@@ -47,7 +48,7 @@ class HistoryTable(Table):
         notes = [part for part in parts if _holds_notes(part) and part.rows]
         inserted = super().read_parts([part for part in parts if not _holds_notes(part)])
         if deliveries is not None:
-            inserted = scd2.concerned_by(inserted, deliveries, self.feed.key)
+            inserted = concerned_by(inserted, deliveries, self.feed.key)
         return scd2.expire(inserted, super().read_parts(notes), self.feed.key) if notes else inserted
 
     def rebuild(self, history: DataFrame, through: date) -> int:

@@ -16,7 +16,8 @@ def ingest_landing(warehouse: Warehouse, landing: LandingArea, feed: Feed, run_i
     """Store the feed's new landing files in bronze as text, and log them so that batch runs skip them.
 
     Drops land whole, and a batch replaces the days that it holds. So a batch that is repeated after a crash
-    doubles nothing, and a drop that is published again takes the place of the first.
+    doubles nothing, and a drop that is published again takes the place of the first. Unlike in a batch run,
+    a file that cannot be read stops the stream until it is mended.
     """
     bronze = warehouse.bronze(feed)
 

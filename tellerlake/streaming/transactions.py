@@ -9,7 +9,7 @@ from tellerlake.marts.gold_tables import rule_hits
 from tellerlake.marts.totals import AccountTotals
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.model.types import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
-from tellerlake.operators.joins import lookup
+from tellerlake.operators.joins import concerned_by, lookup
 from tellerlake.operators.ranking import first_per_key
 from tellerlake.sources.tables import Table
 from tellerlake.streaming.runner import drain
@@ -49,7 +49,8 @@ class AlertStream:
         first_hits = first_per_key(hits, self.alerts.key, ["drop_date"]).withColumnsRenamed(
             {"drop_date": "raised_on", "account_from": "account_id", "customer_from": "customer_id"}
         )
-        self.alerts.append(first_hits.join(self.alerts.read(), self.alerts.key, "left_anti"), batch_id)
+        raised = concerned_by(self.alerts.read(), batch, ["transaction_id"])
+        self.alerts.append(first_hits.join(raised, self.alerts.key, "left_anti"), batch_id)
 
 
 class VelocityWatch:
@@ -82,7 +83,8 @@ class VelocityWatch:
         """Add the new payments, then count the windows that they fall into again, which is safe to repeat."""
         if not self.payments.has_batch(batch_id):
             firsts = first_per_key(batch, ["transaction_id"], ["drop_date"])
-            self.payments.append(firsts.join(self.payments.read(), "transaction_id", "left_anti"), batch_id)
+            seen = concerned_by(self.payments.read(), batch, ["transaction_id"])
+            self.payments.append(firsts.join(seen, "transaction_id", "left_anti"), batch_id)
         *earlier, latest = self.payments.version().parts
         arrived = _in_windows(self.payments.read_parts([latest]))
         touched = arrived.select(*self.bursts.key).distinct()

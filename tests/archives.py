@@ -44,7 +44,7 @@ ODD_AMOUNTS = [None, 0.0, -0.0, 0.004, -1.005, -70000.0, 9e15, 1e16, 1e18, float
 ACCOUNTS = [f"ACC{number:09d}" for number in range(1, 13)]
 ODD_ACCOUNTS = [None, "", "acc2", " ACC03 ", "ACC000", "ACC0012345678901", "ACC1\n", "EXT-1", "a,b", "Ａ", "\U0001f600"]
 CUSTOMERS = [f"CUST{number:09d}" for number in range(1, 10)] + ["", "a,b", "Ａ", "\U0001f600"]
-LOG_TIMES = ["20260605_235959", "20260606_000000", "20260606_000130", "20260606_101010", "20260606_250000", "None", None]
+LOG_TIMES = [*"20260605_235959 20260606_000000 20260606_000130 20260606_101010 20260606_250000 None".split(), None]
 
 
 def write_archive(folder: Path, tables: Mapping[str, Rows]) -> str:
@@ -175,7 +175,8 @@ def _logs(rng: random.Random) -> dict[str, Rows]:
         digits = _mostly(rng, [f"202606{day:02d}" for day in range(3, 21)], ["20260631", "2026061", "20250101"])
         return f"{table}_{digits}" + _mostly(rng, [".parquet"], [".PARQUET", ".parquet\n", ".csv", "xparquet"])
 
-    places = {(name, _mostly(rng, [name[-16:-8]], ["20260610", "incoming"])) for name in (filename() for _ in range(150))}
+    names = (filename() for _ in range(150))
+    places = {(name, _mostly(rng, [name[-16:-8]], ["20260610", "incoming"])) for name in names}
     places |= {("old_20240101.parquet", "20240101"), ("new_20260618.parquet", "2026-06-18")}
     listing = [
         {
@@ -205,7 +206,9 @@ def _logs(rng: random.Random) -> dict[str, Rows]:
             "run_id": _mostly(rng, ["r1", "r2"], ["", "NULL"]),
             "event_time": rng.choice(LOG_TIMES),
             "schema_name": _mostly(rng, ["bronze", "silver"], ["None"]),
-            "object_name": _mostly(rng, ["accounts", "silver.accounts"], ["silver.", "a.b.c", "b.c", "silver.NULL", ""]),
+            "object_name": _mostly(
+                rng, ["accounts", "silver.accounts"], ["silver.", "a.b.c", "b.c", "silver.NULL", ""]
+            ),
             "start_date": _mostly(rng, ["20260618"], ["2026-06-18", "NULL", None]),
             "end_date": _mostly(rng, ["20260618"], ["None", "null"]),
             "filename": rng.choice(["", "NULL", None]),

@@ -12,6 +12,9 @@ from tellerlake.sources.warehouse import Warehouse
 from tests.archives import awkward_tables, write_archive
 from tests.support import sample_archive
 
+# The jobs are too short for the JVM's optimizing compiler to pay off.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # Every example runs Spark jobs, so there are few of them, each with many rows, and none is shrunk.
 settings.register_profile(
     "spark",
@@ -38,8 +41,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            # The jobs are too short for the JVM's optimizing compiler to pay off.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
         },
     )
     session.sparkContext.setLogLevel("OFF")
