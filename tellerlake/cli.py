@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.catalog import all_queries
 from tellerlake.errors import JobError
+from tellerlake.learning.suspicion import score_drop
 from tellerlake.model.dates import FIRST_RUN_DATE, ONE_DAY
 from tellerlake.model.feeds import FEEDS
 from tellerlake.model.gold import GOLD_TABLES
@@ -28,6 +29,7 @@ from tellerlake.sources.landing import LandingArea
 from tellerlake.sources.logs import SILVER, SUCCESS, WATERMARKED_LAYERS
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.layers import ingest_landing
+from tellerlake.streaming.transactions import watch_landing
 
 SHOWN_ROWS = 20
 
@@ -42,6 +44,7 @@ _ARGUMENTS = {
     "--landing": {"required": True, "help": "the landing area's folder"},
     "--archive": {"required": True, "help": "the folder of the raw_<feed>.parquet tables"},
     "--output": {"help": "a new folder for the whole result as Parquet; without it, the first rows are shown"},
+    "--store-in": {"help": "the warehouse that keeps the query's report or model; by default a temporary one"},
     "--run-id": {"default": uuid.uuid4().hex, "help": "this run's name in the logs; by default a random one"},
     "--run-date": {**_DATE, "required": True, "help": "the day of the drop"},
     "--today": {**_DATE, "required": True, "help": "the day as of which reports are drawn up"},
@@ -121,6 +124,13 @@ def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
 
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 @_command("init", "warehouse", "--start")
 def _init(spark: SparkSession, options: Namespace) -> None:
     """Create whichever tables, logs and watermarks the warehouse lacks."""
@@ -234,15 +244,23 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
     maintenance.run_statement(spark, options.statement)
 
 
-@_command("query", "name", "data_dir", "--output", optional=("--today", "--run-date"))
+@_command("watch", "warehouse", "--landing", *_THRESHOLDS)
+def _watch(spark: SparkSession, options: Namespace) -> None:
+    """Stream the new transaction files into live alerts, velocity windows and daily account totals."""
+    watch_landing(Warehouse(spark, options.warehouse), LandingArea(spark, options.landing), _rules(options))
+
+
+@_command("score", "warehouse", "--run-date", "--output")
+def _score(spark: SparkSession, options: Namespace) -> None:
+    """Score a day's new and corrected transactions with the warehouse's stored suspicion model."""
+    _hand_over(score_drop(Warehouse(spark, options.warehouse), options.run_date), options.output)
+
+
+@_command("query", "name", "data_dir", "--output", "--store-in", optional=("--today", "--run-date"))
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run one of the ready-made queries."""
     query = all_queries()[options.name]
-    dates = {name: day for name in ("today", "run_date") if (day := getattr(options, name))}
-    if unknown := dates.keys() - inspect.signature(query).parameters.keys():
+    given = {name: value for name in ("today", "run_date", "store_in") if (value := getattr(options, name))}
+    if unknown := given.keys() - inspect.signature(query).parameters.keys():
         raise JobError(f"{options.name} takes no {' and no '.join(sorted(unknown))}")
-    result = query(spark, options.data_dir, **dates)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        _show(result)
+    _hand_over(query(spark, options.data_dir, **given), options.output)

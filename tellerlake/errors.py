@@ -28,6 +28,10 @@ class LateDrop(JobError):
     """A drop is older than the history it should be merged into, and no backfill was asked for."""
 
 
+class UntrainedModel(JobError):
+    """A stored model was asked for, but none has been trained into that warehouse."""
+
+
 class StatementRefused(JobError):
     """An ad-hoc statement is of a kind that is not allowed. Nothing was run."""
 

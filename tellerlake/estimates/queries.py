@@ -6,7 +6,7 @@ from tellerlake.estimates import sketches
 from tellerlake.model.feeds import TRANSACTIONS
 from tellerlake.sources.feed_source import open_feeds
 from tellerlake.sources.tables import store
-from tellerlake.sources.warehouse import Warehouse
+from tellerlake.sources.warehouse import output_warehouse
 
 
 def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,7 +24,8 @@ def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.heavy_accounts(open_feeds(spark, data_dir).drops(TRANSACTIONS))
 
 
-def approx_rolling_active_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_rolling_active_accounts(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store a sketch of each day's senders, and estimate daily and 30-day active accounts from those."""
     daily = sketches.daily_sender_sketches(open_feeds(spark, data_dir).current(TRANSACTIONS))
-    return sketches.rolling_active_accounts(store(daily, Warehouse.temporary(spark).path("gold", "daily_senders")))
+    stored = store(daily, output_warehouse(spark, store_in).path("gold", "daily_senders"))
+    return sketches.rolling_active_accounts(stored)

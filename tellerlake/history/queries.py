@@ -1,4 +1,4 @@
-"""The history jobs and reports as queries. Stored results go to a temporary warehouse."""
+"""The history jobs and reports as queries."""
 
 from collections.abc import Sequence
 from dataclasses import replace
@@ -16,7 +16,7 @@ from tellerlake.plans import silver
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.feed_source import open_feeds
 from tellerlake.sources.tables import store
-from tellerlake.sources.warehouse import Warehouse
+from tellerlake.sources.warehouse import Warehouse, output_warehouse
 
 # Customers without the extract date, which would otherwise open a new version with every delivery.
 CUSTOMER_DETAILS = replace(CUSTOMERS, ignored=("record_date",), comparison=scd2.Comparison.VALUES)
@@ -112,9 +112,9 @@ def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.audit(Archive(spark, data_dir).legacy_customer_history(), CUSTOMERS.key)
 
 
-def scd2_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def scd2_history_repair(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store a sound version of the inherited customer history, and beside it the rows that were discarded."""
-    inherited, warehouse = Archive(spark, data_dir).legacy_customer_history(), Warehouse.temporary(spark)
+    inherited, warehouse = Archive(spark, data_dir).legacy_customer_history(), output_warehouse(spark, store_in)
     repaired = integrity.repair(inherited, CUSTOMERS.key, attributes=["risk_score", "nationality", "occupation"])
     store(repaired.discarded, warehouse.path("quarantine", "legacy_customer_history"))
     return store(repaired.history, warehouse.path("silver", "legacy_customer_history"))

@@ -1,4 +1,4 @@
-"""Queries that train a model and apply it. The models are stored in a temporary warehouse."""
+"""Queries that train a model, store it in the warehouse ``store_in`` or a temporary one, and apply it."""
 
 from datetime import date, timedelta
 
@@ -7,51 +7,50 @@ from pyspark.sql import functions as F
 
 from tellerlake.learning import anomalies
 from tellerlake.learning.segments import SegmentModel, sending_behaviour
-from tellerlake.learning.suspicion import SuspicionModel, quality
+from tellerlake.learning.suspicion import SuspicionModel, quality, with_sender_risk
 from tellerlake.marts.gold_tables import RECENT_DAYS
-from tellerlake.marts.parties import senders
 from tellerlake.model.dates import TODAY
-from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMERS, TRANSACTIONS
+from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, TRANSACTIONS
 from tellerlake.monitoring.casework import labels
-from tellerlake.operators.joins import lookup
 from tellerlake.scratch import materialize
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.feed_source import open_feeds
 from tellerlake.sources.tables import store
-from tellerlake.sources.warehouse import Warehouse
+from tellerlake.sources.warehouse import output_warehouse
 
 
-def suspicious_transaction_model(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def suspicious_transaction_model(
+    spark: SparkSession, data_dir: str, today: date = TODAY, store_in: str | None = None
+) -> DataFrame:
     """Score the transactions of the last 30 days with a model of the verdicts on all earlier ones.
 
     The model is stored, and beside it its quality on those of the scored transactions that have a verdict.
     """
-    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
+    archive, warehouse = Archive(spark, data_dir), output_warehouse(spark, store_in)
     is_recent, has_label = F.col("transaction_date") >= today - timedelta(days=RECENT_DAYS), F.col("label").isNotNull()
     labelled = archive.current(TRANSACTIONS).join(labels(archive.reviews()), "transaction_id", "left")
     wanted = labelled.where(is_recent | has_label).drop("account_to", "currency", "description")
-    risks = senders(archive.current(ACCOUNT_CUSTOMER), archive.current(CUSTOMERS))
-    examples = materialize(lookup(wanted, risks, ["account_from"]))
+    examples = materialize(with_sender_risk(wanted, archive))
 
     model = SuspicionModel.train(examples.where(~is_recent & has_label))
-    model.save(spark, warehouse.path("models", "suspicion"))
+    model.save(warehouse)
     scored = examples.where(is_recent).withColumn("score", model.score())
     store(quality(scored.where(has_label)), warehouse.path("models", "suspicion_quality"))
     return scored.select("transaction_id", "transaction_date", "score")
 
 
-def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_segments(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Each sending customer's behaviour and their place among five learned segments. The model is stored."""
     source = open_feeds(spark, data_dir)
     behaviour = materialize(sending_behaviour(source.current(TRANSACTIONS), source.current(ACCOUNT_CUSTOMER)))
     model = SegmentModel.train(behaviour)
-    model.save(spark, Warehouse.temporary(spark).path("models", "segments"))
+    model.save(output_warehouse(spark, store_in))
     return model.assign(behaviour)
 
 
-def account_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_anomaly_scores(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """How far each account's days without a triggered rule depart from its usual ones. Baselines are stored."""
-    source, warehouse = open_feeds(spark, data_dir), Warehouse.temporary(spark)
+    source, warehouse = open_feeds(spark, data_dir), output_warehouse(spark, store_in)
     days = materialize(anomalies.quiet_days(source.current(TRANSACTIONS)))
     baselines = anomalies.learn_baselines(days, source.current(ACCOUNTS))
     return anomalies.score_days(days, store(baselines, warehouse.path("models", "account_baselines")))

@@ -5,16 +5,18 @@ from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tellerlake.concurrency import run_all
+from tellerlake.errors import UntrainedModel
 from tellerlake.functions.measures import money_total
 from tellerlake.marts.parties import with_owner
 from tellerlake.model.types import DOUBLE, schema_of
 from tellerlake.sources.frames import small_frame
 from tellerlake.sources.tables import Table
+from tellerlake.sources.warehouse import Warehouse
 
 MEASURES = ("txn_count", "total_volume", "counterparty_count")
 
@@ -37,6 +39,10 @@ def sending_behaviour(transactions: DataFrame, links: DataFrame) -> DataFrame:
     )
 
 
+def _model_table(warehouse: Warehouse) -> Table:
+    return Table(warehouse.spark, warehouse.path("models", "segments"), _MODEL)
+
+
 def _coordinates(means: list[float], spreads: list[float]) -> list[Column]:
     """The measures' logarithms in standard units. A measure that never varies tells nothing and becomes 0."""
     return [
@@ -70,11 +76,13 @@ class SegmentModel:
         return cls(means, spreads, sorted((centre.tolist() for centre in best.clusterCenters()), key=sum))
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SegmentModel":
-        return cls(*Table(spark, path, _MODEL).read().first())
+    def load(cls, warehouse: Warehouse) -> "SegmentModel":
+        if stored := _model_table(warehouse).read().first():
+            return cls(*stored)
+        raise UntrainedModel(f"{warehouse.root} holds no segment model")
 
-    def save(self, spark: SparkSession, path: str) -> None:
-        Table(spark, path, _MODEL).replace(small_frame(spark, [vars(self)], _MODEL))
+    def save(self, warehouse: Warehouse) -> None:
+        _model_table(warehouse).replace(small_frame(warehouse.spark, [vars(self)], _MODEL))
 
     def assign(self, behaviour: DataFrame) -> DataFrame:
         """Add ``segment``: the number of the nearest centre."""

@@ -2,20 +2,27 @@
 
 import math
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.errors import UntrainedModel
 from tellerlake.functions.parsing import utc_hour
+from tellerlake.marts.parties import senders
 from tellerlake.model.codes import CHANNELS, TRANSACTION_TYPES
+from tellerlake.model.feeds import ACCOUNT_CUSTOMER, CUSTOMERS, TRANSACTIONS
 from tellerlake.model.rules import DEFAULT_RULES
 from tellerlake.model.types import BIGINT, DOUBLE, TEXT, schema_of
+from tellerlake.operators.joins import lookup
 from tellerlake.scratch import materialize_measured
+from tellerlake.sources.feed_source import FeedSource
 from tellerlake.sources.frames import small_frame
 from tellerlake.sources.tables import Table
+from tellerlake.sources.warehouse import Warehouse
 
 INTERCEPT = "intercept"
 NIGHT_ENDS_AT = 6
@@ -70,12 +77,14 @@ class SuspicionModel:
         return cls({name: round(weight, WEIGHT_DECIMALS) for name, weight in weights.items()})
 
     @classmethod
-    def load(cls, spark: SparkSession, path: str) -> "SuspicionModel":
-        return cls(dict(Table(spark, path, _WEIGHTS).read().collect()))
+    def load(cls, warehouse: Warehouse) -> "SuspicionModel":
+        if weights := dict(_weights_table(warehouse).read().collect()):
+            return cls(weights)
+        raise UntrainedModel(f"{warehouse.root} holds no suspicion model")
 
-    def save(self, spark: SparkSession, path: str) -> None:
+    def save(self, warehouse: Warehouse) -> None:
         rows = [{"feature": feature, "weight": weight} for feature, weight in self.weights.items()]
-        Table(spark, path, _WEIGHTS).replace(small_frame(spark, rows, _WEIGHTS))
+        _weights_table(warehouse).replace(small_frame(warehouse.spark, rows, _WEIGHTS))
 
     def score(self) -> Column:
         """The estimated probability that investigators would confirm the transaction."""
@@ -83,6 +92,22 @@ class SuspicionModel:
         return 1 / (1 + F.exp(-sum(terms, F.lit(self.weights[INTERCEPT]))))
 
 
+def _weights_table(warehouse: Warehouse) -> Table:
+    return Table(warehouse.spark, warehouse.path("models", "suspicion"), _WEIGHTS)
+
+
+def with_sender_risk(transactions: DataFrame, source: FeedSource) -> DataFrame:
+    """Add the ``risk_score`` that the model needs: the present one of whoever owns the sending account."""
+    return lookup(transactions, senders(source.current(ACCOUNT_CUSTOMER), source.current(CUSTOMERS)), ["account_from"])
+
+
+def score_drop(warehouse: Warehouse, day: date) -> DataFrame:
+    """Score with the stored model the transactions that the drop of ``day`` brought into silver or corrected."""
+    arrived = warehouse.history(TRANSACTIONS).where(F.col("rec_start") == day)
+    score = SuspicionModel.load(warehouse).score().alias("score")
+    return with_sender_risk(arrived, warehouse).select("transaction_id", "transaction_date", score)
+
+
 def quality(scored: DataFrame) -> DataFrame:
     """One row on how well ``score`` foretells ``label``. The area under the ROC curve needs both labels."""
     label = F.col("label")

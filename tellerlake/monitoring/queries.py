@@ -11,7 +11,7 @@ from tellerlake.monitoring import casework, context, patterns
 from tellerlake.plans.gold import enriched_transactions
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.feed_source import open_feeds
-from tellerlake.sources.warehouse import Warehouse
+from tellerlake.sources.warehouse import Warehouse, output_warehouse
 
 TRIAL_AMOUNTS = (25_000, 50_000, 100_000)
 TRIAL_RISK_SCORES = (0, 40, 60, 80)
@@ -26,9 +26,9 @@ def alert_status_upsert(spark: SparkSession, data_dir: str, today: date = TODAY)
     return queue.select("alert_id", "transaction_id", "alert_type", "merge_result", "status")
 
 
-def alert_backlog(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+def alert_backlog(spark: SparkSession, data_dir: str, today: date = TODAY, store_in: str | None = None) -> DataFrame:
     """How many alerts of each severity still await investigators, and for how long they have."""
-    archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
+    archive, warehouse = Archive(spark, data_dir), output_warehouse(spark, store_in)
     casework.upsert_alerts(warehouse, transaction_alerts(enriched_transactions(archive)), archive.reviews())
     return casework.backlog(casework.alert_queue(warehouse).read(), today)
 

@@ -1,4 +1,4 @@
-"""The operational reports, computed from an archive. Stored ones go to a temporary warehouse."""
+"""The operational reports as queries on an archive's logs."""
 
 from datetime import date
 
@@ -8,19 +8,19 @@ from tellerlake.model.dates import FIRST_LOGGED_DATE, RUN_DATE
 from tellerlake.operations import files, logs
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.tables import store
-from tellerlake.sources.warehouse import Warehouse
+from tellerlake.sources.warehouse import output_warehouse
 
 
-def run_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_log(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store and return the run log: a row for each start call, completed by the matching end call."""
     runs = logs.fold_run_log(Archive(spark, data_dir).run_events())
-    return store(runs, Warehouse.temporary(spark).path("log", "runs"))
+    return store(runs, output_warehouse(spark, store_in).path("log", "runs"))
 
 
-def file_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def file_status(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store and return the file status table: each begun load with its outcome so far."""
     loads = logs.fold_file_status(Archive(spark, data_dir).file_events())
-    return store(loads, Warehouse.temporary(spark).path("log", "file_loads"))
+    return store(loads, output_warehouse(spark, store_in).path("log", "file_loads"))
 
 
 def load_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +39,11 @@ def pending_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.backlog(archive.landing_listing(), archive.file_events())
 
 
-def feed_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_watermarks(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store and return how far each table's watermark may move."""
     archive = Archive(spark, data_dir)
     watermarks = files.table_watermarks(archive.landing_listing(), archive.file_events())
-    return store(watermarks, Warehouse.temporary(spark).path("control", "table_watermarks"))
+    return store(watermarks, output_warehouse(spark, store_in).path("control", "table_watermarks"))
 
 
 def missing_drops(

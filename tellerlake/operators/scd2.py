@@ -167,6 +167,18 @@ def as_of(history: DataFrame, days: Sequence[date]) -> DataFrame:
     return history.select(F.explode(covered).alias("as_of"), "*")
 
 
+def sizes_on(history: DataFrame, days: Sequence[date]) -> DataFrame:
+    """The ``active_rows`` and ``total_rows`` that the history had on each ``day``, if it had any."""
+    periods = history.groupBy("rec_start", "rec_end").count()
+    was_active = F.col("rec_end") >= F.col("day")
+    return (
+        periods.withColumn("day", F.explode(F.lit(list(days)).cast("array<date>")))
+        .where(F.col("rec_start") <= F.col("day"))
+        .groupBy("day")
+        .agg(F.sum(F.col("count") * was_active.cast("int")).alias("active_rows"), F.sum("count").alias("total_rows"))
+    )
+
+
 def with_version_numbers(history: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``version_no``, which counts each key's versions from 1."""
     return history.withColumn("version_no", F.row_number().over(timeline(key)))

@@ -22,12 +22,13 @@ from tellerlake.model.feeds import (
     TRANSACTIONS,
     Feed,
 )
-from tellerlake.model.types import BIGINT, DATE, INT, TEXT, schema_of
+from tellerlake.model.types import DATE, INT, TEXT, schema_of
 from tellerlake.operations.logs import fold_run_log
+from tellerlake.operators import scd2
 from tellerlake.operators.joins import union_all
 from tellerlake.plans import bronze, daily, delivery, inventory, silver
 from tellerlake.sources.archive import Archive
-from tellerlake.sources.frames import empty_frame, small_frame
+from tellerlake.sources.frames import small_frame
 from tellerlake.sources.landing import LandingArea, read_files
 from tellerlake.sources.logs import BRONZE, SILVER
 from tellerlake.sources.warehouse import Warehouse
@@ -177,37 +178,31 @@ def silver_model_run(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 
 def silver_incremental_catch_up(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Merge the account links day by day from the archived watermark; return the counts after each day."""
-    archive, warehouse, feeds = Archive(spark, data_dir), Warehouse.temporary(spark), [ACCOUNT_CUSTOMER]
+    archive, warehouse, feed = Archive(spark, data_dir), Warehouse.temporary(spark), ACCOUNT_CUSTOMER
     warehouse.control.import_watermarks(archive.layer_control())
     if watermark := warehouse.control.watermark(SILVER):
-        silver.rebuild_silver(warehouse, "import", watermark - ONE_DAY, feeds, source=archive)
-
-    schema = schema_of(run_date=DATE, next_run_date=DATE, key_count=BIGINT, active_rows=BIGINT, row_count=BIGINT)
-    counts = empty_frame(spark, schema)
-    while day := silver.merge_next_day(warehouse, "catch-up", run_date, feeds, source=archive):
-        dates = F.lit(day).alias("run_date"), F.lit(warehouse.control.watermark(SILVER)).alias("next_run_date")
-        staged = inventory.staging_counts(warehouse, feeds).select(*dates, "key_count")
-        stored = inventory.silver_counts(warehouse, feeds).select(*dates, "active_rows", "row_count")
-        counts = counts.unionByName(staged, allowMissingColumns=True).unionByName(stored, allowMissingColumns=True)
-
+        silver.rebuild_history(warehouse, feed, archive.drops(feed), "import", through=watermark - ONE_DAY)
+
+    runs = []
+    while day := silver.merge_next_day(warehouse, "catch-up", run_date, [feed], source=archive):
+        runs.append({"run_date": day, "next_run_date": warehouse.control.watermark(SILVER)})
+
+    days = [run["run_date"] for run in runs]
+    batches = (
+        archive.drops(feed)
+        .where(F.col("drop_date").isin(days))
+        .groupBy(F.col("drop_date").alias("run_date"))
+        .agg(F.count_distinct(*feed.key).alias("batch_keys"))
+    )
+    sizes = scd2.sizes_on(warehouse.history(feed), days).withColumnRenamed("day", "run_date")
     logged = fold_run_log(warehouse.run_log.events()).withColumn("run_date", F.to_date("end_date"))
+    counts = ("batch_keys", "inserted_records", "updated_records", "active_rows", "total_rows")
     return (
-        counts.groupBy("run_date", "next_run_date")
-        .agg(
-            F.max("key_count").alias("batch_keys"),
-            F.max("active_rows").alias("active_rows"),
-            F.max("row_count").alias("total_rows"),
-        )
+        small_frame(spark, runs, schema_of(run_date=DATE, next_run_date=DATE))
         .join(logged, "run_date")
-        .select(
-            "run_date",
-            "batch_keys",
-            "inserted_records",
-            "updated_records",
-            "active_rows",
-            "total_rows",
-            "next_run_date",
-        )
+        .join(batches, "run_date", "left")
+        .join(sizes, "run_date", "left")
+        .select("run_date", *[or_zero(name).alias(name) for name in counts], "next_run_date")
     )
 
 

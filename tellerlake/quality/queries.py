@@ -1,4 +1,4 @@
-"""The data checks as queries. Stored results go to a temporary warehouse."""
+"""The data checks as queries."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +11,7 @@ from tellerlake.quality.expectations import EXPECTATIONS, profile
 from tellerlake.quality.volumes import drop_volumes
 from tellerlake.sources.feed_source import open_feeds
 from tellerlake.sources.tables import store
-from tellerlake.sources.warehouse import Warehouse
+from tellerlake.sources.warehouse import output_warehouse
 
 
 def assert_unique(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
@@ -31,11 +31,11 @@ def referential_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return keys.orphans(open_feeds(spark, data_dir))
 
 
-def dq_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dq_checks(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store and return the nulls, overlong texts and invalid values of every column of every feed."""
     source = open_feeds(spark, data_dir)
     report = union_all([profile(feed, source.drops(feed), EXPECTATIONS[feed.name]) for feed in FEEDS])
-    return store(report, Warehouse.temporary(spark).path("log", "data_quality"))
+    return store(report, output_warehouse(spark, store_in).path("log", "data_quality"))
 
 
 def drop_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,10 +50,10 @@ def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return typed.select(*transactions.DELIVERY, "transaction_date", "transaction_timestamp", "amount", "failed_casts")
 
 
-def transaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def transaction_quarantine(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store good and bad deliveries apart; return the bad ones with all their reasons."""
     drops = open_feeds(spark, data_dir).drops(TRANSACTIONS)
-    _, rejected = transactions.screen(Warehouse.temporary(spark), drops, "screening")
+    _, rejected = transactions.screen(output_warehouse(spark, store_in), drops, "screening")
     return rejected.select(*transactions.DELIVERY, "reasons")
 
 

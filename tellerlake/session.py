@@ -10,6 +10,7 @@ DEFAULT_SETTINGS = {
     # Lookups leave the splitting of hot keys to adaptive execution.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
     # Where every partition of one side was measured to be this small, a join needs no sorting.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Recording the Python call site of every column expression makes building plans several times slower.

@@ -201,3 +201,11 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     table = Table(rows.sparkSession, path, rows.schema)
     table.replace(rows)
     return table.read()
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows that ``store`` last put at ``path``."""
+    schema = Table(spark, path, StructType()).stored_schema()
+    if schema is None:
+        raise FileNotFoundError(f"No table has been published at {path}")
+    return Table(spark, path, schema).read()

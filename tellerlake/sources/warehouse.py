@@ -83,3 +83,8 @@ class Warehouse:
     def current(self, feed: Feed) -> DataFrame:
         """The silver table's active versions."""
         return scd2.current(self.history(feed)).select(*feed.columns)
+
+
+def output_warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
+    """Where a query stores its tables: the warehouse in ``folder`` or, without one, a temporary one."""
+    return Warehouse(spark, folder) if folder else Warehouse.temporary(spark)

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from tellerlake.functions.measures import TOTAL, money_total
 from tellerlake.functions.parsing import MONEY, parse_money, parse_timestamp
 from tellerlake.marts.gold_tables import rule_hits
+from tellerlake.marts.parties import senders
 from tellerlake.marts.totals import AccountTotals
+from tellerlake.model.feeds import ACCOUNT_CUSTOMER, CUSTOMERS, TRANSACTIONS
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.model.types import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
 from tellerlake.operators.joins import concerned_by, lookup
 from tellerlake.operators.ranking import first_per_key
+from tellerlake.sources.landing import LandingArea
 from tellerlake.sources.tables import Table
+from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.runner import drain
 
 _ALERTS = schema_of(
@@ -21,6 +25,23 @@ _PAYMENTS = schema_of(transaction_id=TEXT, account_id=TEXT, sent_at=TIMESTAMP, a
 _BURSTS = schema_of(account_id=TEXT, window_start=TIMESTAMP, window_end=TIMESTAMP, txn_count=BIGINT, total_amount=TOTAL)
 
 
+def watch_landing(warehouse: Warehouse, landing: LandingArea, rules: Rules = DEFAULT_RULES) -> dict[str, Table]:
+    """Run the three streams over the new transaction files, and return the tables that they keep current.
+
+    This needs only the senders from silver, so it can run as soon as a file lands, ahead of the daily job.
+    """
+    spark, owners = warehouse.spark, senders(warehouse.current(ACCOUNT_CUSTOMER), warehouse.current(CUSTOMERS))
+    alerts = AlertStream(spark, warehouse.path("live", "alerts"), owners, rules)
+    velocity = VelocityWatch(spark, warehouse.path("live", "velocity"))
+    totals = AccountTotals(spark, warehouse.path("live", "account_totals"), rules)
+
+    drops = landing.stream(TRANSACTIONS).withColumnRenamed("src_date", "drop_date")
+    alerts.run(drops)
+    velocity.run(drops)
+    keep_totals(totals, drops)
+    return {"alerts": alerts.alerts, "bursts": velocity.bursts, "totals": totals.totals}
+
+
 def keep_totals(totals: AccountTotals, drops: DataFrame) -> None:
     """Apply each batch to the stored daily account totals, taking back what its corrections replace."""
     drain(drops, f"{totals.path}/_checkpoint", totals.apply)

@@ -87,6 +87,17 @@ def test_a_corrected_file_is_merged_again(spark, archives, warehouse, landing, r
     assert_same_rows(warehouse.history(ACCOUNTS), ACCOUNTS.history(drop))
 
 
+def test_a_model_that_was_stored_scores_a_later_drop(spark, archives, warehouse, run, tmp_path):
+    run("import", archive=archives["sample"], through=june(18))
+    run("score", run_date=june(18), status=1)
+    assert main(["query", "suspicious_transaction_model", archives["sample"], "--store-in", warehouse.root]) == 0
+    run("score", run_date=june(18), output=tmp_path / "scores")
+
+    scores = spark.read.parquet(str(tmp_path / "scores")).where("score BETWEEN 0 AND 1")
+    arrived = warehouse.history(TRANSACTIONS).where("rec_start = '2026-06-18'")
+    assert scores.count() == arrived.count() > 0
+
+
 def test_refusals_end_with_status_one(run):
     run("init", start=june(19))
     run("rebuild", feed=ACCOUNTS.name)

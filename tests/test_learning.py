@@ -57,11 +57,11 @@ def test_without_both_labels_all_scores_are_equal(spark, labels):
     assert rows.select(model.score()).distinct().count() == 1
 
 
-def test_a_stored_suspicion_model_is_the_trained_one(spark, tmp_path):
+def test_a_stored_suspicion_model_is_the_trained_one(spark, warehouse):
     examples = frame(spark, EXAMPLE, [(0, Decimal(5), 10), (1, Decimal(10**6), 90)] * 5)
     model = SuspicionModel.train(examples)
-    model.save(spark, str(tmp_path))
-    assert SuspicionModel.load(spark, str(tmp_path)) == model
+    model.save(warehouse)
+    assert SuspicionModel.load(warehouse) == model
     report = quality(examples.withColumn("score", model.score())).drop("brier_score")
     assert rows_of(report) == [(10, 5, 1.0)]
 
@@ -102,11 +102,11 @@ def test_every_sending_customer_gets_a_segment(spark, archives, archive):
     assert_same_rows(found, sql_rows(archives[archive], "enrich_transactions", statement))
 
 
-def test_a_stored_segment_model_assigns_new_customers(spark, tmp_path):
+def test_a_stored_segment_model_assigns_new_customers(spark, warehouse):
     known = frame(spark, BEHAVIOUR, [(1, Decimal(10), 1), (900, Decimal(10**6), 1)] * 3)
-    SegmentModel.train(known).save(spark, str(tmp_path))
+    SegmentModel.train(known).save(warehouse)
     new = frame(spark, BEHAVIOUR, [(2, Decimal(30), 2), (500, Decimal(10**7), 0)])
-    assert rows_of(SegmentModel.load(spark, str(tmp_path)).assign(new).select("segment")) == [(0,), (1,)]
+    assert rows_of(SegmentModel.load(warehouse).assign(new).select("segment")) == [(0,), (1,)]
 
 
 def test_planted_days_stand_out_against_the_account_or_its_peers(spark):

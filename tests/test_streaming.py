@@ -13,6 +13,7 @@ from tellerlake.marts.parties import senders
 from tellerlake.marts.totals import AccountTotals
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tellerlake.plans.bronze import run_bronze
+from tellerlake.plans.silver import rebuild_silver
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.tables import Table
 from tellerlake.sql_twins import sql_twin
@@ -20,7 +21,7 @@ from tellerlake.streaming import queries
 from tellerlake.streaming.layers import ingest_landing, keep_history
 from tellerlake.streaming.load_attempts import LoadWatch
 from tellerlake.streaming.runner import replay
-from tellerlake.streaming.transactions import AlertStream, VelocityWatch, keep_totals
+from tellerlake.streaming.transactions import AlertStream, VelocityWatch, keep_totals, watch_landing
 from tests.support import assert_same_rows, crashing_before_publishing, june, run_sql
 
 
@@ -111,6 +112,15 @@ def test_late_payments_still_count_towards_their_hour(spark, archive, tmp_path):
     assert_same_rows(watch.bursts.read(), expected(archive, queries.stream_velocity_windows))
 
 
+def test_the_transaction_streams_run_on_landing_files(archive, warehouse, landing):
+    rebuild_silver(warehouse, "import", june(30), [ACCOUNT_CUSTOMER, CUSTOMERS], source=archive)
+    landing.publish(TRANSACTIONS, archive.drops(TRANSACTIONS))
+    tables = watch_landing(warehouse, landing)
+    assert_same_rows(tables["alerts"].read(), expected(archive, queries.stream_transaction_alerts))
+    assert_same_rows(tables["bursts"].read(), expected(archive, queries.stream_velocity_windows))
+    assert_same_rows(tables["totals"].read(), expected(archive, queries.stream_daily_account_totals))
+
+
 def test_an_update_that_comes_before_its_insert_still_pairs_with_it(spark, archive, tmp_path):
     watch = LoadWatch(spark, str(tmp_path))
     replay(cut(archive.file_events().orderBy(F.desc("event_id")), 2), crashing(watch.run, [watch.attempts]))

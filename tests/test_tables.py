@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tellerlake.errors import DuplicateKey
 from tellerlake.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
-from tellerlake.sources.tables import DailyTable, Table
+from tellerlake.sources.tables import DailyTable, Table, read_stored, store
 from tests.support import assert_same_rows, frame, june
 
 COLUMNS = "id bigint, day date, note string"
@@ -96,6 +96,13 @@ def test_a_daily_upsert_rewrites_only_the_days_it_touches(spark, daily):
     assert daily.version().parts[-1].days == {"2026-06-01": 2}
 
 
+def test_a_stored_report_can_be_read_without_its_schema(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_stored(spark, str(tmp_path))
+    store(frame(spark, COLUMNS, [(1, june(1), "report")]), str(tmp_path))
+    assert_same_rows(read_stored(spark, str(tmp_path)), [(1, june(1), "report")])
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = spark.conf.get(SHARED_FOLDER_SETTING)
     assert [shared in path for path in materialize(spark.range(0, 3, numPartitions=1)).inputFiles()] == [True]
