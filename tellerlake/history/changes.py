@@ -34,29 +34,32 @@ def change_counts(feed: Feed, drops: DataFrame) -> DataFrame:
     )
 
 
-def _redeliveries(feed: Feed, staged: DataFrame, remembered: Sequence[str]) -> DataFrame:
-    """All but each key's first delivery, with the ``remembered`` columns of the one before as ``previous``."""
-    previous = F.lag(F.struct(*remembered)).over(scd2.timeline(feed.key))
-    deliveries = scd2.one_per_drop(staged, feed.versioning)
-    return deliveries.withColumn("previous", previous).where(F.col("previous").isNotNull())
+def _changed_deliveries(feed: Feed, drops: DataFrame) -> DataFrame:
+    """The deliveries that differ from their key's last one in a tracked value, with that one as ``previous``."""
+    tracked = feed.versioning.tracked
+    previous = F.lag(F.struct("drop_date", "hash_diff", *tracked)).over(scd2.timeline(feed.key))
+    differs = F.struct(*tracked) != F.struct(*_previous(tracked))
+    deliveries = scd2.one_per_drop(feed.staged(feed.gathered(drops), F.col("drop_date")), feed.versioning)
+    return deliveries.withColumn("previous", previous).where(F.col("previous").isNotNull() & differs)
+
+
+def _previous(columns: Sequence[str]) -> list[str]:
+    return [f"previous.{name}" for name in columns]
 
 
 def hash_collisions(feed: Feed, drops: DataFrame) -> DataFrame:
     """Deliveries that differ from the one before but have its hash, with the strict hashes that part them."""
     tracked = feed.versioning.tracked
-    staged = feed.staged(drops, F.col("drop_date")).withColumns(
-        {"values": F.struct(*tracked), "strict_hash": strict_row_hash(tracked)}
-    )
     return (
-        _redeliveries(feed, staged, ["drop_date", "hash_diff", "strict_hash", "values"])
-        .where((F.col("hash_diff") == F.col("previous.hash_diff")) & (F.col("values") != F.col("previous.values")))
+        _changed_deliveries(feed, drops)
+        .where(F.col("hash_diff") == F.col("previous.hash_diff"))
         .select(
             *feed.key,
             "drop_date",
             F.col("previous.drop_date").alias("previous_drop_date"),
             "hash_diff",
-            "strict_hash",
-            F.col("previous.strict_hash").alias("previous_strict_hash"),
+            strict_row_hash(tracked).alias("strict_hash"),
+            strict_row_hash(_previous(tracked)).alias("previous_strict_hash"),
         )
     )
 
@@ -73,7 +76,7 @@ def attribute_changes(feed: Feed, drops: DataFrame) -> DataFrame:
         for name in tracked
     ]
     return (
-        _redeliveries(feed, feed.staged(drops, F.col("drop_date")), tracked)
+        _changed_deliveries(feed, drops)
         .select(*feed.key, F.col("drop_date").alias("changed_on"), F.inline(F.array(*comparisons)))
         .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
     )

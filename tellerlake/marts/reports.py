@@ -51,16 +51,22 @@ def top_counterparties(transactions: DataFrame, links: DataFrame, count: int = 5
 
 
 def volume_cube(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Volume by month, type and channel with all subtotals. ``rollup_level`` has a bit per summed dimension."""
-    month = F.trunc("transaction_date", "month").alias("month")
-    # The cube copies its input eight times, so it is given each sender's totals instead of the transactions.
-    by_sender = transactions.groupBy(month, "transaction_type", "channel", "account_from").agg(
-        F.count("*").alias("n"), F.sum("amount").alias("amount"), F.count_if(rules.is_high_value()).alias("high")
-    )
+    """Volume by month, type and channel with all subtotals. ``rollup_level`` has a bit per summed dimension.
+
+    To count distinct senders, ``cube`` would shuffle eight copies of its input. Here each sender's totals are
+    brought together first and copied only then.
+    """
+    bits = {"month": 4, "transaction_type": 2, "channel": 1}
+    level = F.col("rollup_level")
+    dimensions = [F.when(level.bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in bits.items()]
     return (
-        by_sender.cube("month", "transaction_type", "channel")
+        transactions.withColumn("month", F.trunc("transaction_date", "month"))
+        .groupBy(*bits, "account_from")
+        .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"), F.count_if(rules.is_high_value()).alias("high"))
+        .repartition("account_from")
+        .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .groupBy(level, *dimensions)
         .agg(
-            F.grouping_id().cast("int").alias("rollup_level"),
             F.sum("n").alias("txn_count"),
             money_total("amount").alias("total_amount"),
             F.sum("high").alias("high_value_count"),

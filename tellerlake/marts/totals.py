@@ -3,41 +3,47 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tellerlake.functions.measures import TOTAL, or_zero
+from tellerlake.functions.measures import TOTAL, first_label, or_zero
 from tellerlake.functions.parsing import MONEY
 from tellerlake.model.feeds import TRANSACTIONS
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.model.types import BIGINT, DATE, TEXT, schema_of
 from tellerlake.operators.joins import concerned_by
 from tellerlake.operators.ranking import first_per_key
-from tellerlake.sources.tables import DailyTable, Table
+from tellerlake.scratch import materialize
+from tellerlake.sources.tables import KeyedTable, Table
+
+# The columns of a delivery on which the totals depend.
+POSTED = TRANSACTIONS.tracking("transaction_date", "account_from", "amount")
 
 KEY = ("account_id", "transaction_date")
 MEASURES = {"txn_count": BIGINT, "total_amount": TOTAL, "high_value_count": BIGINT}
 
-_TOTALS = schema_of(account_id=TEXT, transaction_date=DATE, **MEASURES)
-_CHANGES = schema_of(account_id=TEXT, transaction_date=DATE, old=schema_of(**MEASURES), new=schema_of(**MEASURES))
+_TOTALS = schema_of(account_id=TEXT, transaction_date=DATE, old=schema_of(**MEASURES), new=schema_of(**MEASURES))
 _POSTINGS = schema_of(
     transaction_id=TEXT, drop_date=DATE, batch_id=BIGINT, account_id=TEXT, transaction_date=DATE, amount=MONEY
 )
 
 
 class AccountTotals:
-    """Three tables below ``path``.
+    """What each account sent on each day, counting every transaction by its latest delivery.
 
     Attributes:
-        totals: What each account sent on each day, counting every transaction by its latest delivery.
+        totals: Each account's and day's measures before (``old``) and after (``new``) the last batch that
+            changed them. A total that corrections have emptied is deleted by setting ``new`` to null.
         postings: What each applied delivery stood for, so that a correction can take it back.
-        changes: The ``old`` and ``new`` measures of the totals that the last batch changed.
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         self.path = path
-        self.totals = DailyTable(spark, f"{path}/totals", _TOTALS, day="transaction_date", key=KEY)
+        self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS, KEY)
         self.postings = Table(spark, f"{path}/postings", _POSTINGS)
-        self.changes = Table(spark, f"{path}/changes", _CHANGES)
         self.rules = rules
 
+    def read(self) -> DataFrame:
+        """The present totals, which equal a rebuild from all applied deliveries."""
+        return self.totals.read().where(F.col("new").isNotNull()).select(*KEY, "new.*")
+
     def apply(self, drops: DataFrame, batch_id: int) -> None:
         """Apply delivered transactions, in any order of drop dates. Batches must come with growing ids.
 
@@ -47,23 +53,20 @@ class AccountTotals:
         posted = self.postings.version()
         if batch_id <= posted.batch_id:
             return
-        latest = TRANSACTIONS.typed(first_per_key(drops, TRANSACTIONS.key, [F.desc("drop_date")]))
+        latest = POSTED.typed(first_per_key(drops, POSTED.key, [F.desc("drop_date")]))
         part = self.postings.write_part(
             latest.withColumns({"account_id": F.col("account_from"), "batch_id": F.lit(batch_id)})
         )
         if not self.totals.has_batch(batch_id):
             differences = self._differences(self.postings.read_parts([part]), self.postings.read_parts(posted.parts))
-            self.changes.replace(self._changes(differences))
-            changes, is_emptied = self.changes.read(), F.col("new").isNull()
-            updates = changes.where(~is_emptied).select(*KEY, "new.*")
-            self.totals.upsert(updates, batch_id, deletes=changes.where(is_emptied))
+            self.totals.upsert(self._changes(differences), batch_id)
         self.postings.publish(posted.followed_by([*posted.parts, part], batch_id=batch_id))
 
     def last_changes(self) -> DataFrame:
         """The counts and sums that the last batch changed, with ``action`` 'insert', 'update' or 'delete'."""
-        action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+        action = first_label({"insert": F.col("old").isNull(), "delete": F.col("new").isNull()}, otherwise="update")
         return (
-            self.changes.read()
+            self.totals.read_parts(self.totals.version().parts[-1:])
             .select(
                 *KEY,
                 action.alias("action"),
@@ -77,8 +80,8 @@ class AccountTotals:
 
     def _differences(self, arrived: DataFrame, posted: DataFrame) -> DataFrame:
         """Per account and day: what the arrived deliveries add, less what those they supersede had added."""
-        resent = concerned_by(posted, arrived, TRANSACTIONS.key)
-        counted = first_per_key(resent, TRANSACTIONS.key, [F.desc("drop_date"), F.desc("batch_id")])
+        resent = concerned_by(posted, arrived, POSTED.key)
+        counted = first_per_key(resent, POSTED.key, [F.desc("drop_date"), F.desc("batch_id")])
 
         def entry(sign: int) -> Column:
             return F.struct(*KEY, "amount", F.lit(sign).alias("sign"))
@@ -101,7 +104,12 @@ class AccountTotals:
         )
 
     def _changes(self, differences: DataFrame) -> DataFrame:
-        stored = self.totals.read().select(*KEY, F.struct(*MEASURES).alias("old"))
+        """The ``old`` and ``new`` measures of the totals that the differences change."""
+        stored = self.totals.read().select(*KEY, F.col("new").alias("old"))
+        if self.totals.version().parts:
+            # Spark knows the size of stored differences, so a small batch does not shuffle all totals.
+            differences = materialize(differences)
+            stored = concerned_by(stored, differences, KEY)
         new = F.struct(
             *[(or_zero(f"old.{name}") + or_zero(name)).cast(kind).alias(name) for name, kind in MEASURES.items()]
         )

@@ -103,21 +103,24 @@ class Feed:
         """The rows of any number of drops as open silver versions, each starting on its ``drop_date``."""
         return self.for_silver(self.staged(drops, F.col("drop_date")))
 
-    def snapshots_in(self, deliveries: DataFrame) -> list[date]:
-        """The full snapshots among the deliveries. An empty drop is a failed delivery and closes nothing."""
+    def snapshots_among(self, days: DataFrame) -> list[date]:
+        """The full snapshots among the rows' days. An empty drop is a failed delivery and closes nothing."""
         if not self.close_missing_on:
             return []
-        in_snapshot = deliveries.where(F.col("rec_start").isin(*self.close_missing_on))
-        return in_snapshot.agg(F.collect_set("rec_start")).first()[0]
+        snapshots = days.toDF("day").where(F.col("day").isin(*self.close_missing_on)).distinct()
+        return [day for (day,) in snapshots.collect()]
+
+    def gathered(self, drops: DataFrame) -> DataFrame:
+        """The drops, partitioned by key before hashes are added, which would double the bytes to shuffle.
+
+        Without its copies a key has one row per drop. Conflicting rows have no such bound and stay spread out.
+        """
+        return drops if self.may_conflict else drops.distinct().repartition(*self.key)
 
     def history(self, drops: DataFrame) -> DataFrame:
         """The type 2 history that merging the drops day by day would give, built in one pass."""
-        snapshots = self.snapshots_in(self.deliveries(drops))
-        if not self.may_conflict:
-            # Without its copies a key has one row per drop. So it can be gathered before the hashes are
-            # added, which would double the bytes to shuffle.
-            drops = drops.distinct().repartition(*self.key)
-        return scd2.versions(self.deliveries(drops), self.versioning, snapshots)
+        snapshots = self.snapshots_among(drops.select("drop_date"))
+        return scd2.versions(self.deliveries(self.gathered(drops)), self.versioning, snapshots)
 
     def _read_amounts(self) -> dict[str, Column]:
         return {name: parse_money(F.col(name)) for name in self.amounts}

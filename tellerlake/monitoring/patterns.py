@@ -48,7 +48,7 @@ def pass_throughs(
 ) -> DataFrame:
     """High-value receipts after which the account sent at least ``least_percent`` as much within ``hours``."""
     length = hours * SECONDS_PER_HOUR
-    transfers = timed_transfers(transactions)
+    transfers = materialize(timed_transfers(transactions))
     receipts = materialize(
         transfers.where(rules.is_high_value()).select(
             "transaction_id", F.col("dst").alias("account_id"), _own_period(length).alias("period"), "time", "amount"

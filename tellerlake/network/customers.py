@@ -53,8 +53,8 @@ def risk_proximity(
 ) -> DataFrame:
     """Each known customer's ``hops`` to the nearest high-risk customer, and who that is; null if out of reach."""
     pair = F.array_sort(F.array("customer_id1", "customer_id2"))
-    memberships = _shared_accounts(links).select(F.array("account_id"), "customer_id")
-    memberships = memberships.union(relations.select(pair, F.explode(pair))).toDF("circle", "node")
+    holders = _shared_accounts(links).select(F.to_json(F.array("account_id")), "customer_id")
+    memberships = holders.union(relations.select(F.to_json(pair), F.explode(pair))).toDF("circle", "node")
     sources = customers.where(rules.is_high_risk()).select(F.col("customer_id").alias("node"))
     reached = nearest_sources(memberships, sources).toDF("customer_id", "hops", "nearest_source")
     return customers.select("customer_id").join(reached, "customer_id", "left")

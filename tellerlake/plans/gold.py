@@ -27,8 +27,12 @@ def enriched_transactions(source: FeedSource, rules: Rules = DEFAULT_RULES) -> D
 
 
 def store_enriched(warehouse: Warehouse, source: FeedSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store ``enriched_transactions`` for the gold jobs, which then share its joins, and read it back."""
-    return store(enriched_transactions(source, rules), warehouse.path("silver", "enriched_transactions"))
+    """Store ``enriched_transactions`` for the gold jobs, which then share its joins, and read it back.
+
+    Each file is in order of date, so that the tables on recent days skip most of its pages.
+    """
+    enriched = enriched_transactions(source, rules).sortWithinPartitions("transaction_date")
+    return store(enriched, warehouse.path("silver", "enriched_transactions"))
 
 
 def refresh_gold(

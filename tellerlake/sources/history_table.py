@@ -12,11 +12,7 @@ from tellerlake.model.feeds import Feed
 from tellerlake.operators import scd2
 from tellerlake.operators.joins import concerned_by
 from tellerlake.scratch import write_measured
-from tellerlake.sources.tables import Part, Table, Version
-
-# Once expiry notes make up more than this share of the stored rows, the next merge first folds them in.
-# So a history is rewritten only after a good part of it has changed, however large it is.
-MAX_NOTE_SHARE = 0.2
+from tellerlake.sources.tables import Part, Table, Version, is_worth_folding
 
 
 @dataclass(frozen=True)
@@ -101,7 +97,7 @@ class HistoryTable(Table):
         self, version: Version, earlier: Sequence[Part], deliveries: DataFrame, through: date, drop: str | None = None
     ) -> Merge:
         versioning, earlier = self.feed.versioning, self._folded(earlier)
-        snapshots = self.feed.snapshots_in(deliveries)
+        snapshots = self.feed.snapshots_among(deliveries.select("rec_start"))
         stored = self.read_parts(earlier, None if snapshots else deliveries)
         known = stored.select(*versioning.key, *versioning.compared, "rec_start", "is_active")
         changes = scd2.merge_changes(known, deliveries, versioning, snapshots)
@@ -115,7 +111,7 @@ class HistoryTable(Table):
 
     def _folded(self, parts: Sequence[Part]) -> list[Part]:
         """The parts that have rows, rewritten as one if notes have piled up."""
-        if sum(part.rows for part in parts if _holds_notes(part)) > MAX_NOTE_SHARE * sum(part.rows for part in parts):
+        if is_worth_folding([part for part in parts if _holds_notes(part)], parts):
             return [self.write_part(self.read_parts(parts))]
         return [part for part in parts if part.rows]
 

@@ -21,6 +21,9 @@ from tellerlake.scratch import write_measured
 from tellerlake.sources.filesystem import FileSystem
 from tellerlake.sources.frames import empty_frame
 
+# However large a table is, it is rewritten only once changes make up more than this share of its stored rows.
+MAX_CHANGED_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class Part:
@@ -108,12 +111,6 @@ class Table:
         version = self.version()
         self.publish(version.followed_by([*version.parts, self.write_part(rows)], batch_id=batch_id))
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows in place of the stored ones with the same key."""
-        version = self.version()
-        kept = self.read_parts(version.parts).join(rows, self.key, "left_anti")
-        self.publish(version.followed_by([self.write_part(kept.unionByName(rows))], batch_id=batch_id))
-
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table already reflects this one of a series of numbered batches."""
         return batch_id <= self.version().batch_id
@@ -138,6 +135,32 @@ class Table:
         return f"part-{uuid.uuid4().hex}"
 
 
+class KeyedTable(Table):
+    """A table that batches update by its non-null key. It consists of a base and of what changed since."""
+
+    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
+        rows = empty_frame(self.spark, self.schema)
+        for part in parts:
+            newer = super().read_parts([part])
+            rows = newer.unionByName(rows.join(newer, self.key, "left_anti"))
+        return rows
+
+    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Add rows, one per key, in place of the stored ones with the same key."""
+        version = self.version()
+        base, changes = version.parts[:1], version.parts[1:]
+        if is_worth_folding(changes, version.parts):
+            base, changes = [self.write_part(self.read_parts(version.parts))], []
+        elif len(changes) > 1:
+            changes = [self.write_part(self.read_parts(changes))]
+        self.publish(version.followed_by([*base, *changes, self.write_part(rows)], batch_id=batch_id))
+
+
+def is_worth_folding(changes: Sequence[Part], all_parts: Sequence[Part]) -> bool:
+    """Whether readers have to apply so many changes that the table had better be rewritten with them."""
+    return sum(part.rows for part in changes) > MAX_CHANGED_SHARE * sum(part.rows for part in all_parts)
+
+
 class DailyTable(Table):
     """A table whose days, by the non-null date column ``day``, are read and replaced on their own."""
 
@@ -165,11 +188,11 @@ class DailyTable(Table):
         counts = super().read_parts([part]).groupBy(self.day).count().collect()
         return replace(part, days={day.isoformat(): count for day, count in sorted(counts)})
 
-    def publish_days(self, parts: Sequence[Part], replaces: Callable[[date], bool], **progress: object) -> None:
+    def publish_days(self, parts: Sequence[Part], replaces: Callable[[date], bool]) -> None:
         """Show written parts in place of the stored days for which ``replaces`` holds."""
         version = self.version()
         kept = _narrowed(version.parts, lambda day: not replaces(day))
-        self.publish(version.followed_by([*kept, *parts], **progress))
+        self.publish(version.followed_by([*kept, *parts]))
 
     def replace_days(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> int:
         """Replace the days from ``first`` through ``last``, also those that ``rows`` lacks, and no others."""
@@ -177,15 +200,6 @@ class DailyTable(Table):
         self.publish_days([part], lambda day: first <= day <= last)
         return part.rows
 
-    def upsert(self, rows: DataFrame, batch_id: int | None = None, deletes: DataFrame | None = None) -> None:
-        """Upsert ``rows`` and remove the keys in ``deletes``, rewriting only the days that they touch."""
-        keys = union_all([frame.select(*self.key) for frame in (rows, deletes) if frame is not None])
-        touched = set(keys.agg(F.collect_set(self.day)).first()[0])
-        stored = self.read_parts(_narrowed(self.version().parts, touched.__contains__))
-        merged = stored.join(keys, self.key, "left_anti").unionByName(rows)
-        part = self.write_part(merged.sortWithinPartitions(self.day))
-        self.publish_days([part], touched.__contains__, batch_id=batch_id)
-
 
 def _narrowed(parts: Sequence[Part], wanted: Callable[[date], bool]) -> list[Part]:
     """The parts with only the wanted days visible, without those that have none."""

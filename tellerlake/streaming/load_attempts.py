@@ -7,8 +7,7 @@ from tellerlake.functions.measures import first_label
 from tellerlake.functions.parsing import parse_log_time
 from tellerlake.model.types import BIGINT, TEXT, TIMESTAMP, schema_of
 from tellerlake.operations.logs import is_call
-from tellerlake.scratch import materialize
-from tellerlake.sources.tables import Table
+from tellerlake.sources.tables import KeyedTable
 from tellerlake.streaming.runner import drain
 
 _ATTEMPTS = schema_of(
@@ -46,11 +45,7 @@ class LoadWatch:
     """Keeps the stored table ``attempts`` current. Spark's state store holds each attempt's calls so far."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self.attempts = Table(spark, path, _ATTEMPTS, key=["run_id", "filename"])
+        self.attempts = KeyedTable(spark, path, _ATTEMPTS, key=["run_id", "filename"])
 
     def run(self, events: DataFrame) -> None:
-        drain(load_attempts(events), f"{self.attempts.path}/_checkpoint", self._upsert, output_mode="update")
-
-    def _upsert(self, changed: DataFrame, batch_id: int) -> None:
-        # The upsert reads its input twice, and each reading of the batch would update the state store again.
-        self.attempts.upsert(materialize(changed), batch_id)
+        drain(load_attempts(events), f"{self.attempts.path}/_checkpoint", self.attempts.upsert, output_mode="update")

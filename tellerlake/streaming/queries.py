@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.measures import money_total
 from tellerlake.functions.parsing import parse_money
 from tellerlake.marts.parties import senders
-from tellerlake.marts.totals import AccountTotals
+from tellerlake.marts.totals import POSTED, AccountTotals
 from tellerlake.model.dates import FIRST_RUN_DATE
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMERS, TRANSACTIONS, Feed
 from tellerlake.scratch import materialize, scratch_folder
@@ -59,21 +59,22 @@ def stream_transaction_alerts(spark: SparkSession, data_dir: str, cut: date = FI
     archive = Archive(spark, data_dir)
     owners = materialize(senders(archive.current(ACCOUNT_CUSTOMER), archive.current(CUSTOMERS)))
     stream = AlertStream(spark, scratch_folder(spark, "streamed-alerts"), owners)
-    replay(_backlog_and_rest(archive, TRANSACTIONS, cut), stream.run)
+    replay(_backlog_and_rest(archive, TRANSACTIONS.tracking("account_from", "amount"), cut), stream.run)
     return stream.alerts.read()
 
 
 def stream_daily_account_totals(spark: SparkSession, data_dir: str, cut: date = FIRST_RUN_DATE) -> DataFrame:
     """Daily totals per account, kept from the transaction stream with corrections taken back."""
     totals = AccountTotals(spark, scratch_folder(spark, "account-totals"))
-    replay(_backlog_and_rest(Archive(spark, data_dir), TRANSACTIONS, cut), partial(keep_totals, totals))
-    return totals.totals.read()
+    replay(_backlog_and_rest(Archive(spark, data_dir), POSTED, cut), partial(keep_totals, totals))
+    return totals.read()
 
 
 def stream_velocity_windows(spark: SparkSession, data_dir: str, cut: date = FIRST_RUN_DATE) -> DataFrame:
     """The hours in which an account sent five or more payments, flagged from the transaction stream."""
     watch = VelocityWatch(spark, scratch_folder(spark, "velocity"))
-    replay(_backlog_and_rest(Archive(spark, data_dir), TRANSACTIONS, cut), watch.run)
+    feed = TRANSACTIONS.tracking("transaction_timestamp", "account_from", "amount")
+    replay(_backlog_and_rest(Archive(spark, data_dir), feed, cut), watch.run)
     return watch.bursts.read()
 
 

@@ -14,7 +14,7 @@ from tellerlake.model.types import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
 from tellerlake.operators.joins import concerned_by, lookup
 from tellerlake.operators.ranking import first_per_key
 from tellerlake.sources.landing import LandingArea
-from tellerlake.sources.tables import Table
+from tellerlake.sources.tables import KeyedTable, Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.runner import drain
 
@@ -25,8 +25,8 @@ _PAYMENTS = schema_of(transaction_id=TEXT, account_id=TEXT, sent_at=TIMESTAMP, a
 _BURSTS = schema_of(account_id=TEXT, window_start=TIMESTAMP, window_end=TIMESTAMP, txn_count=BIGINT, total_amount=TOTAL)
 
 
-def watch_landing(warehouse: Warehouse, landing: LandingArea, rules: Rules = DEFAULT_RULES) -> dict[str, Table]:
-    """Run the three streams over the new transaction files, and return the tables that they keep current.
+def watch_landing(warehouse: Warehouse, landing: LandingArea, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+    """Run the three streams over the new transaction files, and read the tables that they keep current.
 
     This needs only the senders from silver, so it can run as soon as a file lands, ahead of the daily job.
     """
@@ -39,7 +39,7 @@ def watch_landing(warehouse: Warehouse, landing: LandingArea, rules: Rules = DEF
     alerts.run(drops)
     velocity.run(drops)
     keep_totals(totals, drops)
-    return {"alerts": alerts.alerts, "bursts": velocity.bursts, "totals": totals.totals}
+    return {"alerts": alerts.alerts.read(), "bursts": velocity.bursts.read(), "totals": totals.read()}
 
 
 def keep_totals(totals: AccountTotals, drops: DataFrame) -> None:
@@ -87,7 +87,7 @@ class VelocityWatch:
     def __init__(self, spark: SparkSession, path: str, least_payments: int = 5):
         self.path = path
         self.payments = Table(spark, f"{path}/payments", _PAYMENTS)
-        self.bursts = Table(spark, f"{path}/bursts", _BURSTS, key=["account_id", "window_start"])
+        self.bursts = KeyedTable(spark, f"{path}/bursts", _BURSTS, key=["account_id", "window_start"])
         self.least_payments = least_payments
 
     def run(self, drops: DataFrame) -> None:

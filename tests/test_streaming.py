@@ -103,7 +103,7 @@ def test_totals_take_deliveries_in_any_order(spark, archive, tmp_path):
     totals = AccountTotals(spark, str(tmp_path))
     job = crashing(partial(keep_totals, totals), [totals.totals, totals.postings])
     replay(cut(archive.drops(TRANSACTIONS).orderBy(F.rand(0)), 3), job)
-    assert_same_rows(totals.totals.read(), expected(archive, queries.stream_daily_account_totals))
+    assert_same_rows(totals.read(), expected(archive, queries.stream_daily_account_totals))
 
 
 def test_late_payments_still_count_towards_their_hour(spark, archive, tmp_path):
@@ -116,9 +116,9 @@ def test_the_transaction_streams_run_on_landing_files(archive, warehouse, landin
     rebuild_silver(warehouse, "import", june(30), [ACCOUNT_CUSTOMER, CUSTOMERS], source=archive)
     landing.publish(TRANSACTIONS, archive.drops(TRANSACTIONS))
     tables = watch_landing(warehouse, landing)
-    assert_same_rows(tables["alerts"].read(), expected(archive, queries.stream_transaction_alerts))
-    assert_same_rows(tables["bursts"].read(), expected(archive, queries.stream_velocity_windows))
-    assert_same_rows(tables["totals"].read(), expected(archive, queries.stream_daily_account_totals))
+    assert_same_rows(tables["alerts"], expected(archive, queries.stream_transaction_alerts))
+    assert_same_rows(tables["bursts"], expected(archive, queries.stream_velocity_windows))
+    assert_same_rows(tables["totals"], expected(archive, queries.stream_daily_account_totals))
 
 
 def test_an_update_that_comes_before_its_insert_still_pairs_with_it(spark, archive, tmp_path):

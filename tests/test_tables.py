@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 
 from tellerlake.errors import DuplicateKey
 from tellerlake.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
-from tellerlake.sources.tables import DailyTable, Table, read_stored, store
+from tellerlake.sources.tables import DailyTable, KeyedTable, Table, read_stored, store
 from tests.support import assert_same_rows, frame, june
 
 COLUMNS = "id bigint, day date, note string"
@@ -76,11 +76,16 @@ def test_of_two_writers_that_started_alike_the_second_fails(spark, table):
     assert table.read().count() == 2
 
 
-def test_an_upsert_replaces_by_key_and_remembers_its_batch(spark, table):
-    table.upsert(frame(spark, COLUMNS, [(1, None, "new"), (2, None, "new")]), batch_id=0)
-    table.upsert(frame(spark, COLUMNS, [(2, None, "newer")]))
-    assert_same_rows(table.read(), [(1, None, "new"), (2, None, "newer")])
-    assert table.has_batch(0) and not table.has_batch(1)
+def test_upserts_write_only_their_changes_until_much_has_changed(spark, tmp_path):
+    table, expected, stored_rows = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["id"]), {}, []
+    for batch_id, ids in enumerate([range(20), [0], [0, 20], range(10), [1]]):
+        rows = {number: (number, None, f"batch {batch_id}") for number in ids}
+        table.upsert(frame(spark, COLUMNS, rows.values()), batch_id)
+        expected |= rows
+        assert_same_rows(table.read(), list(expected.values()))
+        stored_rows.append([part.rows for part in table.version().parts])
+    assert stored_rows == [[20], [20, 1], [20, 1, 2], [20, 2, 10], [21, 1]]
+    assert table.has_batch(4) and not table.has_batch(5)
 
 
 def test_replacing_a_range_of_days_touches_no_other(spark, daily):
@@ -90,12 +95,6 @@ def test_replacing_a_range_of_days_touches_no_other(spark, daily):
     assert not set(daily.read(june(2), june(2)).inputFiles()) & set(daily.read(june(1), june(1)).inputFiles())
 
 
-def test_a_daily_upsert_rewrites_only_the_days_it_touches(spark, daily):
-    daily.upsert(frame(spark, COLUMNS, [(2, june(1), "new")]), deletes=frame(spark, COLUMNS, [(1, june(3))]))
-    assert_same_rows(daily.read().select("id", "day"), [(1, june(1)), (2, june(1)), (1, june(2)), (1, june(4))])
-    assert daily.version().parts[-1].days == {"2026-06-01": 2}
-
-
 def test_a_stored_report_can_be_read_without_its_schema(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_stored(spark, str(tmp_path))
