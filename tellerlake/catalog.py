@@ -6,8 +6,7 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Given a session and an archive's folder, a query returns its result. Those that need nothing but the five
-# feeds also take a warehouse's folder.
+# Given a session and an archive's folder, a query returns its result. Most also take a warehouse's folder.
 Query = Callable[[SparkSession, str], DataFrame]
 
 PACKAGES = (

@@ -220,12 +220,15 @@ def _summaries(spark: SparkSession, options: Namespace) -> None:
     gold.backfill_daily_summaries(warehouse, options.run_id, options.first, options.last, rules=_rules(options))
 
 
-@_command("status", "warehouse")
+@_command("status", "warehouse", optional=("--landing",))
 def _status(spark: SparkSession, options: Namespace) -> None:
-    """Show the watermarks, every table's size and the latest steps that failed or never ended."""
+    """Show the watermarks, the unloaded files, every table's size and the latest steps that failed or never ended."""
     warehouse = Warehouse(spark, options.warehouse)
     for layer in WATERMARKED_LAYERS:
         print(f"next day of {layer}: {warehouse.control.watermark(layer)}")
+    if options.landing:
+        for file in bronze.pending(warehouse, LandingArea(spark, options.landing).files()):
+            print(f"not loaded: {file.path}")
     _show(inventory.table_counts(warehouse))
     unsuccessful = fold_run_log(warehouse.run_log.events()).where(~F.col("comments").eqNullSafe(SUCCESS))
     _show(unsuccessful.orderBy(F.desc("event_id")).drop("event_id"))

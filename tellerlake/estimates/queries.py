@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.estimates import sketches
 from tellerlake.model.feeds import TRANSACTIONS
-from tellerlake.sources.feed_source import open_feeds
+from tellerlake.sources.feed_source import open_source
 from tellerlake.sources.tables import store
 from tellerlake.sources.warehouse import output_warehouse
 
 
 def approx_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's estimated number of distinct counterparties."""
-    return sketches.counterparty_estimates(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    return sketches.counterparty_estimates(open_source(spark, data_dir).current(TRANSACTIONS))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amount percentiles per transaction type and channel, by which to calibrate the thresholds."""
-    return sketches.amount_percentiles(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    return sketches.amount_percentiles(open_source(spark, data_dir).current(TRANSACTIONS))
 
 
 def approx_heavy_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accounts that dominate the delivered transaction rows as senders and as receivers."""
-    return sketches.heavy_accounts(open_feeds(spark, data_dir).drops(TRANSACTIONS))
+    return sketches.heavy_accounts(open_source(spark, data_dir).drops(TRANSACTIONS))
 
 
 def approx_rolling_active_accounts(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store a sketch of each day's senders, and estimate daily and 30-day active accounts from those."""
-    daily = sketches.daily_sender_sketches(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    daily = sketches.daily_sender_sketches(open_source(spark, data_dir).current(TRANSACTIONS))
     stored = store(daily, output_warehouse(spark, store_in).path("gold", "daily_senders"))
     return sketches.rolling_active_accounts(stored)

@@ -14,7 +14,7 @@ from tellerlake.operators import scd2
 from tellerlake.operators.joins import union_all
 from tellerlake.plans import silver
 from tellerlake.sources.archive import Archive
-from tellerlake.sources.feed_source import open_feeds
+from tellerlake.sources.feed_source import open_source
 from tellerlake.sources.tables import store
 from tellerlake.sources.warehouse import Warehouse, output_warehouse
 
@@ -74,37 +74,37 @@ def scd2_change_feed(spark: SparkSession, data_dir: str, run_date: date = RUN_DA
 def scd2_as_of(spark: SparkSession, data_dir: str, days: Sequence[date] = REPORTING_DATES) -> DataFrame:
     """Customers' names, nationalities and risk scores as they stood on each of the given days."""
     feed = CUSTOMERS.tracking("full_name", "nationality", "risk_score")
-    versions = feed.history(open_feeds(spark, data_dir).drops(feed))
+    versions = feed.history(open_source(spark, data_dir).drops(feed))
     return scd2.as_of(versions, days).select("as_of", *feed.key, *_version_columns(feed))
 
 
 def scd2_point_in_time_join(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each transaction with the type, status and balance that its sending account had on its date."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     accounts = source.history(ACCOUNTS.tracking(*point_in_time.ACCOUNT_STATE))
     return point_in_time.with_account_state(source.current(TRANSACTIONS), accounts, today)
 
 
 def account_ownership_history(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The periods in which each account was owned by one and the same customer."""
-    links = open_feeds(spark, data_dir).history(ACCOUNT_CUSTOMER.tracking("relationship_type"))
+    links = open_source(spark, data_dir).history(ACCOUNT_CUSTOMER.tracking("relationship_type"))
     return point_in_time.ownership_history(links, today)
 
 
 def change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, changed, unchanged and missing keys for every feed and drop."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     return union_all([changes.change_counts(feed, source.drops(feed)) for feed in FEEDS])
 
 
 def row_hash_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer changes that the comma-joined hash misses. ``Comparison.STRICT_HASH`` makes a merge see them."""
-    return changes.hash_collisions(CUSTOMERS, open_feeds(spark, data_dir).drops(CUSTOMERS))
+    return changes.hash_collisions(CUSTOMERS, open_source(spark, data_dir).drops(CUSTOMERS))
 
 
 def attribute_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which customer attribute changed when, from what to what."""
-    return changes.attribute_changes(CUSTOMER_DETAILS, open_feeds(spark, data_dir).drops(CUSTOMERS))
+    return changes.attribute_changes(CUSTOMER_DETAILS, open_source(spark, data_dir).drops(CUSTOMERS))
 
 
 def scd2_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:

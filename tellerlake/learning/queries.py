@@ -14,7 +14,7 @@ from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, TRANSACTIONS
 from tellerlake.monitoring.casework import labels
 from tellerlake.scratch import materialize
 from tellerlake.sources.archive import Archive
-from tellerlake.sources.feed_source import open_feeds
+from tellerlake.sources.feed_source import open_source
 from tellerlake.sources.tables import store
 from tellerlake.sources.warehouse import output_warehouse
 
@@ -41,7 +41,7 @@ def suspicious_transaction_model(
 
 def customer_segments(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Each sending customer's behaviour and their place among five learned segments. The model is stored."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     behaviour = materialize(sending_behaviour(source.current(TRANSACTIONS), source.current(ACCOUNT_CUSTOMER)))
     model = SegmentModel.train(behaviour)
     model.save(output_warehouse(spark, store_in))
@@ -50,7 +50,7 @@ def customer_segments(spark: SparkSession, data_dir: str, store_in: str | None =
 
 def account_anomaly_scores(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """How far each account's days without a triggered rule depart from its usual ones. Baselines are stored."""
-    source, warehouse = open_feeds(spark, data_dir), output_warehouse(spark, store_in)
+    source, warehouse = open_source(spark, data_dir), output_warehouse(spark, store_in)
     days = materialize(anomalies.quiet_days(source.current(TRANSACTIONS)))
     baselines = anomalies.learn_baselines(days, source.current(ACCOUNTS))
     return anomalies.score_days(days, store(baselines, warehouse.path("models", "account_baselines")))

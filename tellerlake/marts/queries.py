@@ -11,33 +11,40 @@ from tellerlake.model import gold
 from tellerlake.model.dates import FIRST_DROP_DATE, ONE_DAY, RUN_DATE, TODAY, month_before
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMER_CUSTOMER, CUSTOMERS, TRANSACTIONS
 from tellerlake.model.rules import DEFAULT_RULES, Rules
-from tellerlake.plans.gold import backfill_daily_summaries, enriched_transactions, refresh_gold, store_enriched
+from tellerlake.plans.gold import (
+    GoldInputs,
+    backfill_daily_summaries,
+    enriched_transactions,
+    publish_gold,
+    refresh_gold,
+    store_enriched,
+)
 from tellerlake.plans.inventory import gold_totals
 from tellerlake.scratch import scratch_folder
 from tellerlake.sources.archive import Archive
-from tellerlake.sources.feed_source import open_feeds
+from tellerlake.sources.feed_source import open_source
 from tellerlake.sources.warehouse import Warehouse
 
 
 def owner_of_account(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one owning customer of each linked account."""
-    return parties.account_owners(open_feeds(spark, data_dir).current(ACCOUNT_CUSTOMER))
+    return parties.account_owners(open_source(spark, data_dir).current(ACCOUNT_CUSTOMER))
 
 
 def customer_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current relationships between customers, seen from both sides."""
-    return parties.customer_links(open_feeds(spark, data_dir).current(CUSTOMER_CUSTOMER), keep=["relationship_type"])
+    return parties.customer_links(open_source(spark, data_dir).current(CUSTOMER_CUSTOMER), keep=["relationship_type"])
 
 
 def enrich_transactions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each current transaction with both customers, the sender's risk score and the suspicious flag."""
-    return store_enriched(Warehouse.temporary(spark), open_feeds(spark, data_dir), rules).drop("transaction_type")
+    return store_enriched(Warehouse.temporary(spark), open_source(spark, data_dir), rules).drop("transaction_type")
 
 
 def _gold_table(spark: SparkSession, data_dir: str, table: gold.GoldTable, today: date, rules: Rules) -> DataFrame:
     """Build, check and publish one gold table, and read it back without ``loaded_at``."""
     warehouse = Warehouse.temporary(spark)
-    refresh_gold(warehouse, "refresh", today, [table], source=open_feeds(spark, data_dir), rules=rules)
+    refresh_gold(warehouse, "refresh", today, [table], source=open_source(spark, data_dir), rules=rules)
     return warehouse.gold(table).read().select(*table.columns)
 
 
@@ -83,8 +90,9 @@ def transaction_alerts(spark: SparkSession, data_dir: str, rules: Rules = DEFAUL
 def gold_refresh(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Refresh all gold tables as of yesterday and then of today; return their counts and control totals."""
     warehouse = Warehouse.temporary(spark)
+    inputs = GoldInputs.stored(warehouse, open_source(spark, data_dir))
     for day in (today - ONE_DAY, today):
-        refresh_gold(warehouse, f"refresh-{day}", day, source=open_feeds(spark, data_dir))
+        publish_gold(warehouse, inputs, f"refresh-{day}", day)
     return gold_totals(warehouse)
 
 
@@ -93,7 +101,7 @@ def daily_summary_backfill(
 ) -> DataFrame:
     """The daily account summary of every date, or of the given ones."""
     warehouse = Warehouse.temporary(spark)
-    backfill_daily_summaries(warehouse, "backfill", first, last, source=open_feeds(spark, data_dir))
+    backfill_daily_summaries(warehouse, "backfill", first, last, source=open_source(spark, data_dir))
     return warehouse.daily_summaries().read().select(*gold.DAILY_ACCOUNT_SUMMARY.columns)
 
 
@@ -107,12 +115,12 @@ def gold_incremental_upsert(spark: SparkSession, data_dir: str, run_date: date =
 
 def account_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's postings with its running net total."""
-    return reports.account_ledger(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    return reports.account_ledger(open_source(spark, data_dir).current(TRANSACTIONS))
 
 
 def customer_overview(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each customer's accounts, balances, relationships, and money in and out over the last 30 days."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     return reports.customer_overview(
         customers=source.current(CUSTOMERS),
         accounts=source.current(ACCOUNTS),
@@ -137,21 +145,21 @@ def daily_balance_totals(
     spark: SparkSession, data_dir: str, first: date = FIRST_DROP_DATE, run_date: date = RUN_DATE
 ) -> DataFrame:
     """The daily series of account counts and balances by type and currency."""
-    history = open_feeds(spark, data_dir).history(ACCOUNTS.tracking("account_type", "currency", "status", "balance"))
+    history = open_source(spark, data_dir).history(ACCOUNTS.tracking("account_type", "currency", "status", "balance"))
     return reports.daily_balance_totals(history, first, run_date)
 
 
 def rolling_account_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's 30-day count, volume and counterparties for every day on which it sent money."""
-    return reports.rolling_account_volume(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    return reports.rolling_account_volume(open_source(spark, data_dir).current(TRANSACTIONS))
 
 
 def top_counterparties(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five accounts to which each customer sends the most money."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     return reports.top_counterparties(source.current(TRANSACTIONS), source.current(ACCOUNT_CUSTOMER))
 
 
 def volume_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transaction volume by month, type and channel, with all subtotals."""
-    return reports.volume_cube(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    return reports.volume_cube(open_source(spark, data_dir).current(TRANSACTIONS))

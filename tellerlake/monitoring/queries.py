@@ -10,7 +10,7 @@ from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMER_CUSTOMER
 from tellerlake.monitoring import casework, context, patterns
 from tellerlake.plans.gold import enriched_transactions
 from tellerlake.sources.archive import Archive
-from tellerlake.sources.feed_source import open_feeds
+from tellerlake.sources.feed_source import open_source
 from tellerlake.sources.warehouse import Warehouse, output_warehouse
 
 TRIAL_AMOUNTS = (25_000, 50_000, 100_000)
@@ -41,7 +41,7 @@ def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def point_in_time_monitoring(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """High-value transactions judged by the owner and risk score known on their date, and by today's."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     return context.verdicts_then_and_now(
         enriched_transactions(source),
         source.history(ACCOUNT_CUSTOMER.tracking("relationship_type")),
@@ -52,14 +52,14 @@ def point_in_time_monitoring(spark: SparkSession, data_dir: str, today: date = T
 
 def inactive_account_activity(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The money that moved through accounts while they were dormant or closed."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     statuses = source.history(ACCOUNTS.tracking("status"))
     return context.inactive_account_activity(source.current(TRANSACTIONS), statuses, today)
 
 
 def related_party_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The money that moved between a customer's own accounts, or to anyone ever reported as related to them."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     return context.related_party_transfers(
         source.current(TRANSACTIONS), source.current(ACCOUNT_CUSTOMER), source.drops(CUSTOMER_CUSTOMER)
     )
@@ -67,14 +67,14 @@ def related_party_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_payment_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accounts that stay under the high-value threshold by splitting a large sum over three days."""
-    return patterns.split_payments(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    return patterns.split_payments(open_source(spark, data_dir).current(TRANSACTIONS))
 
 
 def pass_through_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value receipts that leave the receiving account again within a day."""
-    return patterns.pass_throughs(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    return patterns.pass_throughs(open_source(spark, data_dir).current(TRANSACTIONS))
 
 
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value transfers whose money comes back through two other accounts within a week."""
-    return patterns.round_trips(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    return patterns.round_trips(open_source(spark, data_dir).current(TRANSACTIONS))

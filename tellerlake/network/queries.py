@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, CUSTOMER_CUSTOMER, CUSTOMERS, TRANSACTIONS
 from tellerlake.network import customers, flows
 from tellerlake.sources.archive import Archive
-from tellerlake.sources.feed_source import FeedSource, open_feeds
+from tellerlake.sources.feed_source import FeedSource, open_source
 
 
 def _customer_network(source: FeedSource) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -14,12 +14,12 @@ def _customer_network(source: FeedSource) -> tuple[DataFrame, DataFrame, DataFra
 
 def customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of customers who are connected through relationships or shared accounts."""
-    return customers.groups(*_customer_network(open_feeds(spark, data_dir)))
+    return customers.groups(*_customer_network(open_source(spark, data_dir)))
 
 
 def risk_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many steps separate each customer from a very high risk customer."""
-    return customers.risk_proximity(*_customer_network(open_feeds(spark, data_dir)))
+    return customers.risk_proximity(*_customer_network(open_source(spark, data_dir)))
 
 
 def funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,4 +30,4 @@ def funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How central each account is in the network of money flows."""
-    return flows.flow_rank(open_feeds(spark, data_dir).current(TRANSACTIONS))
+    return flows.flow_rank(open_source(spark, data_dir).current(TRANSACTIONS))

@@ -1,4 +1,4 @@
-"""The operational reports as queries on an archive's logs."""
+"""The operational reports as queries."""
 
 from datetime import date
 
@@ -7,25 +7,26 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.model.dates import FIRST_LOGGED_DATE, RUN_DATE
 from tellerlake.operations import files, logs
 from tellerlake.sources.archive import Archive
+from tellerlake.sources.feed_source import open_source
 from tellerlake.sources.tables import store
 from tellerlake.sources.warehouse import output_warehouse
 
 
 def run_log(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store and return the run log: a row for each start call, completed by the matching end call."""
-    runs = logs.fold_run_log(Archive(spark, data_dir).run_events())
+    runs = logs.fold_run_log(open_source(spark, data_dir).run_events())
     return store(runs, output_warehouse(spark, store_in).path("log", "runs"))
 
 
 def file_status(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store and return the file status table: each begun load with its outcome so far."""
-    loads = logs.fold_file_status(Archive(spark, data_dir).file_events())
+    loads = logs.fold_file_status(open_source(spark, data_dir).file_events())
     return store(loads, output_warehouse(spark, store_in).path("log", "file_loads"))
 
 
 def load_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcomes, loaded rows and durations of the runs of each layer and day."""
-    return logs.load_health(logs.fold_run_log(Archive(spark, data_dir).run_events()))
+    return logs.load_health(logs.fold_run_log(open_source(spark, data_dir).run_events()))
 
 
 def discover_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Silver to gold: build the reporting tables, check their keys and publish them."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import partial
 
@@ -15,6 +16,7 @@ from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMERS, TRANSA
 from tellerlake.model.gold import GOLD_TABLES, GoldTable
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.operators.constraints import with_defaults
+from tellerlake.scratch import materialize
 from tellerlake.sources.feed_source import FeedSource
 from tellerlake.sources.logs import GOLD, Step
 from tellerlake.sources.tables import store
@@ -35,6 +37,49 @@ def store_enriched(warehouse: Warehouse, source: FeedSource, rules: Rules = DEFA
     return store(enriched, warehouse.path("silver", "enriched_transactions"))
 
 
+@dataclass(frozen=True)
+class GoldInputs:
+    """What the gold tables are built from. None of it depends on the day as of which they are drawn up."""
+
+    enriched: DataFrame
+    accounts: DataFrame
+    customers: DataFrame
+    rules: Rules
+
+    @classmethod
+    def unstored(cls, source: FeedSource, rules: Rules = DEFAULT_RULES) -> "GoldInputs":
+        """Inputs for a single table, whose filters Spark can then apply ahead of the joins."""
+        return cls(enriched_transactions(source, rules), source.current(ACCOUNTS), source.current(CUSTOMERS), rules)
+
+    @classmethod
+    def stored(cls, warehouse: Warehouse, source: FeedSource, rules: Rules = DEFAULT_RULES) -> "GoldInputs":
+        """Inputs for several tables, computed once."""
+        accounts, customers = source.current(ACCOUNTS), source.current(CUSTOMERS)
+        steps = {
+            "enriched": partial(store_enriched, warehouse, source, rules),
+            "accounts": partial(materialize, accounts.select("account_id", "account_type")),
+            "customers": partial(materialize, customers.select("customer_id", "full_name", "risk_score")),
+        }
+        return cls(**run_all(warehouse.spark, steps), rules=rules)
+
+    def rows_of(self, table: GoldTable, today: date) -> DataFrame:
+        """The table's rows as of ``today``, before defaults are filled in."""
+        match table:
+            case gold.DAILY_ACCOUNT_SUMMARY:
+                return gold_tables.daily_account_summary(self.enriched, self.accounts, today, self.rules)
+            case gold.CUSTOMER_RISK_PROFILE:
+                return gold_tables.customer_risk_profile(self.enriched, self.customers, today)
+            case gold.MONTHLY_CUSTOMER_METRICS:
+                return gold_tables.monthly_customer_metrics(self.enriched, self.customers, today, self.rules)
+            case gold.HIGH_RISK_ENTITIES:
+                return gold_tables.high_risk_entities(self.enriched, self.customers, self.accounts, today, self.rules)
+            case gold.TRANSACTION_MONITORING:
+                return gold_tables.transaction_monitoring(self.enriched, self.rules)
+            case gold.TRANSACTION_ALERTS:
+                return gold_tables.transaction_alerts(self.enriched, self.rules)
+        raise ValueError(f"The gold table {table.name} has no definition")
+
+
 def refresh_gold(
     warehouse: Warehouse,
     run_id: str,
@@ -44,37 +89,27 @@ def refresh_gold(
     source: FeedSource | None = None,
     rules: Rules = DEFAULT_RULES,
 ) -> None:
-    """Rebuild gold tables as of ``today``, side by side, all with the same ``loaded_at``.
+    """``publish_gold`` from the current rows of ``source``, by default from silver's active versions."""
+    source = source or warehouse
+    inputs = GoldInputs.stored(warehouse, source, rules) if len(tables) > 1 else GoldInputs.unstored(source, rules)
+    publish_gold(warehouse, inputs, run_id, today, tables)
 
-    Args:
-        source: Where the feeds' current rows are read from; by default silver's active versions.
+
+def publish_gold(
+    warehouse: Warehouse, inputs: GoldInputs, run_id: str, today: date, tables: Sequence[GoldTable] = GOLD_TABLES
+) -> None:
+    """Replace the gold tables by their rows as of ``today``, side by side, all with the same ``loaded_at``.
 
     Raises:
         RunFailed: Some tables could not be built or broke their key. They keep their old rows.
     """
-    source = source or warehouse
-    # A single table is better served by the unstored plan, into which Spark pushes that table's filters.
-    enriched = store_enriched(warehouse, source, rules) if len(tables) > 1 else enriched_transactions(source, rules)
-    accounts, customers = source.current(ACCOUNTS), source.current(CUSTOMERS)
-    definitions = {
-        gold.DAILY_ACCOUNT_SUMMARY.name: partial(gold_tables.daily_account_summary, enriched, accounts, today, rules),
-        gold.CUSTOMER_RISK_PROFILE.name: partial(gold_tables.customer_risk_profile, enriched, customers, today),
-        gold.MONTHLY_CUSTOMER_METRICS.name: partial(
-            gold_tables.monthly_customer_metrics, enriched, customers, today, rules
-        ),
-        gold.HIGH_RISK_ENTITIES.name: partial(
-            gold_tables.high_risk_entities, enriched, customers, accounts, today, rules
-        ),
-        gold.TRANSACTION_MONITORING.name: partial(gold_tables.transaction_monitoring, enriched, rules),
-        gold.TRANSACTION_ALERTS.name: partial(gold_tables.transaction_alerts, enriched, rules),
-    }
     loaded_at = datetime.now(timezone.utc)
 
-    def refresh(table: GoldTable) -> None:
+    def publish(table: GoldTable) -> None:
         with warehouse.run_log.logged(Step(run_id, GOLD, table.name, today)) as outcome:
-            outcome.inserted = warehouse.gold(table).replace(_completed(definitions[table.name](), table, loaded_at))
+            outcome.inserted = warehouse.gold(table).replace(_completed(inputs.rows_of(table, today), table, loaded_at))
 
-    run_all(warehouse.spark, {table.name: partial(refresh, table) for table in tables})
+    run_all(warehouse.spark, {table.name: partial(publish, table) for table in tables})
 
 
 def backfill_daily_summaries(

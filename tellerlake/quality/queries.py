@@ -9,7 +9,7 @@ from tellerlake.operators.joins import union_all
 from tellerlake.quality import keys, transactions
 from tellerlake.quality.expectations import EXPECTATIONS, profile
 from tellerlake.quality.volumes import drop_volumes
-from tellerlake.sources.feed_source import open_feeds
+from tellerlake.sources.feed_source import open_source
 from tellerlake.sources.tables import store
 from tellerlake.sources.warehouse import output_warehouse
 
@@ -19,7 +19,7 @@ def assert_unique(spark: SparkSession, data_dir: str, fail: bool = False) -> Dat
 
     ``merge_feeds(unique_keys=True)`` applies the same check to a day's load, before anything is published.
     """
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     if fail:
         for feed in FEEDS:
             require_unique(source.drops(feed), [*feed.key, "drop_date"], feed.name)
@@ -28,47 +28,47 @@ def assert_unique(spark: SparkSession, data_dir: str, fail: bool = False) -> Dat
 
 def referential_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account and customer ids that were used before their master row came, or that have none."""
-    return keys.orphans(open_feeds(spark, data_dir))
+    return keys.orphans(open_source(spark, data_dir))
 
 
 def dq_checks(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store and return the nulls, overlong texts and invalid values of every column of every feed."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     report = union_all([profile(feed, source.drops(feed), EXPECTATIONS[feed.name]) for feed in FEEDS])
     return store(report, output_warehouse(spark, store_in).path("log", "data_quality"))
 
 
 def drop_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every drop's size beside the usual one, to catch files that were doubled, cut off or swollen."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     return union_all([drop_volumes(feed, source.drops(feed), FULL_SNAPSHOT_DATES) for feed in FEEDS])
 
 
 def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each delivered transaction's date, time and amount as typed values, and which of them were unreadable."""
-    typed = transactions.with_failed_casts(open_feeds(spark, data_dir).drops(TRANSACTIONS))
+    typed = transactions.with_failed_casts(open_source(spark, data_dir).drops(TRANSACTIONS))
     return typed.select(*transactions.DELIVERY, "transaction_date", "transaction_timestamp", "amount", "failed_casts")
 
 
 def transaction_quarantine(spark: SparkSession, data_dir: str, store_in: str | None = None) -> DataFrame:
     """Store good and bad deliveries apart; return the bad ones with all their reasons."""
-    drops = open_feeds(spark, data_dir).drops(TRANSACTIONS)
+    drops = open_source(spark, data_dir).drops(TRANSACTIONS)
     _, rejected = transactions.screen(output_warehouse(spark, store_in), drops, "screening")
     return rejected.select(*transactions.DELIVERY, "reasons")
 
 
 def canonical_account_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every way in which transactions spell an account, mapped to the prefixed, zero-padded id."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     return transactions.canonical_account_ids(source.drops(TRANSACTIONS), source.drops(ACCOUNTS))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every delivered transaction row and cent ends up on the way to gold."""
-    source = open_feeds(spark, data_dir)
+    source = open_source(spark, data_dir)
     return transactions.reconcile(source.drops(TRANSACTIONS), source.drops(ACCOUNTS))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How late each date's transactions came and settled, which tells how far back gold must be refreshed."""
-    return transactions.arrival_delays(open_feeds(spark, data_dir).drops(TRANSACTIONS))
+    return transactions.arrival_delays(open_source(spark, data_dir).drops(TRANSACTIONS))

@@ -21,8 +21,8 @@ class FeedSource(Protocol):
         """Each key's typed values over time, in rows with ``rec_start``, ``rec_end`` and ``is_active``."""
 
 
-def open_feeds(spark: SparkSession, folder: str) -> FeedSource:
-    """The feeds in ``folder``, which is either a warehouse or an archive.
+def open_source(spark: SparkSession, folder: str) -> Warehouse | Archive:
+    """The feeds and load logs in ``folder``, which is either a warehouse or an archive.
 
     A warehouse is the faster of the two: it reads from silver what an archive works out from all drops.
     """

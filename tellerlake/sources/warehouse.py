@@ -33,8 +33,8 @@ class Warehouse:
         return cls(spark, scratch_folder(spark, "warehouse"))
 
     def exists(self) -> bool:
-        """Whether ``root`` holds a warehouse with a silver layer."""
-        return FileSystem(self.spark, self.root).exists(f"{self.root}/silver")
+        """Whether a warehouse has been set up or loaded in ``root``."""
+        return FileSystem(self.spark, self.root).exists(f"{self.root}/bronze")
 
     def create(self, feeds: Sequence[Feed] = FEEDS, first_run_date: date = FIRST_RUN_DATE) -> None:
         """Create whichever tables, logs and watermarks are missing. What exists is left as it is."""
@@ -84,6 +84,14 @@ class Warehouse:
         """The silver table's active versions."""
         return scd2.current(self.history(feed)).select(*feed.columns)
 
+    def file_events(self) -> DataFrame:
+        """The calls made to the file status log."""
+        return self.file_log.events()
+
+    def run_events(self) -> DataFrame:
+        """The calls made to the run log."""
+        return self.run_log.events()
+
 
 def output_warehouse(spark: SparkSession, folder: str | None) -> Warehouse:
     """Where a query stores its tables: the warehouse in ``folder`` or, without one, a temporary one."""

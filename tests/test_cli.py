@@ -1,5 +1,6 @@
 """The daily job from end to end, driven through the command line."""
 
+import re
 from pathlib import Path
 
 import pytest
@@ -67,8 +68,10 @@ def test_a_failed_file_stops_the_day_before_silver(warehouse, landing, run, caps
     run("daily", landing=landing.root, run_date=june(18), status=1)
     assert corrupt.name in capsys.readouterr().err
     assert warehouse.control.watermark(BRONZE) == warehouse.control.watermark(SILVER) == june(18)
-    run("status")
-    assert corrupt.name in capsys.readouterr().out
+    run("status", landing=landing.root)
+    report = capsys.readouterr().out
+    assert f"not loaded: file:{corrupt}" in report
+    assert re.search(rf"{corrupt.name}.*failed", report)
 
 
 def test_a_corrected_file_is_merged_again(spark, archives, warehouse, landing, run):
@@ -121,4 +124,5 @@ def test_a_query_takes_only_the_dates_that_it_depends_on(spark, archives, capsys
 def test_every_query_is_listed_with_its_purpose(capsys):
     assert main(["queries"]) == 0
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())
-    assert listed.keys() == all_queries().keys()
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert listed.keys() == all_queries().keys() == set(re.findall(r"^\| `(\w+)`", guide, re.MULTILINE))
