@@ -1,32 +1,22 @@
-"""Laundering patterns that span several transactions: splitting, passing through and sending in a circle.
+"""Laundering patterns that span several transactions: splitting a sum, and passing it through an account.
 
 Transactions are never joined to each other, which would be quadratic for a busy account. They are summed per
 second and read off running totals. Time is cut into periods of the pattern's length, each of which also sees
 the next one, so a window holds a bounded number of seconds however busy the account is.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.functions.measures import TOTAL
 from tellerlake.functions.parsing import SECONDS_PER_HOUR
 from tellerlake.marts.parties import timed_transfers
 from tellerlake.model.rules import DEFAULT_RULES, Rules
-from tellerlake.operators.graph import directed_triangles
 from tellerlake.operators.joins import lookup
-from tellerlake.operators.series import sum_through, trailing_totals
+from tellerlake.operators.series import own_period, periods_in_reach, sum_after, trailing_totals
 from tellerlake.scratch import materialize
 
 
-def _own_period(length: int) -> Column:
-    return F.floor(F.col("time") / length)
-
-
-def _periods_in_reach(length: int) -> Column:
-    """The periods in which a pattern that includes this moment can have begun."""
-    return F.explode(F.array(_own_period(length), _own_period(length) - 1))
-
-
 def split_payments(
     transactions: DataFrame, rules: Rules = DEFAULT_RULES, days: int = 3, least_pieces: int = 3
 ) -> DataFrame:
@@ -51,18 +41,14 @@ def pass_throughs(
     transfers = materialize(timed_transfers(transactions))
     receipts = materialize(
         transfers.where(rules.is_high_value()).select(
-            "transaction_id", F.col("dst").alias("account_id"), _own_period(length).alias("period"), "time", "amount"
+            "transaction_id", F.col("dst").alias("account_id"), own_period(length).alias("period"), "time", "amount"
         )
     )
     moment = ["account_id", "period", "time"]
     payments = transfers.select(
-        F.col("src").alias("account_id"), _periods_in_reach(length).alias("period"), "time", "amount"
+        F.col("src").alias("account_id"), periods_in_reach(length).alias("period"), "time", "amount"
     )
     in_order = Window.partitionBy("account_id", "period").orderBy("time")
-
-    def following(value: str) -> Column:
-        return sum_through(value, in_order, length) - sum_through(value, in_order)
-
     outflows = (
         lookup(payments, receipts.select("account_id", "period").distinct(), ["account_id", "period"], "left_semi")
         .unionByName(receipts.select(*moment), allowMissingColumns=True)
@@ -72,7 +58,12 @@ def pass_throughs(
             F.sum("amount").alias("paid"),
             F.bool_or(F.col("amount").isNull()).alias("has_receipt"),
         )
-        .withColumns({"out_count": following("payments"), "out_amount": following("paid").cast(TOTAL)})
+        .withColumns(
+            {
+                "out_count": sum_after("payments", in_order, length),
+                "out_amount": sum_after("paid", in_order, length).cast(TOTAL),
+            }
+        )
         .where("has_receipt")
     )
     return (
@@ -80,57 +71,3 @@ def pass_throughs(
         .withColumn("received_at", F.timestamp_seconds("time"))
         .select("transaction_id", "account_id", "received_at", "amount", "out_count", "out_amount")
     )
-
-
-def round_trips(transactions: DataFrame, rules: Rules = DEFAULT_RULES, hours: int = 168) -> DataFrame:
-    """High-value transfers that two later ones lead back to the sender, through a third account, in ``hours``."""
-    length = hours * SECONDS_PER_HOUR
-    transfers = materialize(timed_transfers(transactions).where(rules.is_high_value()))
-    moments = transfers.groupBy("src", "dst", "time").count().withColumn("period", _periods_in_reach(length))
-    circuits = directed_triangles(moments.select("period", "src", "dst").distinct(), scope="period")
-    legs = [
-        F.struct(F.lit(number).alias("leg"), F.col(src).alias("src"), F.col(dst).alias("dst"))
-        for number, (src, dst) in enumerate(("ab", "bc", "ca"), start=1)
-    ]
-    is_in_time = (F.col("leg") > 1) | (F.col("period") == _own_period(length))
-    circuit_legs = circuits.select("*", F.inline(F.array(*legs)))
-    traffic = lookup(circuit_legs, moments, ["period", "src", "dst"], "inner", where=is_in_time)
-    departures = (
-        _count_trips(traffic, length)
-        .where((F.col("leg") == 1) & (F.col("trips") > 0))
-        .groupBy("src", "dst", "time")
-        .agg(F.sum("trips").alias("trip_count"), F.timestamp_seconds(F.min("first_return")).alias("first_return_at"))
-    )
-    return lookup(transfers, departures, ["src", "dst", "time"], "inner").select(
-        "transaction_id",
-        F.col("src").alias("account_id"),
-        F.timestamp_seconds("time").alias("started_at"),
-        "amount",
-        "trip_count",
-        "first_return_at",
-    )
-
-
-def _count_trips(traffic: DataFrame, length: int) -> DataFrame:
-    """Add to each moment of a circuit the ``trips`` that a departure then can complete, and the ``first_return``.
-
-    Every third leg pairs with all second legs before it. Summing that over the third legs within reach of
-    the departure counts too much: the second legs up to the departure, once for each of those third legs.
-    """
-    circuit = Window.partitionBy("period", "a", "b", "c")
-    in_order = circuit.orderBy("time")
-    afterwards = circuit.orderBy(F.desc("time")).rangeBetween(Window.unboundedPreceding, -1)
-
-    def on_leg(leg: int, column: str) -> Column:
-        return F.when(F.col("leg") == leg, F.col(column))
-
-    def within_reach(value: Column | str) -> Column:
-        return sum_through(value, in_order, length) - sum_through(value, in_order)
-
-    seconds, thirds = on_leg(2, "count"), on_leg(3, "count")
-    return (
-        traffic.withColumn("pairs", thirds * sum_through(seconds, in_order, -1))
-        .withColumn("trips", within_reach("pairs") - sum_through(seconds, in_order) * within_reach(thirds))
-        .withColumn("next_third", F.min(on_leg(3, "time")).over(afterwards))
-        .withColumn("first_return", F.min(on_leg(2, "next_third")).over(afterwards))
-    )

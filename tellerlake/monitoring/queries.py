@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tellerlake.marts.gold_tables import transaction_alerts
 from tellerlake.model.dates import TODAY
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMER_CUSTOMER, CUSTOMERS, TRANSACTIONS
-from tellerlake.monitoring import casework, context, patterns
+from tellerlake.monitoring import casework, circuits, context, patterns
 from tellerlake.plans.gold import enriched_transactions
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.feed_source import open_source
@@ -77,4 +77,4 @@ def pass_through_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value transfers whose money comes back through two other accounts within a week."""
-    return patterns.round_trips(open_source(spark, data_dir).current(TRANSACTIONS))
+    return circuits.round_trips(open_source(spark, data_dir).current(TRANSACTIONS))

@@ -10,12 +10,26 @@ from tellerlake.scratch import materialize
 
 
 def sum_through(value: Column | str, order: WindowSpec, offset: int = 0) -> Column:
-    """The sum of ``value`` over all rows up to ``offset`` past this one in a numeric order; 0 without any.
+    """The sum of ``value`` over all rows up to ``offset`` past this one in a numeric order; 0 without any."""
+    return or_zero(F.sum(value).over(order.rangeBetween(Window.unboundedPreceding, offset)))
+
 
-    Spark adds to a growing frame row by row but recomputes a sliding one for each row. So the sum over a
-    range is best taken as the difference of two of these.
+def sum_after(value: Column | str, order: WindowSpec, length: int) -> Column:
+    """The sum of ``value`` over the rows that come strictly after this one, by at most ``length``.
+
+    Spark adds to a growing frame row by row but recomputes a sliding one for each row, hence the difference.
     """
-    return or_zero(F.sum(value).over(order.rangeBetween(Window.unboundedPreceding, offset)))
+    return sum_through(value, order, length) - sum_through(value, order)
+
+
+def own_period(length: int) -> Column:
+    """The number of the period of this ``length`` that holds the row's ``time``."""
+    return F.floor(F.col("time") / length)
+
+
+def periods_in_reach(length: int) -> Column:
+    """One row for each period in which a pattern of this ``length`` that includes the row can have begun."""
+    return F.explode(F.array(own_period(length), own_period(length) - 1))
 
 
 def running_total(rows: DataFrame, key: str, order: Sequence[str], value: str, name: str) -> DataFrame:
