@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tellerlake.operators.joins import lookup, union_all
 from tellerlake.scratch import materialize, materialize_measured
 
+# About as many edges as one task handles with ease.
 EDGES_PER_SHARD = 1_000_000
 
 
@@ -63,14 +64,16 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     steps from nodes to circles and back, so a circle's members are never paired up. Of equally near sources
     the least wins.
     """
-    memberships = materialize(memberships.select("circle", "node").distinct())
+    memberships, size = materialize_measured(memberships.select("circle", "node").distinct())
     start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
     levels = [materialize(start)]
     least_source = F.min("source").alias("source")
     while True:
         circles = lookup(memberships, levels[-1], ["node"], "inner").groupBy("circle").agg(least_source)
-        # Spark knows the size of stored circles, so the small outer levels do not shuffle all memberships.
-        offers = lookup(memberships, materialize(circles), ["circle"], "inner").groupBy("node").agg(least_source)
+        if size["rows"] > EDGES_PER_SHARD:
+            # Spark knows the size of stored circles, so the small outer levels do not shuffle all memberships.
+            circles = materialize(circles)
+        offers = lookup(memberships, circles, ["circle"], "inner").groupBy("node").agg(least_source)
         # A neighbour of the last level lies in that level, in the one before or in the next.
         unseen = offers.join(union_all(levels[-2:]), "node", "left_anti")
         level, found = materialize_measured(unseen.select("node", F.lit(len(levels)).alias("hops"), "source"))

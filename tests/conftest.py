@@ -12,8 +12,15 @@ from tellerlake.sources.warehouse import Warehouse
 from tests.archives import awkward_tables, write_archive
 from tests.support import sample_archive
 
-# The jobs are too short for the JVM's optimizing compiler to pay off.
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests' jobs are many and tiny, so their time goes into compiling, describing plans and creating files.
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+LOW_OVERHEAD = {
+    "spark.driver.extraJavaOptions": JVM_OPTIONS,
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.ui.showConsoleProgress": "false",
+}
 
 # Every example runs Spark jobs, so there are few of them, each with many rows, and none is shrunk.
 settings.register_profile(
@@ -39,9 +46,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.maxMetadataStringLength": "1000",
-            "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            **LOW_OVERHEAD,
         },
     )
     session.sparkContext.setLogLevel("OFF")

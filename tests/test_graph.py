@@ -44,7 +44,9 @@ def test_components_span_long_chains(spark):
     assert len(found) == sum(map(len, expected))
 
 
-def test_the_least_of_the_nearest_sources_wins(spark):
+@pytest.mark.parametrize("edges_per_shard", [3, 1000])
+def test_the_least_of_the_nearest_sources_wins(spark, monkeypatch, edges_per_shard):
+    monkeypatch.setattr(graph, "EDGES_PER_SHARD", edges_per_shard)
     circles = [{1, 2, 3, 4}, *map(set, pairwise(range(4, 12))), {7, 20}, {30, 31}]
     sources = [1, 11, 40]
     best = {source: (0, source) for source in sources}
