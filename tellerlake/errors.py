@@ -12,8 +12,12 @@ class RunFailed(JobError):
 
     def __init__(self, failures: Mapping[str, BaseException]):
         self.failures = dict(failures)
-        reasons = (name + ": " + str(error).partition("\n")[0] for name, error in self.failures.items())
-        super().__init__("; ".join(reasons))
+        super().__init__("; ".join(f"{name}: {_root_cause(error)}" for name, error in self.failures.items()))
+
+
+def _root_cause(error: BaseException) -> str:
+    """One line on what went wrong. For a failed Spark job, that is the last cause in its stack trace."""
+    return str(error).rpartition("Caused by: ")[2].partition("\n")[0]
 
 
 class DuplicateKey(JobError):

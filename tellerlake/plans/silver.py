@@ -133,13 +133,16 @@ def merge_feeds(
 def run_silver(
     warehouse: Warehouse, run_id: str, run_date: date, feeds: Sequence[Feed] = FEEDS, source: FeedSource | None = None
 ) -> None:
-    """Finish a day: merge the feeds that the run log does not show as done, then move the silver watermark.
+    """Finish a day: merge the feeds that are not done with it, then move the silver watermark.
+
+    A feed is done if the run log says so and its history has not been rebuilt to an earlier day since.
 
     Raises:
         RunFailed: Some tables failed. The others were merged, and the watermark stays.
     """
-    done = warehouse.run_log.merged_tables(run_date, [feed.name for feed in feeds])
-    merge_feeds(warehouse, run_id, run_date, [feed for feed in feeds if feed.name not in done], source=source)
+    logged = warehouse.run_log.merged_tables(run_date, [feed.name for feed in feeds])
+    pending = [feed for feed in feeds if feed.name not in logged or warehouse.silver(feed).merged_through() < run_date]
+    merge_feeds(warehouse, run_id, run_date, pending, source=source)
     warehouse.control.advance(SILVER, run_date)
 
 

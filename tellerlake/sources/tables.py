@@ -177,10 +177,8 @@ class DailyTable(Table):
         frames = [super().read_parts(whole)]
         for part in parts:
             if part not in whole:
-                visible = F.lit(",".join(part.days))
-                is_visible = F.array_contains(F.split(visible, ",").cast("array<date>"), F.col(self.day))
-                in_span = F.col(self.day).between(*map(date.fromisoformat, (min(part.days), max(part.days))))
-                frames.append(super().read_parts([part]).where(in_span & is_visible))
+                is_visible = F.col(self.day).isin(*map(date.fromisoformat, part.days))
+                frames.append(super().read_parts([part]).where(is_visible))
         return union_all(frames)
 
     def write_part(self, rows: DataFrame) -> Part:

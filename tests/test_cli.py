@@ -66,7 +66,7 @@ def test_a_failed_file_stops_the_day_before_silver(warehouse, landing, run, caps
     corrupt.write_text("These bytes are not Parquet.")
 
     run("daily", landing=landing.root, run_date=june(18), status=1)
-    assert corrupt.name in capsys.readouterr().err
+    assert re.search(rf"{corrupt.name}: .* is not a Parquet file", capsys.readouterr().err)
     assert warehouse.control.watermark(BRONZE) == warehouse.control.watermark(SILVER) == june(18)
     run("status", landing=landing.root)
     report = capsys.readouterr().out
