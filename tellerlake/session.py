@@ -1,26 +1,43 @@
-"""The Spark session that the command line and the tests run on."""
+"""Starting a Spark session, and the few settings that the jobs count on in any session."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    # Lookups leave the splitting of hot keys to adaptive execution.
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "3",
-    # Where every partition of one side was measured to be this small, a join needs no sorting.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # A day's run generates more classes than Spark keeps by default, and catching up needs them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+TUNING = {
+    # Lookups leave the splitting of hot keys to adaptive execution. A hot key's rows compress so well that
+    # Spark's own limits would leave about ten million of them in one task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+# Spark would start one task for every folder that it lists. One per core is enough.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, spark-submit decides where it runs."""
-    builder = SparkSession.builder.appName("tellerlake").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("tellerlake").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    tune(spark)
+    return spark
+
+
+def tune(spark: SparkSession) -> None:
+    """Fill in those tuning settings that the session leaves unset. None of them changes a result.
+
+    Opening a warehouse, an archive or a landing area does this, so a session that was started elsewhere copes
+    with hot keys just as well.
+    """
+    for name, value in {**TUNING, LISTING_TASKS: spark.sparkContext.defaultParallelism}.items():
+        if spark.conf.get(name, None) is None:
+            spark.conf.set(name, value)

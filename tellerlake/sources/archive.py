@@ -12,6 +12,7 @@ from tellerlake.model.feeds import Feed
 from tellerlake.model.types import BIGINT, BOOLEAN, DATE, INT, TEXT, TIMESTAMP, schema_of
 from tellerlake.operators.joins import union_all
 from tellerlake.operators.ranking import first_per_key
+from tellerlake.session import tune
 from tellerlake.sources.logs import FileLog, RunLog
 
 REVIEWS = schema_of(
@@ -38,6 +39,9 @@ class Archive:
     root: str
     known_through: date = date.max
 
+    def __post_init__(self) -> None:
+        tune(self.spark)
+
     def before(self, day: date) -> "Archive":
         """The archive as it was known on the morning of ``day``: without that day's drops and later ones."""
         return replace(self, known_through=min(self.known_through, day - ONE_DAY))

@@ -11,6 +11,7 @@ from tellerlake.model.feeds import FEEDS, Feed
 from tellerlake.model.gold import DAILY_ACCOUNT_SUMMARY, GOLD_TABLES, GoldTable
 from tellerlake.operators import scd2
 from tellerlake.scratch import scratch_folder
+from tellerlake.session import tune
 from tellerlake.sources.filesystem import FileSystem
 from tellerlake.sources.history_table import HistoryTable
 from tellerlake.sources.logs import Control, FileLog, RunLog
@@ -21,6 +22,7 @@ class Warehouse:
     """The tables and logs below ``root``. All state is in storage; this object holds none."""
 
     def __init__(self, spark: SparkSession, root: str):
+        tune(spark)
         self.spark = spark
         self.root = root.rstrip("/")
         self.run_log = RunLog(spark, self.path("log", "run_log"))

@@ -17,6 +17,7 @@ from tellerlake.operators.joins import lookup, lookup_valid_on
 from tellerlake.operators.series import running_total
 from tellerlake.plans import daily, delivery
 from tellerlake.plans.gold import enriched_transactions
+from tellerlake.session import TUNING
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.landing import LandingArea
 from tellerlake.sources.warehouse import Warehouse
@@ -111,6 +112,13 @@ def test_copies_are_removed_before_the_first_shuffle(spark, archives):
     assert "HashAggregate" in physical_plan(archive.history(TRANSACTIONS)).rpartition("Exchange")[2]
 
 
+def test_a_session_started_elsewhere_is_tuned_only_where_it_has_no_settings_of_its_own(spark):
+    session, chosen = spark.newSession(), "spark.sql.adaptive.skewJoin.skewedPartitionFactor"
+    session.conf.set(chosen, "7")
+    Warehouse.temporary(session)
+    assert {name: session.conf.get(name) for name in TUNING} == TUNING | {chosen: "7"}
+
+
 def test_a_lookup_splits_a_hot_key_even_between_aggregations_by_that_key(skewed):
     sizes = skewed.groupBy("key").count()
     totals = lookup(skewed, sizes, ["key"]).groupBy("key").agg(F.sum(F.col("id") * F.col("count")))
