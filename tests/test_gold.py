@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tellerlake.errors import DuplicateKey, RunFailed
 from tellerlake.marts import queries
 from tellerlake.marts.gold_tables import transaction_alerts
+from tellerlake.marts.totals import POSTED, AccountTotals
 from tellerlake.model import gold
 from tellerlake.model.feeds import ACCOUNTS
 from tellerlake.model.rules import Rules
@@ -139,6 +140,18 @@ def test_backfilling_a_range_again_replaces_those_dates_only(warehouse, source):
     assert_same_rows(summaries, [(19, 1), (20, 1), (18, 0)])
 
 
+def test_a_correction_moves_its_amount_once_however_often_it_is_applied(spark, tmp_path):
+    totals = AccountTotals(spark, str(tmp_path))
+    correction = frame(spark, POSTED.drops_schema, [("t", "20260602", "b", 7.0, june(3))])
+    totals.apply(frame(spark, POSTED.drops_schema, [("t", "20260601", "a", 5.0, june(1))]), batch_id=0)
+    totals.apply(correction, batch_id=1)
+    assert_same_rows(totals.last_changes().select("account_id", "action"), [("a", "delete"), ("b", "insert")])
+
+    totals.apply(correction, batch_id=2)
+    assert totals.last_changes().isEmpty()
+    assert_same_rows(totals.read(), [("b", june(2), 1, Decimal(7), 0)])
+
+
 def test_the_alert_queue_loses_neither_alerts_nor_statuses(spark, warehouse, source):
     alerts = transaction_alerts(enriched_transactions(source)).where(F.col("alert_type") == "HIGH_VALUE")
     review = frame(spark, REVIEWS, [(1, "too old", None, "Escalated")])
