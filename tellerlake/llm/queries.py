@@ -2,14 +2,38 @@
 
 import os
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.llm.decontamination import contamination
+from tellerlake.llm.importance import fit_log_ratios, good_document_count, resample
+from tellerlake.llm.mixing import Mixture, plan_mixture, rotating_weights
+from tellerlake.llm.rows import filter_by_keys
+from tellerlake.llm.simhash import near_duplicate_groups
 from tellerlake.llm.tables import read_table
 from tellerlake.llm.token_counts import count_tokens
+from tellerlake.llm.vector_search import quantize, top_inner_products
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
+MIX_WEIGHTS, MIX_SCALE, MIX_EPOCHS = (5, 2, 1), 1.5, 2
+VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 256, 50, 5
+
+
+def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """The target corpus: all documents that are labelled as being of good quality."""
+    return filter_by_keys(documents, F.col("doc_id"), labels.where(F.col("quality") == 1).select("doc_id"), keep=True)
+
+
+def quality_draw(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, int]:
+    """The log ratios that favour good documents, and how many documents to draw with them."""
+    return fit_log_ratios(good_documents(documents, labels), documents), good_document_count(documents, labels)
+
+
+def standard_mixture(documents: DataFrame) -> Mixture:
+    """One and a half times the corpus, with sources weighted 5, 2 and 1 in turn and no text seen over twice."""
+    return plan_mixture(documents, rotating_weights(documents, MIX_WEIGHTS), MIX_SCALE, MIX_EPOCHS)
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -17,3 +41,43 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint in hexadecimal, and the least id of its group of near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's importance weight towards the well-rated ones, and whether the draw keeps it."""
+    documents = read_table(spark, data_dir, "documents")
+    drawn = resample(documents, *quality_draw(documents, read_table(spark, data_dir, "labels")))
+    return drawn.select("doc_id", "log_weight", "gumbel_key", F.col("selected").alias("keep"))
+
+
+def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words the standard mixture takes, beside its source's size and target."""
+    mixture = standard_mixture(read_table(spark, data_dir, "documents"))
+    return mixture.documents.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def exact_top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the highest inner product after quantizing."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantize(F.col("embedding"), VECTOR_SCALE).alias("vector"))
+    return top_inner_products(vectors.where(F.col("vec_id") % QUERY_EVERY == 0), vectors, NEIGHBOURS)
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats benchmark items, with a digest of those items' ids."""
+    found = contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    listed = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"),
+        "contaminated",
+    )
