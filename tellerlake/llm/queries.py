@@ -3,22 +3,37 @@
 import os
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.llm.cross_entropy import fit_models, score_documents
 from tellerlake.llm.decontamination import contamination
 from tellerlake.llm.importance import fit_log_ratios, good_document_count, resample
+from tellerlake.llm.language_id import fit_languages, identify_languages
 from tellerlake.llm.mixing import Mixture, plan_mixture, rotating_weights
 from tellerlake.llm.rows import filter_by_keys
 from tellerlake.llm.simhash import near_duplicate_groups
+from tellerlake.llm.surrogates import replace_personal_data
 from tellerlake.llm.tables import read_table
 from tellerlake.llm.token_counts import count_tokens
+from tellerlake.llm.toxicity import learn_lexicon, score_toxicity
 from tellerlake.llm.vector_search import quantize, top_inner_products
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 MIX_WEIGHTS, MIX_SCALE, MIX_EPOCHS = (5, 2, 1), 1.5, 2
 VECTOR_SCALE, QUERY_EVERY, NEIGHBOURS = 256, 50, 5
+SURROGATE_KEY_SETTING = "spark.tellerlake.surrogate.secret"
+
+
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether a row's ``doc_id`` falls into this one of so many folds. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def surrogate_key(spark: SparkSession) -> bytes | None:
+    """The key for surrogates that the session's settings hold, if any."""
+    return spark.conf.get(SURROGATE_KEY_SETTING, "").encode() or None
 
 
 def good_documents(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -36,6 +51,13 @@ def standard_mixture(documents: DataFrame) -> Mixture:
     return plan_mixture(documents, rotating_weights(documents, MIX_WEIGHTS), MIX_SCALE, MIX_EPOCHS)
 
 
+def cross_entropy_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much better a model of the well-rated documents predicts each document than a model of all does."""
+    documents = read_table(spark, data_dir, "documents")
+    target = good_documents(documents, read_table(spark, data_dir, "labels"))
+    return score_documents(documents, fit_models(target, documents))
+
+
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's bytes and tokens, and whether it overflows a model's context."""
     tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -43,6 +65,32 @@ def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
 
 
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeliest language, learned without a quarter of the documents so that it can be judged."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(2, 4)
+    return identify_languages(documents, fit_languages(documents.where(~held_out))).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("best_lang").alias("lang_pred"),
+        F.col("confidence").alias("score"),
+        (F.col("accepted_lang") != F.col("best_lang")).alias("rejected"),
+        "entropy",
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, learned without a fifth of the labels so that it can be judged."""
+    documents, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    lexicon = learn_lexicon(documents, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_toxicity(documents, lexicon).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+        F.size("toxic_terms").alias("n_terms"),
+    )
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the least id of its group of near duplicates."""
     groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
@@ -56,6 +104,13 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
     return drawn.select("doc_id", "log_weight", "gumbel_key", F.col("selected").alias("keep"))
 
 
+def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and how many of which kinds it got."""
+    replaced = replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), surrogate_key(spark))
+    kinds = F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",")
+    return replaced.select("doc_id", "text", F.size("surrogates").alias("n_replaced"), kinds.alias("kinds"))
+
+
 def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words the standard mixture takes, beside its source's size and target."""
     mixture = standard_mixture(read_table(spark, data_dir, "documents"))

@@ -1,4 +1,4 @@
-WITH texts AS (
+WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS place, id, is_item,
            regexp_extract_all(
                translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
@@ -6,10 +6,13 @@ WITH texts AS (
     FROM (SELECT doc_id AS id, false AS is_item, text FROM documents UNION ALL SELECT item_id, true, text FROM benchmark)
 ), widths AS (
     SELECT DISTINCT least(len(words), 13) AS width FROM texts WHERE is_item AND len(words) > 0
+), onward AS (
+    SELECT place, id, is_item, size, start,
+           list(word) OVER (PARTITION BY place ORDER BY start ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS words
+    FROM (SELECT place, id, is_item, len(words) AS size, unnest(words) AS word, unnest(range(len(words))) AS start FROM texts)
 ), stretches AS (
-    SELECT place, id, is_item, width, unnest(range(1, len(words) - width + 2)) AS start,
-           unnest(list_transform(range(1, len(words) - width + 2), lambda i: array_to_string(words[i:i + width - 1], ' '))) AS wording
-    FROM texts JOIN widths ON NOT is_item OR width = least(len(words), 13)
+    SELECT place, id, is_item, width, start, array_to_string(words[:width], ' ') AS wording
+    FROM onward JOIN widths ON width <= len(words) AND (NOT is_item OR width = least(size, 13))
 ), hit_words AS (
     SELECT d.place, i.id AS item_id, unnest(range(d.start, d.start + d.width)) AS word
     FROM stretches d JOIN stretches i USING (wording)
