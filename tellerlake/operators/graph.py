@@ -4,11 +4,14 @@ No node's neighbours are ever gathered in one place, so hubs cost no more than t
 written to the shared folder: plans stay short, and a lost executor loses at most the running step.
 """
 
+from collections.abc import Callable
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.operators.joins import lookup, union_all
-from tellerlake.scratch import materialize, materialize_measured
+from tellerlake.operators.joins import lookup
+from tellerlake.scratch import materialize, materialize_measured, scratch_folder, write_measured
 
 # About as many edges as one task handles with ease.
 EDGES_PER_SHARD = 1_000_000
@@ -57,6 +60,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components
 
 
+def _spend(edges: DataFrame, frontier: DataFrame, cross: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+    """Search outwards from a ``frontier`` of ``node`` and ``offer``; return all offers made, with their ``hops``.
+
+    Given the edges that are left and the frontier, ``cross`` adds ``offer`` to the edges: what an edge hands to
+    its ``node`` if it is crossed now, else null. Crossed edges are spent, so each hop reads only what the hops
+    before it have left. The least offer to each node forms the next frontier.
+    """
+    spark, folder = edges.sparkSession, scratch_folder(edges.sparkSession, "search")
+    is_crossed = F.col("offer").isNotNull()
+    for hops in count(1):
+        marked = cross(edges, frontier.groupBy("node").agg(F.min("offer").alias("offer")))
+        if not write_measured(marked, f"{folder}/hops={hops}", crossed=F.count("offer"))["crossed"]:
+            everything = spark.read.schema(marked.withColumn("hops", F.lit(0)).schema).parquet(folder)
+            return everything.where(is_crossed).select("node", "offer", "hops")
+        stored = spark.read.schema(marked.schema).parquet(f"{folder}/hops={hops}")
+        edges, frontier = stored.where(~is_crossed).drop("offer"), stored.where(is_crossed)
+
+
 def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     """``node``, ``hops`` and ``source`` for all nodes that one of the ``sources`` (``node``) can reach.
 
@@ -64,41 +85,31 @@ def nearest_sources(memberships: DataFrame, sources: DataFrame) -> DataFrame:
     steps from nodes to circles and back, so a circle's members are never paired up. Of equally near sources
     the least wins.
     """
-    memberships, size = materialize_measured(memberships.select("circle", "node").distinct())
-    start = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source"))
-    levels = [materialize(start)]
-    least_source = F.min("source").alias("source")
-    while True:
-        circles = lookup(memberships, levels[-1], ["node"], "inner").groupBy("circle").agg(least_source)
-        if size["rows"] > EDGES_PER_SHARD:
-            # Spark knows the size of stored circles, so the small outer levels do not shuffle all memberships.
-            circles = materialize(circles)
-        offers = lookup(memberships, circles, ["circle"], "inner").groupBy("node").agg(least_source)
-        # A neighbour of the last level lies in that level, in the one before or in the next.
-        unseen = offers.join(union_all(levels[-2:]), "node", "left_anti")
-        level, found = materialize_measured(unseen.select("node", F.lit(len(levels)).alias("hops"), "source"))
-        if not found["rows"]:
-            return union_all(levels)
-        levels.append(level)
+
+    def cross(left: DataFrame, frontier: DataFrame) -> DataFrame:
+        settled = lookup(left, frontier, ["node"])
+        circles = settled.where(F.col("offer").isNotNull()).groupBy("circle").agg(F.min("offer").alias("offer"))
+        return lookup(settled.where(F.col("offer").isNull()).drop("offer"), circles, ["circle"])
+
+    start = materialize(sources.select("node", F.col("node").alias("offer"), F.lit(0).alias("hops")))
+    offers = _spend(memberships.select("circle", "node").distinct(), start, cross)
+    return start.union(offers).groupBy("node", "hops").agg(F.min("offer").alias("source"))
 
 
 def earliest_arrivals(edges: DataFrame, starts: DataFrame) -> DataFrame:
     """``node`` and ``arrival`` for all nodes that can be reached from ``starts``, which has those columns.
 
-    An edge can be taken only if its ``time`` is strictly after the arrival at its ``src``. Each iteration
-    follows only the nodes whose arrival has just improved.
+    An edge can be taken only if its ``time`` is strictly after the arrival at its ``src``. It arrives at that
+    time whenever it is taken, so an earlier arrival at a node only has to try the edges not taken yet.
     """
-    first = starts.groupBy("node").agg(F.min("arrival").alias("arrival"), F.lit(True).alias("improved"))
-    reached, progress = materialize_measured(first, improved=F.count_if("improved"))
-    while progress["improved"]:
-        frontier = reached.where("improved").select(F.col("node").alias("src"), "arrival")
-        taken = lookup(edges, frontier, ["src"], "left_semi", where=F.col("time") > F.col("arrival"))
-        offers = taken.select("dst", "time", F.lit(True)).toDF("node", "arrival", "improved")
-        candidates = reached.withColumn("improved", F.lit(False)).unionByName(offers)
-        # False sorts first, so an offer that only equals the known arrival improves nothing.
-        best = candidates.groupBy("node").agg(F.min(F.struct("arrival", "improved")).alias("best"))
-        reached, progress = materialize_measured(best.select("node", "best.*"), improved=F.count_if("improved"))
-    return reached.drop("improved")
+
+    def cross(left: DataFrame, frontier: DataFrame) -> DataFrame:
+        reached = lookup(left, frontier.toDF("src", "arrival"), ["src"])
+        return reached.withColumn("offer", F.when(F.col("time") > F.col("arrival"), F.col("time"))).drop("arrival")
+
+    start = starts.select("node", F.col("arrival").alias("offer"))
+    offers = _spend(edges.select("src", F.col("dst").alias("node"), "time"), start, cross)
+    return start.union(offers.drop("hops")).groupBy("node").agg(F.min("offer").alias("arrival"))
 
 
 def directed_triangles(edges: DataFrame, scope: str) -> DataFrame:
