@@ -10,21 +10,25 @@ import uuid
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tellerlake.catalog import all_queries
+from tellerlake.concurrency import run_all
 from tellerlake.errors import JobError
 from tellerlake.learning.suspicion import score_drop
 from tellerlake.model.dates import FIRST_RUN_DATE, ONE_DAY
-from tellerlake.model.feeds import FEEDS
+from tellerlake.model.feeds import Feed
 from tellerlake.model.gold import GOLD_TABLES
 from tellerlake.model.rules import DEFAULT_RULES, Rules
+from tellerlake.monitoring.casework import take_reviews
 from tellerlake.operations.logs import fold_run_log
 from tellerlake.plans import bronze, daily, delivery, gold, inventory, maintenance, silver
 from tellerlake.session import build_session
-from tellerlake.sources.archive import Archive
+from tellerlake.sources.archive import REVIEWS, Archive
 from tellerlake.sources.landing import LandingArea
 from tellerlake.sources.logs import SILVER, SUCCESS, WATERMARKED_LAYERS
 from tellerlake.sources.warehouse import Warehouse
@@ -37,6 +41,7 @@ _DATE = {"type": date.fromisoformat, "metavar": "DATE"}
 _ARGUMENTS = {
     "warehouse": {"help": "the warehouse's folder"},
     "files": {"nargs": "+", "help": "paths named <table>_<yyyyMMdd>.parquet"},
+    "feed": {"help": "the name with which the feed's files begin"},
     "layer": {"choices": WATERMARKED_LAYERS},
     "statement": {"help": "one SQL statement"},
     "name": {"choices": list(all_queries()), "metavar": "name", "help": "one of those that 'queries' lists"},
@@ -52,7 +57,17 @@ _ARGUMENTS = {
     "--start": {**_DATE, "default": FIRST_RUN_DATE, "help": "the first day to process (%(default)s)"},
     "--first": {**_DATE, "default": date.min, "help": "the first day to rebuild"},
     "--last": {**_DATE, "default": date.max, "help": "the last day to rebuild"},
-    "--feed": {"action": "append", "choices": [feed.name for feed in FEEDS], "help": "only this feed"},
+    "--feed": {"action": "append", "help": "only this feed"},
+    "--reviews": {"required": True, "help": "a Parquet table of investigators' reviews"},
+    "--check": {"action": "store_true", "help": "check the drops and keep bad transactions out of silver"},
+    "--compact": {"action": "store_true", "help": "afterwards, merge the folders that the runs have added"},
+    "--columns": {"required": True, "help": "the columns of its files, such as 'id bigint, amount double'"},
+    "--key": {"nargs": "+", "default": [], "help": "the columns that identify a row"},
+    "--amounts": {"nargs": "+", "default": [], "help": "the numbers to keep as cents"},
+    "--dates": {"nargs": "+", "default": [], "help": "the texts to read as dates"},
+    "--times": {"nargs": "+", "default": [], "help": "the texts to read as timestamps"},
+    "--ignored": {"nargs": "+", "default": [], "help": "the attributes whose changes open no version"},
+    "--booked-on": {"help": "the date by whose month its history is partitioned"},
     "--table": {"action": "append", "choices": [table.name for table in GOLD_TABLES], "help": "only this table"},
     "--backfill": {"action": "store_true", "help": "fit in a drop that is older than the history"},
     "--unique-keys": {"action": "store_true", "help": "fail a table whose drop holds a key twice"},
@@ -120,6 +135,18 @@ def _chosen(declared: Sequence, names: Sequence[str] | None) -> list:
     return [item for item in declared if not names or item.name in names]
 
 
+def _feeds(warehouse: Warehouse, options: Namespace) -> list[Feed]:
+    feeds = _chosen(warehouse.feeds(), options.feed)
+    if unknown := set(options.feed or ()) - {feed.name for feed in feeds}:
+        raise JobError(f"the warehouse has no feed {', '.join(sorted(unknown))}")
+    return feeds
+
+
+def _report(findings: Sequence[str]) -> None:
+    for finding in findings:
+        print(f"finding: {finding}")
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)
 
@@ -151,11 +178,34 @@ def _deliver(spark: SparkSession, options: Namespace) -> None:
     delivery.deliver_next_day(warehouse, landing, Archive(spark, options.archive), options.run_id)
 
 
-@_command("daily", *_RUN, "--landing", "--run-date", *_THRESHOLDS)
+@_command("register", "warehouse", "feed", "--columns", "--key", "--amounts", "--dates", "--times", "--ignored", "--booked-on")
+def _register(spark: SparkSession, options: Namespace) -> None:
+    """Add a feed to the warehouse, whose files the other commands then take like any other's."""
+    columns = {field.name: field.dataType for field in StructType.fromDDL(options.columns)}
+    lists = {name: tuple(getattr(options, name)) for name in ("key", "amounts", "dates", "times", "ignored")}
+    Warehouse(spark, options.warehouse).register(Feed(options.feed, columns, **lists, booked_on=options.booked_on))
+
+
+@_command("daily", *_RUN, "--landing", "--run-date", "--check", *_THRESHOLDS, optional=("--reviews",))
 def _daily(spark: SparkSession, options: Namespace) -> None:
-    """Take a day from the landing area to gold. After a failure, the same call finishes what is left."""
+    """Take a day from the landing area to gold and the alert queue. After a failure, the same call goes on."""
+    warehouse, landing = Warehouse(spark, options.warehouse), LandingArea(spark, options.landing)
+    reviews = spark.read.schema(REVIEWS).parquet(options.reviews) if options.reviews else None
+    settings = {"rules": _rules(options), "check": options.check, "reviews": reviews}
+    _report(daily.run_day(warehouse, landing, options.run_id, options.run_date, **settings))
+
+
+@_command("backfill", *_RUN, "--landing", "--first", "--last", *_THRESHOLDS)
+def _backfill(spark: SparkSession, options: Namespace) -> None:
+    """Fit in the files of a range of finished days that were never loaded, and refresh gold."""
     warehouse, landing = Warehouse(spark, options.warehouse), LandingArea(spark, options.landing)
-    daily.run_day(warehouse, landing, options.run_id, options.run_date, rules=_rules(options))
+    _report(daily.backfill(warehouse, landing, options.run_id, options.first, options.last, _rules(options)))
+
+
+@_command("reviews", "warehouse", "--reviews")
+def _reviews(spark: SparkSession, options: Namespace) -> None:
+    """Store investigators' reviews, each once. The next daily run puts their statuses on the alerts."""
+    take_reviews(Warehouse(spark, options.warehouse), spark.read.schema(REVIEWS).parquet(options.reviews))
 
 
 @_command("bronze", *_RUN, "--landing", "--through")
@@ -175,24 +225,25 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 def _ingest(spark: SparkSession, options: Namespace) -> None:
     """Stream the landing files that are new since the last call into bronze, whatever their dates."""
     warehouse, landing = Warehouse(spark, options.warehouse), LandingArea(spark, options.landing)
-    for feed in _chosen(FEEDS, options.feed):
-        ingest_landing(warehouse, landing, feed, options.run_id)
+    ingest = partial(ingest_landing, warehouse, landing, run_id=options.run_id)
+    run_all(spark, {feed.name: partial(ingest, feed) for feed in _feeds(warehouse, options)})
 
 
 @_command("silver", *_RUN)
 def _silver(spark: SparkSession, options: Namespace) -> None:
-    """Merge into the five histories all days that bronze has finished and silver has not."""
+    """Merge into the histories all days that bronze has finished and silver has not."""
     silver.catch_up(Warehouse(spark, options.warehouse), options.run_id)
 
 
 @_command("merge", *_RUN, "--run-date", "--feed", "--backfill", "--unique-keys")
 def _merge(spark: SparkSession, options: Namespace) -> None:
     """Merge one day of bronze into the histories, even if that was done before."""
+    warehouse = Warehouse(spark, options.warehouse)
     silver.merge_feeds(
-        Warehouse(spark, options.warehouse),
+        warehouse,
         options.run_id,
         options.run_date,
-        _chosen(FEEDS, options.feed),
+        _feeds(warehouse, options),
         backfill=options.backfill,
         unique_keys=options.unique_keys,
     )
@@ -203,7 +254,7 @@ def _rebuild(spark: SparkSession, options: Namespace) -> None:
     """Rebuild histories from bronze, up to the silver watermark, such as after a feed's configuration changed."""
     warehouse = Warehouse(spark, options.warehouse)
     if next_day := warehouse.control.watermark(SILVER):
-        silver.rebuild_silver(warehouse, options.run_id, next_day - ONE_DAY, _chosen(FEEDS, options.feed))
+        silver.rebuild_silver(warehouse, options.run_id, next_day - ONE_DAY, _feeds(warehouse, options))
 
 
 @_command("gold", *_RUN, "--today", "--table", *_THRESHOLDS)
@@ -220,18 +271,23 @@ def _summaries(spark: SparkSession, options: Namespace) -> None:
     gold.backfill_daily_summaries(warehouse, options.run_id, options.first, options.last, rules=_rules(options))
 
 
-@_command("status", "warehouse", optional=("--landing",))
+@_command("status", "warehouse", "--output", optional=("--landing",))
 def _status(spark: SparkSession, options: Namespace) -> None:
-    """Show the watermarks, the unloaded files, every table's size and the latest steps that failed or never ended."""
+    """Show the watermarks, the unloaded files, every table's size and all steps that failed or never ended."""
     warehouse = Warehouse(spark, options.warehouse)
     for layer in WATERMARKED_LAYERS:
         print(f"next day of {layer}: {warehouse.control.watermark(layer)}")
     if options.landing:
         for file in bronze.pending(warehouse, LandingArea(spark, options.landing).files()):
             print(f"not loaded: {file.path}")
-    _show(inventory.table_counts(warehouse))
+    inventory.table_counts(warehouse).show(len(warehouse.tables()), truncate=False)
     unsuccessful = fold_run_log(warehouse.run_log.events()).where(~F.col("comments").eqNullSafe(SUCCESS))
-    _show(unsuccessful.orderBy(F.desc("event_id")).drop("event_id"))
+    latest_first = unsuccessful.orderBy(F.desc("event_id")).drop("event_id")
+    if options.output:
+        latest_first.write.parquet(options.output)
+    else:
+        for step in latest_first.toLocalIterator():
+            print("not successful:", *(f"{name}={value}" for name, value in step.asDict().items() if value is not None))
 
 
 @_command("watermark", "warehouse", "layer", "--run-date")
@@ -242,15 +298,15 @@ def _watermark(spark: SparkSession, options: Namespace) -> None:
 
 @_command("sql", "warehouse", "statement")
 def _sql(spark: SparkSession, options: Namespace) -> None:
-    """Run a maintenance statement, which can read the warehouse through views named <layer>_<table>."""
-    maintenance.register_views(Warehouse(spark, options.warehouse))
-    maintenance.run_statement(spark, options.statement)
+    """Run a maintenance statement, in which the warehouse's tables are named <layer>_<table>."""
+    maintenance.run_on_warehouse(Warehouse(spark, options.warehouse), options.statement)
 
 
-@_command("watch", "warehouse", "--landing", *_THRESHOLDS)
+@_command("watch", "warehouse", "--landing", "--compact", *_THRESHOLDS)
 def _watch(spark: SparkSession, options: Namespace) -> None:
     """Stream the new transaction files into live alerts, velocity windows and daily account totals."""
-    watch_landing(Warehouse(spark, options.warehouse), LandingArea(spark, options.landing), _rules(options))
+    warehouse, landing = Warehouse(spark, options.warehouse), LandingArea(spark, options.landing)
+    watch_landing(warehouse, landing, _rules(options), options.compact)
 
 
 @_command("score", "warehouse", "--run-date", "--output")

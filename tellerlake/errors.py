@@ -28,6 +28,10 @@ class UnfitFile(JobError):
     """A landing file's name, folder or columns fit no bronze table."""
 
 
+class UnfitFeed(JobError):
+    """A feed's definition is incomplete or clashes with another, so it was not registered."""
+
+
 class LateDrop(JobError):
     """A drop is older than the history it should be merged into, and no backfill was asked for."""
 

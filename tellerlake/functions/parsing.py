@@ -5,7 +5,7 @@ The results depend neither on the session's time zone nor on its ANSI or parser
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
+from pyspark.sql.types import DataType, DateType, DecimalType, IntegralType
 
 MONEY = DecimalType(18, 2)
 SECONDS_PER_HOUR = 3600
@@ -59,6 +59,20 @@ def parse_money(number: Column) -> Column:
     return number.try_cast(MONEY)
 
 
+def parse_stored(text: Column, data_type: DataType) -> Column:
+    """Read a value that was stored as text back as ``data_type``, whichever scalar type it was delivered in.
+
+    So ``10.0`` is the integer 10, and a date may have come as a timestamp or as ``yyyyMMdd``.
+    """
+    value = text.try_cast(data_type)
+    if isinstance(data_type, IntegralType):
+        number = text.try_cast("double")
+        return F.coalesce(value, F.when((number == F.rint(number)) & (number < 2.0**63), number).try_cast(data_type))
+    if isinstance(data_type, DateType):
+        return F.when(text.startswith(value.cast("string")), value).otherwise(parse_compact_date(text))
+    return value
+
+
 def is_word(text: Column, word: str) -> Column:
     """Whether ``text`` is the ASCII ``word``, in any case."""
     return _is_exactly(text, f"(?i:{word})")

@@ -13,7 +13,6 @@ from tellerlake.model.dates import TODAY
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, TRANSACTIONS
 from tellerlake.monitoring.casework import labels
 from tellerlake.scratch import materialize
-from tellerlake.sources.archive import Archive
 from tellerlake.sources.feed_source import open_source
 from tellerlake.sources.tables import store
 from tellerlake.sources.warehouse import output_warehouse
@@ -26,11 +25,11 @@ def suspicious_transaction_model(
 
     The model is stored, and beside it its quality on those of the scored transactions that have a verdict.
     """
-    archive, warehouse = Archive(spark, data_dir), output_warehouse(spark, store_in)
+    source, warehouse = open_source(spark, data_dir), output_warehouse(spark, store_in)
     is_recent, has_label = F.col("transaction_date") >= today - timedelta(days=RECENT_DAYS), F.col("label").isNotNull()
-    labelled = archive.current(TRANSACTIONS).join(labels(archive.reviews()), "transaction_id", "left")
+    labelled = source.current(TRANSACTIONS).join(labels(source.reviews()), "transaction_id", "left")
     wanted = labelled.where(is_recent | has_label).drop("account_to", "currency", "description")
-    examples = materialize(with_sender_risk(wanted, archive))
+    examples = materialize(with_sender_risk(wanted, source))
 
     model = SuspicionModel.train(examples.where(~is_recent & has_label))
     model.save(warehouse)

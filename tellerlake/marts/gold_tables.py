@@ -31,9 +31,19 @@ ENTITY_CATEGORIES = {
 }
 
 
+def first_recent_day(today: date) -> date:
+    return today - timedelta(days=RECENT_DAYS)
+
+
+def first_monthly_day(today: date) -> date:
+    """The first day of the month six months before that of ``today``."""
+    year, month = divmod(12 * today.year + today.month - 1 - MONTHS_BACK, 12)
+    return date(year, month + 1, 1)
+
+
 def recent(transactions: DataFrame, today: date) -> DataFrame:
     """The transactions dated 30 days before ``today`` or later."""
-    return transactions.where(F.col("transaction_date") >= today - timedelta(days=RECENT_DAYS))
+    return transactions.where(F.col("transaction_date") >= first_recent_day(today))
 
 
 def _category(measure: str, categories: dict[str, tuple[int, int | None]], otherwise: str | None = None) -> Column:
@@ -104,7 +114,7 @@ def monthly_customer_metrics(
     # One bit per day of the month. A second distinct count would make Spark shuffle every row three times.
     active_days = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))))
     return (
-        enriched.where(day >= F.trunc(F.add_months(F.lit(today), -MONTHS_BACK), "month"))
+        enriched.where(day >= first_monthly_day(today))
         .groupBy(F.col("customer_from").alias("customer_id"), F.trunc(day, "month").alias("month"))
         .agg(
             F.count("*").alias("total_transactions"),

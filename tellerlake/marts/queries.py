@@ -38,7 +38,8 @@ def customer_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_transactions(spark: SparkSession, data_dir: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Each current transaction with both customers, the sender's risk score and the suspicious flag."""
-    return store_enriched(Warehouse.temporary(spark), open_source(spark, data_dir), rules).drop("transaction_type")
+    stored = store_enriched(Warehouse.temporary(spark), open_source(spark, data_dir), rules)
+    return stored.read().drop("transaction_type")
 
 
 def _gold_table(spark: SparkSession, data_dir: str, table: gold.GoldTable, today: date, rules: Rules) -> DataFrame:
@@ -126,7 +127,7 @@ def customer_overview(spark: SparkSession, data_dir: str, today: date = TODAY) -
         accounts=source.current(ACCOUNTS),
         links=source.current(ACCOUNT_CUSTOMER),
         relations=source.drops(CUSTOMER_CUSTOMER),
-        transactions=source.current(TRANSACTIONS),
+        transactions=source.current(TRANSACTIONS, gold_tables.first_recent_day(today)),
         today=today,
     )
 
@@ -136,7 +137,8 @@ def risk_category_migration(spark: SparkSession, data_dir: str, today: date = TO
 
     def profile(day: date) -> DataFrame:
         known = Archive(spark, data_dir).before(day)
-        return gold_tables.customer_risk_profile(enriched_transactions(known), known.current(CUSTOMERS), day)
+        recent = enriched_transactions(known, first=gold_tables.first_recent_day(day))
+        return gold_tables.customer_risk_profile(recent, known.current(CUSTOMERS), day)
 
     return reports.category_migration(profile(month_before(today)), profile(today))
 

@@ -1,5 +1,8 @@
 """Daily totals per account that are kept current by applying deliveries, instead of being rebuilt."""
 
+from dataclasses import replace
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,10 +11,9 @@ from tellerlake.functions.parsing import MONEY
 from tellerlake.model.feeds import TRANSACTIONS
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.model.types import BIGINT, DATE, TEXT, schema_of
-from tellerlake.operators.joins import concerned_by
 from tellerlake.operators.ranking import first_per_key
 from tellerlake.scratch import materialize
-from tellerlake.sources.tables import KeyedTable, Table
+from tellerlake.sources.tables import Layout, Table, by_day
 
 # The columns of a delivery on which the totals depend.
 POSTED = TRANSACTIONS.tracking("transaction_date", "account_from", "amount")
@@ -19,7 +21,9 @@ POSTED = TRANSACTIONS.tracking("transaction_date", "account_from", "amount")
 KEY = ("account_id", "transaction_date")
 MEASURES = {"txn_count": BIGINT, "total_amount": TOTAL, "high_value_count": BIGINT}
 
-_TOTALS = schema_of(account_id=TEXT, transaction_date=DATE, old=schema_of(**MEASURES), new=schema_of(**MEASURES))
+_TOTALS = schema_of(
+    account_id=TEXT, transaction_date=DATE, old=schema_of(**MEASURES), new=schema_of(**MEASURES), batch_id=BIGINT
+)
 _POSTINGS = schema_of(
     transaction_id=TEXT, drop_date=DATE, batch_id=BIGINT, account_id=TEXT, transaction_date=DATE, amount=MONEY
 )
@@ -28,6 +32,8 @@ _POSTINGS = schema_of(
 class AccountTotals:
     """What each account sent on each day, counting every transaction by its latest delivery.
 
+    A batch reads and rewrites only the totals of the days that it touches, and moves no stored posting.
+
     Attributes:
         totals: Each account's and day's measures before (``old``) and after (``new``) the last batch that
             changed them. A total that corrections have emptied is deleted by setting ``new`` to null.
@@ -36,8 +42,8 @@ class AccountTotals:
 
     def __init__(self, spark: SparkSession, path: str, rules: Rules = DEFAULT_RULES):
         self.path = path
-        self.totals = KeyedTable(spark, f"{path}/totals", _TOTALS, KEY)
-        self.postings = Table(spark, f"{path}/postings", _POSTINGS)
+        self.totals = Table(spark, f"{path}/totals", _TOTALS, KEY, by_day("transaction_date"))
+        self.postings = Table(spark, f"{path}/postings", _POSTINGS, layout=Layout(bucket_by="transaction_id"))
         self.rules = rules
 
     def read(self) -> DataFrame:
@@ -54,19 +60,19 @@ class AccountTotals:
         if batch_id <= posted.batch_id:
             return
         latest = POSTED.typed(first_per_key(drops, POSTED.key, [F.desc("drop_date")]))
-        part = self.postings.write_part(
-            latest.withColumns({"account_id": F.col("account_from"), "batch_id": F.lit(batch_id)})
-        )
-        if not self.totals.has_batch(batch_id):
-            differences = self._differences(self.postings.read_parts([part]), self.postings.read_parts(posted.parts))
-            self.totals.upsert(self._changes(differences), batch_id)
-        self.postings.publish(posted.followed_by([*posted.parts, part], batch_id=batch_id))
+        postings = latest.withColumns({"account_id": F.col("account_from"), "batch_id": F.lit(batch_id)})
+        arrived, _ = self.postings.write(postings, replace(posted, folders=()))
+        with self.postings.bucketed(posted) as earlier:
+            differences = self._differences(self.postings.read(version=arrived), earlier)
+            self.totals.fold_in(differences, partial(_add_differences, batch_id), batch_id)
+        self.postings.publish(arrived, folders=[*posted.folders, *arrived.folders], batch_id=batch_id)
 
     def last_changes(self) -> DataFrame:
         """The counts and sums that the last batch changed, with ``action`` 'insert', 'update' or 'delete'."""
         action = first_label({"insert": F.col("old").isNull(), "delete": F.col("new").isNull()}, otherwise="update")
         return (
-            self.totals.read_parts(self.totals.version().parts[-1:])
+            self.totals.read()
+            .where(F.col("batch_id") == self.totals.version().batch_id)
             .select(
                 *KEY,
                 action.alias("action"),
@@ -80,7 +86,7 @@ class AccountTotals:
 
     def _differences(self, arrived: DataFrame, posted: DataFrame) -> DataFrame:
         """Per account and day: what the arrived deliveries add, less what those they supersede had added."""
-        resent = concerned_by(posted, arrived, POSTED.key)
+        resent = posted.join(arrived, "transaction_id", "left_semi")
         counted = first_per_key(resent, POSTED.key, [F.desc("drop_date"), F.desc("batch_id")])
 
         def entry(sign: int) -> Column:
@@ -103,18 +109,15 @@ class AccountTotals:
             )
         )
 
-    def _changes(self, differences: DataFrame) -> DataFrame:
-        """The ``old`` and ``new`` measures of the totals that the differences change."""
-        stored = self.totals.read().select(*KEY, F.col("new").alias("old"))
-        if self.totals.version().parts:
-            # Spark knows the size of stored differences, so a small batch does not shuffle all totals.
-            differences = materialize(differences)
-            stored = concerned_by(stored, differences, KEY)
-        new = F.struct(
-            *[(or_zero(f"old.{name}") + or_zero(name)).cast(kind).alias(name) for name, kind in MEASURES.items()]
-        )
-        return (
-            differences.join(stored, list(KEY), "left")
-            .withColumn("new", F.when(new["txn_count"] > 0, new))
-            .where(~F.col("old").eqNullSafe(F.col("new")))
-        )
+
+def _add_differences(batch_id: int, stored: DataFrame, differences: DataFrame) -> DataFrame:
+    """The stored totals and the new ones, with ``old``, ``new`` and ``batch_id`` set where the batch changes them."""
+    summed = F.struct(
+        *[(or_zero(f"new.{name}") + or_zero(name)).cast(kind).alias(name) for name, kind in MEASURES.items()]
+    )
+    after = F.when(summed["txn_count"] > 0, summed)
+    changed = {"old": F.col("new"), "new": after, "batch_id": F.lit(batch_id)}
+    is_changed = ~after.eqNullSafe(F.col("new"))
+    return stored.join(differences, list(KEY), "full").select(
+        *KEY, *[F.when(is_changed, value).otherwise(F.col(name)).alias(name) for name, value in changed.items()]
+    )

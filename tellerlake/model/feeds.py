@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tellerlake.functions.parsing import MONEY, parse_date, parse_money, parse_timestamp
+from tellerlake.model.dates import FULL_SNAPSHOT_DATES
 from tellerlake.model.types import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
 from tellerlake.operators import scd2
 from tellerlake.operators.scd2 import Comparison, Versioning
@@ -32,6 +33,9 @@ class Feed:
         ignored: Attributes whose changes open no version.
         comparison: How changes are detected.
         close_missing_on: The dates of full snapshots, in which a missing key has ended.
+        booked_on: The date column by whose month silver is partitioned, for a feed that is read by period.
+        snapshot_days: The days on which the feed comes in full rather than as changes.
+        volume_factor: How many times more or fewer keys than usual make a drop suspect.
     """
 
     name: str
@@ -44,6 +48,9 @@ class Feed:
     ignored: tuple[str, ...] = ()
     comparison: Comparison = Comparison.HASH
     close_missing_on: tuple[date, ...] = ()
+    booked_on: str | None = None
+    snapshot_days: tuple[date, ...] = ()
+    volume_factor: float = 2.0
 
     @property
     def attributes(self) -> tuple[str, ...]:
@@ -81,7 +88,12 @@ class Feed:
         amounts, dates, times = (
             tuple(name for name in names if name in columns) for names in (self.amounts, self.dates, self.times)
         )
-        return replace(self, columns=columns, amounts=amounts, dates=dates, times=times, comparison=Comparison.VALUES)
+        cut = replace(self, columns=columns, amounts=amounts, dates=dates, times=times, comparison=Comparison.VALUES)
+        return cut if self.booked_on in columns else replace(cut, booked_on=None)
+
+    def is_booked(self, first: date, last: date) -> Column:
+        """Whether a typed row was booked from ``first`` through ``last``."""
+        return F.col(self.booked_on).between(first.isoformat(), last.isoformat())
 
     def typed_values(self) -> dict[str, Column]:
         """The typed value of each column that is not delivered in its final type; null where unreadable."""
@@ -143,6 +155,7 @@ CUSTOMERS = Feed(
     },
     key=("customer_id",),
     dates=("record_date",),
+    snapshot_days=FULL_SNAPSHOT_DATES,
 )
 
 ACCOUNTS = Feed(
@@ -159,6 +172,7 @@ ACCOUNTS = Feed(
     key=("account_id",),
     amounts=("balance",),
     dates=("record_date",),
+    snapshot_days=FULL_SNAPSHOT_DATES,
 )
 
 ACCOUNT_CUSTOMER = Feed(
@@ -166,6 +180,7 @@ ACCOUNT_CUSTOMER = Feed(
     columns={"account_id": TEXT, "customer_id": TEXT, "relationship_type": TEXT, "start_date": TEXT},
     key=("account_id", "customer_id"),
     dates=("start_date",),
+    snapshot_days=FULL_SNAPSHOT_DATES,
 )
 
 CUSTOMER_CUSTOMER = Feed(
@@ -173,6 +188,7 @@ CUSTOMER_CUSTOMER = Feed(
     columns={"customer_id1": TEXT, "customer_id2": TEXT, "relationship_type": TEXT, "start_date": TEXT},
     key=("customer_id1", "customer_id2"),
     dates=("start_date",),
+    snapshot_days=FULL_SNAPSHOT_DATES,
     may_conflict=True,
 )
 
@@ -194,6 +210,29 @@ TRANSACTIONS = Feed(
     amounts=("amount",),
     dates=("transaction_date",),
     times=("transaction_timestamp",),
+    booked_on="transaction_date",
 )
 
+# The feeds that every warehouse has.
 FEEDS = (CUSTOMERS, ACCOUNTS, ACCOUNT_CUSTOMER, CUSTOMER_CUSTOMER, TRANSACTIONS)
+
+# What a payment gateway books on the same accounts. A warehouse has this feed only once it is registered there.
+GATEWAY_PAYMENTS = Feed(
+    name="gateway_payments",
+    columns={
+        "payment_id": BIGINT,
+        "transaction_date": TEXT,
+        "transaction_timestamp": TEXT,
+        "account_from": TEXT,
+        "account_to": TEXT,
+        "amount": DOUBLE,
+        "currency": TEXT,
+        "is_instant": BOOLEAN,
+        "settled_on": DATE,
+    },
+    key=("payment_id",),
+    amounts=("amount",),
+    dates=("transaction_date",),
+    times=("transaction_timestamp",),
+    booked_on="transaction_date",
+)

@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.marts.gold_tables import transaction_alerts
-from tellerlake.model.dates import TODAY
-from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMER_CUSTOMER, CUSTOMERS, TRANSACTIONS
-from tellerlake.monitoring import casework, circuits, context, patterns
+from tellerlake.model.dates import ONE_DAY, TODAY
+from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMER_CUSTOMER, CUSTOMERS, GATEWAY_PAYMENTS, TRANSACTIONS
+from tellerlake.monitoring import casework, circuits, context, duplicates, patterns
 from tellerlake.plans.gold import enriched_transactions
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.feed_source import open_source
@@ -20,23 +20,31 @@ TRIAL_RISK_SCORES = (0, 40, 60, 80)
 def alert_status_upsert(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Store the alerts known at the start of the month, merge today's into them, and tell each one's fate."""
     archive, warehouse = Archive(spark, data_dir), Warehouse.temporary(spark)
-    for known in (archive.before(today.replace(day=1)), archive):
-        casework.upsert_alerts(warehouse, transaction_alerts(enriched_transactions(known)), archive.reviews())
+    month_start = today.replace(day=1)
+    for known, morning in ((archive.before(month_start), month_start), (archive, today)):
+        alerts = transaction_alerts(enriched_transactions(known))
+        casework.upsert_alerts(warehouse, alerts, archive.reviews(), morning - ONE_DAY)
     queue = casework.alert_queue(warehouse).read()
     return queue.select("alert_id", "transaction_id", "alert_type", "merge_result", "status")
 
 
 def alert_backlog(spark: SparkSession, data_dir: str, today: date = TODAY, store_in: str | None = None) -> DataFrame:
-    """How many alerts of each severity still await investigators, and for how long they have."""
-    archive, warehouse = Archive(spark, data_dir), output_warehouse(spark, store_in)
-    casework.upsert_alerts(warehouse, transaction_alerts(enriched_transactions(archive)), archive.reviews())
+    """How many alerts of each severity still await investigators, and for how long they have.
+
+    A warehouse's own queue is used if it has one. Otherwise a queue is made from the current alerts.
+    """
+    source = open_source(spark, data_dir)
+    if isinstance(source, Warehouse) and casework.alert_queue(source).stored_schema():
+        return casework.backlog(casework.alert_queue(source).read(), today)
+    warehouse, alerts = output_warehouse(spark, store_in), transaction_alerts(enriched_transactions(source))
+    casework.upsert_alerts(warehouse, alerts, source.reviews(), today - ONE_DAY)
     return casework.backlog(casework.alert_queue(warehouse).read(), today)
 
 
 def threshold_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """How twelve pairs of amount and risk thresholds would have fared against investigators' verdicts."""
-    archive = Archive(spark, data_dir)
-    return casework.backtest(enriched_transactions(archive), archive.reviews(), TRIAL_AMOUNTS, TRIAL_RISK_SCORES)
+    source = open_source(spark, data_dir)
+    return casework.backtest(enriched_transactions(source), source.reviews(), TRIAL_AMOUNTS, TRIAL_RISK_SCORES)
 
 
 def point_in_time_monitoring(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
@@ -78,3 +86,10 @@ def pass_through_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def round_trip_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     """High-value transfers whose money comes back through two other accounts within a week."""
     return circuits.round_trips(open_source(spark, data_dir).current(TRANSACTIONS))
+
+
+def duplicate_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Payments that repeat an earlier one under another id, in the bank's own system or in the gateway."""
+    source = open_source(spark, data_dir)
+    gateway = source.current(GATEWAY_PAYMENTS).withColumnRenamed("payment_id", "transaction_id")
+    return duplicates.repeated_payments({"core": source.current(TRANSACTIONS), "gateway": gateway})

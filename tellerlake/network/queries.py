@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, CUSTOMER_CUSTOMER, CUSTOMERS, TRANSACTIONS
 from tellerlake.network import customers, flows
-from tellerlake.sources.archive import Archive
 from tellerlake.sources.feed_source import FeedSource, open_source
 
 
@@ -24,8 +23,8 @@ def risk_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def funds_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account that money from confirmed suspicious transfers could have reached."""
-    archive = Archive(spark, data_dir)
-    return flows.trace_funds(archive.current(TRANSACTIONS), archive.reviews())
+    source = open_source(spark, data_dir)
+    return flows.trace_funds(source.current(TRANSACTIONS), source.reviews())
 
 
 def account_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,16 +54,6 @@ def lookup_valid_on(
     return joined.drop("_span", "rec_start", "rec_end")
 
 
-def concerned_by(stored: DataFrame, batch: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of a large table whose key occurs in ``batch``, and by chance a few others.
-
-    Keys are matched by a 64-bit hash, so even a sizeable batch is small enough for Spark to broadcast, and
-    the table is then only scanned. No key may have many rows in ``stored``.
-    """
-    delivered = batch.select(F.xxhash64(*key).alias("_delivered")).distinct()
-    return stored.join(delivered, F.xxhash64(*key) == F.col("_delivered"), "left_semi")
-
-
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """All rows of all frames, with columns matched by name."""
     return reduce(lambda left, right: left.unionByName(right), frames)

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.hashing import row_hash, strict_row_hash
 from tellerlake.operators.constraints import with_defaults
-from tellerlake.operators.joins import lookup
 from tellerlake.operators.ranking import first_per_key
 
 OPEN_END = date(9999, 12, 31)
@@ -136,15 +135,13 @@ def merge_changes(
     return chain(one_per_day, versioning, snapshots).where(is_new | ~F.col("is_active"))
 
 
-def expire(history: DataFrame, expired: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Close the versions that ``expired`` lists by key and ``rec_start``, on the ``rec_end`` it gives."""
-    ends = expired.select(*key, "rec_start", F.col("rec_end").alias("_expired_on"))
-    closing = {
-        "rec_end": F.coalesce("_expired_on", "rec_end"),
-        "is_active": F.col("is_active") & F.col("_expired_on").isNull(),
-    }
-    matched = lookup(history, ends, [*key, "rec_start"], nulls_match=True)
-    return matched.withColumns(closing).drop("_expired_on")
+def expire(active: DataFrame, expired: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Close those of the ``active`` versions whose key ``expired`` lists, on the ``rec_end`` it gives."""
+    ends = expired.select("hash_pk", F.array(F.struct(*key)), "rec_end").toDF("_hash", "_key", "_expired_on")
+    # Keys may share a hash. Comparing them by equality would add join keys, and Spark would then ignore the buckets.
+    is_listed = (F.col("hash_pk") == F.col("_hash")) & F.array_contains("_key", F.struct(*key))
+    closing = {"rec_end": F.coalesce("_expired_on", "rec_end"), "is_active": F.col("_expired_on").isNull()}
+    return active.join(ends, is_listed, "left").withColumns(closing).drop(*ends.columns)
 
 
 def rewind(history: DataFrame, day: date) -> DataFrame:

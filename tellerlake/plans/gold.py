@@ -1,6 +1,6 @@
 """Silver to gold: build the reporting tables, check their keys and publish them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from functools import partial
@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.concurrency import run_all
+from tellerlake.functions.parsing import year_month
 from tellerlake.marts import gold_tables
 from tellerlake.marts.enrichment import enrich
 from tellerlake.model import gold
+from tellerlake.model.dates import ONE_DAY
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMERS, TRANSACTIONS
 from tellerlake.model.gold import GOLD_TABLES, GoldTable
 from tellerlake.model.rules import DEFAULT_RULES, Rules
@@ -19,37 +21,47 @@ from tellerlake.operators.constraints import with_defaults
 from tellerlake.scratch import materialize
 from tellerlake.sources.feed_source import FeedSource
 from tellerlake.sources.logs import GOLD, Step
-from tellerlake.sources.tables import store
+from tellerlake.sources.tables import Layout, Table, days
 from tellerlake.sources.warehouse import Warehouse
 
 
-def enriched_transactions(source: FeedSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """The source's current transactions with their customers, the sender's risk and the suspicious flag."""
-    return enrich(source.current(TRANSACTIONS), source.current(ACCOUNT_CUSTOMER), source.current(CUSTOMERS), rules)
+def enriched_transactions(
+    source: FeedSource, rules: Rules = DEFAULT_RULES, first: date = date.min, last: date = date.max
+) -> DataFrame:
+    """The current transactions, or those of a period, with their customers, the sender's risk and the flag."""
+    transactions = source.current(TRANSACTIONS, first, last)
+    return enrich(transactions, source.current(ACCOUNT_CUSTOMER), source.current(CUSTOMERS), rules)
 
 
-def store_enriched(warehouse: Warehouse, source: FeedSource, rules: Rules = DEFAULT_RULES) -> DataFrame:
-    """Store ``enriched_transactions`` for the gold jobs, which then share its joins, and read it back.
+def store_enriched(warehouse: Warehouse, source: FeedSource, rules: Rules = DEFAULT_RULES) -> Table:
+    """Store ``enriched_transactions`` for the gold jobs, which then share its joins.
 
-    Each file is in order of date, so that the tables on recent days skip most of its pages.
+    It is partitioned by month and each file is in order of date, so the tables on recent days skip most of it.
     """
-    enriched = enriched_transactions(source, rules).sortWithinPartitions("transaction_date")
-    return store(enriched, warehouse.path("silver", "enriched_transactions"))
+    enriched = enriched_transactions(source, rules)
+    layout = Layout({"booking_month": year_month(F.col("transaction_date"))}, sort_by="transaction_date")
+    table = Table(warehouse.spark, warehouse.path("silver", "enriched_transactions"), enriched.schema, layout=layout)
+    table.replace(enriched)
+    return table
 
 
 @dataclass(frozen=True)
 class GoldInputs:
-    """What the gold tables are built from. None of it depends on the day as of which they are drawn up."""
+    """What the gold tables are built from. None of it depends on the day as of which they are drawn up.
 
-    enriched: DataFrame
+    ``enriched`` gives all transactions or, called with a first and a last day, at least those of that period.
+    """
+
+    enriched: Callable[..., DataFrame]
     accounts: DataFrame
     customers: DataFrame
     rules: Rules
 
     @classmethod
     def unstored(cls, source: FeedSource, rules: Rules = DEFAULT_RULES) -> "GoldInputs":
-        """Inputs for a single table, whose filters Spark can then apply ahead of the joins."""
-        return cls(enriched_transactions(source, rules), source.current(ACCOUNTS), source.current(CUSTOMERS), rules)
+        """Inputs for a single table, which enriches only the transactions of its own period."""
+        enriched = partial(enriched_transactions, source, rules)
+        return cls(enriched, source.current(ACCOUNTS), source.current(CUSTOMERS), rules)
 
     @classmethod
     def stored(cls, warehouse: Warehouse, source: FeedSource, rules: Rules = DEFAULT_RULES) -> "GoldInputs":
@@ -60,23 +72,28 @@ class GoldInputs:
             "accounts": partial(materialize, accounts.select("account_id", "account_type")),
             "customers": partial(materialize, customers.select("customer_id", "full_name", "risk_score")),
         }
-        return cls(**run_all(warehouse.spark, steps), rules=rules)
+        table, accounts, customers = run_all(warehouse.spark, steps).values()
+        return cls(lambda *period: table.read(days(*period)) if period else table.read(), accounts, customers, rules)
 
     def rows_of(self, table: GoldTable, today: date) -> DataFrame:
         """The table's rows as of ``today``, before defaults are filled in."""
         match table:
             case gold.DAILY_ACCOUNT_SUMMARY:
-                return gold_tables.daily_account_summary(self.enriched, self.accounts, today, self.rules)
+                yesterday = self.enriched(today - ONE_DAY, today - ONE_DAY)
+                return gold_tables.daily_account_summary(yesterday, self.accounts, today, self.rules)
             case gold.CUSTOMER_RISK_PROFILE:
-                return gold_tables.customer_risk_profile(self.enriched, self.customers, today)
+                recent = self.enriched(gold_tables.first_recent_day(today), date.max)
+                return gold_tables.customer_risk_profile(recent, self.customers, today)
             case gold.MONTHLY_CUSTOMER_METRICS:
-                return gold_tables.monthly_customer_metrics(self.enriched, self.customers, today, self.rules)
+                months = self.enriched(gold_tables.first_monthly_day(today), date.max)
+                return gold_tables.monthly_customer_metrics(months, self.customers, today, self.rules)
             case gold.HIGH_RISK_ENTITIES:
-                return gold_tables.high_risk_entities(self.enriched, self.customers, self.accounts, today, self.rules)
+                recent = self.enriched(gold_tables.first_recent_day(today), date.max)
+                return gold_tables.high_risk_entities(recent, self.customers, self.accounts, today, self.rules)
             case gold.TRANSACTION_MONITORING:
-                return gold_tables.transaction_monitoring(self.enriched, self.rules)
+                return gold_tables.transaction_monitoring(self.enriched(), self.rules)
             case gold.TRANSACTION_ALERTS:
-                return gold_tables.transaction_alerts(self.enriched, self.rules)
+                return gold_tables.transaction_alerts(self.enriched(), self.rules)
         raise ValueError(f"The gold table {table.name} has no definition")
 
 
@@ -124,12 +141,11 @@ def backfill_daily_summaries(
     """Rebuild the daily account summary of ``first`` through ``last`` in one job, leaving other dates alone."""
     source = source or warehouse
     with warehouse.run_log.logged(Step(run_id, GOLD, "daily_account_summaries")) as outcome:
-        enriched = enriched_transactions(source, rules)
+        enriched = enriched_transactions(source, rules, first, last)
         summaries = gold_tables.account_days(enriched, source.current(ACCOUNTS), first, last, rules)
         rows = _completed(summaries, gold.DAILY_ACCOUNT_SUMMARY, datetime.now(timezone.utc))
-        # Files that hold few dates each let readers of one date skip the others.
-        by_date = rows.hint("rebalance", "transaction_date").sortWithinPartitions("transaction_date")
-        outcome.inserted = warehouse.daily_summaries().replace_days(by_date, first, last)
+        by_date = rows.hint("rebalance", "transaction_date")
+        outcome.inserted = warehouse.daily_summaries().replace(by_date, days(first, last))
 
 
 def _completed(rows: DataFrame, table: GoldTable, loaded_at: datetime) -> DataFrame:

@@ -1,20 +1,34 @@
-"""Ad-hoc maintenance statements."""
+"""Ad-hoc maintenance statements, on catalog tables and on the warehouse's own."""
 
+import re
 from collections.abc import Mapping
+from dataclasses import replace
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tellerlake.errors import StatementFailed, StatementRefused
-from tellerlake.model.feeds import FEEDS
-from tellerlake.model.gold import GOLD_TABLES
+from tellerlake.errors import DuplicateKey, StatementFailed, StatementRefused
+from tellerlake.functions.hashing import row_hash
 from tellerlake.operations.logs import fold_file_status, fold_run_log
+from tellerlake.scratch import scratch_folder
+from tellerlake.sources import buckets
+from tellerlake.sources.history_table import HistoryTable
+from tellerlake.sources.tables import Table, Version
 from tellerlake.sources.warehouse import Warehouse
 
 # The words with which a maintenance statement may begin.
 ALLOWED_STATEMENTS = ("ALTER", "CREATE", "DROP", "INSERT", "UPDATE")
 
+# The openings of the statements that can change a warehouse table, up to its name.
+_CHANGE = re.compile(
+    r"\s*(?:INSERT\s+(?P<mode>INTO|OVERWRITE)(?:\s+TABLE)?|(?P<drop>DROP)\s+TABLE(?:\s+IF\s+EXISTS)?"
+    r"|ALTER\s+TABLE(?=\s+\S+\s+ADD\s+COLUMN))"
+    r"\s+(?P<table>\w++|`\w+`)(?!\s*\.)",
+    re.IGNORECASE,
+)
+
 
 def run_statement(spark: SparkSession, statement: str, arguments: Mapping[str, object] | None = None) -> None:
     """Run one statement in the session's catalog, with ``arguments`` bound to its ``:name`` markers.
@@ -30,20 +44,79 @@ def run_statement(spark: SparkSession, statement: str, arguments: Mapping[str, o
     try:
         spark.sql(statement, args=dict(arguments) if arguments else None)
     except (PySparkException, Py4JJavaError) as error:
-        raise StatementFailed(f"{statement.strip()!r} is allowed but could not be run: {error}") from error
+        raise _failure(statement, error) from error
+
+
+def run_on_warehouse(warehouse: Warehouse, statement: str, arguments: Mapping[str, object] | None = None) -> None:
+    """``run_statement`` with the warehouse's tables at hand under the names ``<layer>_<table>``.
+
+    INSERT INTO, INSERT OVERWRITE, ALTER TABLE ADD COLUMNS and DROP TABLE work on them. Spark runs such a statement
+    on an empty stand-in, and its effect is then checked and published as the table's next version. Any other
+    statement finds only views that cannot be written.
+
+    Raises:
+        StatementRefused: The statement is not of an allowed kind.
+        StatementFailed: It could not be run or would break the table's key. Nothing has changed.
+    """
+    spark, views = warehouse.spark, register_views(warehouse, mentioned_in=statement)
+    change = _CHANGE.match(statement)
+    name = change["table"].strip("`").lower() if change else None
+    if name not in views or name not in warehouse.tables():
+        plans = {view: spark.table(view) for view in views}
+        run_statement(spark, statement, arguments)
+        if not all(spark.catalog.tableExists(view) and spark.table(view).sameSemantics(plans[view]) for view in views):
+            raise _failure(statement, "it would change only a view, not the warehouse")
+        return
+    table = warehouse.tables()[name]
+    version, columns = table.version(), spark.table(name).schema
+    with buckets.passing_table(spark) as stand_in:
+        place = buckets.location(spark, scratch_folder(spark, "statement"))
+        spark.sql(f"CREATE TABLE {stand_in} ({columns.toDDL()}) USING parquet {place}")
+        try:
+            run_statement(spark, statement[: change.start("table")] + stand_in + statement[change.end() :], arguments)
+            if change["mode"]:
+                kept = version if change["mode"].upper() == "INTO" else replace(version, folders=())
+                _insert(table, kept, spark.table(stand_in))
+            elif change["drop"]:
+                table.drop()
+            else:
+                added = {new.name: new.dataType.simpleString() for new in spark.table(stand_in).schema[len(columns) :]}
+                table.publish(replace(version, added={**version.added, **added}))
+        except (StatementFailed, DuplicateKey) as error:
+            raise _failure(statement, str(error.__cause__ or error).replace(stand_in, name)) from error
+
+
+def _insert(table: Table, onto: Version, rows: DataFrame) -> None:
+    if isinstance(table, HistoryTable):
+        # Merges find a version by these two, so they are not left to the statement.
+        rows = rows.withColumns({"hash_pk": row_hash(table.feed.key), "is_active": F.col("is_active").eqNullSafe(True)})
+    version, _ = table.write(rows, onto)
+    table.check(version)
+    table.publish(version)
+
+
+def _failure(statement: str, reason: object) -> StatementFailed:
+    return StatementFailed(f"{statement.strip()!r} is allowed but could not be run: {reason}")
+
+
+def register_views(warehouse: Warehouse, mentioned_in: str | None = None) -> list[str]:
+    """Let SQL read, but never write, the warehouse as it is now, and return the names of the temporary views.
+
+    They are named ``<layer>_<table>``. Given a statement, only those that it mentions are made.
+    """
 
+    def is_wanted(name: str) -> bool:
+        return mentioned_in is None or name in mentioned_in.lower()
 
-def register_views(warehouse: Warehouse) -> None:
-    """Let SQL read the warehouse as it is now, through temporary views named ``<layer>_<table>``."""
-    views = {
-        "log_runs": fold_run_log(warehouse.run_log.events()),
-        "log_file_status": fold_file_status(warehouse.file_log.events()),
+    readers = {
+        "log_runs": lambda: fold_run_log(warehouse.run_log.events()),
+        "log_file_status": lambda: fold_file_status(warehouse.file_log.events()),
     }
-    for feed in FEEDS:
-        views[f"bronze_{feed.name}"] = warehouse.bronze(feed).read()
-        views[f"staging_{feed.name}"] = warehouse.staging(feed).read()
-        views[f"silver_{feed.name}"] = warehouse.silver(feed).read()
-    for table in GOLD_TABLES:
-        views[f"gold_{table.name}"] = warehouse.gold(table).read()
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
+    for name, table in warehouse.tables().items():
+        warehouse.spark.catalog.dropTempView(name)
+        if is_wanted(name) and table.stored_schema():
+            readers[name] = table.read
+    for name in filter(is_wanted, readers):
+        # Spark writes through a view of bare files, but not through one of a query.
+        readers[name]().where(F.lit(True)).createOrReplaceTempView(name)
+    return list(filter(is_wanted, readers))

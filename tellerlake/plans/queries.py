@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tellerlake.concurrency import run_all
 from tellerlake.functions.measures import or_zero
 from tellerlake.functions.names import file_table
-from tellerlake.functions.parsing import compact_date
+from tellerlake.functions.parsing import compact_date, utc_date
+from tellerlake.marts.gold_tables import transaction_alerts
 from tellerlake.model.dates import ONE_DAY, RUN_DATE, TODAY
 from tellerlake.model.feeds import (
     ACCOUNT_CUSTOMER,
@@ -18,15 +19,17 @@ from tellerlake.model.feeds import (
     CUSTOMER_CUSTOMER,
     CUSTOMERS,
     FEEDS,
+    GATEWAY_PAYMENTS,
     LINEAGE_COLUMNS,
     TRANSACTIONS,
     Feed,
 )
 from tellerlake.model.types import DATE, INT, TEXT, schema_of
+from tellerlake.monitoring import casework
 from tellerlake.operations.logs import fold_run_log
 from tellerlake.operators import scd2
 from tellerlake.operators.joins import union_all
-from tellerlake.plans import bronze, daily, delivery, inventory, silver
+from tellerlake.plans import bronze, checks, daily, delivery, gold, inventory, silver
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.frames import small_frame
 from tellerlake.sources.landing import LandingArea, read_files
@@ -214,3 +217,50 @@ def daily_run(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFr
     delivery.deliver_next_day(warehouse, landing, archive, "delivery")
     daily.run_day(warehouse, landing, "daily", run_date, today)
     return inventory.table_counts(warehouse)
+
+
+def daily_run_checks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Run the last two days with the data checks; return each drop's verdict and the size of its history."""
+    archive, warehouse, landing = Archive(spark, data_dir), Warehouse.temporary(spark), LandingArea.temporary(spark)
+    daily.import_history(warehouse, archive, "import", through=run_date - 2 * ONE_DAY)
+    sizes = []
+    for day in (run_date - ONE_DAY, run_date):
+        delivery.deliver_next_day(warehouse, landing, archive, "delivery")
+        daily.run_day(warehouse, landing, f"daily-{day}", day, check=True)
+        counts = inventory.silver_counts(warehouse).select(F.lit(day), "table_name", "row_count")
+        sizes.append(counts.toDF("drop_date", "feed", "silver_rows"))
+    report = checks.verdicts(warehouse).read().join(union_all(sizes), ["drop_date", "feed"])
+    return report.withColumnsRenamed({"drop_date": "run_date", "row_count": "bronze_rows"})
+
+
+def daily_alert_queue(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Start from last month's alert queue and run the last two days with their reviews; return it after each."""
+    archive, warehouse, landing = Archive(spark, data_dir), Warehouse.temporary(spark), LandingArea.temporary(spark)
+    first, reviews, reviewed_on = run_date - ONE_DAY, archive.reviews(), utc_date(F.col("reviewed_at"))
+    daily.import_history(warehouse, archive, "import", through=first - ONE_DAY)
+    casework.take_reviews(warehouse, reviews.where(reviewed_on < first))
+    last_month = archive.before(first.replace(day=1))
+    alerts = transaction_alerts(gold.enriched_transactions(last_month))
+    casework.upsert_alerts(warehouse, alerts, warehouse.reviews(), last_month.known_through)
+    queues = []
+    for day, is_received in {first: reviewed_on == first, run_date: reviewed_on > first}.items():
+        delivery.deliver_next_day(warehouse, landing, archive, "delivery")
+        daily.run_day(warehouse, landing, f"daily-{day}", day, reviews=reviews.where(is_received))
+        queues.append(casework.alert_queue(warehouse).read().withColumn("run_date", F.lit(day)))
+    details = ("run_date", "alert_id", "transaction_id", "customer_id", "alert_type", "severity", "queued_on")
+    return union_all(queues).select(*details, (F.col("merge_result") == "withdrawn").alias("is_withdrawn"), "status")
+
+
+def feed_onboarding(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register the gateway's payments as a new feed, load its files with the ordinary jobs, and return its history."""
+    archive, warehouse, landing = Archive(spark, data_dir), Warehouse.temporary(spark), LandingArea.temporary(spark)
+    warehouse.register(GATEWAY_PAYMENTS)
+    landing.publish(GATEWAY_PAYMENTS, archive.drops(GATEWAY_PAYMENTS))
+    (feed,) = registered = warehouse.registry.feeds()
+    if days := [file.day for file in landing.files()]:
+        warehouse.control.move({BRONZE: min(days), SILVER: max(days)})
+        bronze.run_bronze(warehouse, landing, "backlog", through=max(days) - ONE_DAY)
+        silver.rebuild_silver(warehouse, "backlog", max(days) - ONE_DAY, registered)
+        bronze.run_bronze(warehouse, landing, "latest")
+        silver.catch_up(warehouse, "latest", registered)
+    return warehouse.history(feed)

@@ -1,6 +1,11 @@
-"""Bronze to staging to silver: keep each feed's type 2 history."""
+"""Bronze to staging to silver: keep each feed's type 2 history.
 
-from collections.abc import Sequence
+Without ``feeds`` a job takes all of the warehouse's, and without a ``source`` the drops in bronze that no check has
+held back.
+"""
+
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
@@ -9,10 +14,11 @@ from pyspark.sql import functions as F
 
 from tellerlake.concurrency import run_all
 from tellerlake.model.dates import ONE_DAY
-from tellerlake.model.feeds import FEEDS, Feed
+from tellerlake.model.feeds import Feed
 from tellerlake.operators.constraints import require_unique
 from tellerlake.operators.joins import lookup
-from tellerlake.sources.feed_source import FeedSource
+from tellerlake.plans.checks import AcceptedDrops
+from tellerlake.sources.feed_source import DropSource
 from tellerlake.sources.logs import BRONZE, SILVER, Step
 from tellerlake.sources.warehouse import Warehouse
 
@@ -58,38 +64,56 @@ def rebuild_silver(
     warehouse: Warehouse,
     run_id: str,
     through: date,
-    feeds: Sequence[Feed] = FEEDS,
-    source: FeedSource | None = None,
+    feeds: Sequence[Feed] = (),
+    source: DropSource | None = None,
 ) -> None:
-    """``rebuild_history`` for every feed, side by side, from ``source`` or else from bronze."""
-    drops = (source or warehouse).drops
+    """``rebuild_history`` for every feed, side by side."""
+    feeds, drops = feeds or warehouse.feeds(), (source or AcceptedDrops(warehouse)).drops
     steps = {feed.name: partial(rebuild_history, warehouse, feed, drops(feed), run_id, through) for feed in feeds}
     run_all(warehouse.spark, steps)
 
 
-def fit_late_drop(warehouse: Warehouse, feed: Feed, drops: DataFrame, run_id: str, late_date: date) -> None:
-    """Fit a new or corrected drop of ``late_date`` into a history that has moved past that day.
+def fit_late_drop(warehouse: Warehouse, feed: Feed, drops: DataFrame, run_id: str, *late_dates: date) -> None:
+    """Fit the new or corrected drops of ``late_dates`` into a history that has moved past those days.
 
-    The history has forgotten the deliveries that changed nothing, and the late drop can turn those into
-    changes. So the keys concerned are replayed from all their ``drops``; all other keys are carried over.
+    The history has forgotten the deliveries that changed nothing, and a late drop can turn those into changes. So
+    the keys concerned are replayed from all their ``drops``; all other keys are carried over. Each date is
+    logged, and the last one has the counts of all.
     """
     silver = warehouse.silver(feed)
-    with warehouse.run_log.logged(Step(run_id, SILVER, feed.name, late_date)) as outcome:
-        stored, through = silver.read(), max(silver.merged_through(), late_date)
+    with ExitStack() as steps:
+        for day in late_dates:
+            outcome = steps.enter_context(warehouse.run_log.logged(Step(run_id, SILVER, feed.name, day)))
+        stored, through = silver.read(), max(silver.merged_through(), *late_dates)
         drops = drops.where(F.col("drop_date") <= through)
         if feed.close_missing_on:
             # A full snapshot also bears on the keys that it lacks.
             history = feed.history(drops)
         else:
-            delivered = drops.where(F.col("drop_date") == late_date).select(*feed.key)
-            keys = delivered.union(stored.where(F.col("rec_start") == late_date).select(*feed.key)).distinct()
+            delivered = drops.where(F.col("drop_date").isin(*late_dates)).select(*feed.key)
+            keys = delivered.union(stored.where(F.col("rec_start").isin(*late_dates)).select(*feed.key)).distinct()
             replayed = feed.history(lookup(drops, keys, feed.key, "left_semi", nulls_match=True))
-            history = lookup(stored, keys, feed.key, "left_anti", nulls_match=True).unionByName(replayed)
+            carried = lookup(stored, keys, feed.key, "left_anti", nulls_match=True)
+            history = carried.unionByName(replayed, allowMissingColumns=True)
         silver.rebuild(history, through)
         effects = dict(with_effects(silver.read(), stored, feed.key).groupBy("effect").count().collect())
         outcome.inserted, outcome.updated = effects.get("added", 0), effects.get("adjusted", 0)
 
 
+def merge_late_drops(warehouse: Warehouse, run_id: str, late_dates: Mapping[str, Sequence[date]]) -> None:
+    """Merge, side by side, the named feeds' drops of days that their histories have reached or passed."""
+    source = AcceptedDrops(warehouse)
+
+    def merge(feed: Feed) -> None:
+        latest = warehouse.silver(feed).merged_through()
+        if list(late_dates[feed.name]) == [latest]:
+            merge_drop(warehouse, feed, source.drops(feed, latest, latest), run_id, latest)
+        else:
+            fit_late_drop(warehouse, feed, source.drops(feed), run_id, *late_dates[feed.name])
+
+    run_all(warehouse.spark, {feed.name: partial(merge, feed) for feed in warehouse.feeds() if feed.name in late_dates})
+
+
 def with_effects(history: DataFrame, earlier: DataFrame, key: Sequence[str]) -> DataFrame:
     """Add ``effect``: whether a version was 'added' since ``earlier``, had its end 'adjusted' or was 'kept'."""
     earlier_end = F.col("_earlier_end")
@@ -103,23 +127,22 @@ def merge_feeds(
     warehouse: Warehouse,
     run_id: str,
     run_date: date,
-    feeds: Sequence[Feed] = FEEDS,
+    feeds: Sequence[Feed] = (),
     *,
-    source: FeedSource | None = None,
+    source: DropSource | None = None,
     backfill: bool = False,
     unique_keys: bool = False,
 ) -> None:
     """Merge the run date's drop of each of the feeds, side by side. The watermark is left alone.
 
     Args:
-        source: Where the drops are read from; by default the warehouse's bronze layer.
         backfill: Whether a run date older than a table's history is fitted in instead of refused.
         unique_keys: Whether a drop that repeats a key fails instead of having one of its rows chosen.
 
     Raises:
         RunFailed: Some tables failed. The others were merged.
     """
-    source = source or warehouse
+    feeds, source = feeds or warehouse.feeds(), source or AcceptedDrops(warehouse)
 
     def merge(feed: Feed) -> None:
         if backfill and run_date < warehouse.silver(feed).merged_through():
@@ -131,7 +154,7 @@ def merge_feeds(
 
 
 def run_silver(
-    warehouse: Warehouse, run_id: str, run_date: date, feeds: Sequence[Feed] = FEEDS, source: FeedSource | None = None
+    warehouse: Warehouse, run_id: str, run_date: date, feeds: Sequence[Feed] = (), source: DropSource | None = None
 ) -> None:
     """Finish a day: merge the feeds that are not done with it, then move the silver watermark.
 
@@ -140,9 +163,11 @@ def run_silver(
     Raises:
         RunFailed: Some tables failed. The others were merged, and the watermark stays.
     """
+    feeds = feeds or warehouse.feeds()
     logged = warehouse.run_log.merged_tables(run_date, [feed.name for feed in feeds])
     pending = [feed for feed in feeds if feed.name not in logged or warehouse.silver(feed).merged_through() < run_date]
-    merge_feeds(warehouse, run_id, run_date, pending, source=source)
+    if pending:
+        merge_feeds(warehouse, run_id, run_date, pending, source=source)
     warehouse.control.advance(SILVER, run_date)
 
 
@@ -150,8 +175,8 @@ def merge_next_day(
     warehouse: Warehouse,
     run_id: str,
     through: date,
-    feeds: Sequence[Feed] = FEEDS,
-    source: FeedSource | None = None,
+    feeds: Sequence[Feed] = (),
+    source: DropSource | None = None,
 ) -> date | None:
     """Merge the silver watermark's day and return it; do nothing if no day up to ``through`` is pending."""
     day = warehouse.control.watermark(SILVER)
@@ -161,7 +186,7 @@ def merge_next_day(
     return day
 
 
-def catch_up(warehouse: Warehouse, run_id: str, feeds: Sequence[Feed] = FEEDS) -> list[date]:
+def catch_up(warehouse: Warehouse, run_id: str, feeds: Sequence[Feed] = ()) -> list[date]:
     """Merge, one after the other, all days that bronze has finished and silver has not; return those days."""
     next_bronze_day = warehouse.control.watermark(BRONZE)
     merged = []

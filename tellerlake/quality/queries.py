@@ -1,8 +1,9 @@
 """The data checks as queries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tellerlake.model.dates import FULL_SNAPSHOT_DATES
+from tellerlake.model.dates import RUN_DATE
 from tellerlake.model.feeds import ACCOUNTS, FEEDS, TRANSACTIONS
 from tellerlake.operators.constraints import require_unique
 from tellerlake.operators.joins import union_all
@@ -39,9 +40,15 @@ def dq_checks(spark: SparkSession, data_dir: str, store_in: str | None = None) -
 
 
 def drop_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every drop's size beside the usual one, to catch files that were doubled, cut off or swollen."""
+    """Each feed's drop of each day beside its usual size, to catch absent, doubled, cut-off or swollen files.
+
+    A drop is owed on every day from the first to the last delivery of any feed.
+    """
     source = open_source(spark, data_dir)
-    return union_all([drop_volumes(feed, source.drops(feed), FULL_SNAPSHOT_DATES) for feed in FEEDS])
+    delivered = union_all([source.drops(feed).select("drop_date") for feed in FEEDS])
+    first, last = delivered.agg(F.min("drop_date"), F.max("drop_date")).first()
+    volumes = union_all([drop_volumes(feed, source.drops(feed), first or RUN_DATE, last or RUN_DATE) for feed in FEEDS])
+    return volumes.where(F.lit(first is not None))
 
 
 def typed_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

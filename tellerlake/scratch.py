@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # As fast to write as Spark's default, but it also packs the hexadecimal hashes that fill half of a history.
-_PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+PARQUET_OPTIONS = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -39,7 +39,7 @@ def write_measured(rows: DataFrame, path: str, partition_by: Sequence[str] = (),
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
     observed = rows.observe(observation, F.count("*").alias("rows"), *named)
-    observed.write.options(**_PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
+    observed.write.options(**PARQUET_OPTIONS).partitionBy(*partition_by).parquet(path)
     return observation.get
 
 

@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+from tellerlake.errors import JobError
+
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -37,7 +39,12 @@ def tune(spark: SparkSession) -> None:
 
     Opening a warehouse, an archive or a landing area does this, so a session that was started elsewhere copes
     with hot keys just as well.
+
+    Raises:
+        JobError: Adaptive execution is off, so a hot key would end up in one task.
     """
+    if spark.conf.get("spark.sql.adaptive.enabled").lower() != "true":
+        raise JobError("Set spark.sql.adaptive.enabled to true: the jobs count on it to split hot keys.")
     for name, value in {**TUNING, LISTING_TASKS: spark.sparkContext.defaultParallelism}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from tellerlake.model.dates import ONE_DAY
-from tellerlake.model.feeds import Feed
+from tellerlake.model.feeds import FEEDS, Feed
 from tellerlake.model.types import BIGINT, BOOLEAN, DATE, INT, TEXT, TIMESTAMP, schema_of
-from tellerlake.operators.joins import union_all
+from tellerlake.operators.joins import lookup, union_all
 from tellerlake.operators.ranking import first_per_key
 from tellerlake.session import tune
 from tellerlake.sources.logs import FileLog, RunLog
@@ -33,7 +33,10 @@ LAYER_CONTROL = schema_of(layer_name=TEXT, run_date=TEXT)
 
 @dataclass(frozen=True)
 class Archive:
-    """The tables below ``root``. ``raw_<feed>.parquet`` holds all of a feed's drops, told by ``drop_date``."""
+    """The tables below ``root``. ``raw_<feed>.parquet`` holds all of a feed's drops, told by ``drop_date``.
+
+    The table of a feed other than the bank's own five has no such prefix.
+    """
 
     spark: SparkSession
     root: str
@@ -48,18 +51,26 @@ class Archive:
 
     def drops(self, feed: Feed, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows delivered from ``first`` through ``last``, as they came."""
-        rows = self._table(f"raw_{feed.name}", feed.drops_schema)
+        rows = self._table(_table_name(feed), feed.drops_schema)
         last = min(last, self.known_through)
         if first > date.min:
             rows = rows.where(F.col("drop_date") >= first)
         return rows.where(F.col("drop_date") <= last) if last < date.max else rows
 
-    def current(self, feed: Feed) -> DataFrame:
-        """Each key's row from the last drop that held it, typed."""
-        order = [F.desc("drop_date")]
+    def current(self, feed: Feed, first: date = date.min, last: date = date.max) -> DataFrame:
+        """Each key's row from the last drop that held it, typed. Given a period, only the rows booked in it."""
+        rows, order = self.drops(feed), [F.desc("drop_date")]
         if feed.may_conflict:
             order += [feed.versioning.hash_diff().desc(), *map(F.desc, feed.attributes)]
-        return feed.typed(first_per_key(self.drops(feed), feed.key, order)).drop("drop_date")
+        if (first, last) == (date.min, date.max):
+            return feed.typed(first_per_key(rows, feed.key, order)).drop("drop_date")
+        # Rows outside the period matter only as corrections that move a key out of it, so only their ids are read.
+        typed, is_inside = feed.typed(rows), feed.is_booked(first, last)
+        inside = typed.where(is_inside)
+        outside = typed.where(~is_inside.eqNullSafe(True)).select(*feed.key, "drop_date")
+        rivals = lookup(outside, inside.select(*feed.key), feed.key, "left_semi", nulls_match=True)
+        latest = first_per_key(inside.unionByName(rivals, allowMissingColumns=True), feed.key, order)
+        return latest.where(F.col(feed.booked_on).isNotNull()).drop("drop_date")
 
     def history(self, feed: Feed) -> DataFrame:
         """The feed's type 2 history."""
@@ -72,7 +83,7 @@ class Archive:
 
     def delivered_columns(self, feed: Feed) -> dict[str, DataType]:
         """The feed's columns and types as the archive's files have them."""
-        schema = self.spark.read.parquet(f"{self.root}/raw_{feed.name}.parquet").schema
+        schema = self.spark.read.parquet(f"{self.root}/{_table_name(feed)}.parquet").schema
         return {field.name: field.dataType for field in schema if field.name != "drop_date"}
 
     def reviews(self) -> DataFrame:
@@ -101,3 +112,7 @@ class Archive:
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
+
+
+def _table_name(feed: Feed) -> str:
+    return f"raw_{feed.name}" if any(feed.name == own.name for own in FEEDS) else feed.name

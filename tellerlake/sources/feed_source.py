@@ -10,12 +10,14 @@ from tellerlake.sources.archive import Archive
 from tellerlake.sources.warehouse import Warehouse
 
 
-class FeedSource(Protocol):
+class DropSource(Protocol):
     def drops(self, feed: Feed, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows delivered from ``first`` through ``last``, in their delivered types, with ``drop_date``."""
 
-    def current(self, feed: Feed) -> DataFrame:
-        """One typed row per key, with its present values."""
+
+class FeedSource(DropSource, Protocol):
+    def current(self, feed: Feed, first: date = date.min, last: date = date.max) -> DataFrame:
+        """One typed row per key, with its present values. Given a period, only the rows that are booked in it."""
 
     def history(self, feed: Feed) -> DataFrame:
         """Each key's typed values over time, in rows with ``rec_start``, ``rec_end`` and ``is_active``."""

@@ -1,6 +1,5 @@
-"""A stored type 2 history to which a day's merge only adds."""
+"""A stored type 2 history, laid out so that neither a merge nor a reader has to shuffle it."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -8,11 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.errors import LateDrop
+from tellerlake.functions.parsing import year_month
 from tellerlake.model.feeds import Feed
 from tellerlake.operators import scd2
-from tellerlake.operators.joins import concerned_by
-from tellerlake.scratch import write_measured
-from tellerlake.sources.tables import Part, Table, Version, is_worth_folding
+from tellerlake.operators.constraints import require_unique
+from tellerlake.scratch import materialize_measured
+from tellerlake.sources.tables import Layout, Table, Version
 
 
 @dataclass(frozen=True)
@@ -25,34 +25,31 @@ class Merge:
 
 
 class HistoryTable(Table):
-    """A feed's history, stored as the versions that merges inserted and notes of those they expired.
+    """A feed's history, partitioned by ``is_active`` and its booking month, if it has one, and bucketed by key.
 
-    A merge reads only the key and hash columns of the history and writes in proportion to its drop. Readers
-    apply the notes with a join. Running a day again replaces what that day added, which undoes it.
+    A merge moves only its drop, to the buckets of the active keys. It adds the new versions and rewrites just
+    those partitions of active versions in which one expires.
     """
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
-        super().__init__(spark, path, feed.silver_schema)
+        month = {"booking_month": F.coalesce(year_month(F.col(feed.booked_on)), F.lit("none"))} if feed.booked_on else {}
+        layout = Layout({"is_active": F.col("is_active"), **month}, bucket_by="hash_pk", sort_by=feed.booked_on)
+        super().__init__(spark, path, feed.silver_schema, [*feed.key, "rec_start"], layout)
         self.feed = feed
 
     def merged_through(self) -> date:
         """The date of the last drop that was merged; ``date.min`` if none was."""
-        return _merged_through(self.version())
+        return date.fromisoformat(self.version().merged_through)
 
-    def read_parts(self, parts: Sequence[Part], deliveries: DataFrame | None = None) -> DataFrame:
-        """The versions that the parts amount to. Given ``deliveries``, only those that these can change."""
-        notes = [part for part in parts if _holds_notes(part) and part.rows]
-        inserted = super().read_parts([part for part in parts if not _holds_notes(part)])
-        if deliveries is not None:
-            inserted = concerned_by(inserted, deliveries, self.feed.key)
-        return scd2.expire(inserted, super().read_parts(notes), self.feed.key) if notes else inserted
+    def check(self, version: Version) -> None:
+        require_unique(scd2.current(self.read(version=version)), self.feed.key, f"the active versions of {self.path}")
+        super().check(version)
 
     def rebuild(self, history: DataFrame, through: date) -> int:
         """Replace the whole history by one of the drops up to ``through``; return its number of versions."""
-        version = self.version()
-        part = self.write_part(history)
-        self.publish(version.followed_by([part], merged_through=through.isoformat()))
-        return part.rows
+        version, count = self.write(history, replace(self.version(), folders=(), buckets=0))
+        self.publish(version, merged_through=str(through))
+        return count
 
     def merge(self, deliveries: DataFrame, day: date) -> Merge:
         """Merge and publish the whole drop of ``day``. If that day was the last to be merged, it is redone.
@@ -67,11 +64,9 @@ class HistoryTable(Table):
     def write_merge(self, deliveries: DataFrame, day: date) -> Merge:
         """Write what ``merge`` would publish."""
         version = self._version_open_to(day)
-        earlier = [part for part in version.parts if part.drop != day.isoformat()]
-        if _merged_through(version) == day and len(earlier) == len(version.parts):
-            # The day came in through a rebuild or a stream, so it has no parts of its own to leave out.
-            earlier = [self.write_part(scd2.rewind(self.read_parts(earlier), day))]
-        return self._write_changes(version, earlier, deliveries, through=day, drop=day.isoformat())
+        if version.merged_through == str(day):
+            version, _ = self.write(scd2.rewind(self.read(version=version), day), replace(version, folders=()))
+        return self._write_changes(version, deliveries, day)
 
     def extend(self, deliveries: DataFrame, first: date, last: date, batch_id: int) -> None:
         """Merge a stream's batch of deliveries from ``first`` through ``last``, unless it was merged before.
@@ -82,43 +77,34 @@ class HistoryTable(Table):
             LateDrop: A day after ``first`` has been merged already.
         """
         if not self.has_batch(batch_id):
-            version = self._version_open_to(first)
-            earlier = [replace(part, drop=None) for part in version.parts]
-            merge = self._write_changes(version, earlier, deliveries, through=last)
-            self.publish(replace(merge.version, batch_id=batch_id))
+            self.publish(self._write_changes(self._version_open_to(first), deliveries, last).version, batch_id=batch_id)
 
     def _version_open_to(self, day: date) -> Version:
         version = self.version()
-        if _merged_through(version) > day:
+        if version.merged_through > str(day):
             raise LateDrop(f"{self.feed.name} is merged through {version.merged_through}; {day} needs a backfill")
         return version
 
-    def _write_changes(
-        self, version: Version, earlier: Sequence[Part], deliveries: DataFrame, through: date, drop: str | None = None
-    ) -> Merge:
-        versioning, earlier = self.feed.versioning, self._folded(earlier)
-        snapshots = self.feed.snapshots_among(deliveries.select("rec_start"))
-        stored = self.read_parts(earlier, None if snapshots else deliveries)
-        known = stored.select(*versioning.key, *versioning.compared, "rec_start", "is_active")
-        changes = scd2.merge_changes(known, deliveries, versioning, snapshots)
-
-        folder = self._new_folder()
-        actions = {action: F.count_if(F.col("action") == action) for action in (scd2.INSERT, scd2.EXPIRE)}
-        counts = write_measured(changes, f"{self.path}/{folder}", ["action"], **actions)
-        added = [Part(f"{folder}/action={action}", counts[action], drop=drop) for action in actions]
-        following = version.followed_by([*earlier, *added], merged_through=through.isoformat())
-        return Merge(following, inserted=counts[scd2.INSERT], expired=counts[scd2.EXPIRE])
-
-    def _folded(self, parts: Sequence[Part]) -> list[Part]:
-        """The parts that have rows, rewritten as one if notes have piled up."""
-        if is_worth_folding([part for part in parts if _holds_notes(part)], parts):
-            return [self.write_part(self.read_parts(parts))]
-        return [part for part in parts if part.rows]
-
-
-def _holds_notes(part: Part) -> bool:
-    return part.folder.endswith(scd2.EXPIRE)
-
-
-def _merged_through(version: Version) -> date:
-    return date.fromisoformat(version.merged_through) if version.merged_through else date.min
+    def _write_changes(self, version: Version, deliveries: DataFrame, through: date) -> Merge:
+        versioning, snapshots = self.feed.versioning, self.feed.snapshots_among(deliveries.select("rec_start"))
+        expires = F.col("action") == scd2.EXPIRE
+        with self.bucketed(version.only(is_active_partition)) as active:
+            concerned = active if snapshots else active.join(deliveries.select("hash_pk"), "hash_pk", "left_semi")
+            known = concerned.withColumns(dict(self.layout.partitions)).select(
+                *versioning.key, *versioning.compared, "hash_pk", "rec_start", "is_active", self.layout.path().alias("_path")
+            )
+            changes, found = materialize_measured(
+                scd2.merge_changes(known, deliveries, versioning, snapshots),
+                expired=F.count_if(expires),
+                paths=F.collect_set("_path"),
+            )
+        touched = set(found["paths"]).__contains__
+        if found["rows"]:
+            with self.bucketed(version.only(touched)) as stored:
+                kept = scd2.expire(stored, changes.where(expires), versioning.key)
+                version, _ = self.write(changes.where(~expires), version.without(touched), own_rows=kept)
+        return Merge(replace(version, merged_through=str(through)), found["rows"] - found["expired"], found["expired"])
+
+
+def is_active_partition(path: str) -> bool:
+    return path.startswith("is_active=true")

@@ -8,14 +8,14 @@ import logging
 import threading
 import time
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -71,14 +71,20 @@ class EventLog:
         """Take over events that were recorded elsewhere, with their ids."""
         conform(events, self.schema).write.mode("append").parquet(self.path)
 
-    def _record(self, events: Iterable[Mapping[str, object]], topic: str = "events") -> None:
+    def _record(self, events: Iterable[Mapping[str, object]], name: str | None = None) -> None:
         """Append a job's own few events as one file. No Spark job runs, so this works when the cluster fails."""
         now = f"{datetime.now(timezone.utc):%Y%m%d_%H%M%S}"
         rows = [{"event_id": _next_event_id(), "event_time": now, **event} for event in events]
         content = pa.BufferOutputStream()
         pq.write_table(arrow_table(rows, self.schema), content)
-        name = f"{topic}-{_next_event_id()}-{uuid.uuid4().hex}.parquet"
-        self._files.write_new(f"{self.path}/{name}", content.getvalue().to_pybytes())
+        path = f"{self.path}/{name or f'events-{uuid.uuid4().hex}'}.parquet"
+        self._files.write_new(path, content.getvalue().to_pybytes())
+
+    def _record_next(self, topic: str, event: Mapping[str, object]) -> None:
+        """Append the topic's next numbered event. No clock decides the order, and of two rivals the second fails."""
+        latest = self._files.last_match(f"{self.path}/{topic}-*.parquet")
+        number = int(latest.removesuffix(".parquet").rpartition("-")[2]) + 1 if latest else 1
+        self._record([event], f"{topic}-{number:010d}")
 
     def _last_recorded(self, topic: str) -> dict[str, object]:
         """The last event that was recorded under ``topic``; empty if none was."""
@@ -171,14 +177,23 @@ class RunLog(EventLog):
 
     def merged_tables(self, day: date, tables: Collection[str]) -> set[str]:
         """Those of ``tables`` whose silver merge of ``day`` succeeded after their last bronze load of it."""
+        return {table for table, _ in self._last_reached(SILVER, day, day) if table in tables}
+
+    def unmerged_days(self, first: date, last: date) -> dict[str, list[date]]:
+        """By table, the days of the range whose latest bronze load no silver merge has followed."""
+        unmerged: dict[str, list[date]] = {}
+        for table, day in self._last_reached(BRONZE, first, last):
+            unmerged.setdefault(table, []).append(date.fromisoformat(day))
+        return unmerged
+
+    def _last_reached(self, layer: str, first: date, last: date) -> list[Row]:
         successes = self.events().where(
             (F.col("comments") == SUCCESS)
-            & (F.col("end_date") == day.isoformat())
+            & F.col("end_date").between(first.isoformat(), last.isoformat())
             & F.col("schema_name").isin(BRONZE, SILVER)
-            & F.col("object_name").isin(*tables)
         )
-        last_layers = successes.groupBy("object_name").agg(F.max_by("schema_name", "event_id"))
-        return {table for table, layer in last_layers.collect() if layer == SILVER}
+        latest = successes.groupBy("object_name", "end_date").agg(F.max_by("schema_name", "event_id").alias("layer"))
+        return sorted(latest.where(F.col("layer") == layer).drop("layer").collect())
 
 
 class FileLog(EventLog):
@@ -197,11 +212,11 @@ class FileLog(EventLog):
             for name, status in statuses.items()
         )
 
-    def loaded(self, filenames: Iterable[str]) -> set[str]:
-        """Those of ``filenames`` that any run has loaded successfully."""
+    def not_loaded(self, filenames: Sequence[str]) -> set[str]:
+        """Those of ``filenames`` that no run has loaded successfully."""
         asked = small_frame(self.spark, [{"filename": name} for name in filenames], schema_of(filename=TEXT))
-        successes = self.events().where(F.col("status") == SUCCESS).join(asked, "filename", "left_semi")
-        return set(successes.agg(F.collect_set("filename")).first()[0])
+        backlog = asked.join(self.events().where(F.col("status") == SUCCESS), "filename", "left_anti")
+        return {name for (name,) in backlog.collect()}
 
 
 class Control(EventLog):
@@ -216,7 +231,7 @@ class Control(EventLog):
     def move(self, watermarks: Mapping[str, date]) -> None:
         """Set the given layers' watermarks, forwards or backwards."""
         for layer, day in watermarks.items():
-            self._record([{"layer_name": layer, "run_date": day}], topic=layer)
+            self._record_next(layer, {"layer_name": layer, "run_date": day})
 
     def seed(self, day: date) -> None:
         """Start the layers that have no watermark yet at ``day``."""

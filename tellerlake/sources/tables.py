@@ -1,115 +1,203 @@
 """Parquet tables that are published whole or not at all.
 
-Overwriting a Parquet folder shows readers a missing or half-written table. So every write goes to a new
-folder, a part, and becomes visible only when a small numbered version file lists it. Until then it can be
-checked or abandoned. Readers keep the version they started with, and nothing is ever deleted.
+Overwriting a Parquet folder shows readers a missing or half-written table. So Spark always writes new folders,
+with its own partitioning and bucketing, and they become visible only when a small numbered version file lists them.
+Until then they can be checked or abandoned. Readers keep the version they started with; nothing is ever deleted.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tellerlake.operators.constraints import conform, require_unique
-from tellerlake.operators.joins import union_all
-from tellerlake.scratch import write_measured
+from tellerlake.model.types import TEXT, schema_of
+from tellerlake.operators.constraints import conform, require_unique, with_defaults
+from tellerlake.scratch import materialize, materialize_measured, write_measured
+from tellerlake.sources import buckets
 from tellerlake.sources.filesystem import FileSystem
 from tellerlake.sources.frames import empty_frame
 
-# However large a table is, it is rewritten only once changes make up more than this share of its stored rows.
-MAX_CHANGED_SHARE = 0.2
+# Picks partitions by their path, such as ``src_date=2026-06-18``.
+Choice = Callable[[str], bool]
 
 
 @dataclass(frozen=True)
-class Part:
-    """A written folder. ``days`` counts its visible rows per day; ``drop`` is the day whose merge wrote it."""
+class Layout:
+    """How Spark arranges a table's files. ``partitions`` that are not columns of the table must be texts."""
 
-    folder: str
-    rows: int
-    days: dict[str, int] = field(default_factory=dict)
-    drop: str | None = None
+    partitions: Mapping[str, Column] = field(default_factory=dict)
+    bucket_by: str | None = None
+    sort_by: str | None = None
+
+    def path(self) -> Column:
+        """The path of the partition of a row that has the partition columns."""
+        values = {name: F.coalesce(F.col(name).cast(TEXT), F.lit("__HIVE_DEFAULT_PARTITION__")) for name in self.partitions}
+        return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
+
+
+def by_day(column: str) -> Layout:
+    """One partition per value of a date column."""
+    return Layout({column: F.col(column)})
+
+
+def days(first: date = date.min, last: date = date.max) -> Choice:
+    """The daily or monthly partitions that hold any of the days from ``first`` through ``last``."""
+    return lambda path: str(first)[: len(value := path.rpartition("=")[2])] <= value <= str(last)
+
+
+def everything(_path: str) -> bool:
+    return True
 
 
 @dataclass(frozen=True)
 class Version:
-    """A state of a table: its parts, and how far its input has been taken in."""
+    """A state of a table: its folders, the columns ``added`` to the declared ones, and how far its input is in."""
 
     number: int = 0
-    parts: tuple[Part, ...] = ()
+    folders: Sequence[str] = ()
+    schema: dict | None = None
+    added: Mapping[str, str] = field(default_factory=dict)
+    buckets: int = 0
     batch_id: int = -1
-    merged_through: str | None = None
+    merged_through: str = str(date.min)
+
+    @property
+    def partitions(self) -> set[str]:
+        return {folder.partition("/")[2] for folder in self.folders}
+
+    def only(self, wanted: Choice) -> "Version":
+        return replace(self, folders=[folder for folder in self.folders if wanted(folder.partition("/")[2])])
 
-    def followed_by(self, parts: Sequence[Part], **progress: object) -> "Version":
-        """The next version. Progress that is not given, or None, stays as it was."""
-        made = {name: value for name, value in progress.items() if value is not None}
-        return replace(self, number=self.number + 1, parts=tuple(parts), **made)
+    def without(self, unwanted: Choice) -> "Version":
+        return self.only(lambda path: not unwanted(path))
 
 
 class Table:
     """A stored table. If it declares a ``key``, rows that repeat it are refused by ``replace``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = (), layout: Layout = Layout()
+    ):
         self.spark = spark
         self.path = path
         self.schema = schema.toNullable()
         self.key = list(key)
+        self.layout = layout
         self._files = FileSystem(spark, path)
 
+    def version(self) -> Version:
+        """The latest published version; number 0 if there is none."""
+        path = self._files.last_match(f"{self.path}/_versions/*.json")
+        return Version(**json.loads(self._files.read(path))) if path else Version()
+
+    def stored_schema(self) -> StructType | None:
+        """The columns with which the table was last published; None if it does not exist."""
+        schema = self.version().schema
+        return StructType.fromJson(schema) if schema else None
+
+    def stored_days(self) -> list[date]:
+        """The days of which a table that is partitioned by day has rows."""
+        return sorted(date.fromisoformat(path.rpartition("=")[2]) for path in self.version().only(days()).partitions)
+
     def create(self) -> None:
         """Create the table without rows, unless it exists."""
-        version = self.version()
-        if not version.number:
-            self.publish(version.followed_by([]))
+        if not (version := self.version()).schema:
+            self.publish(version)
+
+    def drop(self) -> None:
+        """Make the table cease to exist. Its folders become unused."""
+        self._write_version(Version(self.version().number + 1))
+
+    def read(self, partitions: Choice = everything, version: Version | None = None) -> DataFrame:
+        """The rows of the chosen partitions, by default of the latest version. No others are listed or opened."""
+        version = (version or self.version()).only(partitions)
+        if not version.folders:
+            return empty_frame(self.spark, self._columns(version))
+        reader = self.spark.read.schema(self._columns(version, hidden=True)).option("basePath", self.path)
+        return reader.parquet(*[f"{self.path}/{folder}" for folder in version.folders]).select(self._columns(version).names)
+
+    @contextmanager
+    def bucketed(self, version: Version) -> Iterator[DataFrame]:
+        """For the length of a block, the rows in such a form that a join on ``bucket_by`` does not shuffle them."""
+        if not version.folders:
+            yield self.read(version=version)
+            return
+        columns = self._columns(version, hidden=True)
+        with buckets.opened(self.spark, self.path, version.folders, columns, self.layout.bucket_by, version.buckets) as rows:
+            yield rows.select(self._columns(version).names)
+
+    def unseen(self, rows: DataFrame) -> DataFrame:
+        """Those of the rows, one per key, whose key this bucketed table lacks."""
+        rows, version = materialize(rows), self.version()
+        with self.bucketed(version) as stored:
+            rivals = stored.join(rows.select(self.layout.bucket_by), self.layout.bucket_by, "left_semi")
+            return materialize(rows.join(rivals, self.key, "left_anti")) if version.folders else rows
+
+    def write(self, rows: DataFrame, onto: Version, own_rows: DataFrame | None = None) -> tuple[Version, int]:
+        """Write rows, matching columns by name. Returns ``onto`` with them added, unpublished, and their number.
+
+        ``own_rows`` come from ``bucketed`` and are written along without being moved.
+        """
+        folder, layout = f"write={uuid.uuid4().hex}", self.layout
+
+        def complete(frame: DataFrame) -> DataFrame:
+            filled = with_defaults(frame, dict.fromkeys(onto.added, F.lit(None)))
+            return conform(filled, self._columns(onto)).withColumns(dict(layout.partitions))
+
+        rows, target = complete(rows), f"{self.path}/{folder}"
+        if layout.bucket_by:
+            onto = replace(onto, buckets=onto.buckets or buckets.default_count(self.spark))
+            rows = rows.repartition(onto.buckets, layout.bucket_by)
+            rows = rows if own_rows is None else complete(own_rows).union(rows)
+            count = buckets.write(rows, target, list(layout.partitions), layout.bucket_by, onto.buckets, layout.sort_by)
+        else:
+            rows = rows.sortWithinPartitions(*layout.partitions, layout.sort_by) if layout.sort_by else rows
+            count = write_measured(rows, target, list(layout.partitions))["rows"]
+        leaves = self._files.glob(target + "/*=*" * len(layout.partitions)) if count else []
+        return replace(onto, folders=[*onto.folders, *[leaf[leaf.rindex(folder) :] for leaf in leaves]]), count
+
+    def check(self, version: Version) -> None:
+        """Raise ``DuplicateKey`` if the version's rows break the table's key."""
+        if self.key:
+            require_unique(self.read(version=version), self.key, self.path)
 
-    def version(self) -> Version:
-        """The latest published version; number 0 if the table does not exist."""
-        stored = self._latest_file()
-        if not stored:
-            return Version()
-        fields = stored["version"]
-        return Version(**fields | {"parts": tuple(Part(**part) for part in fields["parts"])})
+    def publish(self, version: Version, **progress: object) -> None:
+        """Show a changed ``version`` to readers. Fails if another writer has published since it was read."""
+        self._write_version(replace(version, number=version.number + 1, schema=self._columns(version).jsonValue(), **progress))
 
-    def stored_schema(self) -> StructType | None:
-        """The columns with which the table was last published."""
-        stored = self._latest_file()
-        return StructType.fromJson(stored["schema"]) if stored else None
-
-    def read(self) -> DataFrame:
-        return self.read_parts(self.version().parts)
-
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        """The rows of the given parts, published or not."""
-        folders = [f"{self.path}/{part.folder}" for part in parts if part.rows]
-        if not folders:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
-
-    def write_part(self, rows: DataFrame) -> Part:
-        """Write rows, matching columns by name, without showing them to readers yet."""
-        folder = self._new_folder()
-        return Part(folder, write_measured(conform(rows, self.schema), f"{self.path}/{folder}")["rows"])
-
-    def publish(self, version: Version) -> None:
-        """Show ``version`` to readers. Fails if another writer has published that number meanwhile."""
-        content = json.dumps({"version": asdict(version), "schema": self.schema.jsonValue()})
-        self._files.write_new(f"{self.path}/_versions/{version.number:010d}.json", content.encode())
-
-    def replace(self, rows: DataFrame) -> int:
-        """Replace all rows and return their number."""
+    def replace(self, rows: DataFrame, partitions: Choice = everything) -> int:
+        """Replace the chosen partitions, also those that ``rows`` lacks, and no others. Returns the rows written."""
         version = self.version()
-        part = self._write_checked(rows)
-        self.publish(version.followed_by([part]))
-        return part.rows
+        new, count = self.write(rows, replace(version, folders=()))
+        self.check(new.only(partitions))
+        self.publish(new, folders=[*version.without(partitions).folders, *new.only(partitions).folders])
+        return count
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows. ``batch_id`` is published with them, for ``has_batch``."""
+    def append(self, rows: DataFrame, **progress: object) -> None:
+        """Add rows. A ``batch_id`` is published with them, for ``has_batch``."""
+        self.publish(self.write(rows, self.version())[0], **progress)
+
+    def fold_in(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int) -> None:
+        """Rewrite only the partitions that a batch's ``rows`` fall into, as ``combine(stored, rows)``, and only once."""
+        version = self.version()
+        if batch_id > version.batch_id:
+            placed = rows.withColumns(dict(self.layout.partitions))
+            placed, found = materialize_measured(placed, paths=F.collect_set(self.layout.path()))
+            touched = set(found["paths"]).__contains__
+            combined = combine(self.read(touched, version), placed.select(rows.columns))
+            gathered = combined.withColumns(dict(self.layout.partitions)).hint("rebalance", *self.layout.partitions)
+            self.publish(self.write(gathered, version.without(touched))[0], batch_id=batch_id)
+
+    def compact(self) -> None:
+        """Rewrite all rows in one go, with the session's number of buckets. No job does this on its own."""
         version = self.version()
-        self.publish(version.followed_by([*version.parts, self.write_part(rows)], batch_id=batch_id))
+        self.publish(self.write(self.read(version=version), replace(version, folders=(), buckets=0))[0])
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether the table already reflects this one of a series of numbered batches."""
@@ -117,95 +205,18 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """The folders that the latest version does not need, for the store's retention policy to expire."""
-        used = {part.folder.partition("/")[0] for part in self.version().parts}
-        return [path for path in self._files.glob(f"{self.path}/part-*") if path.rpartition("/")[2] not in used]
-
-    def _write_checked(self, rows: DataFrame) -> Part:
-        part = self.write_part(rows)
-        if self.key:
-            require_unique(self.read_parts([part]), self.key, self.path)
-        return part
-
-    def _latest_file(self) -> dict | None:
-        path = self._files.last_match(f"{self.path}/_versions/*.json")
-        return json.loads(self._files.read(path)) if path else None
-
-    @staticmethod
-    def _new_folder() -> str:
-        return f"part-{uuid.uuid4().hex}"
-
-
-class KeyedTable(Table):
-    """A table that batches update by its non-null key. It consists of a base and of what changed since."""
-
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        rows = empty_frame(self.spark, self.schema)
-        for part in parts:
-            newer = super().read_parts([part])
-            rows = newer.unionByName(rows.join(newer, self.key, "left_anti"))
-        return rows
-
-    def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        """Add rows, one per key, in place of the stored ones with the same key."""
-        version = self.version()
-        base, changes = version.parts[:1], version.parts[1:]
-        if is_worth_folding(changes, version.parts):
-            base, changes = [self.write_part(self.read_parts(version.parts))], []
-        elif len(changes) > 1:
-            changes = [self.write_part(self.read_parts(changes))]
-        self.publish(version.followed_by([*base, *changes, self.write_part(rows)], batch_id=batch_id))
-
-
-def is_worth_folding(changes: Sequence[Part], all_parts: Sequence[Part]) -> bool:
-    """Whether readers have to apply so many changes that the table had better be rewritten with them."""
-    return sum(part.rows for part in changes) > MAX_CHANGED_SHARE * sum(part.rows for part in all_parts)
-
-
-class DailyTable(Table):
-    """A table whose days, by the non-null date column ``day``, are read and replaced on their own."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, day: str, key: Sequence[str] = ()):
-        super().__init__(spark, path, schema, key)
-        self.day = day
-
-    def read(self, first: date = date.min, last: date = date.max) -> DataFrame:
-        """The rows from ``first`` through ``last``. Parts without any of those days are not opened."""
-        return self.read_parts(_narrowed(self.version().parts, lambda day: first <= day <= last))
-
-    def read_parts(self, parts: Sequence[Part]) -> DataFrame:
-        whole = [part for part in parts if sum(part.days.values()) == part.rows]
-        frames = [super().read_parts(whole)]
-        for part in parts:
-            if part not in whole:
-                is_visible = F.col(self.day).isin(*map(date.fromisoformat, part.days))
-                frames.append(super().read_parts([part]).where(is_visible))
-        return union_all(frames)
-
-    def write_part(self, rows: DataFrame) -> Part:
-        part = super().write_part(rows)
-        counts = super().read_parts([part]).groupBy(self.day).count().collect()
-        return replace(part, days={day.isoformat(): count for day, count in sorted(counts)})
-
-    def publish_days(self, parts: Sequence[Part], replaces: Callable[[date], bool]) -> None:
-        """Show written parts in place of the stored days for which ``replaces`` holds."""
-        version = self.version()
-        kept = _narrowed(version.parts, lambda day: not replaces(day))
-        self.publish(version.followed_by([*kept, *parts]))
-
-    def replace_days(self, rows: DataFrame, first: date = date.min, last: date = date.max) -> int:
-        """Replace the days from ``first`` through ``last``, also those that ``rows`` lacks, and no others."""
-        part = self._write_checked(rows.where(F.col(self.day).between(first.isoformat(), last.isoformat())))
-        self.publish_days([part], lambda day: first <= day <= last)
-        return part.rows
+        leaves = self._files.glob(f"{self.path}/write=*" + "/*=*" * len(self.layout.partitions))
+        used = {"/".join(folder.split("/")[: 1 + len(self.layout.partitions)]) for folder in self.version().folders}
+        return [leaf for leaf in leaves if leaf[leaf.rindex("write=") :] not in used]
 
+    def _columns(self, version: Version, hidden: bool = False) -> StructType:
+        added = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in version.added.items())) if version.added else ()
+        columns = {column.name: column.dataType for column in (*self.schema, *added)}
+        folder_levels = {name: TEXT for name in ("write", *self.layout.partitions) if hidden and name not in columns}
+        return schema_of(**columns, **folder_levels)
 
-def _narrowed(parts: Sequence[Part], wanted: Callable[[date], bool]) -> list[Part]:
-    """The parts with only the wanted days visible, without those that have none."""
-    narrowed = [
-        replace(part, days={day: rows for day, rows in part.days.items() if wanted(date.fromisoformat(day))})
-        for part in parts
-    ]
-    return [part for part in narrowed if part.days]
+    def _write_version(self, version: Version) -> None:
+        self._files.write_new(f"{self.path}/_versions/{version.number:010d}.json", json.dumps(asdict(version)).encode())
 
 
 def store(rows: DataFrame, path: str) -> DataFrame:
@@ -216,7 +227,7 @@ def store(rows: DataFrame, path: str) -> DataFrame:
 
 
 def read_stored(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that ``store`` last put at ``path``."""
+    """The rows of the table at ``path``, without knowing its declaration."""
     schema = Table(spark, path, StructType()).stored_schema()
     if schema is None:
         raise FileNotFoundError(f"No table has been published at {path}")

@@ -6,16 +6,18 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tellerlake.functions.parsing import parse_stored
 from tellerlake.model.dates import FIRST_RUN_DATE
 from tellerlake.model.feeds import FEEDS, Feed
 from tellerlake.model.gold import DAILY_ACCOUNT_SUMMARY, GOLD_TABLES, GoldTable
-from tellerlake.operators import scd2
 from tellerlake.scratch import scratch_folder
 from tellerlake.session import tune
+from tellerlake.sources.archive import REVIEWS
+from tellerlake.sources.feed_registry import FeedRegistry
 from tellerlake.sources.filesystem import FileSystem
-from tellerlake.sources.history_table import HistoryTable
+from tellerlake.sources.history_table import HistoryTable, is_active_partition
 from tellerlake.sources.logs import Control, FileLog, RunLog
-from tellerlake.sources.tables import DailyTable, Table
+from tellerlake.sources.tables import Layout, Table, by_day, days
 
 
 class Warehouse:
@@ -28,6 +30,7 @@ class Warehouse:
         self.run_log = RunLog(spark, self.path("log", "run_log"))
         self.file_log = FileLog(spark, self.path("log", "file_status"))
         self.control = Control(spark, self.path("control", "layer_watermarks"))
+        self.registry = FeedRegistry(spark, self.path("control", "feeds"))
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -41,20 +44,42 @@ class Warehouse:
     def create(self, feeds: Sequence[Feed] = FEEDS, first_run_date: date = FIRST_RUN_DATE) -> None:
         """Create whichever tables, logs and watermarks are missing. What exists is left as it is."""
         for feed in feeds:
-            for table in (self.bronze(feed), self.staging(feed), self.silver(feed)):
-                table.create()
+            self._create_tables(feed)
         for declared in GOLD_TABLES:
             self.gold(declared).create()
         self.run_log.create()
         self.file_log.create()
         self.control.seed(first_run_date)
 
+    def register(self, feed: Feed) -> None:
+        """Add a feed: store its definition, which all later jobs read, and create its three tables.
+
+        Raises:
+            UnfitFeed: The definition is not sound. Nothing was stored.
+        """
+        self.registry.add(feed)
+        self._create_tables(feed)
+
+    def _create_tables(self, feed: Feed) -> None:
+        for table in (self.bronze(feed), self.staging(feed), self.silver(feed)):
+            table.create()
+
+    def feeds(self) -> list[Feed]:
+        """The bank's own feeds and those that were registered."""
+        return [*FEEDS, *self.registry.feeds()]
+
+    def tables(self) -> dict[str, Table]:
+        """The tables of the four layers, by ``<layer>_<table>``."""
+        layers, feeds = {"bronze": self.bronze, "staging": self.staging, "silver": self.silver}, self.feeds()
+        of_feeds = {f"{layer}_{feed.name}": table(feed) for layer, table in layers.items() for feed in feeds}
+        return of_feeds | {f"gold_{declared.name}": self.gold(declared) for declared in GOLD_TABLES}
+
     def path(self, layer: str, table: str) -> str:
         return f"{self.root}/{layer}/{table}"
 
-    def bronze(self, feed: Feed) -> DailyTable:
+    def bronze(self, feed: Feed) -> Table:
         """Every delivered row as text, with the file and the run that brought it."""
-        return DailyTable(self.spark, self.path("bronze", feed.name), feed.bronze_schema, day="src_date")
+        return Table(self.spark, self.path("bronze", feed.name), feed.bronze_schema, layout=by_day("src_date"))
 
     def staging(self, feed: Feed) -> Table:
         """The rows of the latest merge, hashed."""
@@ -67,24 +92,35 @@ class Warehouse:
     def gold(self, declared: GoldTable) -> Table:
         return Table(self.spark, self.path("gold", declared.name), declared.schema, declared.key)
 
-    def daily_summaries(self) -> DailyTable:
+    def daily_summaries(self) -> Table:
         """The daily account summary of every date, not only of yesterday."""
         declared = DAILY_ACCOUNT_SUMMARY
         path = self.path("gold", "daily_account_summaries")
-        return DailyTable(self.spark, path, declared.schema, day="transaction_date", key=declared.key)
+        return Table(self.spark, path, declared.schema, declared.key, by_day("transaction_date"))
+
+    def review_table(self) -> Table:
+        """Investigators' verdicts, each once."""
+        return Table(self.spark, self.path("silver", "reviews"), REVIEWS, ["review_id"], Layout(bucket_by="review_id"))
+
+    def reviews(self) -> DataFrame:
+        """Investigators' verdicts on transactions."""
+        return self.review_table().read()
 
     def drops(self, feed: Feed, first: date = date.min, last: date = date.max) -> DataFrame:
         """The bronze rows of ``first`` through ``last``, back in their delivered types."""
-        delivered = [F.col(name).try_cast(data_type).alias(name) for name, data_type in feed.columns.items()]
-        return self.bronze(feed).read(first, last).select(*delivered, F.col("src_date").alias("drop_date"))
+        delivered = [parse_stored(F.col(name), data_type).alias(name) for name, data_type in feed.columns.items()]
+        return self.bronze(feed).read(days(first, last)).select(*delivered, F.col("src_date").alias("drop_date"))
 
     def history(self, feed: Feed) -> DataFrame:
         """The silver table."""
-        return self.silver(feed).read()
-
-    def current(self, feed: Feed) -> DataFrame:
-        """The silver table's active versions."""
-        return scd2.current(self.history(feed)).select(*feed.columns)
+        return self.silver(feed).read().select(feed.silver_schema.names)
+
+    def current(self, feed: Feed, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The silver table's active versions. Given a period, those booked in it, from its months' partitions."""
+        if (first, last) == (date.min, date.max):
+            return self.silver(feed).read(is_active_partition).select(*feed.columns)
+        months = self.silver(feed).read(lambda path: is_active_partition(path) and days(first, last)(path))
+        return months.where(feed.is_booked(first, last)).select(*feed.columns)
 
     def file_events(self) -> DataFrame:
         """The calls made to the file status log."""

@@ -1,13 +1,14 @@
 """Keeping bronze and silver current from streams."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.errors import RunFailed
 from tellerlake.model.feeds import Feed
-from tellerlake.plans.bronze import record_end, record_start
-from tellerlake.sources.landing import LandingArea, LandingFile
+from tellerlake.plans.bronze import try_files
+from tellerlake.scratch import materialize
+from tellerlake.sources.landing import LandingArea
+from tellerlake.sources.tables import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.runner import drain
 
@@ -15,21 +16,31 @@ from tellerlake.streaming.runner import drain
 def ingest_landing(warehouse: Warehouse, landing: LandingArea, feed: Feed, run_id: str) -> None:
     """Store the feed's new landing files in bronze as text, and log them so that batch runs skip them.
 
-    Drops land whole, and a batch replaces the days that it holds. So a batch that is repeated after a crash
-    doubles nothing, and a drop that is published again takes the place of the first. Unlike in a batch run,
-    a file that cannot be read stops the stream until it is mended.
-    """
-    bronze = warehouse.bronze(feed)
-
-    def store(batch: DataFrame, _batch_id: int) -> None:
-        part = bronze.write_part(batch.withColumn("run_id", F.lit(run_id)))
-        counts = {date.fromisoformat(day): rows for day, rows in part.days.items()}
-        files = {LandingFile.at(landing.path(feed.name, day)): rows for day, rows in counts.items()}
-        record_start(warehouse, run_id, list(files))
-        bronze.publish_days([part], counts.__contains__)
-        record_end(warehouse, run_id, files)
+    The stream tells which physical files are new. Each drop that has one is then checked and loaded as a whole,
+    just as in a batch run, in place of what was stored for its day. So a drop may come in parts or be published
+    again, and a batch that is repeated after a crash doubles nothing. As a stream never looks at a path twice,
+    files that failed before or were overwritten since are taken up afterwards.
 
-    drain(landing.stream(feed), f"{bronze.path}/_checkpoint", store)
+    Raises:
+        RunFailed: Some files failed. All others were loaded, and the next run tries these again.
+    """
+    folder, stream = warehouse.bronze(feed).path, landing.parts(feed, streaming=True)
+    ingested = Table(warehouse.spark, warehouse.path("log", f"ingested_{feed.name}"), stream.schema)
+    tried: set[str] = set()
+    failures: dict[str, BaseException] = {}
+
+    def load(parts: DataFrame, _batch_id: int | None = None) -> None:
+        parts = materialize(parts)
+        if drops := sorted(drop for (drop,) in parts.select("drop").distinct().collect()):
+            tried.update(drops)
+            failed = {file.path: error for file, error in try_files(warehouse, run_id, drops, [feed]).items()}
+            failures.update(failed)
+            ingested.append(parts.where(~F.col("drop").isin(*failed)))
+
+    drain(stream, f"{folder}/_checkpoint", load)
+    load(landing.parts(feed).subtract(ingested.read()).where(~F.col("drop").isin(*tried)))
+    if failures:
+        raise RunFailed(failures)
 
 
 def keep_history(warehouse: Warehouse, feed: Feed, drops: DataFrame) -> None:

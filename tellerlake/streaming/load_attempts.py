@@ -4,48 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.measures import first_label
+from tellerlake.functions.names import file_date
 from tellerlake.functions.parsing import parse_log_time
-from tellerlake.model.types import BIGINT, TEXT, TIMESTAMP, schema_of
+from tellerlake.model.types import BIGINT, TEXT, schema_of
 from tellerlake.operations.logs import is_call
-from tellerlake.sources.tables import KeyedTable
+from tellerlake.sources.tables import Layout, Table
 from tellerlake.streaming.runner import drain
 
-_ATTEMPTS = schema_of(
-    run_id=TEXT,
-    filename=TEXT,
-    state=TEXT,
-    started_at=TIMESTAMP,
-    ended_at=TIMESTAMP,
-    last_status=TEXT,
-    duration_seconds=BIGINT,
-)
+_KEY = ["run_id", "filename"]
+_CALL = schema_of(event_id=BIGINT, event_time=TEXT, status=TEXT)
 
 
-def load_attempts(events: DataFrame) -> DataFrame:
-    """One row per run and file, from its first insert and its last update, in whatever order they arrive.
-
-    ``state`` is 'ended', 'open' while no update has come, or 'orphan' while no insert has.
-    """
-    insert_id, update_id = (F.when(is_call(kind), F.col("event_id")) for kind in ("insert", "update"))
-    lacking = {"open": F.count(update_id) == 0, "orphan": F.count(insert_id) == 0}
-    return (
-        events.where(is_call("insert") | is_call("update"))
-        .groupBy("run_id", "filename")
-        .agg(
-            first_label(lacking, otherwise="ended").alias("state"),
-            parse_log_time(F.min_by("event_time", insert_id)).alias("started_at"),
-            parse_log_time(F.max_by("event_time", update_id)).alias("ended_at"),
-            F.max_by("status", update_id).alias("last_status"),
-        )
-        .withColumn("duration_seconds", F.unix_seconds("ended_at") - F.unix_seconds("started_at"))
-    )
+def _outermost(calls: DataFrame) -> DataFrame:
+    return calls.groupBy(*_KEY).agg(F.min("first_insert").alias("first_insert"), F.max("last_update").alias("last_update"))
 
 
 class LoadWatch:
-    """Keeps the stored table ``attempts`` current. Spark's state store holds each attempt's calls so far."""
+    """Keeps each run's and file's first insert and last update in ``calls``, in whatever order they arrive.
+
+    The stream itself has no state. The table is partitioned by the date in the file's name, so a batch reads and
+    rewrites only the attempts of the days that it mentions.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.attempts = KeyedTable(spark, path, _ATTEMPTS, key=["run_id", "filename"])
+        schema = schema_of(run_id=TEXT, filename=TEXT, first_insert=_CALL, last_update=_CALL)
+        self.calls = Table(spark, path, schema, _KEY, Layout({"day": file_date(F.col("filename")).cast(TEXT)}))
 
     def run(self, events: DataFrame) -> None:
-        drain(load_attempts(events), f"{self.attempts.path}/_checkpoint", self.attempts.upsert, output_mode="update")
+        insert, update = (F.when(is_call(kind), F.struct(*_CALL.names)) for kind in ("insert", "update"))
+        calls = events.select(*_KEY, insert.alias("first_insert"), update.alias("last_update"))
+        drain(calls.dropna("all", subset=["first_insert", "last_update"]), f"{self.calls.path}/_checkpoint", self._apply)
+
+    def attempts(self) -> DataFrame:
+        """Each attempt's times, and its ``state``: 'ended', 'open' without an update, or 'orphan' without an insert."""
+        lacking = {"open": F.col("last_update").isNull(), "orphan": F.col("first_insert").isNull()}
+        timed = self.calls.read().select(
+            *_KEY,
+            first_label(lacking, otherwise="ended").alias("state"),
+            parse_log_time(F.col("first_insert.event_time")).alias("started_at"),
+            parse_log_time(F.col("last_update.event_time")).alias("ended_at"),
+            F.col("last_update.status").alias("last_status"),
+        )
+        return timed.withColumn("duration_seconds", F.unix_seconds("ended_at") - F.unix_seconds("started_at"))
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        self.calls.fold_in(_outermost(batch), lambda stored, new: _outermost(stored.union(new)), batch_id)

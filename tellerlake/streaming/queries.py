@@ -75,7 +75,7 @@ def stream_velocity_windows(spark: SparkSession, data_dir: str, cut: date = FIRS
     watch = VelocityWatch(spark, scratch_folder(spark, "velocity"))
     feed = TRANSACTIONS.tracking("transaction_timestamp", "account_from", "amount")
     replay(_backlog_and_rest(Archive(spark, data_dir), feed, cut), watch.run)
-    return watch.bursts.read()
+    return watch.bursts()
 
 
 def stream_load_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,4 +83,4 @@ def stream_load_durations(spark: SparkSession, data_dir: str) -> DataFrame:
     events, watch = Archive(spark, data_dir).file_events(), LoadWatch(spark, scratch_folder(spark, "load-attempts"))
     is_early = F.col("event_id") <= F.lit(events.agg(F.avg("event_id")).first()[0])
     replay([events.where(is_early), events.where(~is_early)], watch.run)
-    return watch.attempts.read()
+    return watch.attempts()

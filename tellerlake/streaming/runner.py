@@ -7,11 +7,9 @@ from pyspark.sql import DataFrame
 from tellerlake.scratch import scratch_folder
 
 
-def drain(
-    stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None], output_mode: str = "append"
-) -> None:
+def drain(stream: DataFrame, checkpoint: str, write_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass all input that ``checkpoint`` has not seen to ``write_batch``, and return when that is done."""
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint)
+    writer = stream.writeStream.option("checkpointLocation", checkpoint)
     writer.foreachBatch(write_batch).trigger(availableNow=True).start().awaitTermination()
 
 

@@ -4,31 +4,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tellerlake.functions.measures import TOTAL, money_total
-from tellerlake.functions.parsing import MONEY, parse_money, parse_timestamp
+from tellerlake.functions.parsing import MONEY, parse_money, parse_timestamp, utc_date
 from tellerlake.marts.gold_tables import rule_hits
 from tellerlake.marts.parties import senders
 from tellerlake.marts.totals import AccountTotals
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, CUSTOMERS, TRANSACTIONS
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.model.types import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
-from tellerlake.operators.joins import concerned_by, lookup
+from tellerlake.operators.joins import lookup
 from tellerlake.operators.ranking import first_per_key
 from tellerlake.sources.landing import LandingArea
-from tellerlake.sources.tables import KeyedTable, Table
+from tellerlake.sources.tables import Layout, Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.runner import drain
 
 _ALERTS = schema_of(
     transaction_id=TEXT, alert_type=TEXT, severity=TEXT, raised_on=DATE, account_id=TEXT, customer_id=TEXT, amount=MONEY
 )
-_PAYMENTS = schema_of(transaction_id=TEXT, account_id=TEXT, sent_at=TIMESTAMP, amount=MONEY)
-_BURSTS = schema_of(account_id=TEXT, window_start=TIMESTAMP, window_end=TIMESTAMP, txn_count=BIGINT, total_amount=TOTAL)
+_WINDOW = {"account_id": TEXT, "window_start": TIMESTAMP, "window_end": TIMESTAMP}
+_BY_TRANSACTION = Layout(bucket_by="transaction_id")
 
 
-def watch_landing(warehouse: Warehouse, landing: LandingArea, rules: Rules = DEFAULT_RULES) -> dict[str, DataFrame]:
+def watch_landing(warehouse: Warehouse, landing: LandingArea, rules: Rules = DEFAULT_RULES, compact: bool = False) -> dict[str, DataFrame]:
     """Run the three streams over the new transaction files, and read the tables that they keep current.
 
     This needs only the senders from silver, so it can run as soon as a file lands, ahead of the daily job.
+    Each run adds a folder to the tables of ids; ``compact`` merges them afterwards.
     """
     spark, owners = warehouse.spark, senders(warehouse.current(ACCOUNT_CUSTOMER), warehouse.current(CUSTOMERS))
     alerts = AlertStream(spark, warehouse.path("live", "alerts"), owners, rules)
@@ -39,7 +40,9 @@ def watch_landing(warehouse: Warehouse, landing: LandingArea, rules: Rules = DEF
     alerts.run(drops)
     velocity.run(drops)
     keep_totals(totals, drops)
-    return {"alerts": alerts.alerts.read(), "bursts": velocity.bursts.read(), "totals": totals.read()}
+    for table in (alerts.alerts, velocity.counted, totals.postings) if compact else ():
+        table.compact()
+    return {"alerts": alerts.alerts.read(), "bursts": velocity.bursts(), "totals": totals.read()}
 
 
 def keep_totals(totals: AccountTotals, drops: DataFrame) -> None:
@@ -54,7 +57,7 @@ class AlertStream:
     """
 
     def __init__(self, spark: SparkSession, path: str, senders: DataFrame, rules: Rules = DEFAULT_RULES):
-        self.alerts = Table(spark, path, _ALERTS, key=["transaction_id", "alert_type"])
+        self.alerts = Table(spark, path, _ALERTS, ["transaction_id", "alert_type"], _BY_TRANSACTION)
         self.senders = senders
         self.rules = rules
 
@@ -70,8 +73,7 @@ class AlertStream:
         first_hits = first_per_key(hits, self.alerts.key, ["drop_date"]).withColumnsRenamed(
             {"drop_date": "raised_on", "account_from": "account_id", "customer_from": "customer_id"}
         )
-        raised = concerned_by(self.alerts.read(), batch, ["transaction_id"])
-        self.alerts.append(first_hits.join(raised, self.alerts.key, "left_anti"), batch_id)
+        self.alerts.append(self.alerts.unseen(first_hits), batch_id=batch_id)
 
 
 class VelocityWatch:
@@ -80,14 +82,16 @@ class VelocityWatch:
     Only a transaction's first delivery counts. Drops come in date order.
 
     Attributes:
-        payments: Every first delivery so far.
-        bursts: The flagged windows.
+        counted: The ids of the transactions so far. A batch is matched against them without moving them.
+        windows: Every account's count and sum in every window. A batch rewrites only the days that it touches.
     """
 
     def __init__(self, spark: SparkSession, path: str, least_payments: int = 5):
+        by_day = Layout({"day": utc_date(F.col("window_start")).cast(TEXT)})
+        measured = schema_of(**_WINDOW, txn_count=BIGINT, total_amount=TOTAL)
         self.path = path
-        self.payments = Table(spark, f"{path}/payments", _PAYMENTS)
-        self.bursts = KeyedTable(spark, f"{path}/bursts", _BURSTS, key=["account_id", "window_start"])
+        self.counted = Table(spark, f"{path}/counted", schema_of(transaction_id=TEXT), ["transaction_id"], _BY_TRANSACTION)
+        self.windows = Table(spark, f"{path}/windows", measured, list(_WINDOW), by_day)
         self.least_payments = least_payments
 
     def run(self, drops: DataFrame) -> None:
@@ -100,22 +104,22 @@ class VelocityWatch:
         )
         drain(deliveries, f"{self.path}/_checkpoint", self._apply)
 
+    def bursts(self) -> DataFrame:
+        """The flagged windows."""
+        return self.windows.read().where(F.col("txn_count") >= self.least_payments)
+
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        """Add the new payments, then count the windows that they fall into again, which is safe to repeat."""
-        if not self.payments.has_batch(batch_id):
-            firsts = first_per_key(batch, ["transaction_id"], ["drop_date"])
-            seen = concerned_by(self.payments.read(), batch, ["transaction_id"])
-            self.payments.append(firsts.join(seen, "transaction_id", "left_anti"), batch_id)
-        *earlier, latest = self.payments.version().parts
-        arrived = _in_windows(self.payments.read_parts([latest]))
-        touched = arrived.select(*self.bursts.key).distinct()
-        known = lookup(_in_windows(self.payments.read_parts(earlier)), touched, self.bursts.key, "left_semi")
-        counts = (
-            arrived.unionByName(known)
-            .groupBy(*self.bursts.key, "window_end")
-            .agg(F.count("*").alias("txn_count"), money_total("amount").alias("total_amount"))
-        )
-        self.bursts.upsert(counts.where(F.col("txn_count") >= self.least_payments), batch_id)
+        """The ids are published last, so a batch that is repeated after a crash finds the same new payments."""
+        if not self.counted.has_batch(batch_id):
+            new = self.counted.unseen(first_per_key(batch, ["transaction_id"], ["drop_date"]))
+            self.windows.fold_in(_summed(_in_windows(new)), lambda stored, added: _summed(stored.union(added)), batch_id)
+            self.counted.append(new, batch_id=batch_id)
+
+
+def _summed(windows: DataFrame) -> DataFrame:
+    return windows.groupBy(*_WINDOW).agg(
+        F.sum("txn_count").alias("txn_count"), money_total("total_amount").alias("total_amount")
+    )
 
 
 def _in_windows(payments: DataFrame) -> DataFrame:
@@ -124,4 +128,4 @@ def _in_windows(payments: DataFrame) -> DataFrame:
         "window", F.window("sent_at", "1 hour", "30 minutes")
     )
     bounds = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
-    return windowed.select("account_id", *bounds, "amount")
+    return windowed.select("account_id", *bounds, F.lit(1).alias("txn_count"), F.col("amount").alias("total_amount"))

@@ -8,7 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 
 from tellerlake.model import codes
-from tellerlake.model.feeds import FEEDS
+from tellerlake.model.feeds import FEEDS, GATEWAY_PAYMENTS
 from tellerlake.sources import archive
 from tellerlake.sources.frames import arrow_table
 from tellerlake.sources.logs import FileLog, RunLog
@@ -17,6 +17,7 @@ Rows = list[dict[str, object]]
 
 SCHEMAS = {
     **{f"raw_{feed.name}": feed.drops_schema for feed in FEEDS},
+    "gateway_payments": GATEWAY_PAYMENTS.drops_schema,
     "txn_reviews": archive.REVIEWS,
     "legacy_customer_history": archive.LEGACY_CUSTOMER_HISTORY,
     "landing_files": archive.LANDING_LISTING,
@@ -58,7 +59,13 @@ def write_archive(folder: Path, tables: Mapping[str, Rows]) -> str:
 def awkward_tables(seed: int = 0) -> dict[str, Rows]:
     """Few ids and many clashes: nulls, ties, copies, values on every threshold, and a hot key in each table."""
     rng = random.Random(seed)
-    return {**_feeds(rng), **_reviews_and_history(rng), **_logs(rng)}
+    tables = {**_feeds(rng), **_reviews_and_history(rng), **_logs(rng)}
+
+    def payment() -> dict:
+        twin = rng.choice(tables["raw_transactions"])
+        return twin | {"is_instant": rng.choice([True, False, None]), "settled_on": rng.choice([None, DROP_DATES[0]])}
+
+    return tables | {"gateway_payments": _deliveries(rng, [{"payment_id": n} for n in range(-20, 300)], payment, 3)}
 
 
 def _mostly(rng: random.Random, usual: Sequence, odd: Sequence = (None, "", "other")) -> object:

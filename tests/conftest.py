@@ -45,6 +45,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(folder / "shared"),
             "spark.sql.warehouse.dir": str(folder / "catalog"),
             "spark.sql.shuffle.partitions": "8",
+            "spark.tellerlake.buckets": "2",
             "spark.sql.maxMetadataStringLength": "1000",
             "spark.driver.memory": "6g",
             **LOW_OVERHEAD,

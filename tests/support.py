@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tellerlake.catalog import Query
+from tellerlake.model.feeds import FEEDS
 from tellerlake.operations.logs import fold_run_log
 from tellerlake.sources.frames import small_frame
 from tellerlake.sources.tables import Table, Version
@@ -64,10 +65,10 @@ def crashing_before_publishing(table: Table) -> Iterator[None]:
     """Within the block, everything is written as usual, but no version of ``table`` gets published."""
     publish = Table.publish
 
-    def publish_others(self: Table, version: Version) -> None:
+    def publish_others(self: Table, version: Version, **progress: object) -> None:
         if self.path == table.path:
             raise Crash(table.path)
-        publish(self, version)
+        publish(self, version, **progress)
 
     with patch.object(Table, "publish", publish_others):
         yield
@@ -75,6 +76,8 @@ def crashing_before_publishing(table: Table) -> Iterator[None]:
 
 def sample_archive(scale: str) -> str:
     """The folder of one of the sample archives, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.")
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
@@ -112,15 +115,33 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
             spark.conf.set(name, value)
 
 
-def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run a statement in DuckDB over the archive's tables."""
+def run_sql(data_dir: str, statement: str, changes: Mapping[str, str] | None = None) -> pa.Table:
+    """Run a statement in DuckDB over the archive's tables, of which ``changes`` replaces some by a query on ``t``."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
         for path in Path(data_dir).glob("*.parquet"):
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+            files, rows = path / "*.parquet" if path.is_dir() else path, (changes or {}).get(path.stem, "FROM t")
+            connection.execute(f"CREATE VIEW {path.stem} AS WITH t AS (FROM read_parquet('{files}')) {rows}")
         return connection.sql(statement).to_arrow_table()
 
 
+def only_drops(condition: str) -> dict[str, str]:
+    """The changes for ``run_sql`` that leave each feed with the rows that meet the condition."""
+    return {f"raw_{feed.name}": f"FROM t WHERE {condition}" for feed in FEEDS}
+
+
+@contextmanager
+def measuring(spark: SparkSession) -> Iterator[Counter]:
+    """After the block, how many rows its Spark jobs have ``read`` from files, ``shuffled`` and ``written``."""
+    context, work = spark.sparkContext._jsc.sc(), Counter()
+    first_stage = context.dagScheduler().nextStageId()
+    yield work
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first_stage, context.dagScheduler().nextStageId()):
+        stage = context.statusStore().lastStageAttempt(number)
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+
+
 def sql_rows(data_dir: str, uses: str, statement: str) -> list[tuple]:
     """The rows of a statement that may use the library's SQL files as tables."""
     return rows_of(run_sql(data_dir, with_used_tables(f"-- uses: {uses}\n{statement}")))

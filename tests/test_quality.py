@@ -1,5 +1,7 @@
 """What the data checks store, log and raise, beyond the rows that they return."""
 
+from dataclasses import replace
+
 import pytest
 
 from tellerlake.errors import DuplicateKey
@@ -32,10 +34,22 @@ def test_a_report_is_kept_in_the_warehouse_that_was_asked_for(spark, archives, w
     assert_same_rows(read_stored(spark, warehouse.path("log", "data_quality")), report)
 
 
-def test_one_odd_drop_does_not_make_the_next_look_odd(spark):
-    feed = ACCOUNTS.tracking()
-    keys_and_copies = {1: (30, 1), 2: (30, 2), 3: (9, 1), 4: (91, 1), 5: (900, 1), 6: (30, 1)}
-    rows = [(str(key), june(day)) for day, (keys, copies) in keys_and_copies.items() for key in [*range(keys)] * copies]
-    volumes = drop_volumes(feed, frame(spark, feed.drops_schema, rows), snapshots=[june(5)])
-    verdicts = [verdict for (verdict,) in rows_of(volumes.orderBy("drop_date").select("verdict"))]
-    assert verdicts == ["ok", "doubled", "shortfall", "surge", "ok", "ok"]
+def verdicts(spark, feed, keys_and_copies: list[tuple[int, int]]) -> list[str]:
+    """The verdicts on drops of these sizes, one per day from the first of June."""
+    rows = [(str(key), june(day)) for day, (keys, copies) in enumerate(keys_and_copies, 1) for key in [*range(keys)] * copies]
+    volumes = drop_volumes(feed, frame(spark, feed.drops_schema, rows), june(1), june(len(keys_and_copies)))
+    return [verdict for (verdict,) in rows_of(volumes.orderBy("drop_date").select("verdict"))]
+
+
+def test_one_odd_or_absent_drop_does_not_make_the_next_look_odd(spark):
+    found = verdicts(spark, ACCOUNTS.tracking(), [(30, 1), (30, 2), (9, 1), (91, 1), (0, 0), (30, 1)])
+    assert found == ["ok", "doubled", "shortfall", "swollen", "absent", "ok"]
+
+
+def test_snapshots_are_compared_with_snapshots_and_changes_with_changes(spark):
+    feed = replace(ACCOUNTS.tracking(), snapshot_days=(june(1), june(4), june(5)))
+    assert verdicts(spark, feed, [(900, 1), (30, 1), (30, 1), (950, 1), (40, 1)]) == ["ok", "ok", "ok", "ok", "shortfall"]
+
+
+def test_transactions_have_no_snapshot_days(spark):
+    assert verdicts(spark, TRANSACTIONS.tracking(), [(10, 1)] * 17 + [(500, 1)])[-1] == "swollen"

@@ -8,21 +8,25 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tellerlake.catalog import all_queries
+from tellerlake.errors import JobError
 from tellerlake.marts.enrichment import enrich
-from tellerlake.marts.gold_tables import daily_account_summary
-from tellerlake.model.feeds import ACCOUNTS, TRANSACTIONS
+from tellerlake.marts.totals import AccountTotals
+from tellerlake.model.feeds import TRANSACTIONS
+from tellerlake.model.gold import CUSTOMER_RISK_PROFILE, DAILY_ACCOUNT_SUMMARY
 from tellerlake.operations.logs import fold_file_status
-from tellerlake.operators import scd2
+from tellerlake.operators import graph, scd2
 from tellerlake.operators.joins import lookup, lookup_valid_on
 from tellerlake.operators.series import running_total
-from tellerlake.plans import daily, delivery
-from tellerlake.plans.gold import enriched_transactions
+from tellerlake.plans import daily, delivery, silver
+from tellerlake.plans.gold import GoldInputs
 from tellerlake.session import TUNING
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.landing import LandingArea
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.sql_twins import sql_twin
-from tests.support import CONCURRENT_QUERIES, assert_same_table, configured, june, physical_plan, run_sql
+from tellerlake.streaming.runner import replay
+from tellerlake.streaming.transactions import VelocityWatch
+from tests.support import CONCURRENT_QUERIES, assert_same_table, configured, june, measuring, physical_plan, run_sql
 
 ROWS = 120_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -93,17 +97,76 @@ def test_reports_on_a_warehouse_equal_their_twins_without_unscalable_operators(s
     assert not re.findall(UNSCALABLE_OPERATORS, "".join(plans))
 
 
-def test_gold_reads_only_its_days_and_columns_from_silver(loaded):
-    summary = daily_account_summary(enriched_transactions(loaded), loaded.current(ACCOUNTS), june(19))
+def transactions(spark, ids: range, drop_day: int, channel: str = "ATM") -> DataFrame:
+    """A drop of transactions, of which each thousand is booked a day earlier than the one before."""
+    booked = F.date_sub(F.lit(june(18)), (F.col("id") / 1000).cast("int")).cast("string")
+    values = dict.fromkeys(TRANSACTIONS.columns, F.col("id").cast("string")) | {
+        "transaction_date": booked,
+        "transaction_timestamp": F.concat(booked, F.lit(" 10:00:00")),
+        "amount": F.lit(1.0),
+        "channel": F.lit(channel),
+        "drop_date": F.lit(june(drop_day)),
+    }
+    return spark.range(ids.start, ids.stop).withColumns(values).drop("id")
+
+
+def test_gold_opens_only_its_months_and_columns_of_silver(loaded):
+    def months(rows: DataFrame) -> set[str]:
+        return set(re.findall(r"silver/transactions/[^/]+/is_active=(\w+)/booking_month=([^/]+)", " ".join(rows.inputFiles())))
+
+    summary, profile = (GoldInputs.unstored(loaded).rows_of(table, june(19)) for table in (DAILY_ACCOUNT_SUMMARY, CUSTOMER_RISK_PROFILE))
+    assert months(summary) == {("true", "2026-06")}
+    assert months(profile) == {found for found in months(loaded.history(TRANSACTIONS)) if ("true", "2026-05") <= found < ("true", "none")}
     [scan] = [line for line in physical_plan(summary).splitlines() if "FileScan" in line and "account_from" in line]
     assert "GreaterThanOrEqual(transaction_date,2026-06-18)" in scan.partition("PushedFilters")[2]
     assert "description" not in scan and "hash_diff" not in scan
 
 
-def test_a_merge_narrows_the_history_before_it_does_anything_else_to_it(loaded):
-    silver = loaded.silver(TRANSACTIONS)
-    concerned = silver.read_parts(silver.version().parts, loaded.staging(TRANSACTIONS).read())
-    assert re.findall("LeftOuter|LeftSemi", physical_plan(concerned)) == ["LeftOuter", "LeftSemi"]
+def test_a_period_of_an_archive_shuffles_only_its_own_rows(spark, tmp_path):
+    transactions(spark, range(ROWS), 17).write.parquet(f"{tmp_path}/raw_transactions.parquet")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}), measuring(spark) as work:
+        assert Archive(spark, str(tmp_path)).current(TRANSACTIONS, june(18), june(18)).count() == 1000
+    assert work["shuffled"] < 1100
+
+
+def test_a_merge_moves_only_its_drop_and_rewrites_only_the_months_that_it_corrects(spark, warehouse):
+    silver.rebuild_history(warehouse, TRANSACTIONS, transactions(spark, range(ROWS), 17), "import", june(17))
+    with measuring(spark) as work:
+        silver.merge_drop(warehouse, TRANSACTIONS, transactions(spark, range(-100, 100), 18, "Branch"), "merge", june(18))
+    assert work["shuffled"] < 2000 and work["written"] < 20_000
+    assert "Exchange" not in physical_plan(warehouse.current(TRANSACTIONS))
+    with measuring(spark) as work:
+        assert warehouse.current(TRANSACTIONS, june(18), june(18)).count() == 1100
+    assert work["read"] < 20_000 and warehouse.history(TRANSACTIONS).count() == ROWS + 200
+
+
+def test_a_small_batch_neither_moves_nor_rewrites_the_stored_totals_and_windows(spark, tmp_path):
+    totals, watch, works = AccountTotals(spark, f"{tmp_path}/totals"), VelocityWatch(spark, f"{tmp_path}/velocity"), []
+    batches = [transactions(spark, range(40_000), 17), transactions(spark, range(-10, 10), 18)]
+
+    def apply(stream: DataFrame) -> None:
+        with measuring(spark) as work:
+            totals.apply(batches[len(works)], len(works))
+            watch.run(stream)
+        works.append(work)
+
+    replay(batches, apply)
+    assert works[1]["shuffled"] < 8000 and works[1]["written"] < 4000
+
+
+def test_late_hops_of_a_search_read_only_what_is_left(spark):
+    crowd = spark.range(ROWS // 4).selectExpr("0L src", "id + 100 dst", "1L time")
+    edges = crowd.union(spark.range(10).selectExpr("id", "id + 1", "id + 1"))
+    with measuring(spark) as work:
+        arrivals = graph.earliest_arrivals(edges, spark.sql("SELECT 0L node, 0L arrival"))
+        nearest = graph.nearest_sources(edges.selectExpr("dst circle", "explode(array(src, dst)) node"), spark.sql("SELECT 0L node"))
+    assert work["written"] < ROWS and work["read"] < 2 * ROWS
+    assert arrivals.count() == nearest.count() == ROWS // 4 + 11
+
+
+def test_a_session_without_adaptive_execution_is_refused(spark):
+    with configured(spark, {"spark.sql.adaptive.enabled": "false"}), pytest.raises(JobError, match="adaptive"):
+        Warehouse.temporary(spark)
 
 
 def test_copies_are_removed_before_the_first_shuffle(spark, archives):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tellerlake.errors import LateDrop
 from tellerlake.history import integrity
 from tellerlake.model.dates import ONE_DAY
-from tellerlake.model.feeds import CUSTOMERS, Feed
+from tellerlake.model.feeds import ACCOUNT_CUSTOMER, CUSTOMERS, Feed
 from tellerlake.model.types import TEXT
 from tellerlake.operators import scd2
 from tellerlake.operators.scd2 import OPEN_END, Comparison
@@ -108,17 +108,13 @@ def test_an_older_day_is_refused(spark, warehouse):
         table.merge(staged(spark, [("a", "open", june(1))]), june(1))
 
 
-def test_a_merge_writes_only_its_changes_until_much_has_changed(spark, warehouse):
-    table, cards = warehouse.silver(CARDS), [f"card{number}" for number in range(20)]
-
-    def stored_rows_after(day: int, changed: list[str]) -> list[int]:
-        table.merge(staged(spark, [(card, f"status{day}", june(day)) for card in changed]), june(day))
-        return [part.rows for part in table.version().parts]
-
-    assert stored_rows_after(1, cards) == [20, 0]
-    assert stored_rows_after(2, cards[:1]) == [20, 1, 1]
-    assert stored_rows_after(3, cards) == [20, 1, 1, 20, 20]
-    assert stored_rows_after(4, cards[:1]) == [41, 1, 1]
+def test_keys_that_share_a_hash_or_are_null_expire_on_their_own(spark, warehouse):
+    feed = ACCOUNT_CUSTOMER.tracking("relationship_type")
+    keys, table = [("a,b", "c"), ("a", "b,c"), ("a", None), (None, "a")], warehouse.silver(feed)
+    rows = [(*key, "old", june(1)) for key in keys] + [(*key, "new", june(2)) for key in keys[::2]]
+    for day in (june(1), june(2)):
+        table.merge(staged(spark, [row for row in rows if row[-1] == day], feed), day)
+    assert_same_rows(table.read(), feed.history(frame(spark, feed.drops_schema, rows)))
 
 
 @pytest.mark.parametrize("may_conflict", [False, True])

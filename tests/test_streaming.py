@@ -108,8 +108,8 @@ def test_totals_take_deliveries_in_any_order(spark, archive, tmp_path):
 
 def test_late_payments_still_count_towards_their_hour(spark, archive, tmp_path):
     watch = VelocityWatch(spark, str(tmp_path))
-    replay(cut(by_date(archive.drops(TRANSACTIONS)), 3), crashing(watch.run, [watch.payments, watch.bursts]))
-    assert_same_rows(watch.bursts.read(), expected(archive, queries.stream_velocity_windows))
+    replay(cut(by_date(archive.drops(TRANSACTIONS)), 3), crashing(watch.run, [watch.windows, watch.counted]))
+    assert_same_rows(watch.bursts(), expected(archive, queries.stream_velocity_windows))
 
 
 def test_the_transaction_streams_run_on_landing_files(archive, warehouse, landing):
@@ -123,5 +123,6 @@ def test_the_transaction_streams_run_on_landing_files(archive, warehouse, landin
 
 def test_an_update_that_comes_before_its_insert_still_pairs_with_it(spark, archive, tmp_path):
     watch = LoadWatch(spark, str(tmp_path))
-    replay(cut(archive.file_events().orderBy(F.desc("event_id")), 2), crashing(watch.run, [watch.attempts]))
-    assert_same_rows(watch.attempts.read(), expected(archive, queries.stream_load_durations))
+    replay(cut(archive.file_events().orderBy(F.desc("event_id")), 2), crashing(watch.run, [watch.calls]))
+    assert_same_rows(watch.attempts(), expected(archive, queries.stream_load_durations))
+    assert not (tmp_path / "_checkpoint" / "state").exists()

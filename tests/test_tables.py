@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from tellerlake.errors import DuplicateKey
 from tellerlake.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
-from tellerlake.sources.tables import DailyTable, KeyedTable, Table, read_stored, store
-from tests.support import assert_same_rows, frame, june
+from tellerlake.sources.tables import Layout, Table, by_day, days, read_stored, store
+from tests.support import assert_same_rows, frame, june, measuring
 
 COLUMNS = "id bigint, day date, note string"
 
@@ -25,7 +25,7 @@ def table(spark, tmp_path):
 
 @pytest.fixture
 def daily(spark, tmp_path):
-    table = DailyTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), day="day", key=["id", "day"])
+    table = Table(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["id", "day"], by_day("day"))
     table.replace(frame(spark, COLUMNS, [(1, june(day), "old") for day in (1, 2, 3, 4)]))
     return table
 
@@ -72,27 +72,37 @@ def test_of_two_writers_that_started_alike_the_second_fails(spark, table):
     seen = table.version()
     table.append(frame(spark, COLUMNS, [(2, june(2), "first")]))
     with pytest.raises(FileExistsError):
-        table.publish(seen.followed_by([]))
+        table.publish(seen)
     assert table.read().count() == 2
 
 
-def test_upserts_write_only_their_changes_until_much_has_changed(spark, tmp_path):
-    table, expected, stored_rows = KeyedTable(spark, str(tmp_path), StructType.fromDDL(COLUMNS), ["id"]), {}, []
-    for batch_id, ids in enumerate([range(20), [0], [0, 20], range(10), [1]]):
-        rows = {number: (number, None, f"batch {batch_id}") for number in ids}
-        table.upsert(frame(spark, COLUMNS, rows.values()), batch_id)
-        expected |= rows
-        assert_same_rows(table.read(), list(expected.values()))
-        stored_rows.append([part.rows for part in table.version().parts])
-    assert stored_rows == [[20], [20, 1], [20, 1, 2], [20, 2, 10], [21, 1]]
-    assert table.has_batch(4) and not table.has_batch(5)
+def test_a_batch_rewrites_only_its_own_days_and_only_once(spark, daily):
+    untouched = daily.read(days(june(2), june(4))).inputFiles()
+    for _ in range(2):
+        daily.fold_in(frame(spark, COLUMNS, [(2, june(1), "new"), (2, None, "new")]), lambda old, new: old.union(new), 4)
+    assert_same_rows(daily.read(), [(1, june(day), "old") for day in (1, 2, 3, 4)] + [(2, june(1), "new"), (2, None, "new")])
+    assert set(daily.read(days(june(2), june(4))).inputFiles()) == set(untouched)
+    assert daily.has_batch(4) and not daily.has_batch(5)
+    assert [folder.rpartition("/")[2] for folder in daily.unused_folders()] == ["day=2026-06-01"]
 
 
 def test_replacing_a_range_of_days_touches_no_other(spark, daily):
-    daily.replace_days(frame(spark, COLUMNS, [(2, june(2), "new"), (2, june(4), "outside")]), june(2), june(3))
+    daily.replace(frame(spark, COLUMNS, [(2, june(2), "new"), (2, june(4), "outside")]), days(june(2), june(3)))
     assert_same_rows(daily.read(), [(1, june(1), "old"), (2, june(2), "new"), (1, june(4), "old")])
-    assert_same_rows(daily.read(june(3), june(4)), [(1, june(4), "old")])
-    assert not set(daily.read(june(2), june(2)).inputFiles()) & set(daily.read(june(1), june(1)).inputFiles())
+    assert_same_rows(daily.read(days(june(3), june(4))), [(1, june(4), "old")])
+    assert daily.stored_days() == [june(1), june(2), june(4)]
+    assert_same_rows(read_stored(spark, daily.path), daily.read())
+
+
+def test_new_keys_are_told_from_stored_ones_without_moving_those(spark, tmp_path):
+    table = Table(spark, f"{tmp_path}/it's a folder", StructType.fromDDL("id bigint"), ["id"], Layout(bucket_by="id"))
+    for start in (0, 10_000):
+        table.append(spark.range(start, start + 10_000))
+    with measuring(spark) as work:
+        assert_same_rows(table.unseen(spark.range(-1, 40_000, 10_000)), [(-1,), (29_999,), (39_999,)])
+    assert work["shuffled"] < 50
+    table.compact()
+    assert len(table.version().folders) == 1 and table.read().count() == 20_000
 
 
 def test_a_stored_report_can_be_read_without_its_schema(spark, tmp_path):

@@ -1,14 +1,18 @@
 """Setting up a warehouse, its logs and watermarks, and maintenance statements."""
 
+from dataclasses import replace
 from datetime import date
+from pathlib import Path
 
 import pytest
 
-from tellerlake.errors import StatementFailed, StatementRefused
-from tellerlake.model.feeds import ACCOUNTS, FEEDS, HISTORY_COLUMNS
-from tellerlake.model.gold import GOLD_TABLES
+from tellerlake.errors import StatementFailed, StatementRefused, UnfitFeed
+from tellerlake.model.feeds import ACCOUNTS, FEEDS, GATEWAY_PAYMENTS, HISTORY_COLUMNS
+from tellerlake.model.gold import CUSTOMER_RISK_PROFILE, GOLD_TABLES
 from tellerlake.operations.logs import fold_file_status
-from tellerlake.plans import maintenance, queries
+from tellerlake.plans import bronze, maintenance, queries, silver
+from tellerlake.sources import logs
+from tellerlake.sources.frames import small_frame
 from tellerlake.sources.logs import BRONZE, LANDING, SILVER, WATERMARKED_LAYERS, Step
 from tests.support import Crash, assert_same_rows, frame, june, logged_steps, rows_of
 
@@ -47,6 +51,25 @@ def test_a_watermark_neither_skips_a_day_nor_goes_back(warehouse):
     assert warehouse.control.events().count() == len(WATERMARKED_LAYERS) + 1
 
 
+def test_a_slow_clock_loses_no_watermark(warehouse, monkeypatch):
+    warehouse.control.seed(june(1))
+    monkeypatch.setattr(logs, "_next_event_id", lambda: 10**18)
+    warehouse.control.advance(SILVER, june(1))
+    assert warehouse.control.watermark(SILVER) == june(2)
+
+
+def test_a_registered_feed_is_read_back_as_it_was_defined(warehouse):
+    feed = replace(GATEWAY_PAYMENTS, ignored=("settled_on",), snapshot_days=(june(1),))
+    for _ in range(2):
+        warehouse.register(feed)
+    for faults in ({"key": ()}, {"key": ("nothing",)}, {"dates": ("nothing",)}, {"name": "../x"}, {"name": "accounts"}):
+        with pytest.raises(UnfitFeed):
+            warehouse.register(replace(feed, **{"name": "other"} | faults))
+    assert warehouse.feeds() == [*FEEDS, feed]
+    created = {name for name, table in warehouse.tables().items() if table.stored_schema()}
+    assert created == {f"{layer}_{feed.name}" for layer in ("bronze", "staging", "silver")}
+
+
 def test_imported_watermarks_are_the_earliest_readable_ones(spark, warehouse):
     rows = [(BRONZE, "20260617"), (BRONZE, "2026-06-16"), (BRONZE, "2026-6-1"), (SILVER, None), ("other", "20260601")]
     warehouse.control.import_watermarks(frame(spark, "layer_name string, run_date string", rows))
@@ -68,7 +91,7 @@ def test_a_file_is_in_progress_until_its_own_run_updates_it(warehouse):
     warehouse.file_log.update("1", {"a": "success", "b": "failed"})
     loads = fold_file_status(warehouse.file_log.events()).select("run_id", "filename", "run_status")
     assert_same_rows(loads, [("1", "a", "success"), ("1", "b", "failed"), ("2", "a", "In-Progress")])
-    assert warehouse.file_log.loaded(["a", "b", "c"]) == {"a"}
+    assert warehouse.file_log.not_loaded(["a", "b", "c"]) == {"b", "c"}
 
 
 @pytest.mark.parametrize("statement", ["", " ", "DELETE FROM t", "TRUNCATE TABLE t", "SELECT 1", "-- x\nDROP TABLE t"])
@@ -86,3 +109,58 @@ def test_allowed_statements_run_and_can_read_the_warehouse(spark, warehouse):
         with pytest.raises(StatementFailed, match="could not be run"):
             maintenance.run_statement(spark, statement)
     assert_same_rows(spark.table("watchlist"), [("a",), ("it's b",)])
+
+
+@pytest.fixture
+def filled(spark, warehouse):
+    """A warehouse with one row in a table of each layer."""
+    drops = small_frame(spark, [{"account_id": "a", "drop_date": june(1)}], ACCOUNTS.drops_schema)
+    bronze.import_drops(warehouse, ACCOUNTS, drops, "import", june(1))
+    silver.merge_feeds(warehouse, "merge", june(1), [ACCOUNTS])
+    warehouse.gold(CUSTOMER_RISK_PROFILE).replace(frame(spark, CUSTOMER_RISK_PROFILE.schema, [("a",)]))
+    return warehouse
+
+
+@pytest.mark.parametrize("name", ["bronze_accounts", "staging_accounts", "silver_accounts", "gold_customer_risk_profile"])
+def test_a_statement_publishes_a_new_version_of_a_warehouse_table(filled, name):
+    table = filled.tables()[name]
+    key, opened = table.schema.names[0], table.read()
+    maintenance.run_on_warehouse(filled, f"ALTER TABLE `{name}` ADD COLUMNS (note STRING)")
+    maintenance.run_on_warehouse(filled, f"insert into {name.upper()} ({key}, note) values ('b', :note)", {"note": "new"})
+    assert_same_rows(table.read().select(key, "note"), [("a", None), ("b", "new")])
+    maintenance.run_on_warehouse(filled, f"INSERT OVERWRITE {name} SELECT * FROM {name} WHERE note = 'new'")
+    assert_same_rows(table.read().select(key), [("b",)])
+    maintenance.run_on_warehouse(filled, f"DROP TABLE {name}")
+    assert table.stored_schema() is None and table.read().isEmpty() and opened.count() == 1
+    with pytest.raises(StatementFailed):
+        maintenance.run_on_warehouse(filled, f"DROP TABLE {name}")
+
+
+def test_statements_that_cannot_be_published_leave_all_files_alone(filled):
+    def state() -> list:
+        tables = [filled.silver(ACCOUNTS), filled.gold(CUSTOMER_RISK_PROFILE)]
+        return [(table.version(), [sorted(Path(table.path, part).iterdir()) for part in table.version().folders]) for table in tables]
+
+    before, gold = state(), "gold_customer_risk_profile"
+    for statement in (
+        f"INSERT INTO {gold} SELECT * FROM {gold}",
+        "INSERT INTO silver_accounts (account_id, rec_start, is_active) VALUES ('a', DATE '2026-06-02', true)",
+        f"INSERT /* around the guard */ OVERWRITE {gold} SELECT * FROM {gold} WHERE false",
+        f"DROP /* around the guard */ TABLE {gold}",
+        f"ALTER TABLE {gold} DROP COLUMN full_name",
+        f"ALTER TABLE {gold} RENAME TO elsewhere",
+        f"ALTER TABLE {gold} SET TBLPROPERTIES ('a' = 'b')",
+        f"UPDATE {gold} SET full_name = ''",
+    ):
+        with pytest.raises(StatementFailed, match="could not be run"):
+            maintenance.run_on_warehouse(filled, statement)
+    assert state() == before
+
+
+def test_a_merge_keeps_added_columns_and_finds_inserted_versions(spark, filled):
+    maintenance.run_on_warehouse(filled, "ALTER TABLE silver_accounts ADD COLUMNS (note STRING)")
+    values = "(account_id, rec_start, is_active, note) VALUES ('b', DATE '2026-06-01', true, 'by hand')"
+    maintenance.run_on_warehouse(filled, f"INSERT INTO silver_accounts {values}")
+    silver.merge_drop(filled, ACCOUNTS, frame(spark, ACCOUNTS.drops_schema, [("b", "Loan")]), "merge", june(2))
+    stored = filled.silver(ACCOUNTS).read().select("account_id", "is_active", "note")
+    assert_same_rows(stored, [("a", True, None), ("b", False, "by hand"), ("b", True, None)])
