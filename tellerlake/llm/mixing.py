@@ -14,7 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tellerlake.llm.rows import digest, let, numbered, sum_before
+from tellerlake.llm.rows import identity, let, numbered, once_each, sum_before
 from tellerlake.operators.joins import lookup
 from tellerlake.scratch import materialize, materialize_measured
 
@@ -36,6 +36,7 @@ class Mixture:
     ``quotas``: how many blocks (``quota``) each ``shard`` takes from each ``source``.
     ``spans``: the pieces of documents in the mix. Each has ``taken`` words from ``first_word`` on, counted from 0,
     and lies in the mix's ``block`` of that number at ``block_offset``. It also has ``shard`` and ``epoch``.
+    Documents and spans carry the ``identity`` of their row.
     """
 
     documents: DataFrame
@@ -72,11 +73,11 @@ def plan_mixture(
     Other columns are ignored, an empty table gives an empty plan, and reruns with one ``seed`` agree.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(f"[^{_SPACE}]+")), F.lit(0)).cast("long")
-    rows = numbered(documents.select("doc_id", "source", digest("text").alias("text_key"), size.alias("size")))
+    rows = numbered(documents.select("doc_id", "source", identity().alias("identity"), size.alias("size")))
     sources, total = materialize_measured(_targets(rows, weights, scale, max_epochs), words=F.sum("target"))
     words = round(total["words"] or 0, 3)
     block_words = block_words or int(min(max(words // LEAST_BLOCKS, 1), BLOCK_WORDS))
-    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "doc_id", "text_key"))
+    drawn = rows.withColumn("draw", F.xxhash64(F.lit(seed), "identity"))
     lined_up = sum_before(drawn, ["source"], ["draw", "doc_id", "row"], F.col("size"), "offset").drop("draw")
     lined_up = materialize(lookup(lined_up, sources, ["source"], "inner", nulls_match=True))
     pieces = _pieces(lined_up, max_epochs, block_words)
@@ -85,9 +86,9 @@ def plan_mixture(
     spans = lookup(pieces, chosen, ["source", "source_block"], "inner", nulls_match=True)
     taken = lookup(lined_up, spans.groupBy("row").agg(F.sum("taken").alias("taken")), ["row"]).fillna({"taken": 0})
     return Mixture(
-        taken.select("doc_id", "source", "size", "source_size", "target", "taken"),
+        taken.select("doc_id", "source", "size", "source_size", "target", "taken", "identity"),
         quotas.select("shard", "source", F.size("blocks").alias("quota")),
-        spans.select("row", "doc_id", "source", "text_key", *_PLACEMENT),
+        spans.select("row", "doc_id", "source", "identity", *_PLACEMENT),
         block_words,
     )
 
@@ -100,10 +101,11 @@ def mixed_texts(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
     Each text is shuffled and split into words once, however many spans it has.
     """
-    spans = mixture.spans.groupBy("row", "doc_id", "source", "text_key").agg(
+    spans = mixture.spans.groupBy("row", "doc_id", "source", "identity").agg(
         F.collect_list(F.struct(*_PLACEMENT)).alias("spans")
     )
-    texts = documents.select(digest("text").alias("text_key"), "text").dropDuplicates(["text_key"])
+    repeated = mixture.documents.groupBy("identity").count().where(F.col("count") > 1).select("identity")
+    texts = once_each(documents.select("doc_id", "text"), repeated).select(identity().alias("identity"), "text")
 
     def cut(words: Column) -> Column:
         def with_text(span: Column) -> Column:
@@ -114,7 +116,7 @@ def mixed_texts(documents: DataFrame, mixture: Mixture) -> DataFrame:
 
     # Each word keeps the white space around it, so a document's spans add up to its text again.
     spaced_words = F.regexp_extract_all("text", F.lit(f"[{_SPACE}]*+[^{_SPACE}]+[{_SPACE}]*"), 0)
-    return lookup(spans, texts, ["text_key"], "inner").select("doc_id", "source", F.inline(let(spaced_words, cut)))
+    return lookup(spans, texts, ["identity"], "inner").select("doc_id", "source", F.inline(let(spaced_words, cut)))
 
 
 def _targets(rows: DataFrame, weights: DataFrame, scale: float, max_epochs: int) -> DataFrame:

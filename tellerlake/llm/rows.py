@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.operators.joins import lookup
+from tellerlake.operators.ranking import top_per_key
 from tellerlake.scratch import materialize, materialize_measured
 
 # Keys of at most a few dozen bytes each, so some tens of megabytes in memory.
@@ -29,6 +30,11 @@ def digest(text: Column | str) -> Column:
     return F.unhex(F.substring(F.sha2(F.coalesce(text, F.lit("")), 256), 1, 32))
 
 
+def identity() -> Column:
+    """Sixteen bytes that stand for a row's ``doc_id`` and ``text`` together."""
+    return digest(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
+
+
 def numbered(rows: DataFrame) -> DataFrame:
     """Store the rows with a unique ``row`` number, which tells apart rows whose ids are repeated or null."""
     return materialize(rows.withColumn("row", F.monotonically_increasing_id()))
@@ -45,7 +51,21 @@ def filter_by_keys(documents: DataFrame, key: Column, keys: DataFrame, keep: boo
     return lookup(documents.withColumn(name, key), side, [name], "left_semi" if keep else "left_anti").drop(name)
 
 
-def sum_before(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str) -> DataFrame:
+def once_each(documents: DataFrame, repeated: DataFrame, unwanted: DataFrame | None = None) -> DataFrame:
+    """The documents with one row for each ``repeated`` identity and none for an ``unwanted`` one.
+
+    Only the repeated rows are compared with each other; of those that differ in other columns, the least stays.
+    """
+    set_aside = repeated if unwanted is None else repeated.union(unwanted)
+    others = filter_by_keys(documents, identity(), set_aside, keep=False)
+    key, rank = free_name(documents, "_identity"), free_name(documents, "_rank")
+    rivals = filter_by_keys(documents, identity(), repeated, keep=True).withColumn(key, identity())
+    return others.union(top_per_key(rivals, [key], [F.to_json(F.struct("*"))], 1, rank).drop(key, rank))
+
+
+def sum_before(
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
     """Add ``name``: the sum of the integer ``value`` over the earlier rows of the group, in an order without ties.
 
     The rows are cut into even ranges, so a group of any size is spread over many tasks. Null is a group like

@@ -18,10 +18,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tellerlake.llm.batches import with_text_measures
-from tellerlake.llm.rows import digest, filter_by_keys, free_name
+from tellerlake.llm.rows import identity, once_each
 from tellerlake.operators.graph import connected_components
 from tellerlake.operators.joins import lookup
-from tellerlake.operators.ranking import top_per_key
 from tellerlake.scratch import materialize
 
 SHINGLE_WORDS = 4
@@ -74,19 +73,14 @@ def drop_near_duplicates(
 
     Null ids come last. Ties on the id, down to fully repeated rows, are broken by the rows' contents.
     """
-    identity = digest(F.concat_ws(":", F.coalesce(F.col("doc_id").cast("string"), F.lit("")), "text"))
-    prints = with_fingerprints(documents.select("doc_id", "text", identity.alias("identity")), shingle_words)
+    prints = with_fingerprints(documents.select("doc_id", "text", identity().alias("identity")), shingle_words)
     copies = prints.groupBy("doc_id", "identity", "fingerprint").agg(F.count("*").alias("copies"))
     members = materialize(_grouped(copies, max_distance))
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "identity")
     keepers = members.groupBy("component").agg(F.min(precedence)["identity"].alias("keeper"))
-    judged = lookup(members, keepers, ["component"], "inner")
-    is_keeper, is_repeated = F.col("identity") == F.col("keeper"), F.col("copies") > 1
-    single = filter_by_keys(documents, identity, judged.where(~is_keeper | is_repeated).select("identity"), keep=False)
-    repeated = filter_by_keys(documents, identity, judged.where(is_keeper & is_repeated).select("identity"), keep=True)
-    key, rank = free_name(documents, "_identity"), free_name(documents, "_rank")
-    once = top_per_key(repeated.withColumn(key, identity), [key], [F.to_json(F.struct("*"))], 1, rank)
-    return single.union(once.drop(key, rank))
+    judged, is_keeper = lookup(members, keepers, ["component"], "inner"), F.col("identity") == F.col("keeper")
+    repeated = judged.where(is_keeper & (F.col("copies") > 1))
+    return once_each(documents, repeated.select("identity"), unwanted=judged.where(~is_keeper).select("identity"))
 
 
 def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
