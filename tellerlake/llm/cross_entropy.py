@@ -150,8 +150,9 @@ def score_documents(documents: DataFrame, models: MatchedModels, frequent_share:
         keys = contexts * size + numbers
         places = frequent_keys.get_indexer(keys)
         rare = np.flatnonzero(places < 0)
-        losses = [run_sums(backoff[contexts] + unigram[numbers] - gain[places], bounds) for backoff, unigram, gain in tables]
-        return [np.diff(bounds), *losses, pa.LargeListArray.from_arrays(np.searchsorted(rare, bounds), keys[rare])]
+        losses = [backoff[contexts] + unigram[numbers] - gain[places] for backoff, unigram, gain in tables]
+        rare_keys = pa.LargeListArray.from_arrays(np.searchsorted(rare, bounds), keys[rare])
+        return [np.diff(bounds), *[run_sums(loss, bounds) for loss in losses], rare_keys]
 
     columns = "n_tokens long, target_loss long, background_loss long, rare array<long>"
     measured = numbered(with_text_measures(documents.select("doc_id", "text"), columns, lambda: measure).drop("text"))

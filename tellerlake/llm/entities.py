@@ -41,10 +41,11 @@ _GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in nam
 _TITLES = "(?:(?:" + "|".join(title for titles in TITLES.values() for title in titles) + r")\.? ){1,3}"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
-_SECRET_LEAD = (
-    r"""(?i:(?:api|access|secret)[_-]?key|secret|token|password|passwd)["']? {0,3}[:=] {0,3}["']?(?=[\w+/.-]{0,511}\d)"""
-    r"|Bearer (?=[\w+/.-]{0,511}\d)|A[KS]IA(?=[A-Z0-9]{16}\b)|gh[pousr]_|sk_live_|xox[abp]-"
-)
+_SECRET_LABEL = r"""(?i:(?:api|access|secret)[_-]?key|secret|token|password|passwd)["']? {0,3}[:=] {0,3}["']?|Bearer """
+# The prefixes by which some widely used services mark their keys.
+_KEY_PREFIX = r"A[KS]IA(?=[A-Z0-9]{16}\b)|gh[pousr]_|sk_live_|xox[abp]-"
+# A labelled value must hold a digit, or it is more likely a word.
+_SECRET_LEAD = rf"(?:{_SECRET_LABEL})(?=[\w+/.-]{{0,511}}\d)|{_KEY_PREFIX}"
 _COUNTRY_CODE = r"\+(?:\d{1,3}(?=[ .(-])|\d)"
 
 
@@ -123,7 +124,8 @@ def kind_of(mention: Column) -> Column:
 
 def lead_of(mention: Column, kind: Column) -> Column:
     """The opening of a mention that is not personal; often empty."""
-    leads = [F.when(kind == each.name, F.regexp_extract(mention, f"^(?:{each.lead})", 0)) for each in KINDS if each.lead]
+    patterns = {each.name: f"^(?:{each.lead})" for each in KINDS if each.lead}
+    leads = [F.when(kind == name, F.regexp_extract(mention, pattern, 0)) for name, pattern in patterns.items()]
     return F.coalesce(*leads, F.lit(""))
 
 
@@ -139,9 +141,8 @@ def entity_of(wording: Column, kind: Column) -> Column:
 def name_role(word: Column, lead: Column, is_last: Column) -> Column:
     """Whether a word of a person's name is a female or a male given name, or else taken for a surname."""
     listed = [F.when(F.initcap(word).isin(names), gender) for (_, gender), names in GIVEN_NAMES.items()]
-    titled = [
-        F.when(~is_last & lead.rlike(rf"(?:^| )(?:{'|'.join(TITLES[gender])})\.? "), gender) for gender in (FEMALE, MALE)
-    ]
+    titles = F.split(lead, "[. ]+")
+    titled = [F.when(~is_last & F.arrays_overlap(titles, F.lit(TITLES[gender])), gender) for gender in (FEMALE, MALE)]
     return F.coalesce(*listed, *titled, F.lit(SURNAME))
 
 
@@ -155,7 +156,8 @@ def luhn_remainder(digits: Column) -> Column:
     def worth(digit: Column, place: Column) -> Column:
         return F.when(place % 2 == 1, F.translate(digit, "0123456789", "0246813579")).otherwise(digit).cast("int")
 
-    return F.aggregate(F.transform(characters(F.reverse(digits)), worth), F.lit(0), lambda total, each: total + each) % 10
+    worths = F.transform(characters(F.reverse(digits)), worth)
+    return F.aggregate(worths, F.lit(0), lambda total, each: total + each) % 10
 
 
 def iban_remainder(account: Column) -> Column:

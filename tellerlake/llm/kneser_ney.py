@@ -97,7 +97,9 @@ def _is_padding(grams: np.ndarray) -> np.ndarray:
     return (grams[:, -2:] == _SPACE).all(axis=1)
 
 
-def fit_character_models(examples: DataFrame, languages: Sequence[str], order: int, max_grams: int) -> list[CharacterModel]:
+def fit_character_models(
+    examples: DataFrame, languages: Sequence[str], order: int, max_grams: int
+) -> list[CharacterModel]:
     """One model for each of the ``languages``, from the ``text`` of the examples with that ``lang``.
 
     Each order keeps its ``max_grams`` most frequent n-grams. The probability of the others goes to the next lower

@@ -68,7 +68,8 @@ def fit_languages(
     max_grams = MAX_GRAMS // (order * max(len(languages), 1))
     models = fit_character_models(sample.where(~is_held_back), languages, order, max_grams)
     trials = _trials(sample.where(is_held_back), languages, models, order)
-    return LanguageModel(languages, models, order, *_limits(trials, len(languages), rejection_rate), _temperature(trials))
+    usual, limits = _limits(trials, len(languages), rejection_rate)
+    return LanguageModel(languages, models, order, usual, limits, _temperature(trials))
 
 
 def _trials(held_back: DataFrame, languages: list[str], models: list[CharacterModel], order: int) -> DataFrame:
@@ -106,7 +107,7 @@ def _temperature(trials: DataFrame) -> float:
     sharpness = F.sqrt("characters") / F.col("temperature")
     odds = F.aggregate("entropies", F.lit(0.0), lambda total, each: total + F.exp((F.col("best") - each) * sharpness))
     loss = F.round(F.sum((F.col("own") - F.col("best")) * sharpness + F.log(odds)), 3)
-    tried = trials.withColumn("best", F.array_min("entropies")).withColumn("temperature", F.explode(F.lit(_TEMPERATURES)))
+    tried = trials.withColumns({"best": F.array_min("entropies"), "temperature": F.explode(F.lit(_TEMPERATURES))})
     best = tried.groupBy("temperature").agg(loss.alias("loss")).orderBy("loss", F.desc("temperature")).first()
     return best.temperature if best else 1.0
 

@@ -106,7 +106,8 @@ def quality_resampling(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def personal_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text with surrogates for its personal data, and how many of which kinds it got."""
-    replaced = replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), surrogate_key(spark))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    replaced = replace_personal_data(documents, surrogate_key(spark))
     kinds = F.array_join(F.sort_array(F.array_distinct("surrogates.kind")), ",")
     return replaced.select("doc_id", "text", F.size("surrogates").alias("n_replaced"), kinds.alias("kinds"))
 

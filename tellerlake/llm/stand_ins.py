@@ -134,17 +134,19 @@ def _iban(account: Column, seed: Column) -> Column:
 
 
 def _name(word: Column, role: Column, seed: Column, crowding: int) -> Column:
-    choices = []
+    """A listed given name of the same script and gender or else an invented name; in other scripts, any letters."""
+
+    def pick(letters: Column, place: Column) -> Column:
+        return letters.substr(_draw(seed, place, F.length(letters)) + 1, F.lit(1))
+
+    choices, surname_ending = [], F.regexp_extract(word, f"(?:{'|'.join(SURNAME_ENDINGS)})$", 0)
     for script, (consonants, vowels, endings) in NAME_SOUNDS.items():
         in_script = word.rlike(rf"^\p{{Is{script}}}")
-        sounds = [consonants, vowels] * (2 + crowding // 2) + [consonants]
-        stem = F.array_join(
-            F.transform(F.lit(sounds), lambda each, place: each.substr(_draw(seed, place, F.length(each)) + 1, F.lit(1))),
-            "",
-        )
+        stem = F.array_join(F.transform(F.lit([consonants, vowels] * (2 + crowding // 2) + [consonants]), pick), "")
         for gender, ending in endings.items():
             listed = GIVEN_NAMES[script, gender]
             from_list = F.split_part(F.lit(" ".join(listed).lower()), F.lit(" "), _draw(seed, -1, len(listed)) + 1)
-            choices.append(F.when(in_script & (role == gender), F.concat(stem, F.lit(ending)) if crowding else from_list))
-        choices.append(F.when(in_script, F.concat(stem, F.regexp_extract(word, f"(?:{'|'.join(SURNAME_ENDINGS)})$", 0))))
+            given = F.concat(stem, F.lit(ending)) if crowding else from_list
+            choices.append(F.when(in_script & (role == gender), given))
+        choices.append(F.when(in_script, F.concat(stem, surname_ending)))
     return F.coalesce(*choices, _mimic(word, seed))

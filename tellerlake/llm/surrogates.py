@@ -33,13 +33,13 @@ def replace_personal_data(documents: DataFrame, key: bytes | None = None, report
     """
     has_mention = F.coalesce(F.col("text").rlike(entities.MENTION), F.lit(False))
     cut, text_key, new = (free_name(documents, name) for name in ("_cut", "_text_key", "_replacements"))
-    flagged = materialize(
-        documents.where(has_mention).withColumns({cut: entities.cut_at_mentions(F.col("text")), text_key: digest("text")})
-    )
+    taken_apart = {cut: entities.cut_at_mentions(F.col("text")), text_key: digest("text")}
+    flagged = materialize(documents.where(has_mention).withColumns(taken_apart))
     listed = flagged.select(text_key, F.col(cut)["mentions"].alias("mentions")).distinct()
     occurrences = listed.select(text_key, F.posexplode("mentions").alias("place", "mention"))
     replaced = lookup(occurrences, _replacements(occurrences.select("mention").distinct(), key), ["mention"])
-    in_order = F.sort_array(F.collect_list(F.struct("place", "kind", F.coalesce("wording", "mention").alias("wording"))))
+    replacement = F.struct("place", "kind", F.coalesce("wording", "mention").alias("wording"))
+    in_order = F.sort_array(F.collect_list(replacement))
     joined = lookup(flagged, replaced.groupBy(text_key).agg(in_order.alias(new)), [text_key], "inner")
     pieces = F.zip_with(F.col(cut)["gaps"], F.col(new)["wording"], lambda gap, wording: F.concat_ws("", gap, wording))
     made = F.transform(F.filter(new, lambda each: each["kind"].isNotNull()), lambda each: each.dropFields("place"))
@@ -69,7 +69,8 @@ def _parts(mentions: DataFrame) -> DataFrame:
         .withColumn("lead", entities.lead_of(mention, kind))
         .withColumn("body", F.substr(mention, F.length(lead) + 1))
         .withColumn("words", F.when(kind == entities.PERSON.name, F.split("body", " ")).otherwise(F.array("body")))
-        .select("mention", "kind", "lead", F.size("words").alias("size"), F.posexplode("words").alias("place", "wording"))
+        .withColumn("size", F.size("words"))
+        .select("mention", "kind", "lead", "size", F.posexplode("words").alias("place", "wording"))
         .withColumn("entity", entities.entity_of(F.col("wording"), kind))
         .withColumn("role", entities.name_role(F.col("wording"), lead, F.col("place") == F.col("size") - 1))
         .where(entities.has_valid_check_digits(F.col("entity"), kind))

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tellerlake.functions.measures import or_zero
 from tellerlake.llm.batches import with_text_measures
 from tellerlake.llm.lexicon import TermMatcher, fold
 from tellerlake.llm.rows import numbered
@@ -134,8 +135,8 @@ def _candidates(examples: DataFrame, toxic_texts: int, clean_texts: int, count:
     """The words and stems whose excess in toxic texts is most significant, by the likelihood ratio."""
 
     def terms_of(word: Column) -> Column:
-        stems = [F.when(F.length(word) > length, F.concat(word.substr(1, length), F.lit("*"))) for length in _STEM_LENGTHS]
-        return F.array(word, *stems)
+        stems = [F.when(F.length(word) > length, word.substr(1, length)) for length in _STEM_LENGTHS]
+        return F.array(word, *[F.concat(stem, F.lit("*")) for stem in stems])
 
     terms = F.array_distinct(F.flatten(F.transform(F.array_distinct(F.split("text", " ")), terms_of)))
     frequencies = (
@@ -146,7 +147,7 @@ def _candidates(examples: DataFrame, toxic_texts: int, clean_texts: int, count:
     )
     toxic, clean = F.col("in_toxic"), F.col("in_clean")
     rate = (toxic + clean) / (toxic_texts + clean_texts)
-    evidence = toxic * F.log(toxic / toxic_texts / rate) + F.coalesce(clean * F.log(clean / clean_texts / rate), F.lit(0))
+    evidence = toxic * F.log(toxic / toxic_texts / rate) + or_zero(clean * F.log(clean / clean_texts / rate))
     favoured = frequencies.where((toxic >= _LEAST_TEXTS) & (toxic / toxic_texts >= _LEAST_LIFT * clean / clean_texts))
     return [row.term for row in favoured.orderBy(evidence.desc(), "term").take(count)]
 

@@ -46,7 +46,8 @@ def top_inner_products(queries: DataFrame, candidates: DataFrame, k: int, tile_v
 
     A task holds about ``tile_values`` components of each side, and sends on ``k`` rows per query.
     """
-    (queries, query_parts), (candidates, candidate_parts) = (_dealt(rows, tile_values) for rows in (queries, candidates))
+    queries, query_parts = _dealt(queries, tile_values)
+    candidates, candidate_parts = _dealt(candidates, tile_values)
 
     def tiled(rows: DataFrame, own: str, own_parts: int, other: str, other_parts: int):
         placed = rows.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(own_parts)).cast("int"))
@@ -125,7 +126,7 @@ def _best(queries: _Columns, candidates: _Columns, k: int) -> np.ndarray:
     needed = np.full(len(queries.ids), -np.inf)
     for part in _chunks(len(candidates.ids)):
         chunk = candidates[part]
-        query, candidate = surviving_pairs(queries, chunk, needed)
+        query, candidate = _surviving_pairs(queries, chunk, needed)
         scores = (queries.exact[:, query] * chunk.exact[:, candidate]).sum(axis=0)
         offers = np.stack([query, chunk.ids[candidate], scores])
         best = np.hstack([best, offers[:, offers[1] != queries.ids[query]]])
@@ -137,7 +138,7 @@ def _best(queries: _Columns, candidates: _Columns, k: int) -> np.ndarray:
     return best
 
 
-def surviving_pairs(queries: _Columns, candidates: _Columns, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _surviving_pairs(queries: _Columns, candidates: _Columns, needed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the queries and candidates whose score reaches what is ``needed`` for that query."""
     blocks = zip(queries.values, candidates.values, queries.remaining, candidates.remaining)
     partial = np.zeros((len(queries.ids), len(candidates.ids)))

@@ -57,8 +57,8 @@ def test_entropies_equal_plain_ones_however_many_bigrams_are_joined(spark, model
     def order(row):
         return str(row[0]), row[1], row[2] or 0
 
-    found = sorted(rows_of(score_documents(with_clashing_columns(corpus(spark, ROWS)), models, frequent_share)), key=order)
-    for row, expected in zip(found, sorted(plain_entropies(), key=order), strict=True):
+    found = rows_of(score_documents(with_clashing_columns(corpus(spark, ROWS)), models, frequent_share))
+    for row, expected in zip(sorted(found, key=order), sorted(plain_entropies(), key=order), strict=True):
         assert row[:4] == pytest.approx(expected, abs=1e-6)
         assert row[4] == (row[2] - row[3] if row[1] else None)
 

@@ -5,7 +5,8 @@ import re
 
 import pytest
 
-from tellerlake.llm import decontamination, rows as helpers
+from tellerlake.llm import decontamination
+from tellerlake.llm import rows as helpers
 from tellerlake.llm.decontamination import contamination, drop_contaminated
 from tellerlake.llm.tables import SCHEMAS
 from tests.llm.corpora import corpus, odd_rows, prose, texts, with_clashing_columns
@@ -69,8 +70,8 @@ def test_no_window_is_missed_among_ties_and_repeats(spark, window, gram):
 
 def test_passages_and_the_threshold(spark):
     benchmark = frame(spark, SCHEMAS["benchmark"], [(1, "red fox"), (2, "fox den")])
-    found = contamination(texts(spark, ["a red fox den b red fox", "red fox" + " x" * 38, "red fox" + " x" * 39]), benchmark)
-    found = found.orderBy("doc_id").collect()
+    documents = texts(spark, ["a red fox den b red fox", "red fox" + " x" * 38, "red fox" + " x" * 39])
+    found = contamination(documents, benchmark).orderBy("doc_id").collect()
     assert [tuple(passage) for passage in found[0].passages] == [(1, 4), (5, 7)]
     assert [row.contaminated for row in found] == [True, True, False]
 

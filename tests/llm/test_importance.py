@@ -17,8 +17,8 @@ def test_held_out_good_documents_stay_and_junk_goes(spark):
     documents, labels = (read_table(spark, sample_archive("sf0.1"), name) for name in ("documents", "labels"))
     is_held_out = F.col("doc_id") % 3 == 0
     drawn = resample(documents, *quality_draw(documents, labels.where(~is_held_out)))
-    judged = drawn.join(labels.where(is_held_out), "doc_id").groupBy("quality").agg(F.avg(F.col("selected").cast("int")))
-    kept = dict(rows_of(judged))
+    judged = drawn.join(labels.where(is_held_out), "doc_id")
+    kept = dict(rows_of(judged.groupBy("quality").agg(F.avg(F.col("selected").cast("int")))))
     assert kept[1] > 0.99 and kept[0] < 0.15
 
 

@@ -6,7 +6,6 @@ from collections import Counter
 
 import pyarrow as pa
 import pytest
-from pyspark.sql import functions as F
 
 from tellerlake.llm import kneser_ney
 from tellerlake.llm.kneser_ney import ALPHABET_SIZE, DISCOUNT, cross_entropies, fit_character_models
@@ -62,8 +61,9 @@ def test_entropies_equal_the_textbook_recursion_across_chunks(spark, monkeypatch
 
 def test_held_out_sample_documents_get_their_language(spark):
     folder = sample_archive("sf0.01")
-    judged = language_predictions(spark, folder).join(read_table(spark, folder, "documents"), "doc_id").where("held_out")
-    right, rejected, total = judged.agg(F.expr("count_if(lang = lang_pred)"), F.count_if("rejected"), F.count("*")).first()
+    judged = language_predictions(spark, folder).join(read_table(spark, folder, "documents"), "doc_id")
+    counts = judged.where("held_out").selectExpr("count_if(lang = lang_pred)", "count_if(rejected)", "count(*)")
+    right, rejected, total = counts.first()
     assert total > 200 and right >= 0.98 * total and rejected <= 0.02 * total
 
 
@@ -90,6 +90,6 @@ def test_ties_go_to_the_first_language(spark):
 
 
 def test_without_examples_nothing_is_determined(spark, model):
-    untrained = fit_languages(corpus(spark, []))
-    assert_same_rows(identify_languages(texts(spark, ["word"]), untrained).select(*VERDICT), [("und", "und", None, 0.0)])
+    found = identify_languages(texts(spark, ["word"]), fit_languages(corpus(spark, [])))
+    assert_same_rows(found.select(*VERDICT), [("und", "und", None, 0.0)])
     assert identify_languages(texts(spark, []), model).collect() == []

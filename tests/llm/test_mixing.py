@@ -64,7 +64,8 @@ def test_spans_fill_equal_blocks_with_the_right_words(spark, mixture):
         used.update((span.doc_id, span.epoch, span.first_word + word) for word in range(span.taken))
     assert set(used.values()) == {1}
     assert all(sorted(offsets) == list(range(len(offsets))) for offsets in filled.values())
-    assert max(Counter(source for (source, _), offsets in filled.items() if len(offsets) != BLOCK).values(), default=1) == 1
+    short_blocks = [source for (source, _), offsets in filled.items() if len(offsets) != BLOCK]
+    assert len(short_blocks) == len(set(short_blocks))
     assert not re.search("Python|Arrow|Pandas", physical_plan(mix))
 
 

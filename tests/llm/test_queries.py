@@ -59,7 +59,8 @@ def folders(spark, tmp_path_factory) -> dict[str, str]:
     root = tmp_path_factory.mktemp("corpora")
     for name, tables in {"odd": odd_tables(), "empty": {}}.items():
         for table, schema in SCHEMAS.items():
-            with_clashing_columns(frame(spark, schema, tables.get(table, []))).write.parquet(f"{root}/{name}/{table}.parquet")
+            rows = with_clashing_columns(frame(spark, schema, tables.get(table, [])))
+            rows.write.parquet(f"{root}/{name}/{table}.parquet")
     return {"sample": sample_archive("sf0.01"), "odd": f"{root}/odd", "empty": f"{root}/empty"}
 
 
@@ -90,8 +91,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, folders):
         kept[name] = docs.collect()
     ids = {name: [row.doc_id for row in rows] for name, rows in kept.items()}
     assert {*CLEAN, COPY, LEAK, PERSONAL} <= set(ids["quality"]) and len(set(JUNK) & set(ids["quality"])) <= 10
-    assert COPY not in ids["near_duplicates"] and LEAK in ids["near_duplicates"] and ids["near_duplicates"].count(905) == 1
-    assert set(ids["near_duplicates"]) - set(ids["decontamination"]) - {904} == {LEAK} and set(CLEAN) < set(ids["personal_data"])
+    assert COPY not in ids["near_duplicates"] and LEAK in ids["near_duplicates"]
+    assert ids["near_duplicates"].count(905) == 1
+    assert set(ids["near_duplicates"]) - set(ids["decontamination"]) - {904} == {LEAK}
+    assert set(CLEAN) < set(ids["personal_data"])
     (changed,) = set(kept["personal_data"]) - set(kept["decontamination"])
     assert changed.doc_id == PERSONAL and changed.n_chars == len(changed.text)
     assert re.search(r" \w\w@\w{4}\.\w{7}\.com$", changed.text)

@@ -74,7 +74,8 @@ def test_groups_and_survivors_equal_brute_force(spark):
     }
     assert max(map(len, least)) > 2
     documents = with_clashing_columns(corpus(spark, rows))
-    assert_same_rows(near_duplicate_groups(documents), [(row[0], own, least[groups[own]]) for row, own in zip(rows, prints)])
+    expected = [(row[0], own, least[groups[own]]) for row, own in zip(rows, prints)]
+    assert_same_rows(near_duplicate_groups(documents), expected)
     kept = drop_near_duplicates(documents)
     assert kept.columns == documents.columns
     by_text = {row[1]: groups[own] for row, own in zip(rows, prints)}

@@ -46,7 +46,7 @@ HARMLESS = "Order 4111111111111112 of version 1.2.3.4.5 came 2024-01-15 at 10:30
 
 
 def replaced(spark, values, key=KEY) -> list[str]:
-    return [text for _, text in sorted(rows_of(replace_personal_data(texts(spark, values), key).select("doc_id", "text")))]
+    return [row[1] for row in sorted(replace_personal_data(texts(spark, values), key).collect())]
 
 
 def digits(text: str) -> str:
@@ -123,7 +123,8 @@ def test_odd_rows_pass_through_without_python(spark):
     documents = with_clashing_columns(corpus(spark, odd_rows() + marked))
     result = replace_personal_data(documents)
     assert result.columns == [*documents.columns, "surrogates"]
-    assert_same_rows(result.where(F.size("surrogates") == 0).drop("surrogates"), with_clashing_columns(corpus(spark, odd_rows())))
+    untouched = result.where(F.size("surrogates") == 0).drop("surrogates")
+    assert_same_rows(untouched, with_clashing_columns(corpus(spark, odd_rows())))
     changed = result.where(F.size("surrogates") > 0).collect()
     number = changed[0].surrogates[0].wording
     assert sorted(row.text for row in changed) == sorted([f"call {number}"] * 3 + [f"{long} {number}"])

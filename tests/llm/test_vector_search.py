@@ -41,8 +41,8 @@ def test_neighbours_equal_brute_force(spark, spread, dimensions, tile_values):
 
 def test_odd_rows_and_scores_beyond_floating_point(spark):
     big = 2**30
-    rows = [(1, [big, 1]), (1, [big, 1]), (2, None), (None, [9, 9]), (3, [1, None]), (4, []), (-5, [0, -1, 7]), (6, [-3])]
-    rows += [(10 + step, [big, step]) for step in range(60)]
+    rows = [(1, [big, 1]), (1, [big, 1]), (2, None), (None, [9, 9]), (3, [1, None]), (4, [])]
+    rows += [(-5, [0, -1, 7]), (6, [-3])] + [(10 + step, [big, step]) for step in range(60)]
     for k in (3, 100):
         assert_same_rows(search(spark, rows[:9], rows, k), every_pair(rows[:9], rows, k))
 
@@ -58,4 +58,5 @@ def test_a_score_that_does_not_fit_is_an_error(spark):
 
 def test_quantizing_floors_and_refuses_what_is_not_finite(spark):
     vectors = [[0.5, -0.001], [], None, [None], [float("nan")], [1.0, float("-inf")]]
-    assert evaluate(spark, lambda vector: quantize(vector, 256), "array<float>", vectors) == [(128, -1), (), *[None] * 4]
+    quantized = evaluate(spark, lambda vector: quantize(vector, 256), "array<float>", vectors)
+    assert quantized == [(128, -1), (), *[None] * 4]
