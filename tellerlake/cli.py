@@ -29,6 +29,7 @@ from tellerlake.operations.logs import fold_run_log
 from tellerlake.plans import bronze, daily, delivery, gold, inventory, maintenance, silver
 from tellerlake.session import build_session
 from tellerlake.sources.archive import REVIEWS, Archive
+from tellerlake.sources.feed_registry import COLUMN_LISTS
 from tellerlake.sources.landing import LandingArea
 from tellerlake.sources.logs import SILVER, SUCCESS, WATERMARKED_LAYERS
 from tellerlake.sources.warehouse import Warehouse
@@ -178,11 +179,11 @@ def _deliver(spark: SparkSession, options: Namespace) -> None:
     delivery.deliver_next_day(warehouse, landing, Archive(spark, options.archive), options.run_id)
 
 
-@_command("register", "warehouse", "feed", "--columns", "--key", "--amounts", "--dates", "--times", "--ignored", "--booked-on")
+@_command("register", "warehouse", "feed", "--columns", *[f"--{name}" for name in COLUMN_LISTS], "--booked-on")
 def _register(spark: SparkSession, options: Namespace) -> None:
     """Add a feed to the warehouse, whose files the other commands then take like any other's."""
     columns = {field.name: field.dataType for field in StructType.fromDDL(options.columns)}
-    lists = {name: tuple(getattr(options, name)) for name in ("key", "amounts", "dates", "times", "ignored")}
+    lists = {name: tuple(getattr(options, name)) for name in COLUMN_LISTS}
     Warehouse(spark, options.warehouse).register(Feed(options.feed, columns, **lists, booked_on=options.booked_on))
 
 

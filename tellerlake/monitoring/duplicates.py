@@ -20,9 +20,9 @@ def repeated_payments(payments: Mapping[str, DataFrame]) -> DataFrame:
     time = F.unix_seconds("transaction_timestamp")
 
     def keyed(rank: int, source: str) -> DataFrame:
-        order = {"untimed": time.isNull(), "time": time, "rank": F.lit(rank), "source": F.lit(source)}
-        booking = F.struct(*[value.alias(name) for name, value in order.items()], F.col("transaction_id").cast("string").alias("id"))
-        return payments[source].select(*SHARED, booking.alias("booking"))
+        fields = {"untimed": time.isNull(), "time": time, "rank": F.lit(rank), "source": F.lit(source)}
+        rows = payments[source].withColumns({**fields, "id": F.col("transaction_id").cast("string")})
+        return rows.select(*SHARED, F.struct(*fields, "id").alias("booking"))
 
     bookings = union_all([keyed(rank, source) for rank, source in enumerate(payments)]).dropna(subset=SHARED)
     groups = bookings.groupBy(*SHARED).agg(F.min("booking").alias("original"), F.count("*").alias("group_size"))

@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.marts.gold_tables import transaction_alerts
 from tellerlake.model.dates import ONE_DAY, TODAY
-from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMER_CUSTOMER, CUSTOMERS, GATEWAY_PAYMENTS, TRANSACTIONS
+from tellerlake.model.feeds import (
+    ACCOUNT_CUSTOMER,
+    ACCOUNTS,
+    CUSTOMER_CUSTOMER,
+    CUSTOMERS,
+    GATEWAY_PAYMENTS,
+    TRANSACTIONS,
+)
 from tellerlake.monitoring import casework, circuits, context, duplicates, patterns
 from tellerlake.plans.gold import enriched_transactions
 from tellerlake.sources.archive import Archive

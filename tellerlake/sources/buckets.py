@@ -1,4 +1,4 @@
-"""Spark's bucketing for plain folders. Spark knows of buckets only through a catalog, so an entry is made in passing."""
+"""Bucketed folders. Spark knows of buckets only through a catalog, so an entry is made there in passing."""
 
 import uuid
 from collections.abc import Iterator, Sequence

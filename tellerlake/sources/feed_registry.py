@@ -13,7 +13,8 @@ from tellerlake.sources.logs import EventLog
 
 _NAME = re.compile("[a-z][a-z0-9_]*")
 _RESERVED = {*HISTORY_COLUMNS, *LINEAGE_COLUMNS, "drop_date", "booking_month", "write", "action"}
-_COLUMN_LISTS = ("key", "amounts", "dates", "times", "ignored")
+# The fields of a feed that name some of its columns.
+COLUMN_LISTS = ("key", "amounts", "dates", "times", "ignored")
 
 
 class FeedRegistry(EventLog):
@@ -24,7 +25,7 @@ class FeedRegistry(EventLog):
         event_time=TEXT,
         name=TEXT,
         columns=TEXT,
-        **dict.fromkeys(_COLUMN_LISTS, TEXTS),
+        **dict.fromkeys(COLUMN_LISTS, TEXTS),
         may_conflict=BOOLEAN,
         comparison=TEXT,
         close_missing_on=ArrayType(DATE),
@@ -54,7 +55,7 @@ class FeedRegistry(EventLog):
 
 
 def _objection(feed: Feed) -> str | None:
-    named = {name for names in _COLUMN_LISTS for name in getattr(feed, names)} | {feed.booked_on} - {None}
+    named = {name for names in COLUMN_LISTS for name in getattr(feed, names)} | {feed.booked_on} - {None}
     if not feed.key:
         return "it has no key"
     if absent := named - set(feed.columns):

@@ -32,8 +32,10 @@ class HistoryTable(Table):
     """
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
-        month = {"booking_month": F.coalesce(year_month(F.col(feed.booked_on)), F.lit("none"))} if feed.booked_on else {}
-        layout = Layout({"is_active": F.col("is_active"), **month}, bucket_by="hash_pk", sort_by=feed.booked_on)
+        partitions = {"is_active": F.col("is_active")}
+        if feed.booked_on:
+            partitions["booking_month"] = F.coalesce(year_month(F.col(feed.booked_on)), F.lit("none"))
+        layout = Layout(partitions, bucket_by="hash_pk", sort_by=feed.booked_on)
         super().__init__(spark, path, feed.silver_schema, [*feed.key, "rec_start"], layout)
         self.feed = feed
 
@@ -90,9 +92,8 @@ class HistoryTable(Table):
         expires = F.col("action") == scd2.EXPIRE
         with self.bucketed(version.only(is_active_partition)) as active:
             concerned = active if snapshots else active.join(deliveries.select("hash_pk"), "hash_pk", "left_semi")
-            known = concerned.withColumns(dict(self.layout.partitions)).select(
-                *versioning.key, *versioning.compared, "hash_pk", "rec_start", "is_active", self.layout.path().alias("_path")
-            )
+            placed = concerned.withColumns(dict(self.layout.partitions)).withColumn("_path", self.layout.path())
+            known = placed.select(*versioning.key, *versioning.compared, "hash_pk", "rec_start", "is_active", "_path")
             changes, found = materialize_measured(
                 scd2.merge_changes(known, deliveries, versioning, snapshots),
                 expired=F.count_if(expires),

@@ -14,7 +14,7 @@ from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from tellerlake.model.types import TEXT, schema_of
 from tellerlake.operators.constraints import conform, require_unique, with_defaults
@@ -25,6 +25,7 @@ from tellerlake.sources.frames import empty_frame
 
 # Picks partitions by their path, such as ``src_date=2026-06-18``.
 Choice = Callable[[str], bool]
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -37,7 +38,7 @@ class Layout:
 
     def path(self) -> Column:
         """The path of the partition of a row that has the partition columns."""
-        values = {name: F.coalesce(F.col(name).cast(TEXT), F.lit("__HIVE_DEFAULT_PARTITION__")) for name in self.partitions}
+        values = {name: F.coalesce(F.col(name).cast(TEXT), F.lit(_NULL_PARTITION)) for name in self.partitions}
         return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
 
 
@@ -120,7 +121,8 @@ class Table:
         if not version.folders:
             return empty_frame(self.spark, self._columns(version))
         reader = self.spark.read.schema(self._columns(version, hidden=True)).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/{folder}" for folder in version.folders]).select(self._columns(version).names)
+        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in version.folders])
+        return rows.select(self._columns(version).names)
 
     @contextmanager
     def bucketed(self, version: Version) -> Iterator[DataFrame]:
@@ -128,8 +130,8 @@ class Table:
         if not version.folders:
             yield self.read(version=version)
             return
-        columns = self._columns(version, hidden=True)
-        with buckets.opened(self.spark, self.path, version.folders, columns, self.layout.bucket_by, version.buckets) as rows:
+        columns, key = self._columns(version, hidden=True), self.layout.bucket_by
+        with buckets.opened(self.spark, self.path, version.folders, columns, key, version.buckets) as rows:
             yield rows.select(self._columns(version).names)
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -169,7 +171,8 @@ class Table:
 
     def publish(self, version: Version, **progress: object) -> None:
         """Show a changed ``version`` to readers. Fails if another writer has published since it was read."""
-        self._write_version(replace(version, number=version.number + 1, schema=self._columns(version).jsonValue(), **progress))
+        schema = self._columns(version).jsonValue()
+        self._write_version(replace(version, number=version.number + 1, schema=schema, **progress))
 
     def replace(self, rows: DataFrame, partitions: Choice = everything) -> int:
         """Replace the chosen partitions, also those that ``rows`` lacks, and no others. Returns the rows written."""
@@ -184,7 +187,7 @@ class Table:
         self.publish(self.write(rows, self.version())[0], **progress)
 
     def fold_in(self, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], batch_id: int) -> None:
-        """Rewrite only the partitions that a batch's ``rows`` fall into, as ``combine(stored, rows)``, and only once."""
+        """Once per batch, rewrite just the partitions that its ``rows`` fall into, as ``combine(stored, rows)``."""
         version = self.version()
         if batch_id > version.batch_id:
             placed = rows.withColumns(dict(self.layout.partitions))
@@ -210,8 +213,8 @@ class Table:
         return [leaf for leaf in leaves if leaf[leaf.rindex("write=") :] not in used]
 
     def _columns(self, version: Version, hidden: bool = False) -> StructType:
-        added = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in version.added.items())) if version.added else ()
-        columns = {column.name: column.dataType for column in (*self.schema, *added)}
+        columns = {column.name: column.dataType for column in self.schema}
+        columns |= {name: DataType.fromDDL(kind) for name, kind in version.added.items()}
         folder_levels = {name: TEXT for name in ("write", *self.layout.partitions) if hidden and name not in columns}
         return schema_of(**columns, **folder_levels)
 

@@ -16,7 +16,8 @@ _CALL = schema_of(event_id=BIGINT, event_time=TEXT, status=TEXT)
 
 
 def _outermost(calls: DataFrame) -> DataFrame:
-    return calls.groupBy(*_KEY).agg(F.min("first_insert").alias("first_insert"), F.max("last_update").alias("last_update"))
+    first, last = F.min("first_insert").alias("first_insert"), F.max("last_update").alias("last_update")
+    return calls.groupBy(*_KEY).agg(first, last)
 
 
 class LoadWatch:
@@ -32,8 +33,9 @@ class LoadWatch:
 
     def run(self, events: DataFrame) -> None:
         insert, update = (F.when(is_call(kind), F.struct(*_CALL.names)) for kind in ("insert", "update"))
-        calls = events.select(*_KEY, insert.alias("first_insert"), update.alias("last_update"))
-        drain(calls.dropna("all", subset=["first_insert", "last_update"]), f"{self.calls.path}/_checkpoint", self._apply)
+        known = events.where(is_call("insert") | is_call("update"))
+        calls = known.select(*_KEY, insert.alias("first_insert"), update.alias("last_update"))
+        drain(calls, f"{self.calls.path}/_checkpoint", self._apply)
 
     def attempts(self) -> DataFrame:
         """Each attempt's times, and its ``state``: 'ended', 'open' without an update, or 'orphan' without an insert."""

@@ -21,11 +21,14 @@ from tellerlake.streaming.runner import drain
 _ALERTS = schema_of(
     transaction_id=TEXT, alert_type=TEXT, severity=TEXT, raised_on=DATE, account_id=TEXT, customer_id=TEXT, amount=MONEY
 )
+_IDS = schema_of(transaction_id=TEXT)
 _WINDOW = {"account_id": TEXT, "window_start": TIMESTAMP, "window_end": TIMESTAMP}
 _BY_TRANSACTION = Layout(bucket_by="transaction_id")
 
 
-def watch_landing(warehouse: Warehouse, landing: LandingArea, rules: Rules = DEFAULT_RULES, compact: bool = False) -> dict[str, DataFrame]:
+def watch_landing(
+    warehouse: Warehouse, landing: LandingArea, rules: Rules = DEFAULT_RULES, compact: bool = False
+) -> dict[str, DataFrame]:
     """Run the three streams over the new transaction files, and read the tables that they keep current.
 
     This needs only the senders from silver, so it can run as soon as a file lands, ahead of the daily job.
@@ -90,7 +93,7 @@ class VelocityWatch:
         by_day = Layout({"day": utc_date(F.col("window_start")).cast(TEXT)})
         measured = schema_of(**_WINDOW, txn_count=BIGINT, total_amount=TOTAL)
         self.path = path
-        self.counted = Table(spark, f"{path}/counted", schema_of(transaction_id=TEXT), ["transaction_id"], _BY_TRANSACTION)
+        self.counted = Table(spark, f"{path}/counted", _IDS, _IDS.names, _BY_TRANSACTION)
         self.windows = Table(spark, f"{path}/windows", measured, list(_WINDOW), by_day)
         self.least_payments = least_payments
 
@@ -112,7 +115,8 @@ class VelocityWatch:
         """The ids are published last, so a batch that is repeated after a crash finds the same new payments."""
         if not self.counted.has_batch(batch_id):
             new = self.counted.unseen(first_per_key(batch, ["transaction_id"], ["drop_date"]))
-            self.windows.fold_in(_summed(_in_windows(new)), lambda stored, added: _summed(stored.union(added)), batch_id)
+            added = _summed(_in_windows(new))
+            self.windows.fold_in(added, lambda stored, rows: _summed(stored.union(rows)), batch_id)
             self.counted.append(new, batch_id=batch_id)
 
 

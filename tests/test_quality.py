@@ -34,10 +34,10 @@ def test_a_report_is_kept_in_the_warehouse_that_was_asked_for(spark, archives, w
     assert_same_rows(read_stored(spark, warehouse.path("log", "data_quality")), report)
 
 
-def verdicts(spark, feed, keys_and_copies: list[tuple[int, int]]) -> list[str]:
-    """The verdicts on drops of these sizes, one per day from the first of June."""
-    rows = [(str(key), june(day)) for day, (keys, copies) in enumerate(keys_and_copies, 1) for key in [*range(keys)] * copies]
-    volumes = drop_volumes(feed, frame(spark, feed.drops_schema, rows), june(1), june(len(keys_and_copies)))
+def verdicts(spark, feed, sizes: list[tuple[int, int]]) -> list[str]:
+    """The verdicts on drops with these numbers of keys and of copies, one per day from the first of June."""
+    rows = [(str(key), june(day)) for day, (keys, copies) in enumerate(sizes, 1) for key in [*range(keys)] * copies]
+    volumes = drop_volumes(feed, frame(spark, feed.drops_schema, rows), june(1), june(len(sizes)))
     return [verdict for (verdict,) in rows_of(volumes.orderBy("drop_date").select("verdict"))]
 
 
@@ -48,7 +48,7 @@ def test_one_odd_or_absent_drop_does_not_make_the_next_look_odd(spark):
 
 def test_snapshots_are_compared_with_snapshots_and_changes_with_changes(spark):
     feed = replace(ACCOUNTS.tracking(), snapshot_days=(june(1), june(4), june(5)))
-    assert verdicts(spark, feed, [(900, 1), (30, 1), (30, 1), (950, 1), (40, 1)]) == ["ok", "ok", "ok", "ok", "shortfall"]
+    assert verdicts(spark, feed, [(900, 1), (30, 1), (30, 1), (950, 1), (40, 1)]) == ["ok"] * 4 + ["shortfall"]
 
 
 def test_transactions_have_no_snapshot_days(spark):

@@ -111,12 +111,14 @@ def transactions(spark, ids: range, drop_day: int, channel: str = "ATM") -> Data
 
 
 def test_gold_opens_only_its_months_and_columns_of_silver(loaded):
-    def months(rows: DataFrame) -> set[str]:
-        return set(re.findall(r"silver/transactions/[^/]+/is_active=(\w+)/booking_month=([^/]+)", " ".join(rows.inputFiles())))
+    def months(rows: DataFrame) -> set[tuple[str, str]]:
+        files = " ".join(rows.inputFiles())
+        return set(re.findall(r"silver/transactions/[^/]+/is_active=(\w+)/booking_month=([^/]+)", files))
 
-    summary, profile = (GoldInputs.unstored(loaded).rows_of(table, june(19)) for table in (DAILY_ACCOUNT_SUMMARY, CUSTOMER_RISK_PROFILE))
+    inputs, stored = GoldInputs.unstored(loaded), months(loaded.history(TRANSACTIONS))
+    summary, profile = (inputs.rows_of(table, june(19)) for table in (DAILY_ACCOUNT_SUMMARY, CUSTOMER_RISK_PROFILE))
     assert months(summary) == {("true", "2026-06")}
-    assert months(profile) == {found for found in months(loaded.history(TRANSACTIONS)) if ("true", "2026-05") <= found < ("true", "none")}
+    assert months(profile) == {month for month in stored if ("true", "2026-05") <= month < ("true", "none")}
     [scan] = [line for line in physical_plan(summary).splitlines() if "FileScan" in line and "account_from" in line]
     assert "GreaterThanOrEqual(transaction_date,2026-06-18)" in scan.partition("PushedFilters")[2]
     assert "description" not in scan and "hash_diff" not in scan
@@ -131,8 +133,9 @@ def test_a_period_of_an_archive_shuffles_only_its_own_rows(spark, tmp_path):
 
 def test_a_merge_moves_only_its_drop_and_rewrites_only_the_months_that_it_corrects(spark, warehouse):
     silver.rebuild_history(warehouse, TRANSACTIONS, transactions(spark, range(ROWS), 17), "import", june(17))
+    drop = transactions(spark, range(-100, 100), 18, "Branch")
     with measuring(spark) as work:
-        silver.merge_drop(warehouse, TRANSACTIONS, transactions(spark, range(-100, 100), 18, "Branch"), "merge", june(18))
+        silver.merge_drop(warehouse, TRANSACTIONS, drop, "merge", june(18))
     assert work["shuffled"] < 2000 and work["written"] < 20_000
     assert "Exchange" not in physical_plan(warehouse.current(TRANSACTIONS))
     with measuring(spark) as work:
@@ -157,9 +160,10 @@ def test_a_small_batch_neither_moves_nor_rewrites_the_stored_totals_and_windows(
 def test_late_hops_of_a_search_read_only_what_is_left(spark):
     crowd = spark.range(ROWS // 4).selectExpr("0L src", "id + 100 dst", "1L time")
     edges = crowd.union(spark.range(10).selectExpr("id", "id + 1", "id + 1"))
+    memberships = edges.selectExpr("dst circle", "explode(array(src, dst)) node")
     with measuring(spark) as work:
         arrivals = graph.earliest_arrivals(edges, spark.sql("SELECT 0L node, 0L arrival"))
-        nearest = graph.nearest_sources(edges.selectExpr("dst circle", "explode(array(src, dst)) node"), spark.sql("SELECT 0L node"))
+        nearest = graph.nearest_sources(memberships, spark.sql("SELECT 0L node"))
     assert work["written"] < ROWS and work["read"] < 2 * ROWS
     assert arrivals.count() == nearest.count() == ROWS // 4 + 11
 

@@ -78,9 +78,10 @@ def test_of_two_writers_that_started_alike_the_second_fails(spark, table):
 
 def test_a_batch_rewrites_only_its_own_days_and_only_once(spark, daily):
     untouched = daily.read(days(june(2), june(4))).inputFiles()
+    added = [(2, june(1), "new"), (2, None, "new")]
     for _ in range(2):
-        daily.fold_in(frame(spark, COLUMNS, [(2, june(1), "new"), (2, None, "new")]), lambda old, new: old.union(new), 4)
-    assert_same_rows(daily.read(), [(1, june(day), "old") for day in (1, 2, 3, 4)] + [(2, june(1), "new"), (2, None, "new")])
+        daily.fold_in(frame(spark, COLUMNS, added), lambda old, new: old.union(new), 4)
+    assert_same_rows(daily.read(), [(1, june(day), "old") for day in (1, 2, 3, 4)] + added)
     assert set(daily.read(days(june(2), june(4))).inputFiles()) == set(untouched)
     assert daily.has_batch(4) and not daily.has_batch(5)
     assert [folder.rpartition("/")[2] for folder in daily.unused_folders()] == ["day=2026-06-01"]

@@ -2,7 +2,6 @@
 
 from dataclasses import replace
 from datetime import date
-from pathlib import Path
 
 import pytest
 
@@ -121,12 +120,15 @@ def filled(spark, warehouse):
     return warehouse
 
 
-@pytest.mark.parametrize("name", ["bronze_accounts", "staging_accounts", "silver_accounts", "gold_customer_risk_profile"])
+@pytest.mark.parametrize(
+    "name", ["bronze_accounts", "staging_accounts", "silver_accounts", "gold_customer_risk_profile"]
+)
 def test_a_statement_publishes_a_new_version_of_a_warehouse_table(filled, name):
     table = filled.tables()[name]
     key, opened = table.schema.names[0], table.read()
     maintenance.run_on_warehouse(filled, f"ALTER TABLE `{name}` ADD COLUMNS (note STRING)")
-    maintenance.run_on_warehouse(filled, f"insert into {name.upper()} ({key}, note) values ('b', :note)", {"note": "new"})
+    insert = f"insert into {name.upper()} ({key}, note) values ('b', :note)"
+    maintenance.run_on_warehouse(filled, insert, {"note": "new"})
     assert_same_rows(table.read().select(key, "note"), [("a", None), ("b", "new")])
     maintenance.run_on_warehouse(filled, f"INSERT OVERWRITE {name} SELECT * FROM {name} WHERE note = 'new'")
     assert_same_rows(table.read().select(key), [("b",)])
@@ -139,7 +141,7 @@ def test_a_statement_publishes_a_new_version_of_a_warehouse_table(filled, name):
 def test_statements_that_cannot_be_published_leave_all_files_alone(filled):
     def state() -> list:
         tables = [filled.silver(ACCOUNTS), filled.gold(CUSTOMER_RISK_PROFILE)]
-        return [(table.version(), [sorted(Path(table.path, part).iterdir()) for part in table.version().folders]) for table in tables]
+        return [(table.version(), sorted(table.read().inputFiles())) for table in tables]
 
     before, gold = state(), "gold_customer_risk_profile"
     for statement in (
