@@ -41,8 +41,8 @@ PRIOR_WORDS = 100
 
 _STEM_LENGTHS, _LONGEST_TERM = range(3, 10), 64
 _LEAST_TEXTS, _LEAST_LIFT = 2, 2.0
-_SPARSITY, _SHRINKAGE = 0.05, 0.02
-_MAX_SWEEPS, _TOLERANCE = 60, 1e-2
+_SPARSITY, _SHRINKAGE = 0.1, 0.003
+_MAX_SWEEPS, _TOLERANCE = 200, 1e-2
 # However many examples are toxic, a text without any term is not.
 _HIGHEST_BIAS = -0.1
 
