@@ -1,4 +1,4 @@
-"""The ready-made queries and the pipeline, on a sample corpus, on one full of odd rows and on an empty one."""
+"""The ready-made queries and the pipeline, on a sample corpus and on ones of odd rows, blank texts or no rows."""
 
 import os
 import pickle
@@ -57,11 +57,13 @@ def odd_tables() -> dict[str, list[tuple]]:
 @pytest.fixture(scope="module")
 def folders(spark, tmp_path_factory) -> dict[str, str]:
     root = tmp_path_factory.mktemp("corpora")
-    for name, tables in {"odd": odd_tables(), "empty": {}}.items():
+    blank = {"documents": [(1, None, "aa"), (2, "", "aa")], "labels": [(1, 1, 1), (2, 1, 0)], "benchmark": [(1, "")]}
+    made = {"odd": odd_tables(), "blank": blank, "empty": {}}
+    for name, tables in made.items():
         for table, schema in SCHEMAS.items():
             rows = with_clashing_columns(frame(spark, schema, tables.get(table, [])))
             rows.write.parquet(f"{root}/{name}/{table}.parquet")
-    return {"sample": sample_archive("sf0.01"), "odd": f"{root}/odd", "empty": f"{root}/empty"}
+    return {"sample": sample_archive("sf0.01")} | {name: f"{root}/{name}" for name in made}
 
 
 @pytest.mark.parametrize("folder", ["sample", "odd", "empty"])
@@ -70,7 +72,7 @@ def test_query_equals_its_twin(spark, folders, query, folder):
     assert_same_table(query(spark, folders[folder]).toArrow(), run_sql(folders[folder], sql_twin(query)))
 
 
-@pytest.mark.parametrize("folder", ["odd", "empty"])
+@pytest.mark.parametrize("folder", ["odd", "blank", "empty"])
 def test_every_document_gets_one_row(spark, folders, folder):
     expected = sorted(rows_of(read_table(spark, folders[folder], "documents").select("doc_id")), key=str)
 

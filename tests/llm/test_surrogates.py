@@ -14,7 +14,7 @@ from tellerlake.llm.entities import FEMALE, GIVEN_NAMES, MALE
 from tellerlake.llm.stand_ins import NAME_SOUNDS, keyed_seed
 from tellerlake.llm.surrogates import replace_personal_data
 from tests.llm.corpora import CLASHING, corpus, odd_rows, prose, texts, with_clashing_columns
-from tests.support import assert_same_rows, evaluate, physical_plan, rows_of
+from tests.support import assert_same_rows, evaluate, physical_plan
 
 KEY = b"a key made up for the tests"
 
