@@ -12,8 +12,8 @@ from tellerlake.model.feeds import TRANSACTIONS
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.model.types import BIGINT, DATE, TEXT, schema_of
 from tellerlake.operators.ranking import first_per_key
-from tellerlake.scratch import materialize
-from tellerlake.sources.tables import Layout, Table, by_day
+from tellerlake.sources.layout import Layout, by_day
+from tellerlake.sources.tables import Table
 
 # The columns of a delivery on which the totals depend.
 POSTED = TRANSACTIONS.tracking("transaction_date", "account_from", "amount")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from tellerlake.functions.hashing import row_hash
 from tellerlake.functions.parsing import MONEY, parse_date, parse_money, parse_timestamp
 from tellerlake.model.dates import FULL_SNAPSHOT_DATES
 from tellerlake.model.types import BIGINT, BOOLEAN, DATE, DOUBLE, TEXT, TIMESTAMP, schema_of
@@ -129,10 +130,17 @@ class Feed:
         """
         return drops if self.may_conflict else drops.distinct().repartition(*self.key)
 
-    def history(self, drops: DataFrame) -> DataFrame:
-        """The type 2 history that merging the drops day by day would give, built in one pass."""
+    def history(self, drops: DataFrame, buckets: int | None = None) -> DataFrame:
+        """The type 2 history that merging the drops day by day would give, built in one pass.
+
+        Given the ``buckets`` of the table that is to store it, it is built in those and need not move again.
+        """
         snapshots = self.snapshots_among(drops.select("drop_date"))
-        return scd2.versions(self.deliveries(self.gathered(drops)), self.versioning, snapshots)
+        if buckets is None or self.may_conflict:
+            return scd2.versions(self.deliveries(self.gathered(drops)), self.versioning, snapshots)
+        in_buckets = drops.distinct().withColumn("hash_pk", row_hash(self.key)).repartition(buckets, "hash_pk")
+        by_hash = replace(self.versioning, key=("hash_pk", *self.key))
+        return scd2.versions(self.deliveries(in_buckets), by_hash, snapshots)
 
     def _read_amounts(self) -> dict[str, Column]:
         return {name: parse_money(F.col(name)) for name in self.amounts}

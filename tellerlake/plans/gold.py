@@ -20,8 +20,9 @@ from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.operators.constraints import with_defaults
 from tellerlake.scratch import materialize
 from tellerlake.sources.feed_source import FeedSource
+from tellerlake.sources.layout import Layout, days
 from tellerlake.sources.logs import GOLD, Step
-from tellerlake.sources.tables import Layout, Table, days
+from tellerlake.sources.tables import Table
 from tellerlake.sources.warehouse import Warehouse
 
 

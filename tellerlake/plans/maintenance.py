@@ -1,6 +1,7 @@
 """Ad-hoc maintenance statements, on catalog tables and on the warehouse's own."""
 
 import re
+import threading
 from collections.abc import Mapping
 from dataclasses import replace
 
@@ -29,6 +30,9 @@ _CHANGE = re.compile(
     re.IGNORECASE,
 )
 
+# A session has one set of temporary views, so its statements take turns.
+_views_lock = threading.Lock()
+
 
 def run_statement(spark: SparkSession, statement: str, arguments: Mapping[str, object] | None = None) -> None:
     """Run one statement in the session's catalog, with ``arguments`` bound to its ``:name`` markers.
@@ -58,16 +62,25 @@ def run_on_warehouse(warehouse: Warehouse, statement: str, arguments: Mapping[st
         StatementRefused: The statement is not of an allowed kind.
         StatementFailed: It could not be run or would break the table's key. Nothing has changed.
     """
-    spark, views = warehouse.spark, register_views(warehouse, mentioned_in=statement)
-    change = _CHANGE.match(statement)
+    spark, change = warehouse.spark, _CHANGE.match(statement)
     name = change["table"].strip("`").lower() if change else None
-    if name not in views or name not in warehouse.tables():
-        plans = {view: spark.table(view) for view in views}
-        run_statement(spark, statement, arguments)
-        if not all(spark.catalog.tableExists(view) and spark.table(view).sameSemantics(plans[view]) for view in views):
-            raise _failure(statement, "it would change only a view, not the warehouse")
-        return
-    table = warehouse.tables()[name]
+    with _views_lock:
+        views = {view: spark.table(view) for view in register_views(warehouse, mentioned_in=statement)}
+        try:
+            if name in views and (table := warehouse.tables().get(name)):
+                _change(table, name, change, arguments)
+            else:
+                run_statement(spark, statement, arguments)
+            for view, rows in views.items():
+                if not spark.catalog.tableExists(view) or not spark.table(view).sameSemantics(rows):
+                    raise _failure(statement, "it would change only a view, not the warehouse")
+        finally:
+            for view in views:
+                spark.catalog.dropTempView(view)
+
+
+def _change(table: Table, name: str, change: re.Match, arguments: Mapping[str, object] | None) -> None:
+    spark, statement = table.spark, change.string
     version, columns = table.version(), spark.table(name).schema
     with buckets.passing_table(spark) as stand_in:
         place = buckets.location(spark, scratch_folder(spark, "statement"))
@@ -113,7 +126,6 @@ def register_views(warehouse: Warehouse, mentioned_in: str | None = None) -> lis
         "log_file_status": lambda: fold_file_status(warehouse.file_log.events()),
     }
     for name, table in warehouse.tables().items():
-        warehouse.spark.catalog.dropTempView(name)
         if is_wanted(name) and table.stored_schema():
             readers[name] = table.read
     for name in filter(is_wanted, readers):

@@ -18,6 +18,7 @@ from tellerlake.model.feeds import Feed
 from tellerlake.operators.constraints import require_unique
 from tellerlake.operators.joins import lookup
 from tellerlake.plans.checks import AcceptedDrops
+from tellerlake.sources import buckets
 from tellerlake.sources.feed_source import DropSource
 from tellerlake.sources.logs import BRONZE, SILVER, Step
 from tellerlake.sources.warehouse import Warehouse
@@ -56,7 +57,7 @@ def merge_drop(
 def rebuild_history(warehouse: Warehouse, feed: Feed, drops: DataFrame, run_id: str, through: date) -> None:
     """Replace the feed's history by that of all ``drops`` up to ``through``, in one pass over them."""
     with warehouse.run_log.logged(Step(run_id, SILVER, feed.name, through)) as outcome:
-        history = feed.history(drops.where(F.col("drop_date") <= through))
+        history = feed.history(drops.where(F.col("drop_date") <= through), buckets.default_count(warehouse.spark))
         outcome.inserted = warehouse.silver(feed).rebuild(history, through)
 
 

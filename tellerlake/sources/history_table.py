@@ -12,7 +12,8 @@ from tellerlake.model.feeds import Feed
 from tellerlake.operators import scd2
 from tellerlake.operators.constraints import require_unique
 from tellerlake.scratch import materialize_measured
-from tellerlake.sources.tables import Layout, Table, Version
+from tellerlake.sources.layout import Layout
+from tellerlake.sources.tables import Table, Version
 
 
 @dataclass(frozen=True)

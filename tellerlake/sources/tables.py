@@ -12,7 +12,7 @@ from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
@@ -22,38 +22,7 @@ from tellerlake.scratch import materialize, materialize_measured, write_measured
 from tellerlake.sources import buckets
 from tellerlake.sources.filesystem import FileSystem
 from tellerlake.sources.frames import empty_frame
-
-# Picks partitions by their path, such as ``src_date=2026-06-18``.
-Choice = Callable[[str], bool]
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
-
-@dataclass(frozen=True)
-class Layout:
-    """How Spark arranges a table's files. ``partitions`` that are not columns of the table must be texts."""
-
-    partitions: Mapping[str, Column] = field(default_factory=dict)
-    bucket_by: str | None = None
-    sort_by: str | None = None
-
-    def path(self) -> Column:
-        """The path of the partition of a row that has the partition columns."""
-        values = {name: F.coalesce(F.col(name).cast(TEXT), F.lit(_NULL_PARTITION)) for name in self.partitions}
-        return F.concat_ws("/", *[F.concat(F.lit(f"{name}="), value) for name, value in values.items()])
-
-
-def by_day(column: str) -> Layout:
-    """One partition per value of a date column."""
-    return Layout({column: F.col(column)})
-
-
-def days(first: date = date.min, last: date = date.max) -> Choice:
-    """The daily or monthly partitions that hold any of the days from ``first`` through ``last``."""
-    return lambda path: str(first)[: len(value := path.rpartition("=")[2])] <= value <= str(last)
-
-
-def everything(_path: str) -> bool:
-    return True
+from tellerlake.sources.layout import Choice, Layout, days, everything
 
 
 @dataclass(frozen=True)

@@ -16,8 +16,9 @@ from tellerlake.sources.archive import REVIEWS
 from tellerlake.sources.feed_registry import FeedRegistry
 from tellerlake.sources.filesystem import FileSystem
 from tellerlake.sources.history_table import HistoryTable, is_active_partition
+from tellerlake.sources.layout import Layout, by_day, days
 from tellerlake.sources.logs import Control, FileLog, RunLog
-from tellerlake.sources.tables import Layout, Table, by_day, days
+from tellerlake.sources.tables import Table
 
 
 class Warehouse:

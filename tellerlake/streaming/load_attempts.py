@@ -8,7 +8,8 @@ from tellerlake.functions.names import file_date
 from tellerlake.functions.parsing import parse_log_time
 from tellerlake.model.types import BIGINT, TEXT, schema_of
 from tellerlake.operations.logs import is_call
-from tellerlake.sources.tables import Layout, Table
+from tellerlake.sources.layout import Layout
+from tellerlake.sources.tables import Table
 from tellerlake.streaming.runner import drain
 
 _KEY = ["run_id", "filename"]

@@ -14,7 +14,8 @@ from tellerlake.model.types import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
 from tellerlake.operators.joins import lookup
 from tellerlake.operators.ranking import first_per_key
 from tellerlake.sources.landing import LandingArea
-from tellerlake.sources.tables import Layout, Table
+from tellerlake.sources.layout import Layout
+from tellerlake.sources.tables import Table
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.streaming.runner import drain
 

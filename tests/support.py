@@ -1,7 +1,9 @@
 """Helpers shared by the tests."""
 
+import json
 import math
 import os
+import tempfile
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -133,13 +135,26 @@ def only_drops(condition: str) -> dict[str, str]:
 @contextmanager
 def measuring(spark: SparkSession) -> Iterator[Counter]:
     """After the block, how many rows its Spark jobs have ``read`` from files, ``shuffled`` and ``written``."""
-    context, work = spark.sparkContext._jsc.sc(), Counter()
-    first_stage = context.dagScheduler().nextStageId()
-    yield work
-    context.listenerBus().waitUntilEmpty()
-    for number in range(first_stage, context.dagScheduler().nextStageId()):
-        stage = context.statusStore().lastStageAttempt(number)
-        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), written=stage.outputRecords())
+    context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = jvm.java.net.URI(Path(folder).as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("events", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield work
+        finally:
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, Path(folder, "events").read_bytes().splitlines()):
+            if task := event.get("Task Metrics"):
+                work["read"] += task["Input Metrics"]["Records Read"]
+                work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+                work["written"] += task["Output Metrics"]["Records Written"]
+    assert work.total(), "No task was measured."
 
 
 def sql_rows(data_dir: str, uses: str, statement: str) -> list[tuple]:

@@ -14,9 +14,9 @@ from tellerlake.plans import queries as plans
 from tellerlake.plans.inventory import table_counts
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.landing import LandingArea
-from tellerlake.sources.logs import BRONZE, SILVER, WATERMARKED_LAYERS
+from tellerlake.sources.logs import BRONZE, SILVER, WATERMARKED_LAYERS, Step
 from tellerlake.sql_twins import sql_twin
-from tests.support import assert_same_rows, june, logged_steps, run_sql
+from tests.support import assert_same_rows, frame, june, logged_steps, run_sql
 
 
 @pytest.fixture
@@ -48,7 +48,8 @@ def test_daily_runs_catch_up_and_can_be_repeated(archives, warehouse, landing, r
         assert_same_rows(table_counts(warehouse), expected(plans.daily_run))
 
     assert {warehouse.control.watermark(layer) for layer in WATERMARKED_LAYERS} == {june(19)}
-    assert {step[0] for step in logged_steps(warehouse, "again")} == {table.name for table in GOLD_TABLES}
+    reports = {"alert_queue", *[table.name for table in GOLD_TABLES]}
+    assert {step[0] for step in logged_steps(warehouse, "again")} == reports
     assert_same_rows(warehouse.history(TRANSACTIONS), expected(plans.silver_transactions_load))
     for table in GOLD_TABLES:
         assert_same_rows(warehouse.gold(table).read().drop("loaded_at"), expected(all_queries()[table.name]))
@@ -101,6 +102,25 @@ def test_a_model_that_was_stored_scores_a_later_drop(spark, archives, warehouse,
     assert scores.count() == arrived.count() > 0
 
 
+def test_status_lists_every_unfinished_step(spark, warehouse, run, capsys, tmp_path):
+    warehouse.run_log.start(Step("run", SILVER, f"table{number}") for number in range(45))
+    run("status")
+    assert capsys.readouterr().out.count("not successful") == 45
+    run("status", output=tmp_path / "steps")
+    assert spark.read.parquet(str(tmp_path / "steps")).count() == 45
+
+
+def test_a_registered_feed_goes_through_the_ordinary_commands(spark, warehouse, landing, run):
+    run("init", start=june(18))
+    run("register", "cards", columns="id bigint, issued string", status=1)
+    run("register", "cards", columns="id bigint, issued string", key="id", dates="issued", booked_on="issued")
+    frame(spark, "id int, issued string", [(7, "20260601")]).write.parquet(landing.path("cards", june(18)))
+    run("bronze", landing=landing.root, through=june(18))
+    run("merge", run_date=june(18), feed="cards")
+    run("merge", run_date=june(18), feed="unknown", status=1)
+    assert_same_rows(warehouse.current(warehouse.feeds()[-1], june(1), june(1)), [(7, june(1))])
+
+
 def test_refusals_end_with_status_one(run):
     run("init", start=june(19))
     run("rebuild", feed=ACCOUNTS.name)

@@ -132,7 +132,9 @@ def test_a_period_of_an_archive_shuffles_only_its_own_rows(spark, tmp_path):
 
 
 def test_a_merge_moves_only_its_drop_and_rewrites_only_the_months_that_it_corrects(spark, warehouse):
-    silver.rebuild_history(warehouse, TRANSACTIONS, transactions(spark, range(ROWS), 17), "import", june(17))
+    with measuring(spark) as work:
+        silver.rebuild_history(warehouse, TRANSACTIONS, transactions(spark, range(ROWS), 17), "import", june(17))
+    assert work["shuffled"] <= 2 * ROWS
     drop = transactions(spark, range(-100, 100), 18, "Branch")
     with measuring(spark) as work:
         silver.merge_drop(warehouse, TRANSACTIONS, drop, "merge", june(18))

@@ -10,7 +10,8 @@ from pyspark.sql.types import StructType
 
 from tellerlake.errors import DuplicateKey
 from tellerlake.scratch import SHARED_FOLDER_SETTING, materialize, scratch_folder
-from tellerlake.sources.tables import Layout, Table, by_day, days, read_stored, store
+from tellerlake.sources.layout import Layout, by_day, days
+from tellerlake.sources.tables import Table, read_stored, store
 from tests.support import assert_same_rows, frame, june, measuring
 
 COLUMNS = "id bigint, day date, note string"
