@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from tellerlake.functions.measures import or_zero
 from tellerlake.llm.batches import with_text_measures
 from tellerlake.llm.lexicon import TermMatcher, fold
-from tellerlake.llm.rows import numbered
-from tellerlake.operators.ranking import top_per_key
+from tellerlake.llm.rows import numbered, sum_before
 from tellerlake.scratch import materialize_measured
 
 # Harmless phrases that hold a word which is an insult elsewhere.
@@ -112,7 +111,8 @@ def learn_lexicon(
     """
     verdicts = labels.select("doc_id", "toxic").dropna().groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     verdicts, known = materialize_measured(verdicts, toxic=F.count_if("toxic"))
-    drawn = top_per_key(verdicts, ["toxic"], [F.xxhash64("doc_id")], examples_per_class, "rank")
+    ranked = sum_before(verdicts, ["toxic"], [F.xxhash64("doc_id"), "doc_id"], F.lit(1), "place")
+    drawn = ranked.where(F.col("place") < examples_per_class)
     texts = documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text").distinct()
     examples = numbered(with_text_measures(texts, "text string, words long", lambda: _folded))
     listed = examples.select("row", "toxic", "words").toArrow().sort_by("row")
