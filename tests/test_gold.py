@@ -118,8 +118,8 @@ def test_monthly_metrics_come_by_customer_with_the_latest_month_first(spark, arc
 
 def test_a_table_that_breaks_its_key_keeps_its_old_rows_while_others_are_replaced(spark, warehouse, source):
     class DoubledAccounts(Archive):
-        def current(self, feed):
-            rows = super().current(feed)
+        def current(self, feed, *period):
+            rows = super().current(feed, *period)
             return rows.union(rows) if feed == ACCOUNTS else rows
 
     summary, profile = tables = gold.DAILY_ACCOUNT_SUMMARY, gold.CUSTOMER_RISK_PROFILE
@@ -155,8 +155,8 @@ def test_a_correction_moves_its_amount_once_however_often_it_is_applied(spark, t
 def test_the_alert_queue_loses_neither_alerts_nor_statuses(spark, warehouse, source):
     alerts = transaction_alerts(enriched_transactions(source)).where(F.col("alert_type") == "HIGH_VALUE")
     review = frame(spark, REVIEWS, [(1, "too old", None, "Escalated")])
-    casework.upsert_alerts(warehouse, alerts.where(F.col("transaction_id") != "to itself"), review)
-    casework.upsert_alerts(warehouse, alerts.where(F.col("transaction_id") != "a cent above"), review.limit(0))
+    casework.upsert_alerts(warehouse, alerts.where(F.col("transaction_id") != "to itself"), review, june(1))
+    casework.upsert_alerts(warehouse, alerts.where(F.col("transaction_id") != "a cent above"), review.limit(0), june(2))
     assert_same_rows(
         casework.alert_queue(warehouse).read().select("transaction_id", "status", "merge_result"),
         [("a cent above", "New", "withdrawn"), ("to itself", "New", "inserted"), ("too old", "Escalated", "kept")],
