@@ -53,11 +53,11 @@ def _events(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarr
     return np.roll(numbers, 1), numbers, offsets_of(tokens.counts + has_tokens)
 
 
-def _vocabulary(target: DataFrame, share: float) -> np.ndarray:
-    partial = partial_key_counts(target, lambda texts: tokenize(texts, WORDS_AND_PUNCTUATION).hashes())
+def _common_tokens(corpus: DataFrame, share: float) -> np.ndarray:
+    partial = partial_key_counts(corpus, lambda texts: tokenize(texts, WORDS_AND_PUNCTUATION).hashes())
     counts, total = materialize_measured(partial.groupBy("key").agg(F.sum("count").alias("n")), tokens=F.sum("n"))
     common = counts.where(F.col("n") >= max(LEAST_COUNT, share * (total["tokens"] or 0)))
-    return np.sort(common.select("key").toArrow()["key"].to_numpy())
+    return common.select("key").toArrow()["key"].to_numpy()
 
 
 def _units(probability: Column) -> Column:
@@ -68,11 +68,11 @@ def fit_models(target: DataFrame, background: DataFrame, vocabulary_share: float
     """Count both models over the whole ``text`` of all their rows, repeats included.
 
     Tokens are words, with A to Z lower-cased, and runs of punctuation. The vocabulary has those that occur twice
-    in the target and make up ``vocabulary_share`` of it, so it has at most the inverse of that many entries; all
-    others count as one unknown token. A model backs off for a bigram that it has seen only once. A model without
-    any text is uniform.
+    in either corpus and make up ``vocabulary_share`` of it, so what marks junk is a token too. That is at most
+    twice the inverse of the share; all other tokens count as one unknown token. A model backs off for a bigram
+    that it has seen only once, and one without any text is uniform.
     """
-    vocabulary = _vocabulary(target, vocabulary_share)
+    vocabulary = np.union1d(_common_tokens(target, vocabulary_share), _common_tokens(background, vocabulary_share))
     index, size = pd.Index(vocabulary), len(vocabulary) + _FIRST_WORD
 
     def bigram_keys(texts: pa.Array) -> np.ndarray:

@@ -23,8 +23,10 @@ def tokens_of(text: str | None) -> list[bytes]:
 
 
 def plain_entropies() -> list[tuple]:
-    seen = Counter(token for text in TARGET for token in tokens_of(text))
-    vocabulary = {token for token, count in seen.items() if count >= max(2, SHARE * seen.total())}
+    vocabulary = set()
+    for corpus_texts in (TARGET, [row[1] for row in ROWS]):
+        seen = Counter(token for text in corpus_texts for token in tokens_of(text))
+        vocabulary |= {token for token, count in seen.items() if count >= max(2, SHARE * seen.total())}
 
     def bigrams(text):
         known = [token if token in vocabulary else "unknown" for token in tokens_of(text)]
