@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.llm.batches import with_text_measures
 from tellerlake.llm.kneser_ney import CharacterModel, cross_entropies, fit_character_models
-from tellerlake.operators.ranking import top_per_key
+from tellerlake.llm.rows import sum_before
 from tellerlake.scratch import materialize
 
 UNDETERMINED = "und"
@@ -59,12 +59,13 @@ def fit_languages(
         raise ValueError("order must be at least 2")
     usable = examples.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.withColumn("draw", F.xxhash64("text"))
-    chosen = materialize(top_per_key(drawn.drop("text").distinct(), ["lang"], ["draw"], examples_per_language, "rank"))
-    languages = sorted(row.lang for row in chosen.where(F.col("rank") == 1).take(MAX_LANGUAGES + 1))
+    ranked = sum_before(drawn.drop("text").distinct(), ["lang"], ["draw"], F.lit(1), "place")
+    chosen = materialize(ranked.where(F.col("place") < examples_per_language))
+    languages = sorted(row.lang for row in chosen.where(F.col("place") == 0).take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The examples name more than {MAX_LANGUAGES} languages.")
     sample = materialize(drawn.join(F.broadcast(chosen), ["lang", "draw"]).distinct())
-    is_held_back = F.col("rank") % _HELD_BACK_EVERY == 0
+    is_held_back = (F.col("place") + 1) % _HELD_BACK_EVERY == 0
     max_grams = MAX_GRAMS // (order * max(len(languages), 1))
     models = fit_character_models(sample.where(~is_held_back), languages, order, max_grams)
     trials = _trials(sample.where(is_held_back), languages, models, order)
