@@ -29,4 +29,7 @@ def with_defaults(rows: DataFrame, defaults: Mapping[str, Column]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Pick the schema's columns by name, in its order and with its types."""
-    return rows.select(*[F.col(field.name).cast(field.dataType) for field in schema])
+    # Building a cast takes several calls into the JVM, so columns that are right already get none.
+    found = {field.name: field.dataType for field in rows.schema}
+    wanted = {field.name: field.dataType for field in schema}
+    return rows.select([name if found.get(name) == kind else F.col(name).cast(kind) for name, kind in wanted.items()])

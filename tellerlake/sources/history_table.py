@@ -26,7 +26,7 @@ class Merge:
 
 
 class HistoryTable(Table):
-    """A feed's history, partitioned by ``is_active`` and its booking month, if it has one, and bucketed by key.
+    """A feed's history, bucketed by key. Active versions lie apart, by booking month if the feed has one.
 
     A merge moves only its drop, to the buckets of the active keys. It adds the new versions and rewrites just
     those partitions of active versions in which one expires.
@@ -35,7 +35,8 @@ class HistoryTable(Table):
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
         partitions = {"is_active": F.col("is_active")}
         if feed.booked_on:
-            partitions["booking_month"] = F.coalesce(year_month(F.col(feed.booked_on)), F.lit("none"))
+            month = F.when(F.col("is_active"), year_month(F.col(feed.booked_on)))
+            partitions["booking_month"] = F.coalesce(month, F.lit("none"))
         layout = Layout(partitions, bucket_by="hash_pk", sort_by=feed.booked_on)
         super().__init__(spark, path, feed.silver_schema, [*feed.key, "rec_start"], layout)
         self.feed = feed
