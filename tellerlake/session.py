@@ -13,6 +13,12 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes building plans several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Spark describes a plan anew after every stage, which in full takes longer than many a stage.
+    "spark.sql.ui.explainMode": "simple",
+    # Otherwise every run of a stream compiles all its code again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # On a local disk, Hadoop would put a checksum file beside each of a partitioned table's many files.
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
 TUNING = {

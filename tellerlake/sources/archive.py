@@ -65,12 +65,12 @@ class Archive:
         if (first, last) == (date.min, date.max):
             return feed.typed(first_per_key(rows, feed.key, order)).drop("drop_date")
         # Rows outside the period matter only as corrections that move a key out of it, so only their ids are read.
-        typed, is_inside = feed.typed(rows), feed.is_booked(first, last)
-        inside = typed.where(is_inside)
-        outside = typed.where(~is_inside.eqNullSafe(True)).select(*feed.key, "drop_date")
+        digits = F.replace(F.col(feed.booked_on).cast(TEXT), F.lit("-"))
+        is_inside = digits.between(*[day.isoformat().replace("-", "") for day in (first, last)]).eqNullSafe(True)
+        inside, outside = rows.where(is_inside), rows.where(~is_inside).select(*feed.key, "drop_date")
         rivals = lookup(outside, inside.select(*feed.key), feed.key, "left_semi", nulls_match=True)
         latest = first_per_key(inside.unionByName(rivals, allowMissingColumns=True), feed.key, order)
-        return latest.where(F.col(feed.booked_on).isNotNull()).drop("drop_date")
+        return feed.typed(latest).where(feed.is_booked(first, last)).drop("drop_date")
 
     def history(self, feed: Feed) -> DataFrame:
         """The feed's type 2 history."""

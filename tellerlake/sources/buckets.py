@@ -39,7 +39,8 @@ def write(rows: DataFrame, path: str, partition_by: Sequence[str], column: str,
     """Write the rows to a new folder, in ``count`` buckets by ``column``, and return their number."""
     spark, observation = rows.sparkSession, Observation()
     writer = rows.observe(observation, F.count("*").alias("rows")).write.format("parquet").options(**PARQUET_OPTIONS)
-    writer = writer.partitionBy(*partition_by).bucketBy(count, column).sortBy(sort_by or column)
+    writer = writer.partitionBy(*partition_by).bucketBy(count, column)
+    writer = writer.sortBy(sort_by) if sort_by else writer
     with passing_table(spark) as name:
         writer.saveAsTable(name, path=FileSystem(spark, path).qualified(path))
     return observation.get["rows"]

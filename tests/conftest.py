@@ -12,15 +12,9 @@ from tellerlake.sources.warehouse import Warehouse
 from tests.archives import awkward_tables, write_archive
 from tests.support import sample_archive
 
-# The tests' jobs are many and tiny, so their time goes into compiling, describing plans and creating files.
+# The tests' jobs are many and tiny, so their time goes into compiling.
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -XX:+UseTransparentHugePages"
-LOW_OVERHEAD = {
-    "spark.driver.extraJavaOptions": JVM_OPTIONS,
-    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.ui.explainMode": "simple",
-    "spark.ui.showConsoleProgress": "false",
-}
+LOW_OVERHEAD = {"spark.driver.extraJavaOptions": JVM_OPTIONS, "spark.ui.showConsoleProgress": "false"}
 
 # Every example runs Spark jobs, so there are few of them, each with many rows, and none is shrunk.
 settings.register_profile(
