@@ -5,6 +5,7 @@ and weighs them by a sparse logistic regression without negative weights, so no
 """
 
 import math
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -58,8 +59,9 @@ class Lexicon:
     exceptions: Sequence[str] = EXCEPTIONS
 
 
-def _per_length(words: np.ndarray) -> np.ndarray:
-    return PRIOR_WORDS / (words + PRIOR_WORDS)
+def _density(count: np.ndarray | int, words: np.ndarray | int) -> np.ndarray:
+    """The root of a term's rate, so that several different insults weigh more than one word said over and over."""
+    return np.sqrt(count * PRIOR_WORDS / (words + PRIOR_WORDS))
 
 
 def _logistic(log_odds: np.ndarray) -> np.ndarray:
@@ -75,21 +77,23 @@ def _folded(texts: pa.Array) -> tuple[list[str], np.ndarray]:
 def score_toxicity(documents: DataFrame, lexicon: Lexicon) -> DataFrame:
     """Add ``toxicity``, from 0 to 1, and the distinct ``toxic_terms`` of each row's whole ``text``; no shuffle.
 
-    The log-odds are the bias plus the weights of all occurrences, times ``PRIOR_WORDS / (words + PRIOR_WORDS)``.
+    The log-odds are the bias plus each term's weight times ``sqrt(count * PRIOR_WORDS / (words + PRIOR_WORDS))``.
     Null and empty texts, like all without a term, score by the bias alone. Equal texts tie, repeated rows stay
     repeated and an empty table stays empty. Columns of the two names are replaced; all others pass through.
     """
     terms, weights = list(lexicon.weights), list(lexicon.weights.values())
 
+    def log_odds(counts: Counter, words: int) -> float:
+        return lexicon.bias + sum(weights[number] * _density(count, words) for number, count in counts.items())
+
     def start():
         matcher = TermMatcher(terms, lexicon.exceptions)
 
         def measure(texts: pa.Array) -> list:
             folded, words = _folded(texts)
-            matches = [matcher.matches(text) for text in folded]
-            totals = np.array([sum(weights[number] for number in found) for found in matches])
+            matches = [Counter(matcher.matches(text)) for text in folded]
             named = [sorted({terms[number] for number in found}) for found in matches]
-            return [_logistic(lexicon.bias + totals * _per_length(words)), named]
+            return [_logistic(np.fromiter(map(log_odds, matches, words), float)), named]
 
         return measure
 
@@ -122,7 +126,7 @@ def learn_lexicon(
     terms = _candidates(examples, int(is_toxic.sum()), int((~is_toxic).sum()), candidate_terms)
     counts = _term_counts(examples, terms, exceptions).toArrow().sort_by([("term", "ascending"), ("row", "ascending")])
     rows = np.searchsorted(listed["row"].to_numpy(), counts["row"].to_numpy())
-    densities = counts["count"].to_numpy() * _per_length(listed["words"].to_numpy())[rows]
+    densities = _density(counts["count"].to_numpy(), listed["words"].to_numpy()[rows])
     edges = np.searchsorted(counts["term"].to_numpy(), np.arange(1, len(terms)))
     columns = _without_vague_stems(dict(zip(terms, zip(np.split(rows, edges), np.split(densities, edges)))))
     bias, weights = _regress(list(columns.values()), is_toxic)

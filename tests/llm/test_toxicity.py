@@ -52,7 +52,10 @@ def test_scores_follow_weights_and_length_on_odd_rows(spark):
     rows = [*odd_rows(), (1, "idiot idiot, shut up"), (2, "word " * 99_999 + "idiot")]
     scored = score_toxicity(with_clashing_columns(corpus(spark, rows)), LEXICON)
     found = rows_of(scored.select("doc_id", "toxicity", "toxic_terms"))
-    weights = {1: (14 * 100 / 104, ("idiot", "shut up")), 2: (6 * 100 / 100_100, ("idiot",))}
+    weights = {
+        1: (6 * math.sqrt(200 / 104) + 2 * math.sqrt(100 / 104), ("idiot", "shut up")),
+        2: (6 * math.sqrt(100 / 100_100), ("idiot",)),
+    }
     assert len(found) == len(rows)
     for doc_id, toxicity, terms in found:
         weight, expected_terms = weights.get(doc_id, (0, ()))
@@ -60,6 +63,12 @@ def test_scores_follow_weights_and_length_on_odd_rows(spark):
     assert score_toxicity(texts(spark, []), LEXICON).collect() == []
 
 
+def test_varied_insults_outweigh_a_repeated_word_at_any_length(spark):
+    varied, repeated = f"{prose(1, 800)} trash loser stupidly ", f"{prose(1, 800)} trash trash trash "
+    scored = score_toxicity(texts(spark, [varied, 100 * varied, repeated, 100 * repeated]), LEXICON)
+    assert [row.toxicity >= 0.5 for row in scored.orderBy("doc_id").collect()] == [True, True, False, False]
+
+
 def test_learning_finds_a_stem_and_generalises_to_its_other_words(spark):
     insults = {number: f" grumpf{number % 7}x grumpfo" for number in range(0, 300, 6)}
     rows = [(number, prose(number, 60) + insults.get(number, "")) for number in range(300)]
