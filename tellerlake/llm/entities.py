@@ -35,7 +35,12 @@ TITLES = {
     None: "Dr Prof".split(),
 }
 
-_START, _END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Thai, Lao, kana, Han and Hangul. Their words stand right next to a number or an address, with no space between.
+_UNSPACED = r"฀-໿぀-ヿ㐀-鿿가-힯"
+_SPACED = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_START, _END = f"(?<!{_SPACED})", f"(?!{_SPACED})"
+_MAILBOX = rf"(?:{_SPACED}[{_SPACED}._%+-]{{0,63}}+|(?<![{_UNSPACED}])[{_UNSPACED}])[{_UNSPACED}]{{0,63}}+"
+_TOP_DOMAIN = rf"(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2,24}})"
 _NAME_WORD = r"(?:[OD]['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
 _GIVEN = "(?:" + "|".join(name for names in GIVEN_NAMES.values() for name in names) + ")"
 _TITLES = "(?:(?:" + "|".join(title for titles in TITLES.values() for title in titles) + r")\.? ){1,3}"
@@ -43,9 +48,9 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 _HEX = "[0-9A-Fa-f]"
 _SECRET_LABEL = r"""(?i:(?:api|access|secret)[_-]?key|secret|token|password|passwd)["']? {0,3}[:=] {0,3}["']?|Bearer """
 # The prefixes by which some widely used services mark their keys.
-_KEY_PREFIX = r"A[KS]IA(?=[A-Z0-9]{16}\b)|gh[pousr]_|sk_live_|xox[abp]-"
+_KEY_PREFIX = rf"A[KS]IA(?=[A-Z0-9]{{16}}{_END})|gh[pousr]_|sk_live_|xox[abp]-"
 # A labelled value must hold a digit, or it is more likely a word.
-_SECRET_LEAD = rf"(?:{_SECRET_LABEL})(?=[\w+/.-]{{0,511}}\d)|{_KEY_PREFIX}"
+_SECRET_LEAD = rf"(?:{_SECRET_LABEL})(?=[\w+/.-]{{0,511}}\d)(?:{_KEY_PREFIX})?|{_KEY_PREFIX}"
 _COUNTRY_CODE = r"\+(?:\d{1,3}(?=[ .(-])|\d)"
 
 
@@ -58,7 +63,7 @@ class Kind:
     lead: str = ""
 
 
-EMAIL = Kind("email", r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}")
+EMAIL = Kind("email", rf"{_MAILBOX}@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}{_TOP_DOMAIN}")
 SECRET = Kind("secret", rf"(?:{_SECRET_LEAD})[A-Za-z0-9][\w+/.-]{{4,4094}}[A-Za-z0-9]", _SECRET_LEAD)
 DEVICE = Kind(
     "device_address",

@@ -95,6 +95,19 @@ def test_names_keep_their_gender_and_their_later_mentions(results):
     assert has_gender(results["Иван Петров"][0].split()[0], MALE)
 
 
+def test_mentions_are_found_in_scripts_without_spaces(spark, results):
+    mentions = ("202.555.0143", "Jo.Doe81@mail7.example.com", "4111111111111111", "192.0.2.17")
+    sentence = "请拨打{}或写信给{}。カードは{}です 주소는 {}입니다"
+    expected = sentence.format(*[results[mention][0] for mention in mentions])
+    assert replaced(spark, [sentence.format(*mentions), "字" * 200_000]) == [expected, "字" * 200_000]
+
+
+def test_a_key_has_one_surrogate_with_and_without_a_label(spark):
+    key = "ghp_" + "madeUp4TheseTests"
+    bare, labelled = replaced(spark, [key, f"api_key = {key}"])
+    assert bare != key and labelled == f"api_key = {bare}"
+
+
 def test_lookalikes_are_left_alone(results):
     assert results[HARMLESS] == (HARMLESS, [])
 
