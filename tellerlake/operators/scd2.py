@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tellerlake.functions.hashing import row_hash, strict_row_hash
 from tellerlake.operators.constraints import with_defaults
-from tellerlake.operators.ranking import first_per_key
+from tellerlake.operators.ranking import first_per_key, top_per_key
 
 OPEN_END = date(9999, 12, 31)
 INSERT = "insert"
@@ -68,8 +68,11 @@ def stage(rows: DataFrame, versioning: Versioning, valid_from: Column) -> DataFr
 
 def one_per_drop(staged: DataFrame, versioning: Versioning) -> DataFrame:
     """One row per key and day. Among differing rows the greatest hash wins, then the greatest values."""
-    preference = dict.fromkeys([*versioning.compared, *versioning.tracked])
-    return first_per_key(staged, [*versioning.key, "rec_start"], [F.desc(name) for name in preference])
+    return first_per_key(staged, [*versioning.key, "rec_start"], _preference(versioning))
+
+
+def _preference(versioning: Versioning) -> list[Column]:
+    return [F.desc(name) for name in dict.fromkeys([*versioning.compared, *versioning.tracked])]
 
 
 def versions(staged: DataFrame, versioning: Versioning, snapshots: Sequence[date] = ()) -> DataFrame:
@@ -119,19 +122,23 @@ def _with_absences(deliveries: DataFrame, versioning: Versioning, snapshots: Seq
 
 
 def merge_changes(
-    history: DataFrame, staged: DataFrame, versioning: Versioning, snapshots: Sequence[date] = ()
+    history: DataFrame, staged: DataFrame, versioning: Versioning, snapshots: Sequence[date] = (), one_day: bool = False
 ) -> DataFrame:
     """What merging later deliveries does to a history: versions with ``action`` 'insert' or 'expire'.
 
     ``history`` needs only its key, the compared columns, ``rec_start`` and ``is_active``; columns that it
     lacks are null in the expired rows. Without ``snapshots``, the versions of the delivered keys are
-    enough. A drop may come in pieces: a version that an earlier piece opened stands.
+    enough. A drop may come in pieces: a version that an earlier piece opened stands. Deliveries that are known
+    to be all of ``one_day`` are shuffled once instead of twice.
     """
     key, is_new = versioning.key, F.col("action") == INSERT
-    deliveries = one_per_drop(staged, versioning).withColumn("action", F.lit(INSERT))
+    order = [is_new, *_preference(versioning)]
+    deliveries = (staged if one_day else one_per_drop(staged, versioning)).withColumn("action", F.lit(INSERT))
     active = current(history).withColumn("action", F.lit(EXPIRE))
-    candidates = deliveries.unionByName(active, allowMissingColumns=True).repartition(*key)
-    one_per_day = first_per_key(candidates, [*key, "rec_start"], [is_new])
+    candidates = deliveries.unionByName(active, allowMissingColumns=True)
+    # Of a single day, only a key's active version and its best delivery matter, so no task sends on more than two.
+    by_key = top_per_key(candidates, key, order, 2, "_rank").drop("_rank") if one_day else candidates.repartition(*key)
+    one_per_day = first_per_key(by_key, [*key, "rec_start"], order)
     return chain(one_per_day, versioning, snapshots).where(is_new | ~F.col("is_active"))
 
 

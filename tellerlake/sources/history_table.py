@@ -70,7 +70,7 @@ class HistoryTable(Table):
         version = self._version_open_to(day)
         if version.merged_through == str(day):
             version, _ = self.write(scd2.rewind(self.read(version=version), day), replace(version, folders=()))
-        return self._write_changes(version, deliveries, day)
+        return self._write_changes(version, deliveries, day, day)
 
     def extend(self, deliveries: DataFrame, first: date, last: date, batch_id: int) -> None:
         """Merge a stream's batch of deliveries from ``first`` through ``last``, unless it was merged before.
@@ -81,7 +81,8 @@ class HistoryTable(Table):
             LateDrop: A day after ``first`` has been merged already.
         """
         if not self.has_batch(batch_id):
-            self.publish(self._write_changes(self._version_open_to(first), deliveries, last).version, batch_id=batch_id)
+            merge = self._write_changes(self._version_open_to(first), deliveries, first, last)
+            self.publish(merge.version, batch_id=batch_id)
 
     def _version_open_to(self, day: date) -> Version:
         version = self.version()
@@ -89,7 +90,7 @@ class HistoryTable(Table):
             raise LateDrop(f"{self.feed.name} is merged through {version.merged_through}; {day} needs a backfill")
         return version
 
-    def _write_changes(self, version: Version, deliveries: DataFrame, through: date) -> Merge:
+    def _write_changes(self, version: Version, deliveries: DataFrame, first: date, last: date) -> Merge:
         versioning, snapshots = self.feed.versioning, self.feed.snapshots_among(deliveries.select("rec_start"))
         expires = F.col("action") == scd2.EXPIRE
         with self.bucketed(version.only(is_active_partition)) as active:
@@ -97,7 +98,7 @@ class HistoryTable(Table):
             placed = concerned.withColumns(dict(self.layout.partitions)).withColumn("_path", self.layout.path())
             known = placed.select(*versioning.key, *versioning.compared, "hash_pk", "rec_start", "is_active", "_path")
             changes, found = materialize_measured(
-                scd2.merge_changes(known, deliveries, versioning, snapshots),
+                scd2.merge_changes(known, deliveries, versioning, snapshots, one_day=first == last),
                 expired=F.count_if(expires),
                 paths=F.collect_set("_path"),
             )
@@ -106,7 +107,7 @@ class HistoryTable(Table):
             with self.bucketed(version.only(touched)) as stored:
                 kept = scd2.expire(stored, changes.where(expires), versioning.key)
                 version, _ = self.write(changes.where(~expires), version.without(touched), own_rows=kept)
-        return Merge(replace(version, merged_through=str(through)), found["rows"] - found["expired"], found["expired"])
+        return Merge(replace(version, merged_through=str(last)), found["rows"] - found["expired"], found["expired"])
 
 
 def is_active_partition(path: str) -> bool:

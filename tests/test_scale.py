@@ -138,7 +138,7 @@ def test_a_merge_moves_only_its_drop_and_rewrites_only_the_months_that_it_correc
     drop = transactions(spark, range(-100, 100), 18, "Branch")
     with measuring(spark) as work:
         silver.merge_drop(warehouse, TRANSACTIONS, drop, "merge", june(18))
-    assert work["shuffled"] < 2000 and work["written"] < 20_000
+    assert work["shuffled"] < 900 and work["written"] < 20_000
     assert "Exchange" not in physical_plan(warehouse.current(TRANSACTIONS))
     with measuring(spark) as work:
         assert warehouse.current(TRANSACTIONS, june(18), june(18)).count() == 1100
