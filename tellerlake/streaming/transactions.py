@@ -13,7 +13,7 @@ from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.model.types import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
 from tellerlake.operators.joins import lookup
 from tellerlake.operators.ranking import first_per_key
-from tellerlake.sources.landing import LandingArea
+from tellerlake.sources.landing import LandingArea, read_as_declared
 from tellerlake.sources.layout import Layout
 from tellerlake.sources.tables import Table
 from tellerlake.sources.warehouse import Warehouse
@@ -22,6 +22,7 @@ from tellerlake.streaming.runner import drain
 _ALERTS = schema_of(
     transaction_id=TEXT, alert_type=TEXT, severity=TEXT, raised_on=DATE, account_id=TEXT, customer_id=TEXT, amount=MONEY
 )
+_PAYMENT = ("transaction_id", "drop_date", "account_from", "amount")
 _IDS = schema_of(transaction_id=TEXT)
 _WINDOW = {"account_id": TEXT, "window_start": TIMESTAMP, "window_end": TIMESTAMP}
 _BY_TRANSACTION = Layout(bucket_by="transaction_id")
@@ -40,10 +41,16 @@ def watch_landing(
     velocity = VelocityWatch(spark, warehouse.path("live", "velocity"))
     totals = AccountTotals(spark, warehouse.path("live", "account_totals"), rules)
 
-    drops = landing.stream(TRANSACTIONS).withColumnRenamed("src_date", "drop_date")
-    alerts.run(drops)
-    velocity.run(drops)
-    keep_totals(totals, drops)
+    def follow(job: AlertStream | VelocityWatch | AccountTotals) -> None:
+        def apply(parts: DataFrame, batch_id: int) -> None:
+            if paths := [path for (path,) in parts.select("path").collect()]:
+                job.apply(read_as_declared(spark, TRANSACTIONS, paths), batch_id)
+
+        # A stream of the rows themselves would have one fixed schema, and stop for good at a file with another.
+        drain(landing.parts(TRANSACTIONS, streaming=True), f"{job.path}/_checkpoint", apply)
+
+    for job in (alerts, velocity, totals):
+        follow(job)
     for table in (alerts.alerts, velocity.counted, totals.postings) if compact else ():
         table.compact()
     return {"alerts": alerts.alerts.read(), "bursts": velocity.bursts(), "totals": totals.read()}
@@ -61,19 +68,21 @@ class AlertStream:
     """
 
     def __init__(self, spark: SparkSession, path: str, senders: DataFrame, rules: Rules = DEFAULT_RULES):
+        self.path = path
         self.alerts = Table(spark, path, _ALERTS, ["transaction_id", "alert_type"], _BY_TRANSACTION)
         self.senders = senders
         self.rules = rules
 
     def run(self, drops: DataFrame) -> None:
-        amount = parse_money(F.col("amount")).alias("amount")
-        large = drops.select("transaction_id", "drop_date", "account_from", amount).where(self.rules.triggers_any())
-        drain(large, f"{self.alerts.path}/_checkpoint", self._append)
+        drain(drops.select(*_PAYMENT), f"{self.path}/_checkpoint", self.apply)
 
-    def _append(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        """Store the alerts that a batch of deliveries is the first to trigger, unless it was applied before."""
         if self.alerts.has_batch(batch_id):
             return
-        hits = rule_hits(lookup(batch, self.senders, ["account_from"]), self.rules)
+        payments = batch.select(*_PAYMENT).withColumn("amount", parse_money(F.col("amount")))
+        large = payments.where(self.rules.triggers_any())
+        hits = rule_hits(lookup(large, self.senders, ["account_from"]), self.rules)
         first_hits = first_per_key(hits, self.alerts.key, ["drop_date"]).withColumnsRenamed(
             {"drop_date": "raised_on", "account_from": "account_id", "customer_from": "customer_id"}
         )
@@ -99,23 +108,23 @@ class VelocityWatch:
         self.least_payments = least_payments
 
     def run(self, drops: DataFrame) -> None:
-        deliveries = drops.select(
-            "transaction_id",
-            "drop_date",
-            F.col("account_from").alias("account_id"),
-            parse_timestamp(F.col("transaction_timestamp")).alias("sent_at"),
-            parse_money(F.col("amount")).alias("amount"),
-        )
-        drain(deliveries, f"{self.path}/_checkpoint", self._apply)
+        drain(drops.select(*_PAYMENT, "transaction_timestamp"), f"{self.path}/_checkpoint", self.apply)
 
     def bursts(self) -> DataFrame:
         """The flagged windows."""
         return self.windows.read().where(F.col("txn_count") >= self.least_payments)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
         """The ids are published last, so a batch that is repeated after a crash finds the same new payments."""
         if not self.counted.has_batch(batch_id):
-            new = self.counted.unseen(first_per_key(batch, ["transaction_id"], ["drop_date"]))
+            deliveries = batch.select(
+                "transaction_id",
+                "drop_date",
+                F.col("account_from").alias("account_id"),
+                parse_timestamp(F.col("transaction_timestamp")).alias("sent_at"),
+                parse_money(F.col("amount")).alias("amount"),
+            )
+            new = self.counted.unseen(first_per_key(deliveries, ["transaction_id"], ["drop_date"]))
             added = _summed(_in_windows(new))
             self.windows.fold_in(added, lambda stored, rows: _summed(stored.union(rows)), batch_id)
             self.counted.append(new, batch_id=batch_id)

@@ -1,6 +1,7 @@
 """A stream's result depends neither on how its input is cut into batches nor on crashes along the way."""
 
 from collections.abc import Callable, Sequence
+from decimal import Decimal
 from functools import partial
 
 import pytest
@@ -22,7 +23,7 @@ from tellerlake.streaming.layers import ingest_landing, keep_history
 from tellerlake.streaming.load_attempts import LoadWatch
 from tellerlake.streaming.runner import replay
 from tellerlake.streaming.transactions import AlertStream, VelocityWatch, keep_totals, watch_landing
-from tests.support import assert_same_rows, crashing_before_publishing, june, run_sql
+from tests.support import assert_same_rows, crashing_before_publishing, frame, june, run_sql
 
 
 @pytest.fixture
@@ -121,6 +122,19 @@ def test_the_transaction_streams_run_on_landing_files(archive, warehouse, landin
     assert_same_rows(tables["totals"], expected(archive, queries.stream_daily_account_totals))
 
 
+def test_the_transaction_streams_take_amounts_of_any_scalar_type(spark, warehouse, landing):
+    def land(day: int, kind: str, amount: object) -> None:
+        columns = f"transaction_id string, transaction_date string, account_from string, amount {kind}"
+        frame(spark, columns, [(kind, "20260601", "A", amount)]).write.parquet(landing.path("transactions", june(day)))
+
+    land(1, "double", 0.5)
+    watch_landing(warehouse, landing)
+    land(2, "bigint", 20)
+    land(3, "string", "300.25")
+    totals = watch_landing(warehouse, landing)["totals"]
+    assert_same_rows(totals.select("account_id", "txn_count", "total_amount"), [("A", 3, Decimal("320.75"))])
+
+
 def test_an_update_that_comes_before_its_insert_still_pairs_with_it(spark, archive, tmp_path):
     watch = LoadWatch(spark, str(tmp_path))
     replay(cut(archive.file_events().orderBy(F.desc("event_id")), 2), crashing(watch.run, [watch.calls]))
