@@ -38,7 +38,9 @@ TITLES = {
 # Thai, Lao, kana, Han and Hangul. Their words stand right next to a number or an address, with no space between.
 _UNSPACED = r"฀-໿぀-ヿ㐀-鿿가-힯"
 _SPACED = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
-_START, _END = f"(?<!{_SPACED})", f"(?!{_SPACED})"
+# Combined character classes are slow, so the inside of a word and a lower-case word in a sentence are ruled out first.
+_START = rf"(?<!\p{{Ll}})(?!\p{{Ll}}*+[,.]? \p{{L}})(?<!{_SPACED})"
+_END = f"(?!{_SPACED})"
 _MAILBOX = rf"(?:{_SPACED}[{_SPACED}._%+-]{{0,63}}+|(?<![{_UNSPACED}])[{_UNSPACED}])[{_UNSPACED}]{{0,63}}+"
 _TOP_DOMAIN = rf"(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|[{_UNSPACED}]{{2,24}})"
 _NAME_WORD = r"(?:[OD]['’])?\p{Lu}\p{Ll}{1,30}+(?:-?\p{Lu}\p{Ll}{1,30}+)?"
@@ -63,7 +65,7 @@ class Kind:
     lead: str = ""
 
 
-EMAIL = Kind("email", rf"{_MAILBOX}@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}{_TOP_DOMAIN}")
+EMAIL = Kind("email", rf"(?=[^ @]{{1,127}}+@){_MAILBOX}@(?:[\p{{L}}\p{{N}}-]{{1,63}}+\.){{1,8}}{_TOP_DOMAIN}")
 SECRET = Kind("secret", rf"(?:{_SECRET_LEAD})[A-Za-z0-9][\w+/.-]{{4,4094}}[A-Za-z0-9]", _SECRET_LEAD)
 DEVICE = Kind(
     "device_address",
