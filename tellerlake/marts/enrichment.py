@@ -6,6 +6,9 @@ from tellerlake.marts.parties import senders, with_owner
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.operators.joins import lookup
 
+BOOKED_COLUMNS = ("transaction_id", "transaction_date", "account_from", "account_to", "amount", "transaction_type")
+PARTY_COLUMNS = ("customer_from", "customer_to", "risk_score")
+
 
 def enrich(transactions: DataFrame, links: DataFrame, customers: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Give each transaction the owners of both accounts, the sender's risk score and the suspicious flag.
@@ -13,15 +16,9 @@ def enrich(transactions: DataFrame, links: DataFrame, customers: DataFrame, rule
     The inputs hold one row per key, as silver's active versions do. No transaction is dropped or multiplied.
     """
     with_sender = lookup(transactions, senders(links, customers), ["account_from"])
-    return with_owner(with_sender, links, "account_to", "customer_to").select(
-        "transaction_id",
-        "transaction_date",
-        "account_from",
-        "account_to",
-        "amount",
-        "transaction_type",
-        "customer_from",
-        "customer_to",
-        "risk_score",
-        rules.is_suspicious().alias("is_suspicious"),
-    )
+    return flagged(with_owner(with_sender, links, "account_to", "customer_to"), rules)
+
+
+def flagged(with_parties: DataFrame, rules: Rules, *keep: str) -> DataFrame:
+    """The columns that gold needs of transactions that have their parties, with ``is_suspicious`` and ``keep``."""
+    return with_parties.select(*BOOKED_COLUMNS, *PARTY_COLUMNS, rules.is_suspicious().alias("is_suspicious"), *keep)

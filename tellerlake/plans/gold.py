@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.concurrency import run_all
-from tellerlake.functions.parsing import year_month
 from tellerlake.marts import gold_tables
 from tellerlake.marts.enrichment import enrich
 from tellerlake.model import gold
@@ -18,9 +17,10 @@ from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMERS, TRANSA
 from tellerlake.model.gold import GOLD_TABLES, GoldTable
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.operators.constraints import with_defaults
+from tellerlake.plans.enrichment import enriched_table, update_enriched
 from tellerlake.scratch import materialize
 from tellerlake.sources.feed_source import FeedSource
-from tellerlake.sources.layout import Layout, days
+from tellerlake.sources.layout import days
 from tellerlake.sources.logs import GOLD, Step
 from tellerlake.sources.tables import Table
 from tellerlake.sources.warehouse import Warehouse
@@ -37,11 +37,12 @@ def enriched_transactions(
 def store_enriched(warehouse: Warehouse, source: FeedSource, rules: Rules = DEFAULT_RULES) -> Table:
     """Store ``enriched_transactions`` for the gold jobs, which then share its joins.
 
-    It is partitioned by month and each file is in order of date, so the tables on recent days skip most of it.
+    Of the warehouse's own transactions, only those are joined again whose parties may have changed.
     """
+    if source is warehouse:
+        return update_enriched(warehouse, rules)
     enriched = enriched_transactions(source, rules)
-    layout = Layout({"booking_month": year_month(F.col("transaction_date"))}, sort_by="transaction_date")
-    table = Table(warehouse.spark, warehouse.path("silver", "enriched_transactions"), enriched.schema, layout=layout)
+    table = enriched_table(warehouse, enriched.schema)
     table.replace(enriched)
     return table
 

@@ -11,14 +11,14 @@ from tellerlake.catalog import all_queries
 from tellerlake.errors import JobError
 from tellerlake.marts.enrichment import enrich
 from tellerlake.marts.totals import AccountTotals
-from tellerlake.model.feeds import TRANSACTIONS
+from tellerlake.model.feeds import ACCOUNT_CUSTOMER, TRANSACTIONS
 from tellerlake.model.gold import CUSTOMER_RISK_PROFILE, DAILY_ACCOUNT_SUMMARY
 from tellerlake.operations.logs import fold_file_status
 from tellerlake.operators import graph, scd2
 from tellerlake.operators.joins import lookup, lookup_valid_on
 from tellerlake.operators.series import running_total
 from tellerlake.plans import daily, delivery, silver
-from tellerlake.plans.gold import GoldInputs
+from tellerlake.plans.gold import GoldInputs, store_enriched
 from tellerlake.session import TUNING
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.landing import LandingArea
@@ -145,6 +145,25 @@ def test_a_merge_moves_only_its_drop_and_rewrites_only_the_months_that_it_correc
     assert work["read"] < 20_000 and warehouse.history(TRANSACTIONS).count() == ROWS + 200
 
 
+def test_enriching_again_moves_only_new_transactions_and_those_of_changed_owners(spark, warehouse):
+    def link(accounts: int, customer: str, day: int) -> None:
+        links = spark.range(accounts).selectExpr(
+            "string(id) account_id", f"'{customer}' customer_id", "'Joint Owner' relationship_type"
+        )
+        silver.merge_drop(warehouse, ACCOUNT_CUSTOMER, links.to(ACCOUNT_CUSTOMER.landing_schema), "link", june(day))
+
+    silver.rebuild_history(warehouse, TRANSACTIONS, transactions(spark, range(ROWS), 17), "import", june(17))
+    link(500, "Bob", 17)
+    store_enriched(warehouse, warehouse)
+    silver.merge_drop(warehouse, TRANSACTIONS, transactions(spark, range(-100, 100), 18, "Branch"), "merge", june(18))
+    link(50, "Ann", 18)
+    with measuring(spark) as work:
+        table = store_enriched(warehouse, warehouse)
+    assert work["shuffled"] < 5000
+    by_sender = dict(table.read().groupBy("customer_from").count().collect())
+    assert by_sender == {"Ann": 50, "Bob": 450, None: ROWS - 400}
+
+
 def test_a_small_batch_neither_moves_nor_rewrites_the_stored_totals_and_windows(spark, tmp_path):
     totals, watch, works = AccountTotals(spark, f"{tmp_path}/totals"), VelocityWatch(spark, f"{tmp_path}/velocity"), []
     batches = [transactions(spark, range(40_000), 17), transactions(spark, range(-10, 10), 18)]
