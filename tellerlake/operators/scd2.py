@@ -151,6 +151,12 @@ def expire(active: DataFrame, expired: DataFrame, key: Sequence[str]) -> DataFra
     return active.join(ends, is_listed, "left").withColumns(closing).drop(*ends.columns)
 
 
+def changed_since(history: DataFrame, day: date) -> DataFrame:
+    """The versions that the drop of ``day`` or a later one has opened or closed."""
+    was_closed = ~F.col("is_active") & (F.col("rec_end") >= F.lit(day - timedelta(days=1)))
+    return history.where((F.col("rec_start") >= F.lit(day)) | was_closed)
+
+
 def rewind(history: DataFrame, day: date) -> DataFrame:
     """The history as it stood before the drop of ``day`` was merged."""
     was_open = F.col("rec_end") >= F.lit(day - timedelta(days=1))

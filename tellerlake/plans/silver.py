@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tellerlake.concurrency import run_all
+from tellerlake.functions.hashing import row_hash
 from tellerlake.model.dates import ONE_DAY
 from tellerlake.model.feeds import Feed
+from tellerlake.operators.bitmap import KeyBitmap
 from tellerlake.operators.constraints import require_unique
 from tellerlake.operators.joins import lookup
 from tellerlake.plans.checks import AcceptedDrops
+from tellerlake.scratch import materialize
 from tellerlake.sources import buckets
 from tellerlake.sources.feed_source import DropSource
 from tellerlake.sources.logs import BRONZE, SILVER, Step
@@ -78,7 +81,7 @@ def fit_late_drop(warehouse: Warehouse, feed: Feed, drops: DataFrame, run_id: st
     """Fit the new or corrected drops of ``late_dates`` into a history that has moved past those days.
 
     The history has forgotten the deliveries that changed nothing, and a late drop can turn those into changes. So
-    the keys concerned are replayed from all their ``drops``; all other keys are carried over. Each date is
+    the keys concerned are replayed from all their ``drops``; all other keys stay in their buckets. Each date is
     logged, and the last one has the counts of all.
     """
     silver = warehouse.silver(feed)
@@ -89,15 +92,17 @@ def fit_late_drop(warehouse: Warehouse, feed: Feed, drops: DataFrame, run_id: st
         drops = drops.where(F.col("drop_date") <= through)
         if feed.close_missing_on:
             # A full snapshot also bears on the keys that it lacks.
-            history = feed.history(drops)
+            silver.rebuild(feed.history(drops), through)
+            replayed, replaced = silver.read(), stored
         else:
-            delivered = drops.where(F.col("drop_date").isin(*late_dates)).select(*feed.key)
-            keys = delivered.union(stored.where(F.col("rec_start").isin(*late_dates)).select(*feed.key)).distinct()
-            replayed = feed.history(lookup(drops, keys, feed.key, "left_semi", nulls_match=True))
-            carried = lookup(stored, keys, feed.key, "left_anti", nulls_match=True)
-            history = carried.unionByName(replayed, allowMissingColumns=True)
-        silver.rebuild(history, through)
-        effects = dict(with_effects(silver.read(), stored, feed.key).groupBy("effect").count().collect())
+            key_hash = row_hash(feed.key)
+            delivered = drops.where(F.col("drop_date").isin(*late_dates)).select(key_hash.alias("hash_pk"))
+            opened = stored.where(F.col("rec_start").isin(*late_dates)).select("hash_pk")
+            hashes = materialize(delivered.union(opened).distinct())
+            likely = KeyBitmap(hashes).candidates(drops.withColumn("hash_pk", key_hash), F.col("hash_pk"))
+            replayed = materialize(feed.history(lookup(likely, hashes, ["hash_pk"], "left_semi").drop("hash_pk")))
+            replaced = silver.replace_keys(hashes, replayed, through)
+        effects = dict(with_effects(replayed, replaced, feed.key).groupBy("effect").count().collect())
         outcome.inserted, outcome.updated = effects.get("added", 0), effects.get("adjusted", 0)
 
 

@@ -69,7 +69,7 @@ class HistoryTable(Table):
         """Write what ``merge`` would publish."""
         version = self._version_open_to(day)
         if version.merged_through == str(day):
-            version, _ = self.write(scd2.rewind(self.read(version=version), day), replace(version, folders=()))
+            version = self._write_rewound(version, day)
         return self._write_changes(version, deliveries, day, day)
 
     def extend(self, deliveries: DataFrame, first: date, last: date, batch_id: int) -> None:
@@ -84,6 +84,29 @@ class HistoryTable(Table):
             merge = self._write_changes(self._version_open_to(first), deliveries, first, last)
             self.publish(merge.version, batch_id=batch_id)
 
+    def replace_keys(self, hashes: DataFrame, versions: DataFrame, through: date) -> DataFrame:
+        """Put ``versions`` in place of all that have one of the ``hash_pk``; return the periods of those."""
+        version = self.version()
+        with self.bucketed(version) as stored:
+            periods = self._placed(stored.join(hashes, "hash_pk", "left_semi")).select(*self.key, "rec_end", "_path")
+            periods, found = materialize_measured(periods, paths=F.collect_set("_path"))
+        touched = set(found["paths"]).__contains__
+        with self.bucketed(version.only(touched)) as stored:
+            version, _ = self.write(versions, version.without(touched), stored.join(hashes, "hash_pk", "left_anti"))
+        self.publish(version, merged_through=str(through))
+        return periods.drop("_path")
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(dict(self.layout.partitions)).withColumn("_path", self.layout.path())
+
+    def _write_rewound(self, version: Version, day: date) -> Version:
+        undone = self._placed(scd2.changed_since(self.read(version=version), day))
+        touched = set(undone.agg(F.collect_set("_path")).first()[0]).__contains__
+        if not version.only(touched).folders:
+            return version
+        stored = self.read(touched, version)
+        return self.write(stored.limit(0), version.without(touched), own_rows=scd2.rewind(stored, day))[0]
+
     def _version_open_to(self, day: date) -> Version:
         version = self.version()
         if version.merged_through > str(day):
@@ -95,7 +118,7 @@ class HistoryTable(Table):
         expires = F.col("action") == scd2.EXPIRE
         with self.bucketed(version.only(is_active_partition)) as active:
             concerned = active if snapshots else active.join(deliveries.select("hash_pk"), "hash_pk", "left_semi")
-            placed = concerned.withColumns(dict(self.layout.partitions)).withColumn("_path", self.layout.path())
+            placed = self._placed(concerned)
             known = placed.select(*versioning.key, *versioning.compared, "hash_pk", "rec_start", "is_active", "_path")
             changes, found = materialize_measured(
                 scd2.merge_changes(known, deliveries, versioning, snapshots, one_day=first == last),

@@ -113,7 +113,7 @@ class Table:
     def write(self, rows: DataFrame, onto: Version, own_rows: DataFrame | None = None) -> tuple[Version, int]:
         """Write rows, matching columns by name. Returns ``onto`` with them added, unpublished, and their number.
 
-        ``own_rows`` come from ``bucketed`` and are written along without being moved.
+        ``own_rows`` come straight from the table's buckets and are written along without being moved.
         """
         folder, layout = f"write={uuid.uuid4().hex}", self.layout
 

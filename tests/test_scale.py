@@ -26,7 +26,16 @@ from tellerlake.sources.warehouse import Warehouse
 from tellerlake.sql_twins import sql_twin
 from tellerlake.streaming.runner import replay
 from tellerlake.streaming.transactions import VelocityWatch
-from tests.support import CONCURRENT_QUERIES, assert_same_table, configured, june, measuring, physical_plan, run_sql
+from tests.support import (
+    CONCURRENT_QUERIES,
+    assert_same_rows,
+    assert_same_table,
+    configured,
+    june,
+    measuring,
+    physical_plan,
+    run_sql,
+)
 
 ROWS = 120_000
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -145,6 +154,22 @@ def test_a_merge_moves_only_its_drop_and_rewrites_only_the_months_that_it_correc
     assert work["read"] < 20_000 and warehouse.history(TRANSACTIONS).count() == ROWS + 200
 
 
+@pytest.mark.parametrize("mishap", ["redone day", "late drop"])
+def test_mending_a_history_moves_only_the_keys_concerned(spark, warehouse, mishap):
+    earlier, newest = transactions(spark, range(ROWS), 16), transactions(spark, range(-100, 100), 18, "Branch")
+    silver.rebuild_history(warehouse, TRANSACTIONS, earlier.union(newest), "import", june(18))
+    with measuring(spark) as work:
+        if mishap == "redone day":
+            corrected = transactions(spark, range(-50, 50), 18, "Online")
+            drops = earlier.union(corrected)
+            silver.merge_drop(warehouse, TRANSACTIONS, corrected, "again", june(18))
+        else:
+            drops = earlier.union(newest).union(transactions(spark, range(-150, 50), 17, "Branch"))
+            silver.fit_late_drop(warehouse, TRANSACTIONS, drops, "late", june(17))
+    assert work["shuffled"] < 5000 and work["written"] < 40_000
+    assert_same_rows(warehouse.history(TRANSACTIONS), TRANSACTIONS.history(drops))
+
+
 def test_enriching_again_moves_only_new_transactions_and_those_of_changed_owners(spark, warehouse):
     def link(accounts: int, customer: str, day: int) -> None:
         links = spark.range(accounts).selectExpr(
