@@ -1,125 +1,302 @@
 """Scoring documents by cross-entropy difference (Moore and Lewis, 2010).
 
 A target and a background bigram model are matched: one vocabulary, one way of smoothing. Both are counted over all
-their documents. The table of bigrams grows with the corpus and stays distributed. Its frequent entries, which would
-be hot keys in a join, are few by definition and go to every task; all the others are joined.
+their documents. The tables of words and of bigrams grow with the corpus and stay distributed. Their frequent entries,
+which would be hot keys in a join, are few by definition and go to every task; all the others are joined.
+
+Pairs of tokens travel in parcels, to buckets whose number grows with the input. A pair with one rare word goes to
+that word's bucket, where it meets both the word and the bigram. A pair of two rare words needs a join for each.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tellerlake.llm.batches import offsets_of, partial_key_counts, run_sums, with_text_measures
-from tellerlake.llm.rows import numbered
+from tellerlake.llm.batches import byte_batches, offsets_of, partial_key_counts, run_sums, text_bytes
+from tellerlake.llm.parcels import PARCEL_COLUMNS, packed, unpacked
 from tellerlake.llm.tokens import WORDS_AND_PUNCTUATION, tokenize
 from tellerlake.operators.joins import lookup
 from tellerlake.scratch import materialize, materialize_measured
 
-VOCABULARY_SHARE = 1e-5
 FREQUENT_SHARE = 5e-7
 LEAST_COUNT = 2
 DISCOUNT = 0.7
 
 SIDES = ("target", "background")
-_BOUNDARY, _FIRST_WORD = 0, 2
+_PAIR, _GAINS = ["context", "word"], [f"{side}_gain" for side in SIDES]
+_BOUNDARY, _UNKNOWN, _FIRST_WORD = 0, 1, 2
+_SIGN_BIT = -(2**63)
 # Losses are whole multiples of this many bits, so their sums do not depend on the order of adding.
 _UNIT = 2.0**-24
+# How much text a task packs at a time, and for how many counted tokens or scored bytes there is one more bucket.
+_LOAD_BYTES, _BUCKET_TOKENS, _BUCKET_BYTES = 1 << 22, 1 << 20, 1 << 23
 
 
 @dataclass(frozen=True)
 class MatchedModels:
     """Two bigram models with interpolated absolute discounting.
 
-    A token's number is its place in ``vocabulary``, a list of hashes, plus 2; 0 is a text's boundary and 1 any
-    unknown token. The loss of a token is the ``backoff`` loss of the token before it plus its own ``unigram``
-    loss, both in ``words``, less the ``gain`` of the pair if ``bigrams`` has it.
+    A token's number is its place in ``frequent_words``, a list of hashes, plus 2. Any other token is rare, and its
+    number is its hash, which is negative. 0 is a text's boundary, and 1 stands for all tokens that ``words`` lacks.
+
+    A token's ``loss`` in ``words`` is its unigram loss plus that of backing off from it. A text's loss is the sum
+    over its tokens, less the ``gain`` of each pair of ``context`` and ``word`` that ``bigrams`` has. Cut into as many
+    parts as ``buckets`` says, both tables fit into tasks.
     """
 
-    vocabulary: np.ndarray
-    words: pa.Table
+    frequent_words: np.ndarray
+    words: DataFrame
     bigrams: DataFrame
+    buckets: int
+
+
+def _numbers(texts: pa.Array, frequent_words: pd.Index | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Each token's number, and each text's bounds. A text that has tokens ends in a boundary."""
+    parts, sizes = [], []
+    for batch in byte_batches(texts):
+        tokens = tokenize(batch, WORDS_AND_PUNCTUATION)
+        numbers, has_tokens = tokens.hashes().view(np.int64) | _SIGN_BIT, tokens.counts > 0
+        if frequent_words is not None:
+            places = frequent_words.get_indexer(numbers)
+            numbers = np.where(places < 0, numbers, places + _FIRST_WORD)
+        parts.append(np.insert(numbers, tokens.bounds[1:][has_tokens], _BOUNDARY))
+        sizes.append(tokens.counts + has_tokens)
+    return np.concatenate(parts), offsets_of(np.concatenate(sizes))
+
+
+def _is_rare(column: str) -> Column:
+    return F.col(column) < 0
+
+
+def _has_unknown() -> Column:
+    return (F.col("context") == _UNKNOWN) | (F.col("word") == _UNKNOWN)
+
+
+def _in_buckets(entries: DataFrame, buckets: int) -> DataFrame:
+    """Add the ``bucket`` to which ``_parcels`` sends a pair. A rare word by itself has no ``context``."""
+    least = F.least(*_PAIR)
+    home = F.when(least < 0, least).otherwise(F.col("context") + F.col("word"))
+    return entries.withColumn("bucket", F.pmod(home, F.lit(buckets)))
+
+
+def _parcels(buckets: int, contexts: np.ndarray, words: np.ndarray, *values: np.ndarray) -> pa.Table:
+    """The pairs and their ``values``, packed by bucket. Hashes lie apart from small numbers, which packs better."""
+    least = np.minimum(contexts, words)
+    homes = np.where(least < 0, least, contexts + words) % buckets
+    kinds = 4 * homes + 2 * (contexts < 0) + (words < 0)
+    order = np.argsort(kinds.astype(np.min_scalar_type(4 * buckets)), kind="stable")
+    return packed(homes[order], [column[order] for column in (contexts, words, *values)])
 
 
-def _events(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each token's context and number, and each text's bounds. A text that has tokens ends in a boundary."""
-    tokens = tokenize(texts, WORDS_AND_PUNCTUATION)
-    numbers = vocabulary.get_indexer(tokens.hashes().view(np.int64)) + _FIRST_WORD
-    has_tokens = tokens.counts > 0
-    numbers = np.insert(numbers, tokens.bounds[1:][has_tokens], _BOUNDARY)
-    return np.roll(numbers, 1), numbers, offsets_of(tokens.counts + has_tokens)
+def _received(parcels: pa.Table, known: pa.ChunkedArray, *names: str) -> pa.Table:
+    """A bucket's pairs and their values. A pair's only rare token becomes the unknown one unless it is ``known``."""
+    contexts, words, *values = unpacked(parcels, 2 + len(names))
+    is_known = pc.is_in(pa.array(np.minimum(contexts, words)), known).to_numpy(zero_copy_only=False)
+    is_unknown = ((contexts < 0) != (words < 0)) & ~is_known
+    pair = [np.where(is_unknown & (numbers < 0), _UNKNOWN, numbers) for numbers in (contexts, words)]
+    return pa.table([*pair, *values], names=[*_PAIR, *names])
 
 
-def _common_tokens(corpus: DataFrame, share: float) -> np.ndarray:
-    partial = partial_key_counts(corpus, lambda texts: tokenize(texts, WORDS_AND_PUNCTUATION).hashes())
-    counts, total = materialize_measured(partial.groupBy("key").agg(F.sum("count").alias("n")), tokens=F.sum("n"))
-    common = counts.where(F.col("n") >= max(LEAST_COUNT, share * (total["tokens"] or 0)))
-    return common.select("key").toArrow()["key"].to_numpy()
+def _summed(table: pa.Table, keys: list[str], names: list[str]) -> pa.Table:
+    sums = table.group_by(keys, use_threads=False).aggregate([(name, "sum") for name in names])
+    return sums.select([*keys, *[f"{name}_sum" for name in names]]).rename_columns([*keys, *names])
+
+
+def _is_kept() -> Column:
+    return F.greatest(*SIDES) >= LEAST_COUNT
+
+
+def _by_side(target: DataFrame, background: DataFrame) -> DataFrame:
+    """The rows of both, with their ``count`` in the column of their own side and 0 in the other."""
+    in_target = target.withColumnRenamed("count", "target").withColumn("background", F.lit(0))
+    return in_target.unionByName(background.withColumnRenamed("count", "background").withColumn("target", F.lit(0)))
+
+
+def _resolved(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """Give each rare token in ``column`` its other columns in ``words``, or else make it the unknown token."""
+    entries = words.withColumnRenamed("word", column).withColumn("is_known", F.lit(True))
+    rare = lookup(pairs.where(_is_rare(column)), entries, [column])
+    rare = rare.withColumn(column, F.when(F.col("is_known"), F.col(column)).otherwise(_UNKNOWN)).drop("is_known")
+    return rare.unionByName(pairs.where(~_is_rare(column)), allowMissingColumns=True)
+
+
+def _with_statistics(pairs: DataFrame, column: str, words: DataFrame) -> DataFrame:
+    """Give each token in ``column`` its other columns in ``words``. Only the frequent words are broadcast."""
+    entries, is_rare = words.withColumnRenamed("word", column), _is_rare(column)
+    frequent = pairs.where(~is_rare).join(F.broadcast(entries.where(~is_rare)), column)
+    return frequent.unionByName(lookup(pairs.where(is_rare), entries.where(is_rare), [column], "inner"))
 
 
 def _units(probability: Column) -> Column:
     return F.rint(-F.log2(probability) / _UNIT).cast("long")
 
 
-def fit_models(target: DataFrame, background: DataFrame, vocabulary_share: float = VOCABULARY_SHARE) -> MatchedModels:
+def fit_models(target: DataFrame, background: DataFrame, frequent_share: float = FREQUENT_SHARE) -> MatchedModels:
     """Count both models over the whole ``text`` of all their rows, repeats included.
 
-    Tokens are words, with A to Z lower-cased, and runs of punctuation. The vocabulary has those that occur twice
-    in either corpus and make up ``vocabulary_share`` of it, so what marks junk is a token too. That is at most
-    twice the inverse of the share; all other tokens count as one unknown token. A model backs off for a bigram
-    that it has seen only once, and one without any text is uniform.
+    Tokens are words, with A to Z lower-cased, and runs of punctuation. The vocabulary has all that occur twice in
+    either corpus, whatever its size, so what marks junk is a token too; the others count as one unknown token.
+    At most the inverse of ``frequent_share`` words go to every task, which affects only the speed. A model backs off
+    for a bigram that it has seen only once, and one without any text is uniform.
     """
-    vocabulary = np.union1d(_common_tokens(target, vocabulary_share), _common_tokens(background, vocabulary_share))
-    index, size = pd.Index(vocabulary), len(vocabulary) + _FIRST_WORD
-
-    def bigram_keys(texts: pa.Array) -> np.ndarray:
-        contexts, numbers, _ = _events(texts, index)
-        return contexts * size + numbers
-
-    in_target = partial_key_counts(target, bigram_keys).select("key", "count", F.lit(0)).toDF("key", *SIDES)
-    in_background = partial_key_counts(background, bigram_keys).select("key", F.lit(0), "count")
-    counts, totals = materialize_measured(
-        in_target.union(in_background).groupBy("key").agg(*[F.sum(side).alias(side) for side in SIDES]),
+    spark, occurrences = background.sparkSession, F.col("target") + F.col("background")
+    is_word = _is_rare("key") & _is_kept()
+    partial = [partial_key_counts(corpus, lambda texts: _numbers(texts)[0]) for corpus in (target, background)]
+    tokens, totals = materialize_measured(
+        _by_side(*partial).groupBy("key").agg(*[F.sum(side).alias(side) for side in SIDES]),
+        words=F.count_if(is_word),
         **{side: F.coalesce(F.sum(side), F.lit(0)) for side in SIDES},
     )
-    discounted = {side: F.when(F.col(side) >= LEAST_COUNT, F.col(side) - DISCOUNT).otherwise(0.0) for side in SIDES}
-    pairs = counts.withColumns({"context": F.expr(f"key div {size}"), "word": F.col("key") % size})
-    words = materialize(_word_statistics(pairs, totals, size))
-    contexts = words.drop(*[f"{side}_unigram" for side in SIDES]).withColumnRenamed("word", "context")
-    # Both broadcast sides have one row per entry of the vocabulary.
-    known = pairs.where(F.greatest(*SIDES) >= LEAST_COUNT).join(F.broadcast(contexts), "context")
-    known = known.join(F.broadcast(words.select("word", *[f"{side}_unigram" for side in SIDES])), "word")
+    total = sum(totals[side] for side in SIDES)
+    buckets = spark.sparkContext.defaultParallelism + total // _BUCKET_TOKENS
+    frequent = tokens.where(is_word & (occurrences >= frequent_share * total)).select("key", occurrences.alias("n"))
+    frequent_words = frequent.toArrow().sort_by([("n", "descending"), ("key", "ascending")])["key"].to_numpy()
+    vocabulary = tokens.where(is_word).select(F.col("key").alias("word"))
+    pairs = _kept_pairs(target, background, pd.Index(frequent_words), vocabulary, buckets)
+
+    places = pa.table({"key": frequent_words, "number": np.arange(len(frequent_words)) + _FIRST_WORD})
+    number = F.when(is_word, F.coalesce("number", "key")).when(_is_rare("key"), _UNKNOWN).otherwise(_BOUNDARY)
+    counts = tokens.join(F.broadcast(spark.createDataFrame(places)), "key", "left").select(number.alias("word"), *SIDES)
+    words, unigrams = materialize(_word_statistics(counts, pairs, totals)), [f"{side}_unigram" for side in SIDES]
+    known = _with_statistics(pairs, "context", words.drop(*unigrams))
+    known = _with_statistics(known, "word", words.select("word", *unigrams))
+
+    def loss(side: str) -> Column:
+        return (_units(F.col(f"{side}_backoff")) + _units(F.col(f"{side}_unigram"))).alias(f"{side}_loss")
 
     def gain(side: str) -> Column:
         backed_off = F.col(f"{side}_total") * F.col(f"{side}_backoff") * F.col(f"{side}_unigram")
-        return F.when(discounted[side] > 0, -_units(1 + discounted[side] / backed_off)).otherwise(0)
+        return F.when(F.col(side) >= LEAST_COUNT, -_units(1 + (F.col(side) - DISCOUNT) / backed_off)).otherwise(0)
 
-    losses = [_units(F.col(name)).alias(name) for side in SIDES for name in (f"{side}_backoff", f"{side}_unigram")]
-    share = F.col("background") / max(totals["background"], 1)
+    share = (F.col("background") / max(totals["background"], 1)).alias("share")
     return MatchedModels(
-        vocabulary,
-        words.select("word", *losses).toArrow().sort_by("word"),
-        known.select("key", share.alias("share"), *[gain(side).alias(f"{side}_gain") for side in SIDES]),
+        frequent_words,
+        words.select("word", *[loss(side) for side in SIDES]),
+        materialize(known.select(*_PAIR, share, *[gain(side).alias(f"{side}_gain") for side in SIDES])),
+        buckets,
     )
 
 
-def _word_statistics(pairs: DataFrame, totals: dict[str, int], size: int) -> DataFrame:
+def _kept_pairs(
+    target: DataFrame, background: DataFrame, frequent_words: pd.Index, vocabulary: DataFrame, buckets: int
+) -> DataFrame:
+    """``context``, ``word`` and each side's count for all bigrams that occur twice on either side."""
+
+    def counted(corpus: DataFrame, own_side: str) -> DataFrame:
+        def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for texts in byte_batches(batch.column(0), _LOAD_BYTES):
+                    codes, numbers = pd.factorize(_numbers(texts, frequent_words)[0], sort=True)
+                    keys, counts = np.unique(np.roll(codes, 1) * len(numbers) + codes, return_counts=True)
+                    pair = [numbers[places] for places in np.divmod(keys, len(numbers))]
+                    yield from _parcels(buckets, *pair, *[counts * (side == own_side) for side in SIDES]).to_batches()
+
+        return corpus.select(text_bytes().alias("text")).mapInArrow(count_pairs, PARCEL_COLUMNS)
+
+    def add_up(parcels: pa.Table, words: pa.Table) -> pa.Table:
+        sums = _summed(_received(parcels, words["word"], *SIDES), _PAIR, list(SIDES))
+        contexts, numbers, *counts = (column.to_numpy() for column in sums.columns)
+        may_grow = (np.maximum(contexts, numbers) < 0) | (contexts == _UNKNOWN) | (numbers == _UNKNOWN)
+        return sums.append_column("may_grow", [may_grow]).filter(may_grow | (np.maximum(*counts) >= LEAST_COUNT))
+
+    parcels = counted(target, "target").union(counted(background, "background")).groupBy("bucket")
+    words = _in_buckets(vocabulary.withColumn("context", F.lit(None).cast("long")), buckets).groupBy("bucket")
+    columns = "context long, word long, target long, background long, may_grow boolean"
+    pairs = materialize(parcels.cogroup(words).applyInArrow(add_up, columns))
+    # Whatever has, or may yet get, the unknown token adds up across buckets.
+    rest = _resolved(_resolved(pairs.where("may_grow"), "context", vocabulary), "word", vocabulary)
+    rest = rest.groupBy(*_PAIR).agg(*[F.sum(side).alias(side) for side in SIDES]).where(_is_kept())
+    return pairs.where(~F.col("may_grow")).drop("may_grow").union(materialize(rest))
+
+
+def _word_statistics(counts: DataFrame, pairs: DataFrame, totals: dict[str, int]) -> DataFrame:
     """For every ``word`` and side: its ``total`` count, ``backoff`` weight and add-one ``unigram`` probability."""
     # As each text begins and ends in a boundary, a word is a context exactly as often as it occurs.
-    unseen = pairs.sparkSession.range(size).select("id", F.lit(0), F.lit(0))
-    measures = []
+    unseen = counts.sparkSession.range(_FIRST_WORD).select("id", F.lit(0), F.lit(0))
+    kept = [F.when(F.col(side) >= LEAST_COUNT, F.col(side)).alias(f"{side}_kept") for side in SIDES]
+    contexts, measures = pairs.select(F.col("context").alias("word"), *kept), []
     for side in SIDES:
-        total, is_kept = F.sum(side), F.col(side) >= LEAST_COUNT
-        spare = F.sum(F.when(is_kept, 0).otherwise(F.col(side))) + DISCOUNT * F.count_if(is_kept)
+        total = F.sum(side)
+        spare = total - F.coalesce(F.sum(f"{side}_kept"), F.lit(0)) + DISCOUNT * F.count(f"{side}_kept")
         measures += [
             total.alias(f"{side}_total"),
             F.when(total > 0, spare / total).otherwise(1.0).alias(f"{side}_backoff"),
-            ((total + 1) / (totals[side] + size)).alias(f"{side}_unigram"),
+            ((total + 1) / (totals[side] + totals["words"] + _FIRST_WORD)).alias(f"{side}_unigram"),
         ]
-    return pairs.select(F.col("context").alias("word"), *SIDES).union(unseen).groupBy("word").agg(*measures)
+    return counts.union(unseen).unionByName(contexts, allowMissingColumns=True).groupBy("word").agg(*measures)
+
+
+def _measured(documents: DataFrame, index: pd.Index, words: pa.Table, frequent: pa.Table, buckets: int) -> DataFrame:
+    """A ``row`` for each document, and rows with parcels of the pairs that are left to the buckets.
+
+    A document's losses count only the ``frequent`` bigrams, and take all rare words for unknown ones. Its pairs of
+    two rare words are listed in ``rare_pairs``.
+    """
+    size = words.num_rows
+    frequent_keys = pd.Index(frequent["context"].to_numpy() * size + frequent["word"].to_numpy())
+    tables = [(words[f"{side}_loss"].to_numpy(), np.append(frequent[f"{side}_gain"].to_numpy(), 0)) for side in SIDES]
+    columns = StructType.fromDDL(
+        "row long, n_tokens long, target_loss long, background_loss long, "
+        f"rare_pairs array<struct<context: long, word: long>>, {PARCEL_COLUMNS}"
+    ).add("doc_id", documents.select("doc_id").schema[0].dataType)
+    schema = to_arrow_schema(columns)
+
+    def measure(load: pa.RecordBatch) -> pa.Table:
+        numbers, bounds = _numbers(load["text"], index)
+        contexts, assumed = np.roll(numbers, 1), np.where(numbers < 0, _UNKNOWN, numbers)
+        places = frequent_keys.get_indexer(np.roll(assumed, 1) * size + assumed)
+        both_rare = np.maximum(contexts, numbers) < 0
+        sent, listed = np.flatnonzero((places < 0) & ~both_rare), np.flatnonzero(both_rare)
+        pairs = pa.StructArray.from_arrays([contexts[listed], numbers[listed]], _PAIR)
+        own = {"row": load["row"], "doc_id": load["doc_id"], "n_tokens": np.diff(bounds)}
+        own["rare_pairs"] = pa.LargeListArray.from_arrays(np.searchsorted(listed, bounds), pairs)
+        for side, (loss, gain) in zip(SIDES, tables, strict=True):
+            own[f"{side}_loss"] = run_sums(loss[assumed] - gain[places], bounds)
+        rows = np.repeat(load["row"].to_numpy(), np.diff(np.searchsorted(sent, bounds)))
+        parcels = _parcels(buckets, contexts[sent], numbers[sent], rows)
+        return pa.concat_tables([pa.table(own), parcels], promote_options="default").select(schema.names).cast(schema)
+
+    def measure_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            start = 0
+            for texts in byte_batches(batch["text"], _LOAD_BYTES):
+                yield from measure(batch.slice(start, len(texts))).to_batches()
+                start += len(texts)
+
+    rows = documents.select(F.monotonically_increasing_id().alias("row"), "doc_id", text_bytes().alias("text"))
+    return materialize(rows.mapInArrow(measure_all, columns))
+
+
+def _bucket_gains(parcels: DataFrame, entries: DataFrame, with_unknown: pa.Table, buckets: int) -> DataFrame:
+    """The sums, by ``row``, of the gains that the parcels' pairs find in ``entries``: bigrams and rare words."""
+
+    def look_up(received: pa.Table, own: pa.Table) -> pa.Table:
+        words = own.filter(pc.is_null(own["context"]))
+        pairs = _received(received, words["word"], "row")
+        bigrams = pa.concat_tables([own, with_unknown], promote_options="default")
+        found = [
+            pairs.join(table.select(key + _GAINS), key, join_type="inner", use_threads=False).select(["row", *_GAINS])
+            for table, key in ((bigrams, _PAIR), (words, ["word"]))
+        ]
+        sums = _summed(pa.concat_tables(found, promote_options="default"), ["row"], _GAINS)
+        homes = sums["row"].to_numpy() % buckets
+        order = np.argsort(homes, kind="stable")
+        return packed(homes[order], [column.to_numpy()[order] for column in sums.columns])
+
+    def add_up(answers: pa.Table) -> pa.Table:
+        return _summed(pa.table(list(unpacked(answers, 1 + len(_GAINS))), names=["row", *_GAINS]), ["row"], _GAINS)
+
+    groups = parcels.groupBy("bucket").cogroup(_in_buckets(entries, buckets).groupBy("bucket"))
+    answers = groups.applyInArrow(look_up, PARCEL_COLUMNS)
+    return answers.groupBy("bucket").applyInArrow(add_up, "row long, target_gain long, background_gain long")
 
 
 def score_documents(documents: DataFrame, models: MatchedModels, frequent_share: float = FREQUENT_SHARE) -> DataFrame:
@@ -132,33 +309,29 @@ def score_documents(documents: DataFrame, models: MatchedModels, frequent_share:
     A text that is null or has no tokens has 0 tokens and null for the rest. Every row is scored on its own, so
     ids may be null or repeated and equal texts tie. Other columns are ignored; an empty table stays empty.
     """
-    is_frequent = F.col("share") >= frequent_share
-    frequent = models.bigrams.where(is_frequent).drop("share").toArrow()
-    vocabulary, size = pd.Index(models.vocabulary), models.words.num_rows
-    frequent_keys = pd.Index(frequent["key"].to_numpy())
-    tables = [
-        (
-            models.words[f"{side}_backoff"].to_numpy(),
-            models.words[f"{side}_unigram"].to_numpy(),
-            np.append(frequent[f"{side}_gain"].to_numpy(), 0),
-        )
-        for side in SIDES
-    ]
-
-    def measure(texts: pa.Array) -> list:
-        contexts, numbers, bounds = _events(texts, vocabulary)
-        keys = contexts * size + numbers
-        places = frequent_keys.get_indexer(keys)
-        rare = np.flatnonzero(places < 0)
-        losses = [backoff[contexts] + unigram[numbers] - gain[places] for backoff, unigram, gain in tables]
-        rare_keys = pa.LargeListArray.from_arrays(np.searchsorted(rare, bounds), keys[rare])
-        return [np.diff(bounds), *[run_sums(loss, bounds) for loss in losses], rare_keys]
-
-    columns = "n_tokens long, target_loss long, background_loss long, rare array<long>"
-    measured = numbered(with_text_measures(documents.select("doc_id", "text"), columns, lambda: measure).drop("text"))
-    rare = measured.select("row", F.explode("rare").alias("key"))
-    gains = lookup(rare, models.bigrams.where(~is_frequent), ["key"], "inner").groupBy("row")
-    scored = lookup(measured, gains.agg(*[F.sum(f"{side}_gain").alias(f"{side}_gain") for side in SIDES]), ["row"])
+    size = documents.agg(F.sum(F.length(text_bytes()))).first()[0] or 0
+    buckets = max(models.buckets, size // _BUCKET_BYTES)
+    words = models.words.where(~_is_rare("word")).toArrow().sort_by("word")
+    has_rare = _is_rare("context") | _is_rare("word")
+    is_frequent = ~has_rare & ~_has_unknown() & (F.col("share") >= frequent_share)
+    # Every bucket needs these, and there are only two for each frequent word.
+    is_shared = ~has_rare & _has_unknown()
+    frequent, with_unknown = (models.bigrams.where(part).drop("share").toArrow() for part in (is_frequent, is_shared))
+    stored = _measured(documents, pd.Index(models.frequent_words), words, frequent, buckets)
+    measured = stored.where(F.col("row").isNotNull())
+    parcels = stored.where(F.col("row").isNull()).select("bucket", "entries", "parcel")
+
+    # A rare word that turns out to be known gains what it costs less than the unknown token.
+    savings = [words[f"{side}_loss"][_UNKNOWN].as_py() - F.col(f"{side}_loss") for side in SIDES]
+    rare_words = models.words.where(_is_rare("word")).select("word", *savings).toDF("word", *_GAINS)
+    entries = models.bigrams.where(~is_frequent & ~is_shared).drop("share")
+    gains = _bucket_gains(parcels, entries.unionByName(rare_words, allowMissingColumns=True), with_unknown, buckets)
+
+    pairs = _resolved(measured.select("row", F.inline("rare_pairs")), "context", rare_words.select("word"))
+    pairs = _resolved(pairs, "word", rare_words.toDF("word", *SIDES))
+    pairs = lookup(pairs, models.bigrams.where(F.greatest(*_PAIR) <= _UNKNOWN), _PAIR).fillna(0)
+    gains = gains.union(pairs.select("row", *[F.col(side) + F.col(f"{side}_gain") for side in SIDES]))
+    scored = lookup(measured, gains.groupBy("row").agg(*[F.sum(name).alias(name) for name in _GAINS]), ["row"])
     target, background = (
         F.try_divide((F.col(f"{side}_loss") - F.coalesce(f"{side}_gain", F.lit(0))) * _UNIT, "n_tokens")
         for side in SIDES

@@ -22,11 +22,11 @@ def tokens_of(text: str | None) -> list[bytes]:
     return TOKEN.findall((text or "").encode().lower())
 
 
-def plain_entropies() -> list[tuple]:
+def plain_entropies(rows: list[tuple] = ROWS) -> list[tuple]:
     vocabulary = set()
     for corpus_texts in (TARGET, [row[1] for row in ROWS]):
         seen = Counter(token for text in corpus_texts for token in tokens_of(text))
-        vocabulary |= {token for token, count in seen.items() if count >= max(2, SHARE * seen.total())}
+        vocabulary |= {token for token, count in seen.items() if count >= 2}
 
     def bigrams(text):
         known = [token if token in vocabulary else "unknown" for token in tokens_of(text)]
@@ -46,7 +46,7 @@ def plain_entropies() -> list[tuple]:
         return lambda own: sum(bits(*pair) for pair in own) / len(own) if own else None
 
     target, background = model(TARGET), model([row[1] for row in ROWS])
-    return [(row[0], len(own), target(own), background(own)) for row in ROWS for own in [bigrams(row[1])]]
+    return [(row[0], len(own), target(own), background(own)) for row in rows for own in [bigrams(row[1])]]
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +65,26 @@ def test_entropies_equal_plain_ones_however_many_bigrams_are_joined(spark, model
         assert row[4] == (row[2] - row[3] if row[1] else None)
 
 
+@pytest.mark.parametrize("frequent_share", [0.0, SHARE, 2.0])
+def test_new_texts_score_like_plain_ones_however_many_words_are_joined(spark, frequent_share):
+    # Made-up texts in which frequent, rare and unknown words follow each other.
+    values = [prose(("new", language), 400, language) for language in ("aa", "bb", "cc")] + [ROWS[-1][1], "ka zz", None]
+    fitted = fit_models(texts(spark, TARGET), corpus(spark, ROWS), frequent_share)
+    assert len(fitted.frequent_words) * frequent_share <= 1
+    found = sorted(rows_of(score_documents(texts(spark, values), fitted)))
+    for row, expected in zip(found, plain_entropies(list(enumerate(values))), strict=True):
+        assert row[:4] == pytest.approx(expected, abs=1e-6)
+
+
+def test_a_word_seen_twice_is_known_in_a_large_corpus(spark):
+    fitted = fit_models(texts(spark, []), texts(spark, ["filler " * 2_200_000] * 2 + ["twice once twice"]))
+    twice, once, never = sorted(score_documents(texts(spark, ["twice", "once", "never"]), fitted).collect())
+    # The empty target is uniform over the boundary, the unknown token and two words.
+    assert twice.target_entropy == 2.0
+    assert twice.background_entropy < once.background_entropy == never.background_entropy
+    assert len(fitted.frequent_words) == 1
+
+
 def test_unseen_text_like_the_target_scores_lower(spark):
     raw = texts(spark, [prose(number, 200, ("aa", "bb")[number % 2]) for number in range(40)])
     scores = dict(rows_of(score_documents(raw, fit_models(texts(spark, TARGET), raw)).select("doc_id", "score")))
