@@ -4,6 +4,7 @@ Each source's documents lie end to end in a seeded order, once for every allowed
 blocks of equally many words. The blocks of the mix are seats. They go to the highest quotients
 ``target / (2 * seats so far + 1)`` and fill the shards in that order, so every shard has an integer quota per source
 and any first few shards are a fair mix too. A seeded permutation then picks the blocks that fill each quota.
+A source whose target is less than a block does not compete: it gets one short block, after the seats.
 
 No step gathers a source, or even the list of sources, in one place.
 """
@@ -65,7 +66,8 @@ def plan_mixture(
 
     Words are separated by ASCII white space. A source's target stops at ``max_epochs`` times its size, and the
     excess is shared again by weight. What a source gives differs from its target by about a block at most. It
-    repeats text only once all of it has been taken, up to the block in which an epoch ends.
+    repeats text only once all of it has been taken, up to the block in which an epoch ends. A positive target of
+    less than a block is met to the nearest word, and with one word at least.
 
     Null and empty texts have the size 0 and give nothing, and a long text simply spans many blocks. Null is a
     source like any other; one without a positive weight gives nothing, and repeated weights add up. Every row is
@@ -81,7 +83,10 @@ def plan_mixture(
     lined_up = sum_before(drawn, ["source"], ["draw", "doc_id", "row"], F.col("size"), "offset").drop("draw")
     lined_up = materialize(lookup(lined_up, sources, ["source"], "inner", nulls_match=True))
     pieces = _pieces(lined_up, max_epochs, block_words)
-    quotas = materialize(_quotas(pieces, round(words / block_words), shard_blocks))
+    is_small = (F.col("target") > 0) & (F.col("target") < block_words)
+    small_sources, small_words = sources.where(is_small).agg(F.count("*"), F.sum("target")).first()
+    seats = round(round(words - (small_words or 0), 3) / block_words)
+    quotas = materialize(_quotas(pieces, seats, is_small, small_sources, shard_blocks))
     chosen = _choose_blocks(quotas, max_epochs, block_words, seed)
     spans = lookup(pieces, chosen, ["source", "source_block"], "inner", nulls_match=True)
     taken = lookup(lined_up, spans.groupBy("row").agg(F.sum("taken").alias("taken")), ["row"]).fillna({"taken": 0})
@@ -142,7 +147,10 @@ def _whole(dividend: Column, divisor: Column | int) -> Column:
 
 
 def _pieces(lined_up: DataFrame, max_epochs: int, block_words: int) -> DataFrame:
-    """Every document, in every ``epoch``, cut where one ``source_block`` of its source's line ends."""
+    """Every document, in every ``epoch``, cut where one ``source_block`` of its source's line ends.
+
+    A block gives no more words than its source's whole target.
+    """
     repeated = lined_up.where((F.col("size") > 0) & (F.col("target") > 0)).withColumn(
         "epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1)))
     )
@@ -151,30 +159,36 @@ def _pieces(lined_up: DataFrame, max_epochs: int, block_words: int) -> DataFrame
     overlapped = F.sequence(_whole(start, block_words), _whole(stop - 1, block_words))
     block_start = F.col("source_block") * block_words
     first = F.greatest(start, block_start)
-    return repeated.withColumn("source_block", F.explode(overlapped)).withColumns(
+    room = F.least(F.greatest(F.round("target").cast("long"), F.lit(1)), F.lit(block_words))
+    pieces = repeated.withColumn("source_block", F.explode(overlapped)).withColumns(
         {
             "block_offset": first - block_start,
             "first_word": first - start,
-            "taken": F.least(stop, block_start + block_words) - first,
+            "taken": F.least(stop, block_start + room) - first,
         }
     )
+    return pieces.where(F.col("taken") > 0)
 
 
-def _quotas(pieces: DataFrame, seats: int, shard_blocks: int) -> DataFrame:
+def _quotas(pieces: DataFrame, seats: int, is_small: Column, small_sources: int, shard_blocks: int) -> DataFrame:
     """Per ``shard`` and ``source``: the ``blocks`` of the mix that it won, and how many ``seats_before`` them.
 
     A source bids for as many seats as it has blocks. The piece that opens a block makes that bid, which keeps
-    the bids of a huge source as evenly spread as its documents.
+    the bids of a huge source as evenly spread as its documents. Each of the ``small_sources`` makes one bid, which
+    is ranked first so that it cannot lose, and is then placed behind the ``seats``.
     """
-    bids = pieces.where(F.col("block_offset") == 0).select(
+    bids = pieces.where((F.col("block_offset") == 0) & (~is_small | (F.col("source_block") == 0))).select(
         "source",
         "source_size",
+        is_small.alias("is_small"),
         F.col("source_block").alias("seat"),
         (F.col("target") / (2 * F.col("source_block") + 1)).alias("quotient"),
     )
-    ranked = sum_before(bids, [], [F.desc("quotient"), F.asc_nulls_last("source"), "seat"], F.lit(1), "block")
+    order = [F.desc("is_small"), F.desc("quotient"), F.asc_nulls_last("source"), "seat"]
     return (
-        ranked.where(F.col("block") < seats)
+        sum_before(bids, [], order, F.lit(1), "rank")
+        .where(F.col("rank") < small_sources + seats)
+        .withColumn("block", F.col("rank") + F.when(F.col("is_small"), seats).otherwise(-small_sources))
         .groupBy(_whole(F.col("block"), shard_blocks).alias("shard"), "source", "source_size")
         .agg(F.min("seat").alias("seats_before"), F.sort_array(F.collect_list("block")).alias("blocks"))
     )

@@ -8,7 +8,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from tellerlake.llm.mixing import mixed_texts, plan_mixture, rotating_weights
+from tellerlake.llm.mixing import BLOCK_WORDS, mixed_texts, plan_mixture, rotating_weights
 from tellerlake.llm.queries import standard_mixture
 from tests.llm.corpora import corpus, odd_rows, prose, with_clashing_columns
 from tests.support import assert_same_rows, frame, physical_plan, rows_of
@@ -96,6 +96,23 @@ def test_sources_without_weight_give_nothing_and_the_rest_stop_when_used_up(spar
     assert_same_rows(mixture.documents.select("doc_id", "target", "taken"), [(1, 9.0, 9), (2, 0.0, 0), (3, 0.0, 0)])
 
 
+def test_targets_of_less_than_a_block_are_met_by_one_short_block(spark):
+    sizes = {"large": 20_000, "long": 5000, "most": 900, None: 150, "word": 1, "trace": 40}
+    targets = {"large": 10.0 * BLOCK_WORDS, "long": 300.0, "most": 700.0, None: 200.0, "word": 1.0, "trace": 0.25}
+    documents = corpus(spark, [(1, prose(source, size), None, source) for source, size in sizes.items()])
+    weights = frame(spark, "source string, weight double", list(targets.items()))
+    mixture = plan_mixture(documents, weights, sum(targets.values()) / sum(sizes.values()), 2, BLOCK_WORDS, 4)
+    expected = {source: math.ceil(target) for source, target in targets.items()}
+    assert dict(rows_of(mixture.documents.select("source", "taken"))) == expected
+    given, blocks = Counter(), set()
+    for span in mixed_texts(documents, mixture).collect():
+        given[span.source] += size_of(span.text)
+        blocks.add((span.block, span.shard, span.source))
+    assert given == expected
+    assert sorted(block for block, _, _ in blocks) == list(range(15))
+    assert_same_rows(mixture.quotas, [(*key, quota) for key, quota in Counter(block[1:] for block in blocks).items()])
+
+
 def test_an_empty_table_gives_an_empty_plan(spark):
     mixture = standard_mixture(corpus(spark, []))
     assert mixture.documents.collect() == mixture.quotas.collect() == []
