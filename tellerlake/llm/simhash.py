@@ -6,6 +6,9 @@ equality join on the variants finds every link.
 
 Crowds never become all their pairs. Copies share a fingerprint and are searched once. Fingerprints with the same
 segment are indexed in blocks of bounded size, and verification passes on only enough links to connect them.
+
+Tables with a row per fingerprint are joined by sorting. Spark judges a table by its files, so it would take the
+variants, some thirty for each fingerprint, for small and gather them all in one process to broadcast them.
 """
 
 from collections.abc import Iterator
@@ -78,7 +81,8 @@ def drop_near_duplicates(
     members = materialize(_grouped(copies, max_distance))
     precedence = F.struct(F.col("doc_id").isNull(), "doc_id", "identity")
     keepers = members.groupBy("component").agg(F.min(precedence)["identity"].alias("keeper"))
-    judged, is_keeper = lookup(members, keepers, ["component"], "inner"), F.col("identity") == F.col("keeper")
+    judged = lookup(members, keepers.hint("merge"), ["component"], "inner")
+    is_keeper = F.col("identity") == F.col("keeper")
     repeated = judged.where(is_keeper & (F.col("copies") > 1))
     return once_each(documents, repeated.select("identity"), unwanted=judged.where(~is_keeper).select("identity"))
 
@@ -88,11 +92,11 @@ def _grouped(prints: DataFrame, max_distance: int) -> DataFrame:
     prints = materialize(prints)
     distinct = materialize(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id")))
     linked = connected_components(connecting_links(distinct, max_distance)).toDF("fingerprint", "component")
-    placed = materialize(
-        lookup(distinct, linked, ["fingerprint"]).withColumn("component", F.coalesce("component", "fingerprint"))
-    )
+    placed = lookup(distinct, linked.hint("merge"), ["fingerprint"])
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "fingerprint")))
     names = placed.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    return lookup(prints, lookup(placed.drop("first_id"), names, ["component"], "inner"), ["fingerprint"], "inner")
+    named = lookup(placed.drop("first_id"), names.hint("merge"), ["component"], "inner")
+    return lookup(prints, named.hint("merge"), ["fingerprint"], "inner")
 
 
 def connecting_links(fingerprints: DataFrame, max_distance: int, block_size: int = BLOCK_SIZE) -> DataFrame:
@@ -104,7 +108,7 @@ def connecting_links(fingerprints: DataFrame, max_distance: int, block_size: int
     pairs = _block_pairs(blocks, wildcards, max_distance)
     for side in ("a", "b"):
         members = blocks.select("segment", F.col("first").alias(f"first_{side}"), F.col("members").alias(side))
-        pairs = lookup(pairs, members, ["segment", f"first_{side}"], "inner")
+        pairs = lookup(pairs, members.hint("merge"), ["segment", f"first_{side}"], "inner")
     return pairs.select("a", "b").mapInArrow(lambda batches: _verify(batches, max_distance), "src long, dst long")
 
 
@@ -150,7 +154,7 @@ def _block_pairs(blocks: DataFrame, wildcards: dict[int, list[int]], max_distanc
         return [F.col(column).alias(f"{column}_{name}") for column in ("shown", "first", "varying")]
 
     zeros = variants.where(hidden == 0).select("segment", *side("a"))
-    ones = variants.where(hidden == F.col("wildcard")).select(*side("b"))
+    ones = variants.where(hidden == F.col("wildcard")).select(*side("b")).hint("merge")
     conditions = [
         "shown_a = shown_b AND first_a & shown_a = first_b & shown_b",
         "shown_a != segment OR first_a < first_b OR (first_a = first_b AND varying_a != 0)",

@@ -24,7 +24,8 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
     """Replace the nodes in ``column`` by their ``component`` in ``labels``, where they have one."""
-    replacements = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
+    # The labels of all iterations meet in one plan, so their broadcasts would all be held in memory at once.
+    replacements = labels.select(F.col("node").alias(column), F.col("component").alias("_label")).hint("merge")
     return lookup(rows, replacements, [column]).withColumn(column, F.coalesce("_label", column)).drop("_label")
 
 

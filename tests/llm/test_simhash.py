@@ -7,8 +7,9 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from tellerlake.llm.simhash import connecting_links, drop_near_duplicates, near_duplicate_groups
+from tellerlake.operators.graph import connected_components
 from tests.llm.corpora import CLASHING, corpus, odd_rows, prose, with_clashing_columns
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, configured, frame, physical_plan, rows_of
 
 
 def signed(bits: int) -> int:
@@ -86,3 +87,11 @@ def test_groups_and_survivors_equal_brute_force(spark):
 
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicate_groups(corpus(spark, [])).collect() == []
+
+
+def test_variants_labels_and_groups_are_not_broadcast_however_small_their_files(spark):
+    chain = spark.range(12).selectExpr("id src", "id + 1 dst")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        links = connecting_links(spark.range(50).selectExpr("xxhash64(id) fingerprint"), 4)
+        for rows in (links, connected_components(chain), near_duplicate_groups(corpus(spark, odd_rows()))):
+            assert "Broadcast" not in physical_plan(rows)
