@@ -20,6 +20,7 @@ from tellerlake.operators.series import running_total
 from tellerlake.plans import daily, delivery, silver
 from tellerlake.plans.gold import GoldInputs, store_enriched
 from tellerlake.session import TUNING
+from tellerlake.sources import buckets
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.landing import LandingArea
 from tellerlake.sources.warehouse import Warehouse
@@ -268,3 +269,22 @@ def test_the_calls_of_an_endlessly_retried_load_are_folded_by_many_tasks(skewed)
 
 def test_a_hot_keys_running_total_is_spread_over_many_tasks(skewed):
     assert largest_share(running_total(skewed, "key", ["id"], "id", "total")) < 0.15
+
+
+@pytest.mark.parametrize("copies", [0, 10_000])
+def test_a_history_build_moves_each_row_once_and_no_crowd_of_copies(spark, warehouse, copies):
+    crowd = transactions(spark, range(1), 17).withColumn("copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    drops = transactions(spark, range(20_000), 17).union(crowd.drop("copy")).coalesce(2)
+    with measuring(spark) as work:
+        silver.rebuild_history(warehouse, TRANSACTIONS, drops, "import", june(17))
+    assert work["shuffled"] < 23_000
+    assert_same_rows(warehouse.history(TRANSACTIONS), TRANSACTIONS.history(drops))
+
+
+def test_a_larger_history_gets_more_buckets_rather_than_larger_ones(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100, raising=False)
+    cores = spark.sparkContext.defaultParallelism
+    with configured(spark, {buckets.BUCKETS_SETTING: ""}):
+        silver.rebuild_history(warehouse, TRANSACTIONS, transactions(spark, range(300 * cores), 17), "import", june(17))
+    assert warehouse.silver(TRANSACTIONS).version().buckets == 3 * cores
+    assert warehouse.history(TRANSACTIONS).count() == 300 * cores
