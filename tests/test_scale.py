@@ -288,3 +288,18 @@ def test_a_larger_history_gets_more_buckets_rather_than_larger_ones(spark, wareh
         silver.rebuild_history(warehouse, TRANSACTIONS, transactions(spark, range(300 * cores), 17), "import", june(17))
     assert warehouse.silver(TRANSACTIONS).version().buckets == 3 * cores
     assert warehouse.history(TRANSACTIONS).count() == 300 * cores
+
+
+def test_enriching_shuffles_no_key_hashes(spark, warehouse, monkeypatch):
+    silver.rebuild_history(warehouse, TRANSACTIONS, transactions(spark, range(100), 17), "import", june(17))
+    plans, write = [], buckets.write
+
+    def record_and_write(rows: DataFrame, *layout: object) -> int:
+        plans.append(physical_plan(rows))
+        return write(rows, *layout)
+
+    monkeypatch.setattr(buckets, "write", record_and_write)
+    enriched, keys = store_enriched(warehouse, warehouse).read(), ["transaction_id", "hash_pk"]
+    [plan] = plans
+    assert "Exchange" in plan and "hash_pk" not in plan.partition("Exchange")[2]
+    assert_same_rows(enriched.select(keys), warehouse.history(TRANSACTIONS).select(keys))
