@@ -17,7 +17,7 @@ from tellerlake.operations.logs import fold_file_status
 from tellerlake.operators import graph, scd2
 from tellerlake.operators.joins import lookup, lookup_valid_on
 from tellerlake.operators.series import running_total
-from tellerlake.plans import daily, delivery, silver
+from tellerlake.plans import bronze, daily, delivery, silver
 from tellerlake.plans.gold import GoldInputs, store_enriched
 from tellerlake.session import TUNING
 from tellerlake.sources import buckets
@@ -303,3 +303,15 @@ def test_enriching_shuffles_no_key_hashes(spark, warehouse, monkeypatch):
     [plan] = plans
     assert "Exchange" in plan and "hash_pk" not in plan.partition("Exchange")[2]
     assert_same_rows(enriched.select(keys), warehouse.history(TRANSACTIONS).select(keys))
+
+
+@pytest.mark.parametrize(("day", "most_shuffled"), [("id div 500", 500), ("id % 8", 4500)])
+def test_an_import_gathers_days_only_if_they_are_scattered(spark, warehouse, day, most_shuffled):
+    values = dict.fromkeys(ACCOUNT_CUSTOMER.columns, F.col("id").cast("string"))
+    drops = spark.range(0, 4000, numPartitions=8).withColumns(values)
+    drops = drops.withColumn("drop_date", F.date_add(F.lit(june(1)), F.expr(day).cast("int"))).drop("id")
+    with measuring(spark) as work:
+        bronze.import_drops(warehouse, ACCOUNT_CUSTOMER, drops, "import", june(17))
+    stored = warehouse.drops(ACCOUNT_CUSTOMER)
+    assert work["shuffled"] < most_shuffled and len(stored.inputFiles()) == 8
+    assert_same_rows(stored, drops)
