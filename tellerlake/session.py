@@ -26,6 +26,10 @@ TUNING = {
     # Spark's own limits would leave about ten million of them in one task.
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    # Spark sizes tasks by compressed bytes, but sorts and groups plain rows, which here are 15 to 30 times their size
+    # in Parquet. With its own limits, a task would hold gigabytes and spill them.
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
 }
 
 # Spark would start one task for every folder that it lists. One per core is enough.

@@ -315,3 +315,14 @@ def test_an_import_gathers_days_only_if_they_are_scattered(spark, warehouse, day
     stored = warehouse.drops(ACCOUNT_CUSTOMER)
     assert work["shuffled"] < most_shuffled and len(stored.inputFiles()) == 8
     assert_same_rows(stored, drops)
+
+
+def test_tasks_are_bounded_in_size_however_few_cores_there_are(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    Warehouse.temporary(session)
+    noise = [F.xxhash64("id", F.lit(number)).alias(f"noise_{number}") for number in range(10)]
+    session.range(0, 500_000, numPartitions=4).select(noise).write.parquet(f"{tmp_path}/forty_megabytes")
+    rows = session.read.parquet(f"{tmp_path}/forty_megabytes")
+    assert largest_share(rows) < 0.5 and largest_share(rows.repartition("noise_0")) < 0.5
