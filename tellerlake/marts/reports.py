@@ -50,27 +50,49 @@ def top_counterparties(transactions: DataFrame, links: DataFrame, count: int = 5
     )
 
 
+def _with_firsts(cells: DataFrame, bits: dict[str, int], owner: str) -> DataFrame:
+    """Add ``first_<level>``: whether a row is its owner's first with its values of the dimensions that a level keeps.
+
+    Every subset of three dimensions begins one of their three rotations, so three sorts serve all levels.
+    """
+    names = list(bits)
+    for start in range(len(names)):
+        order = names[start:] + names[:start]
+        in_order = Window.partitionBy(owner).orderBy(*order)
+        level, is_first = sum(bits.values()), F.row_number().over(in_order) == 1
+        flags = {f"first_{level}": is_first}
+        for name in order:
+            level, is_first = level - bits[name], is_first | ~F.lag(name).over(in_order).eqNullSafe(F.col(name))
+            flags[f"first_{level}"] = is_first
+        cells = cells.withColumns(flags)
+    return cells
+
+
 def volume_cube(transactions: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Volume by month, type and channel with all subtotals. ``rollup_level`` has a bit per summed dimension.
 
-    To count distinct senders, ``cube`` would shuffle eight copies of its input. Here each sender's totals are
-    brought together first and copied only then.
+    To count distinct senders, ``cube`` would hold eight copies of its input. Here a sender is counted, for each
+    level, in the first of its cells that a subtotal covers. Those counts add up, so only finished cells are copied.
     """
     bits = {"month": 4, "transaction_type": 2, "channel": 1}
-    level = F.col("rollup_level")
+    level, levels = F.col("rollup_level"), range(sum(bits.values()) + 1)
     dimensions = [F.when(level.bitwiseAND(bit) == 0, F.col(name)).alias(name) for name, bit in bits.items()]
+    is_sender = F.col("account_from").isNotNull()
+    senders = F.array(*[F.count_if(is_sender & F.col(f"first_{number}")) for number in levels])
     return (
         transactions.withColumn("month", F.trunc("transaction_date", "month"))
         .groupBy(*bits, "account_from")
         .agg(F.count("*").alias("n"), F.sum("amount").alias("amount"), F.count_if(rules.is_high_value()).alias("high"))
-        .repartition("account_from")
-        .withColumn("rollup_level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .transform(_with_firsts, bits, "account_from")
+        .groupBy(*bits)
+        .agg(*[F.sum(name).alias(name) for name in ("n", "amount", "high")], senders.alias("senders"))
+        .select("*", F.posexplode("senders").alias("rollup_level", "new_senders"))
         .groupBy(level, *dimensions)
         .agg(
             F.sum("n").alias("txn_count"),
             money_total("amount").alias("total_amount"),
             F.sum("high").alias("high_value_count"),
-            F.count_distinct("account_from").alias("sender_count"),
+            F.sum("new_senders").alias("sender_count"),
         )
         .select(
             "rollup_level",

@@ -326,3 +326,9 @@ def test_tasks_are_bounded_in_size_however_few_cores_there_are(spark, tmp_path):
     session.range(0, 500_000, numPartitions=4).select(noise).write.parquet(f"{tmp_path}/forty_megabytes")
     rows = session.read.parquet(f"{tmp_path}/forty_megabytes")
     assert largest_share(rows) < 0.5 and largest_share(rows.repartition("noise_0")) < 0.5
+
+
+def test_the_cube_copies_finished_cells_rather_than_each_senders_totals(spark, archives):
+    plan = physical_plan(all_queries()["volume_cube"](spark, archives["sample"]))
+    [copying] = [line for line in plan.splitlines() if "Generate" in line]
+    assert "account_from" not in copying
