@@ -332,3 +332,21 @@ def test_the_cube_copies_finished_cells_rather_than_each_senders_totals(spark, a
     plan = physical_plan(all_queries()["volume_cube"](spark, archives["sample"]))
     [copying] = [line for line in plan.splitlines() if "Generate" in line]
     assert "account_from" not in copying
+
+
+def test_a_first_enrichment_shuffles_ids_and_leaves_the_other_columns_in_their_buckets(spark, warehouse, monkeypatch):
+    links = spark.range(50).selectExpr("string(id) account_id", "string(id % 7) customer_id")
+    silver.merge_drop(warehouse, ACCOUNT_CUSTOMER, links.to(ACCOUNT_CUSTOMER.landing_schema), "link", june(17))
+    silver.rebuild_history(warehouse, TRANSACTIONS, transactions(spark, range(100), 17), "import", june(17))
+    plans, write = [], buckets.write
+
+    def record_and_write(rows: DataFrame, *layout: object) -> int:
+        plans.append(physical_plan(rows))
+        return write(rows, *layout)
+
+    monkeypatch.setattr(buckets, "write", record_and_write)
+    enriched = store_enriched(warehouse, warehouse).read()
+    [plan] = plans
+    shuffled = plan.partition("Exchange")[2]
+    assert "account_to" in shuffled and not re.findall("amount|transaction_type|transaction_date", shuffled)
+    assert_same_rows(enriched.drop("hash_pk"), GoldInputs.unstored(warehouse).enriched())
