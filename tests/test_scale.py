@@ -11,10 +11,15 @@ from tellerlake.catalog import all_queries
 from tellerlake.errors import JobError
 from tellerlake.marts.enrichment import enrich
 from tellerlake.marts.totals import AccountTotals
-from tellerlake.model.feeds import ACCOUNT_CUSTOMER, TRANSACTIONS
-from tellerlake.model.gold import CUSTOMER_RISK_PROFILE, DAILY_ACCOUNT_SUMMARY
+from tellerlake.model.feeds import ACCOUNT_CUSTOMER, CUSTOMERS, TRANSACTIONS
+from tellerlake.model.gold import (
+    CUSTOMER_RISK_PROFILE,
+    DAILY_ACCOUNT_SUMMARY,
+    HIGH_RISK_ENTITIES,
+    MONTHLY_CUSTOMER_METRICS,
+)
 from tellerlake.operations.logs import fold_file_status
-from tellerlake.operators import graph, scd2
+from tellerlake.operators import graph, placement, scd2
 from tellerlake.operators.joins import lookup, lookup_valid_on
 from tellerlake.operators.series import running_total
 from tellerlake.plans import bronze, daily, delivery, silver
@@ -350,3 +355,31 @@ def test_a_first_enrichment_shuffles_ids_and_leaves_the_other_columns_in_their_b
     shuffled = plan.partition("Exchange")[2]
     assert "account_to" in shuffled and not re.findall("amount|transaction_type|transaction_date", shuffled)
     assert_same_rows(enriched.drop("hash_pk"), GoldInputs.unstored(warehouse).enriched())
+
+
+@pytest.mark.parametrize(
+    ("table", "most_shuffled"),
+    [(CUSTOMER_RISK_PROFILE, 90_000), (MONTHLY_CUSTOMER_METRICS, 90_000), (HIGH_RISK_ENTITIES, 220_000)],
+)
+def test_gold_moves_stored_transactions_once_to_group_them(spark, warehouse, table, most_shuffled):
+    numbers = spark.range(30_000).select(F.col("id").cast("string").alias("number"))
+    receiver = F.concat(F.lit("to "), "account_to")
+    drops = {
+        "transactions": transactions(spark, range(30_000), 17).withColumn("account_to", receiver),
+        "account_customer": numbers.selectExpr("number account_id", "number customer_id"),
+        "customers": numbers.selectExpr("number customer_id"),
+    }
+    for feed in (TRANSACTIONS, ACCOUNT_CUSTOMER, CUSTOMERS):
+        rows = drops[feed.name].withColumns({"drop_date": F.lit(june(17)), "amount": F.lit(2e5)})
+        silver.rebuild_history(warehouse, feed, rows.to(feed.drops_schema), "import", june(17))
+    inputs = GoldInputs.stored(warehouse, warehouse)
+    with measuring(spark) as work:
+        found = inputs.rows_of(table, june(19)).toArrow()
+    assert found.num_rows == 30_000 and work["shuffled"] < most_shuffled, work
+    assert_same_rows(found, GoldInputs.unstored(warehouse).rows_of(table, june(19)))
+
+
+def test_a_hot_key_is_not_gathered_to_be_grouped(skewed):
+    ordinary, hot = placement.parts_to_group(skewed, ["key"])
+    assert "Exchange" not in physical_plan(hot) and hot.where("key = 'hot'").count() == ROWS // 3
+    assert_same_rows(ordinary.groupBy("key").count().union(hot.groupBy("key").count()), skewed.groupBy("key").count())
