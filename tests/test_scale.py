@@ -2,6 +2,7 @@
 
 import re
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
@@ -393,3 +394,28 @@ def test_a_hot_key_is_not_gathered_to_be_grouped(skewed):
     ordinary, hot = placement.parts_to_group(skewed, ["key"])
     assert "Exchange" not in physical_plan(hot) and hot.where("key = 'hot'").count() == ROWS // 3
     assert_same_rows(ordinary.groupBy("key").count().union(hot.groupBy("key").count()), skewed.groupBy("key").count())
+
+
+def test_a_merge_makes_key_hashes_after_it_has_moved_its_changes(spark, warehouse, monkeypatch):
+    earlier, drop = transactions(spark, range(100), 17), transactions(spark, range(-10, 10), 18, "Branch")
+    silver.rebuild_history(warehouse, TRANSACTIONS, earlier, "import", june(17))
+    plans, write = [], buckets.write
+
+    def record_and_write(rows: DataFrame, *layout: object) -> int:
+        plans.append(physical_plan(rows))
+        return write(rows, *layout)
+
+    monkeypatch.setattr(buckets, "write", record_and_write)
+    silver.merge_drop(warehouse, TRANSACTIONS, drop, "merge", june(18))
+    [plan] = plans
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", plan) == ["md5", "md5"]
+    assert_same_rows(warehouse.history(TRANSACTIONS), TRANSACTIONS.history(earlier.union(drop)))
+
+
+def test_a_merge_keeps_the_hash_of_a_key_that_silver_stores_typed(spark, warehouse):
+    feed = replace(TRANSACTIONS, key=("transaction_id", "transaction_date"))
+    drops = transactions(spark, range(10), 17).union(transactions(spark, range(5, 15), 18, "Branch"))
+    drops = drops.withColumn("transaction_date", F.lit("20260601"))
+    silver.rebuild_history(warehouse, feed, drops, "import", june(17))
+    silver.merge_drop(warehouse, feed, drops.where(F.col("drop_date") == june(18)), "merge", june(18))
+    assert_same_rows(warehouse.history(feed), feed.history(drops))
