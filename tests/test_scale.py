@@ -370,7 +370,7 @@ def test_a_redone_day_rewrites_its_months_once(spark, warehouse):
 
 @pytest.mark.parametrize(
     ("table", "most_shuffled"),
-    [(CUSTOMER_RISK_PROFILE, 90_000), (MONTHLY_CUSTOMER_METRICS, 90_000), (HIGH_RISK_ENTITIES, 220_000)],
+    [(CUSTOMER_RISK_PROFILE, 90_000), (MONTHLY_CUSTOMER_METRICS, 90_000), (HIGH_RISK_ENTITIES, 150_000)],
 )
 def test_gold_moves_stored_transactions_once_to_group_them(spark, warehouse, table, most_shuffled):
     numbers = spark.range(30_000).select(F.col("id").cast("string").alias("number"))
