@@ -1,8 +1,10 @@
 """Starting a Spark session, and the few settings that the jobs count on in any session."""
 
+import math
 from collections.abc import Mapping
+from threading import Lock
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tellerlake.errors import JobError
 
@@ -35,6 +37,13 @@ TUNING = {
 # Spark would start one task for every folder that it lists. One per core is enough.
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# So much Parquet holds about a quarter of a million transactions.
+BYTES_PER_PARTITION = 4 << 20
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# The number that was last chosen here, by which it is told from one that the user has set.
+_CHOSEN_PARTITIONS = "spark.tellerlake.chosenPartitions"
+_CHOOSING = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Without ``master``, spark-submit decides where it runs."""
@@ -58,3 +67,21 @@ def tune(spark: SparkSession) -> None:
     for name, value in {**TUNING, LISTING_TASKS: spark.sparkContext.defaultParallelism}.items():
         if spark.conf.get(name, None) is None:
             spark.conf.set(name, value)
+
+
+def with_room_to_shuffle(files: DataFrame) -> DataFrame:
+    """Return newly opened ``files``, having given their session's shuffles enough partitions for their size.
+
+    Adaptive execution merges small partitions but never splits those of a window or a grouping, so with a fixed
+    number of them each task would grow with the data. The number is only ever raised, and not at all if the user
+    has set ``INITIAL_PARTITIONS``. The size comes from the listing of the files; no job is run.
+    """
+    conf = files.sparkSession.conf
+    needed = math.ceil(files._jdf.queryExecution().analyzed().stats().sizeInBytes() / BYTES_PER_PARTITION)
+    with _CHOOSING:
+        initial = conf.get(INITIAL_PARTITIONS, None)
+        is_open = initial in (None, conf.get(_CHOSEN_PARTITIONS, None))
+        if is_open and needed > int(initial or conf.get("spark.sql.shuffle.partitions")):
+            conf.set(INITIAL_PARTITIONS, needed)
+            conf.set(_CHOSEN_PARTITIONS, needed)
+    return files

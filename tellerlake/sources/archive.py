@@ -12,7 +12,7 @@ from tellerlake.model.feeds import FEEDS, Feed
 from tellerlake.model.types import BIGINT, BOOLEAN, DATE, INT, TEXT, TIMESTAMP, schema_of
 from tellerlake.operators.joins import lookup, union_all
 from tellerlake.operators.ranking import first_per_key
-from tellerlake.session import tune
+from tellerlake.session import tune, with_room_to_shuffle
 from tellerlake.sources.logs import FileLog, RunLog
 
 REVIEWS = schema_of(
@@ -111,7 +111,7 @@ class Archive:
         return self._table("layer_control", LAYER_CONTROL)
 
     def _table(self, name: str, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet")
+        return with_room_to_shuffle(self.spark.read.schema(schema).parquet(f"{self.root}/{name}.parquet"))
 
 
 def _table_name(feed: Feed) -> str:

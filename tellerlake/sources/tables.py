@@ -19,6 +19,7 @@ from pyspark.sql.types import DataType, StructType
 from tellerlake.model.types import TEXT, schema_of
 from tellerlake.operators.constraints import conform, require_unique, with_defaults
 from tellerlake.scratch import materialize, materialize_measured, write_measured
+from tellerlake.session import with_room_to_shuffle
 from tellerlake.sources import buckets
 from tellerlake.sources.filesystem import FileSystem
 from tellerlake.sources.frames import empty_frame
@@ -90,7 +91,7 @@ class Table:
         if not version.folders:
             return empty_frame(self.spark, self._columns(version))
         reader = self.spark.read.schema(self._columns(version, hidden=True)).option("basePath", self.path)
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in version.folders])
+        rows = with_room_to_shuffle(reader.parquet(*[f"{self.path}/{folder}" for folder in version.folders]))
         return rows.select(self._columns(version).names)
 
     @contextmanager

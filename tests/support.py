@@ -134,7 +134,10 @@ def only_drops(condition: str) -> dict[str, str]:
 
 @contextmanager
 def measuring(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, how many rows its Spark jobs have ``read`` from files, ``shuffled`` and ``written``."""
+    """After the block, how many rows its Spark jobs have ``read`` from files, ``shuffled`` and ``written``.
+
+    ``most_fetched`` is the greatest number of rows that one task took from shuffles.
+    """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
     with tempfile.TemporaryDirectory() as folder:
@@ -154,6 +157,7 @@ def measuring(spark: SparkSession) -> Iterator[Counter]:
                 work["read"] += task["Input Metrics"]["Records Read"]
                 work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work["written"] += task["Output Metrics"]["Records Written"]
+                work["most_fetched"] = max(work["most_fetched"], task["Shuffle Read Metrics"]["Total Records Read"])
     assert work.total(), "No task was measured."
 
 
