@@ -23,15 +23,18 @@ STARTUP_SETTINGS = {
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
 }
 
+# Joining and then grouping narrow rows takes about 30 times their shuffled bytes in memory.
+SHUFFLED_PER_TASK = "8m"
+
 TUNING = {
     # Lookups leave the splitting of hot keys to adaptive execution. A hot key's rows compress so well that
-    # Spark's own limits would leave about ten million of them in one task.
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
+    # a megabyte holds 60,000 of them, so they are split as soon as they outgrow an ordinary task.
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": SHUFFLED_PER_TASK,
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
     # Spark sizes tasks by compressed bytes, but sorts and groups plain rows, which here are 15 to 30 times their size
     # in Parquet. With its own limits, a task would hold gigabytes and spill them.
     "spark.sql.files.maxPartitionBytes": "16m",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": SHUFFLED_PER_TASK,
 }
 
 # Spark would start one task for every folder that it lists. One per core is enough.

@@ -419,3 +419,14 @@ def test_a_merge_keeps_the_hash_of_a_key_that_silver_stores_typed(spark, warehou
     silver.rebuild_history(warehouse, feed, drops, "import", june(17))
     silver.merge_drop(warehouse, feed, drops.where(F.col("drop_date") == june(18)), "merge", june(18))
     assert_same_rows(warehouse.history(feed), feed.history(drops))
+
+
+def test_a_hot_key_is_split_although_its_rows_compress_well(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    Warehouse.temporary(session)
+    payments = session.range(0, 3_000_000, numPartitions=16).selectExpr("if(id % 100 = 0, id, 1) key", "id amount")
+    scored = lookup(payments, session.range(100).selectExpr("id key", "id score"), ["key"])
+    with measuring(session) as work:
+        assert scored.agg(F.count("*"), F.sum("amount"), F.sum("score")).first()[0] == 3_000_000
+    assert work["most_fetched"] < 2_000_000

@@ -21,6 +21,7 @@ ONE_PARTITION = {
 }
 QUERIES = [
     "silver_model_run",
+    "daily_summary_backfill",
 ]
 
 
