@@ -15,8 +15,9 @@ def enrich(transactions: DataFrame, links: DataFrame, customers: DataFrame, rule
 
     The inputs hold one row per key, as silver's active versions do. No transaction is dropped or multiplied.
     """
-    with_sender = lookup(transactions, senders(links, customers), ["account_from"])
-    return flagged(with_owner(with_sender, links, "account_to", "customer_to"), rules)
+    # The sender brings more columns than the receiver, so they are added after the last shuffle.
+    with_receiver = with_owner(transactions, links, "account_to", "customer_to")
+    return flagged(lookup(with_receiver, senders(links, customers), ["account_from"]), rules)
 
 
 def flagged(with_parties: DataFrame, rules: Rules, *keep: str) -> DataFrame:

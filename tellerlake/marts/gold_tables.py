@@ -2,8 +2,6 @@
 
 Transactions are aggregated before names and types are joined on, so those joins see one row per entity.
 Windows that reach back from today have no upper bound: transactions booked ahead count too.
-
-With ``stored``, the transactions are cheap to read twice, so their keys are counted first to save a shuffle.
 """
 
 from collections.abc import Sequence
@@ -24,6 +22,9 @@ from tellerlake.operators.placement import parts_to_group
 RECENT_DAYS = 30
 MONTHS_BACK = 6
 
+# All that the tables on customers read of a transaction.
+SENT_COLUMNS = ("customer_from", "account_to", "transaction_date", "amount", "is_suspicious")
+
 # A customer's category: the first whose risk score or number of suspicious transactions they reach.
 CUSTOMER_CATEGORIES = {"Very High": (80, 5), "High": (60, 3), "Medium": (40, None)}
 
@@ -59,10 +60,6 @@ def _category(measure: str, categories: dict[str, tuple[int, int | None]], other
     return first_label(reached, otherwise)
 
 
-def _parts(rows: DataFrame, key: Sequence[str], stored: bool) -> list[DataFrame]:
-    return parts_to_group(rows.dropna(subset=key), key) if stored else [rows]
-
-
 def account_days(
     enriched: DataFrame, accounts: DataFrame, first: date, last: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
@@ -91,15 +88,11 @@ def daily_account_summary(
     return account_days(enriched, accounts, today - ONE_DAY, today - ONE_DAY, rules)
 
 
-def customer_risk_profile(enriched: DataFrame, customers: DataFrame, today: date, stored: bool = False) -> DataFrame:
+def customer_risk_profile(enriched: DataFrame, customers: DataFrame, today: date) -> DataFrame:
     """What each known customer sent recently, and the risk category that follows. Idle customers have no row."""
-    parts = _parts(recent(enriched, today), ["customer_from"], stored)
-    return union_all([_risk_profiles(sent, customers) for sent in parts])
-
-
-def _risk_profiles(sent: DataFrame, customers: DataFrame) -> DataFrame:
     return (
-        sent.groupBy(F.col("customer_from").alias("customer_id"))
+        recent(enriched, today)
+        .groupBy(F.col("customer_from").alias("customer_id"))
         .agg(
             F.count("*").alias("total_txn_count"),
             F.sum("amount").try_cast(gold.VOLUME).alias("total_volume"),
@@ -117,22 +110,18 @@ def _risk_profiles(sent: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def monthly_customer_metrics(
-    enriched: DataFrame, customers: DataFrame, today: date, rules: Rules = DEFAULT_RULES, stored: bool = False
+    enriched: DataFrame, customers: DataFrame, today: date, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """What each known customer sent per calendar month, from the month six months back on.
 
     Unlike in the daily summary, an amount right on the high-value threshold counts as high here.
     """
-    months = enriched.where(F.col("transaction_date") >= first_monthly_day(today))
-    return union_all([_monthly_metrics(sent, customers, rules) for sent in _parts(months, ["customer_from"], stored)])
-
-
-def _monthly_metrics(sent: DataFrame, customers: DataFrame, rules: Rules) -> DataFrame:
     day = F.col("transaction_date")
     # One bit per day of the month. A second distinct count would make Spark shuffle every row three times.
     active_days = F.bit_count(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.dayofmonth(day))))
     return (
-        sent.groupBy(F.col("customer_from").alias("customer_id"), F.trunc(day, "month").alias("month"))
+        enriched.where(day >= first_monthly_day(today))
+        .groupBy(F.col("customer_from").alias("customer_id"), F.trunc(day, "month").alias("month"))
         .agg(
             F.count("*").alias("total_transactions"),
             F.sum("amount").try_cast(gold.VOLUME).alias("total_volume"),
@@ -156,25 +145,32 @@ def high_risk_entities(
     accounts: DataFrame,
     today: date,
     rules: Rules = DEFAULT_RULES,
-    stored: bool = False,
+    by_sender: Sequence[DataFrame] = (),
 ) -> DataFrame:
-    """Known customers by what they sent recently, and accounts by what they sent or received, if notable."""
+    """Known customers by what they sent recently, and accounts by what they sent or received, if notable.
+
+    Stored transactions may also be given ``by_sender``, in parts that share no customer. Customers are then totalled
+    where they lie, and accounts are counted first to save a shuffle.
+    """
 
     def entity(kind: str, entity_id: Column) -> tuple[Column, Column]:
         return F.lit(kind).alias("entity_type"), entity_id.alias("entity_id")
 
     account = entity("Account", F.col("account_id"))
     sender = entity("Customer", F.when(F.col("direction") != "in", F.col("customer_from")))
-    names = accounts.select(*account, F.col("account_type").alias("entity_name")).union(
-        customers.select(*entity("Customer", F.col("customer_id")), "full_name")
-    )
-    postings = (
-        by_account(recent(enriched, today))
-        .select("*", F.inline(F.array(F.struct(*account), F.struct(*sender))))
-        .where(F.col("entity_id").isNotNull())
-    )
-    notable = union_all([_notable(part, rules) for part in _parts(postings, ["entity_type", "entity_id"], stored)])
-    return notable.join(names, ["entity_id", "entity_type"])
+    account_names = accounts.select(*account, F.col("account_type").alias("entity_name"))
+    customer_name = F.col("full_name").alias("entity_name")
+    customer_names = customers.select(*entity("Customer", F.col("customer_id")), customer_name)
+    postings = by_account(recent(enriched, today))
+    if by_sender:
+        customer = *entity("Customer", F.col("customer_from")), F.col("account_to").alias("counterparty")
+        parts = [(part.select("*", *account), account_names) for part in parts_to_group(postings, ["account_id"])]
+        parts += [(recent(sent, today).select("*", *customer), customer_names) for sent in by_sender]
+        # Joined by id alone, the totals stay where they were made.
+        return union_all([_notable(part, rules).join(names.drop("entity_type"), "entity_id") for part, names in parts])
+    entities = postings.select("*", F.inline(F.array(F.struct(*account), F.struct(*sender))))
+    notable = _notable(entities.where(F.col("entity_id").isNotNull()), rules)
+    return notable.join(account_names.union(customer_names), ["entity_id", "entity_type"])
 
 
 def _notable(postings: DataFrame, rules: Rules) -> DataFrame:

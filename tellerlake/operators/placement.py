@@ -1,7 +1,7 @@
 """Steps that first count how rows are spread, from a few narrow columns, and shuffle whole rows only if need be."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -34,17 +34,20 @@ def without_crowds(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     return rows if is_crowded is None else rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
 
 
-def parts_to_group(rows: DataFrame, key: Sequence[str]) -> list[DataFrame]:
+def parts_to_group(
+    rows: DataFrame, key: Sequence[str], gather: Callable[..., DataFrame] = DataFrame.repartition
+) -> list[DataFrame]:
     """All rows, in parts that share no ``key`` and are each to be grouped by it, or by more columns.
 
     For a distinct count, Spark shuffles all partial measures twice, which is more than the rows themselves unless
     a key has many. So ordinary keys are gathered first and move once. Hot keys stay spread out in a part of their own.
+    ``gather`` is called with the ordinary rows, a number of tasks and the key.
     """
     total, is_crowded = _census(rows, key)
     tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_GROUPING))
     if is_crowded is None:
-        return [rows.repartition(tasks, *key)]
-    return [rows.where(~is_crowded).repartition(tasks, *key), rows.where(is_crowded)]
+        return [gather(rows, tasks, *key)]
+    return [gather(rows.where(~is_crowded), tasks, *key), rows.where(is_crowded)]
 
 
 def gathered_by(rows: DataFrame, column: str) -> DataFrame:

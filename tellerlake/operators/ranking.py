@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.operators.bitmap import KeyBitmap
+
 
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -21,3 +23,13 @@ def top_per_key(
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """The first row of each key."""
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
+
+
+def sifted_first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """``first_per_key`` for stored rows of which few share a key.
+
+    The keys alone are counted, at once. Only the rows that may have a rival are then shuffled whole.
+    """
+    hashed = F.xxhash64(*key)
+    repeated = KeyBitmap(rows.groupBy(*key).count().where(F.col("count") > 1).select(hashed))
+    return repeated.strangers(rows, hashed).union(first_per_key(repeated.candidates(rows, hashed), key, order))

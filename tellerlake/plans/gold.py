@@ -1,7 +1,7 @@
 """Silver to gold: build the reporting tables, check their keys and publish them."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from functools import partial
 
@@ -17,8 +17,12 @@ from tellerlake.model.feeds import ACCOUNT_CUSTOMER, ACCOUNTS, CUSTOMERS, TRANSA
 from tellerlake.model.gold import GOLD_TABLES, GoldTable
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.operators.constraints import with_defaults
+from tellerlake.operators.joins import union_all
+from tellerlake.operators.placement import parts_to_group
 from tellerlake.plans.enrichment import enriched_table, update_enriched
 from tellerlake.scratch import materialize
+from tellerlake.sources import buckets
+from tellerlake.sources.archive import Archive
 from tellerlake.sources.feed_source import FeedSource
 from tellerlake.sources.layout import days
 from tellerlake.sources.logs import GOLD, Step
@@ -41,7 +45,7 @@ def store_enriched(warehouse: Warehouse, source: FeedSource, rules: Rules = DEFA
     """
     if source is warehouse:
         return update_enriched(warehouse, rules)
-    enriched = enriched_transactions(source, rules)
+    enriched = enriched_transactions(replace(source, sifted=True) if isinstance(source, Archive) else source, rules)
     table = enriched_table(warehouse, enriched.schema)
     table.replace(enriched)
     return table
@@ -49,17 +53,18 @@ def store_enriched(warehouse: Warehouse, source: FeedSource, rules: Rules = DEFA
 
 @dataclass(frozen=True)
 class GoldInputs:
-    """What the gold tables are built from. None of it depends on the day as of which they are drawn up.
+    """What the gold tables are built from. It serves for any day as of which they are drawn up.
 
     ``enriched`` gives all transactions or, called with a first and a last day, at least those of that period.
-    ``is_stored`` tells that it reads them from a table instead of joining them anew.
+    If they are stored, ``by_sender`` holds those from ``since`` on in parts that share no sending customer.
     """
 
     enriched: Callable[..., DataFrame]
     accounts: DataFrame
     customers: DataFrame
     rules: Rules
-    is_stored: bool = False
+    by_sender: Sequence[DataFrame] = ()
+    since: date = date.max
 
     @classmethod
     def unstored(cls, source: FeedSource, rules: Rules = DEFAULT_RULES) -> "GoldInputs":
@@ -68,8 +73,13 @@ class GoldInputs:
         return cls(enriched, source.current(ACCOUNTS), source.current(CUSTOMERS), rules)
 
     @classmethod
-    def stored(cls, warehouse: Warehouse, source: FeedSource, rules: Rules = DEFAULT_RULES) -> "GoldInputs":
-        """Inputs for several tables, computed once."""
+    def stored(
+        cls, warehouse: Warehouse, source: FeedSource, rules: Rules = DEFAULT_RULES, since: date = date.min
+    ) -> "GoldInputs":
+        """Inputs for several tables, computed once.
+
+        The transactions from ``since`` on are gathered by sender here, rather than by each table on customers.
+        """
         accounts, customers = source.current(ACCOUNTS), source.current(CUSTOMERS)
         steps = {
             "enriched": partial(store_enriched, warehouse, source, rules),
@@ -81,7 +91,15 @@ class GoldInputs:
         def enriched(*period: date) -> DataFrame:
             return table.read(days(*period)) if period else table.read()
 
-        return cls(enriched, accounts, customers, rules, is_stored=True)
+        sent = enriched(since, date.max).select(*gold_tables.SENT_COLUMNS).dropna(subset=["customer_from"])
+        by_sender = parts_to_group(sent, ["customer_from"], buckets.materialized)
+        return cls(enriched, accounts, customers, rules, by_sender, since)
+
+    def _gathered(self, first: date) -> Sequence[DataFrame]:
+        return self.by_sender if self.since <= first else ()
+
+    def _sent(self, first: date) -> Sequence[DataFrame]:
+        return self._gathered(first) or [self.enriched(first, date.max)]
 
     def rows_of(self, table: GoldTable, today: date) -> DataFrame:
         """The table's rows as of ``today``, before defaults are filled in."""
@@ -90,16 +108,17 @@ class GoldInputs:
                 yesterday = self.enriched(today - ONE_DAY, today - ONE_DAY)
                 return gold_tables.daily_account_summary(yesterday, self.accounts, today, self.rules)
             case gold.CUSTOMER_RISK_PROFILE:
-                recent = self.enriched(gold_tables.first_recent_day(today), date.max)
-                return gold_tables.customer_risk_profile(recent, self.customers, today, self.is_stored)
+                parts = self._sent(gold_tables.first_recent_day(today))
+                return union_all([gold_tables.customer_risk_profile(sent, self.customers, today) for sent in parts])
             case gold.MONTHLY_CUSTOMER_METRICS:
-                months = self.enriched(gold_tables.first_monthly_day(today), date.max)
-                return gold_tables.monthly_customer_metrics(months, self.customers, today, self.rules, self.is_stored)
-            case gold.HIGH_RISK_ENTITIES:
-                recent = self.enriched(gold_tables.first_recent_day(today), date.max)
-                return gold_tables.high_risk_entities(
-                    recent, self.customers, self.accounts, today, self.rules, self.is_stored
+                parts = self._sent(gold_tables.first_monthly_day(today))
+                return union_all(
+                    [gold_tables.monthly_customer_metrics(sent, self.customers, today, self.rules) for sent in parts]
                 )
+            case gold.HIGH_RISK_ENTITIES:
+                first = gold_tables.first_recent_day(today)
+                recent, parts = self.enriched(first, date.max), self._gathered(first)
+                return gold_tables.high_risk_entities(recent, self.customers, self.accounts, today, self.rules, parts)
             case gold.TRANSACTION_MONITORING:
                 return gold_tables.transaction_monitoring(self.enriched(), self.rules)
             case gold.TRANSACTION_ALERTS:
@@ -118,7 +137,10 @@ def refresh_gold(
 ) -> None:
     """``publish_gold`` from the current rows of ``source``, by default from silver's active versions."""
     source = source or warehouse
-    inputs = GoldInputs.stored(warehouse, source, rules) if len(tables) > 1 else GoldInputs.unstored(source, rules)
+    if len(tables) > 1:
+        inputs = GoldInputs.stored(warehouse, source, rules, since=gold_tables.first_monthly_day(today))
+    else:
+        inputs = GoldInputs.unstored(source, rules)
     publish_gold(warehouse, inputs, run_id, today, tables)
 
 

@@ -11,7 +11,7 @@ from tellerlake.model.dates import ONE_DAY
 from tellerlake.model.feeds import FEEDS, Feed
 from tellerlake.model.types import BIGINT, BOOLEAN, DATE, INT, TEXT, TIMESTAMP, schema_of
 from tellerlake.operators.joins import lookup, union_all
-from tellerlake.operators.ranking import first_per_key
+from tellerlake.operators.ranking import first_per_key, sifted_first_per_key
 from tellerlake.session import tune, with_room_to_shuffle
 from tellerlake.sources.logs import FileLog, RunLog
 
@@ -35,12 +35,14 @@ LAYER_CONTROL = schema_of(layer_name=TEXT, run_date=TEXT)
 class Archive:
     """The tables below ``root``. ``raw_<feed>.parquet`` holds all of a feed's drops, told by ``drop_date``.
 
-    The table of a feed other than the bank's own five has no such prefix.
+    The table of a feed other than the bank's own five has no such prefix. With ``sifted``, ``current`` first runs a
+    job to find the bookings that were delivered more than once, and then leaves the others unshuffled.
     """
 
     spark: SparkSession
     root: str
     known_through: date = date.max
+    sifted: bool = False
 
     def __post_init__(self) -> None:
         tune(self.spark)
@@ -63,7 +65,8 @@ class Archive:
         if feed.may_conflict:
             order += [feed.versioning.hash_diff().desc(), *map(F.desc, feed.attributes)]
         if (first, last) == (date.min, date.max):
-            return feed.typed(first_per_key(rows, feed.key, order)).drop("drop_date")
+            choose = sifted_first_per_key if self.sifted and feed.booked_on else first_per_key
+            return feed.typed(choose(rows, feed.key, order)).drop("drop_date")
         # Rows outside the period matter only as corrections that move a key out of it, so only their ids are read.
         digits = F.replace(F.col(feed.booked_on).cast(TEXT), F.lit("-"))
         is_inside = digits.between(*[day.isoformat().replace("-", "") for day in (first, last)]).eqNullSafe(True)

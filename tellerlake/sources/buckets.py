@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tellerlake.scratch import PARQUET_OPTIONS
+from tellerlake.scratch import PARQUET_OPTIONS, scratch_folder
 from tellerlake.sources.filesystem import FileSystem
 
 BUCKETS_SETTING = "spark.tellerlake.buckets"
@@ -54,6 +54,17 @@ def write(rows: DataFrame, path: str, partition_by: Sequence[str], column: str,
     return observation.get["rows"]
 
 
+def materialized(rows: DataFrame, count: int, column: str) -> DataFrame:
+    """The rows as an intermediate result in ``count`` buckets, which no grouping by ``column`` has to shuffle."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "buckets")
+    writer = rows.repartition(count, column).write.format("parquet").options(**PARQUET_OPTIONS)
+    with passing_table(spark) as name:
+        writer.bucketBy(count, column).sortBy(column).saveAsTable(name, path=FileSystem(spark, path).qualified(path))
+        # Without partitions, an opened table knows its files and buckets and no longer needs its entry.
+        return spark.table(name).select(rows.columns)
+
+
 @contextmanager
 def opened(
     spark: SparkSession, root: str, folders: Sequence[str], schema: StructType, column: str, count: int

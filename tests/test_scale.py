@@ -430,3 +430,36 @@ def test_a_hot_key_is_split_although_its_rows_compress_well(spark):
     with measuring(session) as work:
         assert scored.agg(F.count("*"), F.sum("amount"), F.sum("score")).first()[0] == 3_000_000
     assert work["most_fetched"] < 2_000_000
+
+
+@pytest.mark.parametrize("table", [CUSTOMER_RISK_PROFILE, MONTHLY_CUSTOMER_METRICS, HIGH_RISK_ENTITIES])
+def test_gold_tables_share_the_transactions_gathered_by_sender(spark, warehouse, table):
+    numbers = spark.range(500).selectExpr("string(id) account_id", "string(id) customer_id")
+    sender = (F.col("transaction_id").cast("int") % 500).cast("string")
+    sent = transactions(spark, range(10_000), 17).withColumns({"account_from": sender, "account_to": sender})
+    for feed, rows in ((TRANSACTIONS, sent), (ACCOUNT_CUSTOMER, numbers), (CUSTOMERS, numbers)):
+        drops = rows.withColumns({"drop_date": F.lit(june(17)), "amount": F.lit(2e5)})
+        silver.rebuild_history(warehouse, feed, drops.to(feed.drops_schema), "import", june(17))
+    inputs = GoldInputs.stored(warehouse, warehouse)
+    with measuring(spark) as work:
+        found = inputs.rows_of(table, june(19)).toArrow()
+    postings = 10_000 if table is HIGH_RISK_ENTITIES else 0
+    assert found.num_rows == 500 and work["shuffled"] < postings + 2000
+    assert_same_rows(found, GoldInputs.unstored(warehouse).rows_of(table, june(19)))
+
+
+def test_a_table_that_reaches_back_beyond_the_gathered_transactions_is_whole(spark, archives, warehouse):
+    archive = Archive(spark, archives["sample"])
+    inputs, plain = GoldInputs.stored(warehouse, archive, since=june(1)), GoldInputs.unstored(archive)
+    for table in (CUSTOMER_RISK_PROFILE, MONTHLY_CUSTOMER_METRICS, HIGH_RISK_ENTITIES):
+        assert_same_rows(inputs.rows_of(table, june(19)), plain.rows_of(table, june(19)))
+
+
+def test_a_sifted_archive_shuffles_only_the_transactions_that_came_again(spark, tmp_path):
+    drops = transactions(spark, range(20_000), 17).union(transactions(spark, range(100), 18, "Branch"))
+    drops.write.parquet(f"{tmp_path}/raw_transactions.parquet")
+    current = Archive(spark, str(tmp_path), sifted=True).current(TRANSACTIONS)
+    with measuring(spark) as work:
+        found = current.toArrow()
+    assert work["shuffled"] < 250
+    assert_same_rows(found, Archive(spark, str(tmp_path)).current(TRANSACTIONS))
