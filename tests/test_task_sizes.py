@@ -22,6 +22,7 @@ ONE_PARTITION = {
 QUERIES = [
     "silver_model_run",
     "daily_summary_backfill",
+    "scd2_late_drop",
 ]
 
 
