@@ -23,6 +23,7 @@ QUERIES = [
     "silver_model_run",
     "daily_summary_backfill",
     "scd2_late_drop",
+    "landing_snapshot_write",
 ]
 
 
