@@ -24,6 +24,7 @@ QUERIES = [
     "daily_summary_backfill",
     "scd2_late_drop",
     "landing_snapshot_write",
+    "transaction_quarantine",
 ]
 
 
