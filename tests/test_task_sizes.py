@@ -25,6 +25,7 @@ QUERIES = [
     "scd2_late_drop",
     "landing_snapshot_write",
     "transaction_quarantine",
+    "stream_velocity_windows",
 ]
 
 
