@@ -16,6 +16,8 @@ BUCKETS_SETTING = "spark.tellerlake.buckets"
 
 # One task sorts a whole bucket, up to four times at once. A sort takes a few hundred bytes of memory per row.
 ROWS_PER_BUCKET = 400_000
+# A table keeps its buckets until it needs over so many times as many, which makes moving its rows a rare event.
+OVERFILL = 2
 
 
 def count_for(rows: DataFrame) -> int:
@@ -27,6 +29,14 @@ def count_for(rows: DataFrame) -> int:
     return cores * max(1, math.ceil(rows.count() / (cores * ROWS_PER_BUCKET)))
 
 
+def count_after_adding(rows: DataFrame, stored: DataFrame, count: int) -> int:
+    """How many buckets a table in ``count`` of them needs to take more ``rows``. A number that is set never grows."""
+    if stored.sparkSession.conf.get(BUCKETS_SETTING, None):
+        return count
+    needed = count_for(stored.select().union(rows.select()))
+    return needed if needed > OVERFILL * count else count
+
+
 @contextmanager
 def passing_table(spark: SparkSession) -> Iterator[str]:
     """A free name for an external table. Its entry is dropped after the block, which leaves its files alone."""

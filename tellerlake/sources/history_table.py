@@ -31,7 +31,7 @@ class HistoryTable(Table):
     """A feed's history, bucketed by key. Active versions lie apart, by booking month if the feed has one.
 
     A merge moves only its drop, to the buckets of the active keys. It adds the new versions and rewrites just
-    those partitions of active versions in which one expires.
+    those partitions of active versions in which one expires. Only a history that outgrows its buckets is moved.
     """
 
     def __init__(self, spark: SparkSession, path: str, feed: Feed):
@@ -130,6 +130,7 @@ class HistoryTable(Table):
         def rewound(rows: DataFrame) -> DataFrame:
             return scd2.rewind(rows, first) if undone else rows
 
+        version = self.with_room_for(deliveries, version)
         versioning, snapshots = self.feed.versioning, self.feed.snapshots_among(deliveries.select("rec_start"))
         expires = F.col("action") == scd2.EXPIRE
         with self.bucketed(version.only(lambda path: is_active_partition(path) or path in undone)) as stored:

@@ -104,6 +104,17 @@ class Table:
         with buckets.opened(self.spark, self.path, version.folders, columns, key, version.buckets) as rows:
             yield rows.select(self._columns(version).names)
 
+    def with_room_for(self, rows: DataFrame, version: Version) -> Version:
+        """``version``, or an unpublished copy of it in more buckets if adding the rows would overfill its own."""
+        if not version.buckets:
+            return version
+        stored = self.read(version=version)
+        count = buckets.count_after_adding(rows, stored, version.buckets)
+        if count == version.buckets:
+            return version
+        wider = replace(version, folders=(), buckets=count)
+        return self.write(stored, wider)[0] if version.folders else wider
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """Those of the rows, one per key, whose key this bucketed table lacks."""
         rows, version = materialize(rows), self.version()

@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 
 from tellerlake.catalog import all_queries
 from tellerlake.model.feeds import FEEDS, TRANSACTIONS
+from tellerlake.plans import silver
+from tellerlake.sources import buckets
 from tellerlake.sources.archive import Archive
-from tests.support import june, measuring
+from tellerlake.sources.warehouse import Warehouse
+from tests.support import assert_same_rows, june, measuring
 
 ROWS = 24_000
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -19,6 +22,14 @@ ONE_PARTITION = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
     "spark.tellerlake.buckets": "8",
 }
+ONE_TASK = {
+    INITIAL_PARTITIONS: "1",
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.minPartitionNum": "1",
+    "spark.tellerlake.buckets": "",
+}
 QUERIES = [
     "silver_model_run",
     "silver_transactions_load",
@@ -52,6 +63,16 @@ def session(spark, monkeypatch):
     return session
 
 
+@pytest.fixture
+def coarse(spark, monkeypatch):
+    """A session whose own settings make one task of every scan and shuffle, and leave the number of buckets open."""
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 1000)
+    session = spark.newSession()
+    for name, value in ONE_TASK.items():
+        session.conf.set(name, value)
+    return session
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_no_task_gets_a_large_share_of_a_feed(session, archive, name):
     with measuring(session) as work:
@@ -63,3 +84,18 @@ def test_a_users_own_number_of_initial_partitions_stands(session, archive):
     session.conf.set(INITIAL_PARTITIONS, "3")
     Archive(session, archive).drops(TRANSACTIONS)
     assert session.conf.get(INITIAL_PARTITIONS) == "3"
+
+
+@pytest.mark.parametrize("known", [0, 50])
+def test_a_merge_gives_more_buckets_to_a_history_that_outgrows_its_own(coarse, archive, known):
+    warehouse, rows = Warehouse.temporary(coarse), Archive(coarse, archive).drops(TRANSACTIONS)
+    earlier = rows.where(F.col("transaction_id").cast("int") < known).withColumn("drop_date", F.lit(june(17)))
+    corrected = F.when(F.col("transaction_id").endswith("7"), "Branch")
+    drop, table = rows.withColumns({"drop_date": F.lit(june(18)), "channel": corrected}), warehouse.silver(TRANSACTIONS)
+    silver.rebuild_history(warehouse, TRANSACTIONS, earlier, "import", june(17))
+    before = table.version()
+    merge = table.write_merge(TRANSACTIONS.deliveries(drop), june(18))
+    assert table.version() == before
+    table.publish(merge.version)
+    assert ROWS / table.version().buckets <= 2 * buckets.ROWS_PER_BUCKET
+    assert_same_rows(table.read(), TRANSACTIONS.history(earlier.union(drop)))
