@@ -6,6 +6,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tellerlake.session import INITIAL_PARTITIONS
+
 # Keys are counted by hash in this many slots, which bounds what is collected however many keys there are.
 SLOTS = 1024
 # So many rows in one slot burden no task, however small the other slots are.
@@ -25,6 +27,16 @@ def _census(rows: DataFrame, key: Sequence[str]) -> tuple[int, Column | None]:
     return total, slot.isin(crowded) if crowded else None
 
 
+def dealt_by(rows: DataFrame, key: Sequence[str], total: int) -> DataFrame:
+    """At most ``total`` rows, partitioned by ``key`` for so many tasks that each sorts its share with ease.
+
+    Adaptive execution leaves these partitions alone, whereas it merges others by their compressed bytes.
+    """
+    spark = rows.sparkSession
+    least = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(INITIAL_PARTITIONS, None) or 1))
+    return rows.repartition(max(least, math.ceil(total / ROWS_PER_GROUPING)), *key)
+
+
 def without_crowds(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """All distinct rows, with each large group of copies cut down to one. Small groups may stay as they are.
 

@@ -9,7 +9,7 @@ from contextlib import ExitStack
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tellerlake.concurrency import run_all
@@ -18,7 +18,7 @@ from tellerlake.model.dates import ONE_DAY
 from tellerlake.model.feeds import Feed
 from tellerlake.operators.bitmap import KeyBitmap
 from tellerlake.operators.constraints import require_unique
-from tellerlake.operators.joins import lookup
+from tellerlake.operators.placement import dealt_by
 from tellerlake.plans.checks import AcceptedDrops
 from tellerlake.scratch import materialize
 from tellerlake.sources import buckets
@@ -103,8 +103,9 @@ def fit_late_drop(warehouse: Warehouse, feed: Feed, drops: DataFrame, run_id: st
             delivered = drops.where(F.col("drop_date").isin(*late_dates)).select(key_hash.alias("hash_pk"))
             opened = stored.where(F.col("rec_start").isin(*late_dates)).select("hash_pk")
             hashes = materialize(delivered.union(opened).distinct())
-            likely = KeyBitmap(hashes).candidates(drops.withColumn("hash_pk", key_hash), F.col("hash_pk"))
-            replayed = materialize(feed.history(lookup(likely, hashes, ["hash_pk"], "left_semi").drop("hash_pk")))
+            likely = feed.history(KeyBitmap(hashes).candidates(drops, key_hash), buckets.count_for(drops))
+            # An inner join stays in the buckets of the replay. Spark would give a semi-join a shuffle ahead of it.
+            replayed = materialize(likely.join(hashes.hint("merge"), "hash_pk"))
             replaced = silver.replace_keys(hashes, replayed, through)
         effects = dict(with_effects(replayed, replaced, feed.key).groupBy("effect").count().collect())
         outcome.inserted, outcome.updated = effects.get("added", 0), effects.get("adjusted", 0)
@@ -129,8 +130,10 @@ def with_effects(history: DataFrame, earlier: DataFrame, key: Sequence[str]) ->
     earlier_end = F.col("_earlier_end")
     effect = F.when(earlier_end.isNull(), "added").when(earlier_end != F.col("rec_end"), "adjusted")
     ends = earlier.select(*key, "rec_start", F.col("rec_end").alias("_earlier_end"))
-    compared = lookup(history, ends, [*key, "rec_start"], nulls_match=True)
-    return compared.withColumn("effect", effect.otherwise("kept")).drop("_earlier_end")
+    both = history.withColumn("_is_later", F.lit(True)).unionByName(ends, allowMissingColumns=True)
+    same_version = Window.partitionBy(*key, "rec_start")
+    compared = dealt_by(both, key, both.count()).withColumn("_earlier_end", F.max(earlier_end).over(same_version))
+    return compared.where("_is_later").withColumn("effect", effect.otherwise("kept")).drop("_is_later", "_earlier_end")
 
 
 def merge_feeds(

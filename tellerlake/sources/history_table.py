@@ -90,7 +90,7 @@ class HistoryTable(Table):
 
     def replace_keys(self, hashes: DataFrame, versions: DataFrame, through: date) -> DataFrame:
         """Put ``versions`` in place of all that have one of the ``hash_pk``; return the periods of those."""
-        version = self.version()
+        version = self.with_room_for(versions, self.version())
         with self.bucketed(version) as stored:
             periods = self._placed(stored.join(hashes, "hash_pk", "left_semi")).select(*self.key, "rec_end", "_path")
             periods, found = materialize_measured(periods, paths=F.collect_set("_path"))

@@ -6,12 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tellerlake.catalog import all_queries
-from tellerlake.model.feeds import FEEDS, TRANSACTIONS
+from tellerlake.model.feeds import ACCOUNTS, FEEDS, TRANSACTIONS
 from tellerlake.plans import silver
 from tellerlake.sources import buckets
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, june, measuring
+from tellerlake.sql_twins import sql_twin
+from tests.support import assert_same_rows, assert_same_table, frame, june, measuring, run_sql
 
 ROWS = 24_000
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
@@ -67,6 +68,7 @@ def session(spark, monkeypatch):
 def coarse(spark, monkeypatch):
     """A session whose own settings make one task of every scan and shuffle, and leave the number of buckets open."""
     monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 1000)
+    monkeypatch.setattr("tellerlake.operators.placement.ROWS_PER_GROUPING", 3000)
     session = spark.newSession()
     for name, value in ONE_TASK.items():
         session.conf.set(name, value)
@@ -99,3 +101,26 @@ def test_a_merge_gives_more_buckets_to_a_history_that_outgrows_its_own(coarse, a
     table.publish(merge.version)
     assert ROWS / table.version().buckets <= 2 * buckets.ROWS_PER_BUCKET
     assert_same_rows(table.read(), TRANSACTIONS.history(earlier.union(drop)))
+
+
+def test_a_late_drop_is_replayed_and_compared_in_tasks_of_few_rows(coarse, tmp_path):
+    day = F.expr("int(id div 1000)")
+    values = {
+        "account_id": (F.col("id") % 1000).cast("string"),
+        "balance": F.pmod(F.xxhash64("id"), F.lit(3)).cast("double"),
+        "drop_date": F.date_add(F.lit(date(2026, 3, 20)), day),
+    }
+    coarse.range(ROWS).withColumns(values).to(ACCOUNTS.drops_schema).write.parquet(f"{tmp_path}/raw_accounts.parquet")
+    query = all_queries()["scd2_late_drop"]
+    with measuring(coarse) as work:
+        found = query(coarse, str(tmp_path)).toArrow()
+    assert_same_table(found, run_sql(str(tmp_path), sql_twin(query)))
+    assert work["most_fetched"] < ROWS / 4
+
+
+def test_effects_are_told_for_a_null_key_like_for_any_other(coarse):
+    columns = "key string, rec_start date, rec_end date"
+    kept, cut, added = (None, june(1), june(2)), (None, june(3), june(4)), (None, june(5), june(9))
+    earlier = frame(coarse, columns, [kept, (None, june(3), june(9)), ("gone", june(5), june(9))])
+    found = silver.with_effects(frame(coarse, columns, [kept, cut, added]), earlier, ["key"])
+    assert_same_rows(found, [(*kept, "kept"), (*cut, "adjusted"), (*added, "added")])
