@@ -42,7 +42,19 @@ def without_crowds(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
     Only the rows of slots with over twice their share of the ``key`` values are shuffled.
     """
-    _, is_crowded = _census(rows, key)
+    return _thinned(rows, _census(rows, key)[1])
+
+
+def dealt_without_crowds(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows ``without_crowds``, ``dealt_by`` the key.
+
+    To pick a key's first row, Spark would otherwise sort each file split before the shuffle, however large it is.
+    """
+    total, is_crowded = _census(rows, key)
+    return dealt_by(_thinned(rows, is_crowded), key, total)
+
+
+def _thinned(rows: DataFrame, is_crowded: Column | None) -> DataFrame:
     return rows if is_crowded is None else rows.where(~is_crowded).union(rows.where(is_crowded).distinct())
 
 

@@ -8,6 +8,7 @@ from tellerlake.functions.measures import all_labels, first_label, money_total
 from tellerlake.functions.names import canonical_id
 from tellerlake.model.feeds import TRANSACTIONS
 from tellerlake.operators.joins import lookup
+from tellerlake.operators.placement import dealt_without_crowds
 from tellerlake.operators.ranking import first_per_key
 from tellerlake.operators.series import reaches_percentile
 from tellerlake.quality.expectations import is_too_long
@@ -31,7 +32,7 @@ def with_failed_casts(drops: DataFrame) -> DataFrame:
     """Each delivery once, typed, with ``failed_casts``: the columns whose delivered value was unreadable."""
     typed = TRANSACTIONS.typed_values()
     failed = all_labels({name: F.col(name).isNotNull() & value.isNull() for name, value in typed.items()})
-    return _without_copies(drops).withColumns({**typed, "failed_casts": failed})
+    return _without_copies(dealt_without_crowds(drops, DELIVERY)).withColumns({**typed, "failed_casts": failed})
 
 
 def rejection_reasons() -> Column:
@@ -55,7 +56,7 @@ def screen(warehouse: Warehouse, drops: DataFrame, run_id: str) -> tuple[DataFra
 
     Both counts are logged. Returns the two stored tables in that order.
     """
-    judged = drops.withColumn("reasons", rejection_reasons())
+    judged = dealt_without_crowds(drops, DELIVERY).withColumn("reasons", rejection_reasons())
     is_good = F.size("reasons") == 0
 
     def write(layer: str, name: str, rows: DataFrame) -> DataFrame:

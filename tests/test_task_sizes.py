@@ -124,3 +124,21 @@ def test_effects_are_told_for_a_null_key_like_for_any_other(coarse):
     earlier = frame(coarse, columns, [kept, (None, june(3), june(9)), ("gone", june(5), june(9))])
     found = silver.with_effects(frame(coarse, columns, [kept, cut, added]), earlier, ["key"])
     assert_same_rows(found, [(*kept, "kept"), (*cut, "adjusted"), (*added, "added")])
+
+
+@pytest.mark.parametrize("name", ["transaction_quarantine", "typed_transactions"])
+def test_copies_are_dropped_in_tasks_of_few_rows_even_if_one_delivery_has_a_crowd(coarse, tmp_path, name):
+    number = F.when(F.col("id") < ROWS, F.col("id") % (ROWS - 100)).otherwise(7)
+    values = dict.fromkeys(["transaction_id", "account_from"], number.cast("string")) | {
+        "account_to": F.when(number % 2 == 0, "shop"),
+        "transaction_date": F.lit("20260617"),
+        "amount": F.lit(1.0),
+        "drop_date": F.lit(june(17)),
+    }
+    rows = coarse.range(2 * ROWS).withColumns(values).to(TRANSACTIONS.drops_schema)
+    rows.write.parquet(f"{tmp_path}/raw_transactions.parquet")
+    query = all_queries()[name]
+    with measuring(coarse) as work:
+        found = query(coarse, str(tmp_path)).toArrow()
+    assert_same_table(found, run_sql(str(tmp_path), sql_twin(query)))
+    assert work["most_fetched"] < ROWS / 4 and work["shuffled"] < 1.1 * ROWS
