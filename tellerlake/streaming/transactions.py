@@ -11,7 +11,8 @@ from tellerlake.marts.totals import AccountTotals
 from tellerlake.model.feeds import ACCOUNT_CUSTOMER, CUSTOMERS, TRANSACTIONS
 from tellerlake.model.rules import DEFAULT_RULES, Rules
 from tellerlake.model.types import BIGINT, DATE, TEXT, TIMESTAMP, schema_of
-from tellerlake.operators.joins import lookup
+from tellerlake.operators.joins import lookup, union_all
+from tellerlake.operators.placement import dealt_without_crowds, parts_to_group
 from tellerlake.operators.ranking import first_per_key
 from tellerlake.sources.landing import LandingArea, read_as_declared
 from tellerlake.sources.layout import Layout
@@ -124,16 +125,16 @@ class VelocityWatch:
                 parse_timestamp(F.col("transaction_timestamp")).alias("sent_at"),
                 parse_money(F.col("amount")).alias("amount"),
             )
-            new = self.counted.unseen(first_per_key(deliveries, ["transaction_id"], ["drop_date"]))
-            added = _summed(_in_windows(new))
-            self.windows.fold_in(added, lambda stored, rows: _summed(stored.union(rows)), batch_id)
+            by_id = dealt_without_crowds(deliveries, ["transaction_id"])
+            new = self.counted.unseen(first_per_key(by_id, ["transaction_id"], ["drop_date"]))
+            self.windows.fold_in(_in_windows(new), lambda stored, rows: _summed(stored.union(rows)), batch_id)
             self.counted.append(new, batch_id=batch_id)
 
 
 def _summed(windows: DataFrame) -> DataFrame:
-    return windows.groupBy(*_WINDOW).agg(
-        F.sum("txn_count").alias("txn_count"), money_total("total_amount").alias("total_amount")
-    )
+    """One row per window. Most hold a single payment, so only busy accounts are summed before the shuffle."""
+    sums = F.sum("txn_count").alias("txn_count"), money_total("total_amount").alias("total_amount")
+    return union_all([part.groupBy(*_WINDOW).agg(*sums) for part in parts_to_group(windows, ["account_id"])])
 
 
 def _in_windows(payments: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from tellerlake.sources import buckets
 from tellerlake.sources.archive import Archive
 from tellerlake.sources.warehouse import Warehouse
 from tellerlake.sql_twins import sql_twin
+from tellerlake.streaming.transactions import VelocityWatch
 from tests.support import assert_same_rows, assert_same_table, frame, june, measuring, run_sql
 
 ROWS = 24_000
@@ -142,3 +143,21 @@ def test_copies_are_dropped_in_tasks_of_few_rows_even_if_one_delivery_has_a_crow
         found = query(coarse, str(tmp_path)).toArrow()
     assert_same_table(found, run_sql(str(tmp_path), sql_twin(query)))
     assert work["most_fetched"] < ROWS / 4 and work["shuffled"] < 1.1 * ROWS
+
+
+def test_a_large_batch_after_a_small_one_is_counted_in_tasks_of_few_rows(coarse, tmp_path):
+    payments = coarse.range(0, ROWS, numPartitions=1).selectExpr(
+        "string(id) transaction_id",
+        "date '2026-06-17' drop_date",
+        "if(id % 2 = 0, 'busy', string(id % 1000)) account_from",
+        "'2026-06-17 10:00:00' transaction_timestamp",
+        "double(1) amount",
+    )
+    watch = VelocityWatch(coarse, str(tmp_path))
+    watch.apply(payments.where("int(transaction_id) < 50"), 0)
+    with measuring(coarse) as work:
+        watch.apply(payments, 1)
+    sums = watch.bursts().select("txn_count", "total_amount")
+    assert_same_rows(sums, [(ROWS // 2,) * 2] * 2 + [(ROWS // 1000,) * 2] * 1000)
+    assert work["most_fetched"] < ROWS / 4
+    assert watch.counted.read().count() == ROWS <= 2 * buckets.ROWS_PER_BUCKET * watch.counted.version().buckets
