@@ -43,8 +43,11 @@ LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 # So much Parquet holds about a quarter of a million transactions.
 BYTES_PER_PARTITION = 4 << 20
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
-# The number that was last chosen here, by which it is told from one that the user has set.
-_CHOSEN_PARTITIONS = "spark.tellerlake.chosenPartitions"
+# So much Parquet holds about a million transactions, which take a quarter of a gigabyte on their way into a shuffle.
+BYTES_PER_SPLIT = 16 << 20
+LEAST_SPLITS = "spark.sql.files.minPartitionNum"
+# The numbers that were last chosen here, by which they are told from those that the user has set.
+_CHOSEN = {INITIAL_PARTITIONS: "spark.tellerlake.chosenPartitions", LEAST_SPLITS: "spark.tellerlake.chosenSplits"}
 _CHOOSING = Lock()
 
 
@@ -73,18 +76,27 @@ def tune(spark: SparkSession) -> None:
 
 
 def with_room_to_shuffle(files: DataFrame) -> DataFrame:
-    """Return newly opened ``files``, having given their session's shuffles enough partitions for their size.
+    """Return newly opened ``files``, having given both ends of their session's shuffles enough tasks for their size.
 
     Adaptive execution merges small partitions but never splits those of a window or a grouping, so with a fixed
-    number of them each task would grow with the data. The number is only ever raised, and not at all if the user
-    has set ``INITIAL_PARTITIONS``. The size comes from the listing of the files; no job is run.
+    number of them each task would grow with the data. And a task that feeds over 200 partitions holds its whole
+    file split in memory, so scans get enough splits however large the session allows one to be.
+
+    Both numbers are only ever raised, and not at all where the user has set ``INITIAL_PARTITIONS`` or
+    ``LEAST_SPLITS``. The size comes from the listing of the files; no job is run.
     """
-    conf = files.sparkSession.conf
-    needed = math.ceil(files._jdf.queryExecution().analyzed().stats().sizeInBytes() / BYTES_PER_PARTITION)
-    with _CHOOSING:
-        initial = conf.get(INITIAL_PARTITIONS, None)
-        is_open = initial in (None, conf.get(_CHOSEN_PARTITIONS, None))
-        if is_open and needed > int(initial or conf.get("spark.sql.shuffle.partitions")):
-            conf.set(INITIAL_PARTITIONS, needed)
-            conf.set(_CHOSEN_PARTITIONS, needed)
+    spark, size = files.sparkSession, files._jdf.queryExecution().analyzed().stats().sizeInBytes()
+    usual_partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    usual_splits = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or spark.sparkContext.defaultParallelism
+    _raise_to(spark, INITIAL_PARTITIONS, math.ceil(size / BYTES_PER_PARTITION), int(usual_partitions))
+    _raise_to(spark, LEAST_SPLITS, math.ceil(size / BYTES_PER_SPLIT), int(usual_splits))
     return files
+
+
+def _raise_to(spark: SparkSession, setting: str, needed: int, when_unset: int) -> None:
+    with _CHOOSING:
+        current = spark.conf.get(setting, None)
+        is_open = current in (None, spark.conf.get(_CHOSEN[setting], None))
+        if is_open and needed > int(current or when_unset):
+            spark.conf.set(setting, needed)
+            spark.conf.set(_CHOSEN[setting], needed)

@@ -136,7 +136,7 @@ def only_drops(condition: str) -> dict[str, str]:
 def measuring(spark: SparkSession) -> Iterator[Counter]:
     """After the block, how many rows its Spark jobs have ``read`` from files, ``shuffled`` and ``written``.
 
-    ``most_fetched`` is the greatest number of rows that one task took from shuffles.
+    ``most_fetched`` is the greatest number of rows that one task took from shuffles, ``most_sent`` that one gave.
     """
     context, jvm, work = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -158,6 +158,7 @@ def measuring(spark: SparkSession) -> Iterator[Counter]:
                 work["shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
                 work["written"] += task["Output Metrics"]["Records Written"]
                 work["most_fetched"] = max(work["most_fetched"], task["Shuffle Read Metrics"]["Total Records Read"])
+                work["most_sent"] = max(work["most_sent"], task["Shuffle Write Metrics"]["Shuffle Records Written"])
     assert work.total(), "No task was measured."
 
 

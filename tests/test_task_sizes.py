@@ -17,6 +17,7 @@ from tests.support import assert_same_rows, assert_same_table, frame, june, meas
 
 ROWS = 24_000
 INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 ONE_PARTITION = {
     "spark.sql.shuffle.partitions": "1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -41,6 +42,9 @@ QUERIES = [
     "transaction_quarantine",
     "stream_velocity_windows",
 ]
+WHOLE_FEED_SHUFFLES = [
+    "silver_transactions_load",
+]
 
 
 @pytest.fixture(scope="module")
@@ -89,6 +93,26 @@ def test_a_users_own_number_of_initial_partitions_stands(session, archive):
     assert session.conf.get(INITIAL_PARTITIONS) == "3"
 
 
+@pytest.mark.parametrize("name", WHOLE_FEED_SHUFFLES)
+def test_no_task_sends_a_large_share_of_a_feed_however_large_splits_may_be(session, archive, monkeypatch, name):
+    monkeypatch.setattr("tellerlake.session.BYTES_PER_SPLIT", 8000, raising=False)
+    monkeypatch.setattr("tellerlake.operators.placement.ROWS_PER_GROUPING", 3000)
+    session.conf.set("spark.sql.files.maxPartitionBytes", "1g")
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    query = all_queries()[name]
+    with measuring(session) as work:
+        found = query(session, archive).toArrow()
+    assert_same_table(found, run_sql(archive, sql_twin(query)))
+    assert 0 < work["most_sent"] < ROWS / 4
+
+
+def test_a_users_own_least_number_of_splits_stands(session, archive, monkeypatch):
+    monkeypatch.setattr("tellerlake.session.BYTES_PER_SPLIT", 8000, raising=False)
+    session.conf.set(LEAST_SPLITS, "3")
+    Archive(session, archive).drops(TRANSACTIONS)
+    assert session.conf.get(LEAST_SPLITS) == "3"
+
+
 @pytest.mark.parametrize("known", [0, 50])
 def test_a_merge_gives_more_buckets_to_a_history_that_outgrows_its_own(coarse, archive, known):
     warehouse, rows = Warehouse.temporary(coarse), Archive(coarse, archive).drops(TRANSACTIONS)
