@@ -44,6 +44,7 @@ QUERIES = [
 ]
 WHOLE_FEED_SHUFFLES = [
     "silver_transactions_load",
+    "scd2_late_drop",
 ]
 
 
