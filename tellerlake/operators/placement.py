@@ -37,6 +37,15 @@ def dealt_by(rows: DataFrame, key: Sequence[str], total: int) -> DataFrame:
     return rows.repartition(max(least, math.ceil(total / ROWS_PER_GROUPING)), *key)
 
 
+def ranged_by(rows: DataFrame, order: Sequence[str], total: int) -> DataFrame:
+    """At most ``total`` rows, cut into so many ranges of ``order`` that a task sorts one with ease."""
+    return rows.repartitionByRange(_tasks_for(rows, total), *order)
+
+
+def _tasks_for(rows: DataFrame, total: int) -> int:
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_GROUPING))
+
+
 def without_crowds(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """All distinct rows, with each large group of copies cut down to one. Small groups may stay as they are.
 
@@ -68,7 +77,7 @@ def parts_to_group(
     ``gather`` is called with the ordinary rows, a number of tasks and the key.
     """
     total, is_crowded = _census(rows, key)
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_GROUPING))
+    tasks = _tasks_for(rows, total)
     if is_crowded is None:
         return [gather(rows, tasks, *key)]
     return [gather(rows.where(~is_crowded), tasks, *key), rows.where(is_crowded)]

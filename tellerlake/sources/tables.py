@@ -18,6 +18,7 @@ from pyspark.sql.types import DataType, StructType
 
 from tellerlake.model.types import TEXT, schema_of
 from tellerlake.operators.constraints import conform, require_unique, with_defaults
+from tellerlake.operators.placement import ranged_by
 from tellerlake.scratch import materialize, materialize_measured, write_measured
 from tellerlake.session import with_room_to_shuffle
 from tellerlake.sources import buckets
@@ -180,8 +181,10 @@ class Table:
             placed = rows.withColumns(dict(self.layout.partitions))
             placed, found = materialize_measured(placed, paths=F.collect_set(self.layout.path()))
             touched = set(found["paths"]).__contains__
-            combined = combine(self.read(touched, version), placed.select(rows.columns))
-            gathered = combined.withColumns(dict(self.layout.partitions)).hint("rebalance", *self.layout.partitions)
+            stored = self.read(touched, version)
+            combined = combine(stored, placed.select(rows.columns)).withColumns(dict(self.layout.partitions))
+            # Ranges keep a small partition in few files, and share a large one among tasks however well it compresses.
+            gathered = ranged_by(combined, [*self.layout.partitions, *self.key], stored.count() + found["rows"])
             self.publish(self.write(gathered, version.without(touched))[0], batch_id=batch_id)
 
     def compact(self) -> None:

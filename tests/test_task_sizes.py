@@ -46,6 +46,7 @@ WHOLE_FEED_SHUFFLES = [
     "silver_transactions_load",
     "scd2_late_drop",
     "transaction_quarantine",
+    "stream_velocity_windows",
 ]
 
 
@@ -187,3 +188,13 @@ def test_a_large_batch_after_a_small_one_is_counted_in_tasks_of_few_rows(coarse,
     assert_same_rows(sums, [(ROWS // 2,) * 2] * 2 + [(ROWS // 1000,) * 2] * 1000)
     assert work["most_fetched"] < ROWS / 4
     assert watch.counted.read().count() == ROWS <= 2 * buckets.ROWS_PER_BUCKET * watch.counted.version().buckets
+
+
+def test_the_windows_of_one_busy_day_are_written_in_tasks_of_few_rows(coarse, archive, tmp_path):
+    drops, watch = Archive(coarse, archive).drops(TRANSACTIONS), VelocityWatch(coarse, str(tmp_path))
+    is_early = F.col("transaction_id").cast("int") >= 50
+    with measuring(coarse) as work:
+        watch.apply(drops.where(is_early), 0)
+        watch.apply(drops.where(~is_early), 1)
+    assert_same_rows(watch.windows.read().groupBy("txn_count").count(), [(1, 2 * ROWS)])
+    assert work["most_fetched"] < ROWS / 4
