@@ -32,9 +32,7 @@ def dealt_by(rows: DataFrame, key: Sequence[str], total: int) -> DataFrame:
 
     Adaptive execution leaves these partitions alone, whereas it merges others by their compressed bytes.
     """
-    spark = rows.sparkSession
-    least = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(INITIAL_PARTITIONS, None) or 1))
-    return rows.repartition(max(least, math.ceil(total / ROWS_PER_GROUPING)), *key)
+    return rows.repartition(_tasks_for(rows, total), *key)
 
 
 def ranged_by(rows: DataFrame, order: Sequence[str], total: int) -> DataFrame:
@@ -43,7 +41,9 @@ def ranged_by(rows: DataFrame, order: Sequence[str], total: int) -> DataFrame:
 
 
 def _tasks_for(rows: DataFrame, total: int) -> int:
-    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(total / ROWS_PER_GROUPING))
+    spark = rows.sparkSession
+    least = max(spark.sparkContext.defaultParallelism, int(spark.conf.get(INITIAL_PARTITIONS, None) or 1))
+    return max(least, math.ceil(total / ROWS_PER_GROUPING))
 
 
 def without_crowds(rows: DataFrame, key: Sequence[str]) -> DataFrame:
